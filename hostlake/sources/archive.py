@@ -1,0 +1,93 @@
+"""A time-partitioned table whose folders can be replaced, for compaction, retention and rollups."""
+
+import json
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from hostlake.functions.clock import folder_columns
+from hostlake.schemas import TEXT, extended, required
+from hostlake.session import configure
+from hostlake.sources import files
+from hostlake.sources.lake import FOLDER_COLUMNS, conform, list_folders
+from hostlake.sources.tables import empty_table
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Parquet under ``revision=R/date=D/hour=H``, with an index of the revision that holds each folder.
+
+    New files are written beside the old ones and take effect together when the next index appears, so a
+    job that stops halfway has changed nothing. There must be only one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    levels: Sequence[str] = FOLDER_COLUMNS
+    time: str = "ts"
+    sort_by: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        configure(self.spark)
+
+    def folders(self) -> set[str]:
+        """The folders that currently hold rows, as relative paths."""
+        return set(self._index())
+
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some folders."""
+        index = self._index()
+        if folders is not None:
+            index = {folder: revision for folder, revision in index.items() if folder in folders}
+        return self._scan(index)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        folders: Collection[str] = (),
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make ``rows`` the whole content of the folders they fall in, and of the further ``folders``.
+
+        ``verify`` is shown the new files first; if it raises, the table stays as it was.
+        """
+        revision = f"revision=r{uuid4().hex}"
+        folder = [folder_columns(self.time)[level].alias(level) for level in self.levels]
+        filed = rows.select(*conform(rows, self.schema), *folder).hint("rebalance", *self.levels)
+        filed.sortWithinPartitions(*self.levels, *self.sort_by).write.parquet(
+            f"{self.path}/{revision}", partitionBy=list(self.levels), compression="zstd"
+        )
+        written = dict.fromkeys(list_folders(self.spark, f"{self.path}/{revision}", self.levels), revision)
+        if verify:
+            verify(self._scan(written))
+        untouched = {name: holder for name, holder in self._index().items() if name not in folders}
+        index_path = f"{self.path}/index/{self._index_number() + 1:010d}"
+        files.write_text(self.spark, index_path, json.dumps(untouched | written, sort_keys=True))
+
+    def superseded(self) -> list[str]:
+        """Folders that no new reader will open; they may be removed while no job is using the table."""
+        index = self._index()
+        return [
+            f"{self.path}/{revision}/{folder}"
+            for revision in list_folders(self.spark, self.path, ["revision"])
+            for folder in list_folders(self.spark, f"{self.path}/{revision}", self.levels)
+            if index.get(folder) != revision
+        ]
+
+    def _index_number(self) -> int:
+        return max(map(int, files.list_names(self.spark, f"{self.path}/index")), default=0)
+
+    def _index(self) -> dict[str, str]:
+        number = self._index_number()
+        return json.loads(files.read_text(self.spark, f"{self.path}/index/{number:010d}")) if number else {}
+
+    def _scan(self, index: dict[str, str]) -> DataFrame:
+        schema = extended(self.schema, *(required(level, TEXT) for level in self.levels))
+        if not index:
+            return empty_table(self.spark, schema)
+        paths = [f"{self.path}/{revision}/{folder}" for folder, revision in index.items()]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop("revision")
