@@ -45,19 +45,21 @@ def advance_cursors(positions: DataFrame, records: DataFrame) -> DataFrame:
     """The positions once ``records`` are stored. A position never moves back.
 
     ``action`` is ``inserted``, ``advanced`` or ``kept``, and ``previous_seqnum`` is where the sequence stood.
-    If the records know their ``line_id``, the latest line of the newest record gives the cursor.
+    Among lines of one record the greatest ``line_id`` gives the cursor, in whichever load it comes. Positions
+    and records that stem from no landed line have a null ``line_id``; such a position yields to no tie.
     """
-    order = [name for name in ("seqnum", "line_id", "cursor") if name in records.columns]
-    newest = records.groupBy("seqnum_id").agg(F.max(F.struct(*order)).alias("newest"))
+    mark = ("seqnum", "line_id", "cursor")
+    saved, newest = F.struct(*mark), F.col("newest")
+    stored = records.groupBy("seqnum_id").agg(F.max(F.struct(*mark)).alias("newest"))
     action = (
         F.when(F.col("seqnum").isNull(), "inserted")
-        .when(F.col("newest.seqnum") > F.col("seqnum"), "advanced")
+        .when(newest["seqnum"] > F.col("seqnum"), "advanced")
         .otherwise("kept")
     )
-    return positions.join(newest, "seqnum_id", "full").select(
+    position = F.when((action == "kept") & F.col("line_id").isNull(), saved).otherwise(F.greatest(saved, newest))
+    return positions.join(stored, "seqnum_id", "full").select(
         "seqnum_id",
-        F.greatest("seqnum", "newest.seqnum").alias("seqnum"),
-        F.when(action == "kept", F.col("cursor")).otherwise(F.col("newest.cursor")).alias("cursor"),
+        *(position[name].alias(name) for name in mark),
         F.col("seqnum").alias("previous_seqnum"),
         action.alias("action"),
     )

@@ -46,7 +46,7 @@ def describe_compaction(journal: DataFrame, archive: Archive) -> DataFrame:
     """For each folder, the rows that went in and what the archive now holds."""
     filed = journal.withColumns(folder_columns("ts"))
     before = filed.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("rows_before"))
-    by_file = archive.read().groupBy(*FOLDER_COLUMNS, "host", F.col("_metadata.file_name").alias("file"))
+    by_file = archive.read().withColumn("file", F.input_file_name()).groupBy(*FOLDER_COLUMNS, "host", "file")
     parts = by_file.agg(F.count("*").alias("rows"), F.sum(utf8_bytes("message")).alias("bytes"))
     after = parts.groupBy(*FOLDER_COLUMNS).agg(
         F.sum("rows").alias("rows_after"),

@@ -34,7 +34,9 @@ def learn_workloads(profiles: DataFrame, model_dir: str, kinds: int = 4, seed: i
     """
     partitions = profiles.count() // PROFILES_PER_TASK + 1
     arranged = profiles.repartition(partitions, "host", "hour_start").sortWithinPartitions("host", "hour_start")
-    KMeans(k=kinds, seed=seed, maxIter=60, predictionCol="cluster").fit(_with_features(arranged)).save(model_dir)
+    # Only the row solver copes with fewer distinct profiles than kinds.
+    k_means = KMeans(k=kinds, seed=seed, maxIter=60, solver="row", predictionCol="cluster")
+    k_means.fit(_with_features(arranged)).save(model_dir)
 
 
 def assign_workloads(profiles: DataFrame, model_dir: str) -> DataFrame:

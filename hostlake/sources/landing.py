@@ -51,4 +51,5 @@ def _landed_lines(spark: SparkSession, landing_dir: str, streaming: bool) -> Dat
 
 def _host() -> Column:
     """Taken from the path, since a stream that starts on an empty folder discovers no partition column."""
-    return F.regexp_extract("_metadata.file_path", r".*/host=([^/]+)/", 1).alias("host")
+    encoded = F.regexp_extract("_metadata.file_path", r".*/host=([^/]+)/", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("host")

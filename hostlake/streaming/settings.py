@@ -55,9 +55,10 @@ class Settings:
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
         """Settings from plain values. An unknown key is an error, since it is most likely a typing mistake."""
-        sources = {
-            name: SourceSettings(**_known(SourceSettings, entry)) for name, entry in values.get("sources", {}).items()
-        }
+        entries = values.get("sources", {})
+        if not (isinstance(entries, Mapping) and all(isinstance(entry, Mapping) for entry in entries.values())):
+            raise SettingsError("sources must hold one table of settings per source name")
+        sources = {name: SourceSettings(**_known(SourceSettings, entry)) for name, entry in entries.items()}
         return cls(**{**_known(cls, values), "sources": sources})
 
     @classmethod
