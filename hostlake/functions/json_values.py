@@ -68,11 +68,11 @@ def canonical_json(compact: Column) -> Column:
 
     ``compact`` is used several times, so pass a plain column rather than a costly expression.
     """
-    is_ascii = F.octet_length(compact) == F.length(compact)
-    text = F.when(is_ascii & ~compact.contains("\\u00"), compact).otherwise(
-        _lower_case_escapes(_keys_by_code_point(compact))
+    escapes = {character: f"\\u{ord(character):04x}" for character in _ALWAYS_ESCAPED}
+    is_unusual = compact.contains("\\u00") | compact.rlike(r"[^\x00-\x{2027}]")
+    return F.when(is_unusual, replace_each(_lower_case_escapes(_keys_by_code_point(compact)), escapes)).otherwise(
+        replace_each(compact, {character: escape for character, escape in escapes.items() if character.isascii()})
     )
-    return replace_each(text, {character: f"\\u{ord(character):04x}" for character in _ALWAYS_ESCAPED})
 
 
 def without_lone_surrogates(text: Column) -> Column:
@@ -80,7 +80,7 @@ def without_lone_surrogates(text: Column) -> Column:
     high, low = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
     unambiguous = replace_each(text, {"\\\\": "\\u005c"})
     repaired = F.regexp_replace(unambiguous, f"{high}(?!{low})|(?<!{high}){low}", r"\\ufffd")
-    return F.when(text.contains("\\ud") | text.contains("\\uD"), repaired).otherwise(text)
+    return F.when(text.contains("\\u") & text.rlike(r"\\u[dD]"), repaired).otherwise(text)
 
 
 def _keys_by_code_point(text: Column) -> Column:

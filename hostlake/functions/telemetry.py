@@ -1,8 +1,6 @@
 """Definitions that the reports share, so that all of them mean the same by an error or by busy."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,7 +37,7 @@ def boot_key(boot_id: Column | str = "boot_id") -> Column:
 
 def sum_of(columns: Iterable[str]) -> Column:
     """The sum of several columns of one row."""
-    return reduce(add, map(F.col, columns))
+    return F.expr(" + ".join(f"`{name}`" for name in columns))
 
 
 def pooled_share(*parts: str) -> Column:

@@ -14,11 +14,14 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.functions.clock import micros
+from hostlake.operators.graphs import chain_ends
 from hostlake.operators.ordering import BLOCK, by_range, with_row_number
+from hostlake.schemas import INTEGER, extended, optional
 
 DEFAULT_MAX_ROWS = 10_000
 ROWS_PER_BLOCK = 1_000_000
@@ -52,21 +55,22 @@ def batches_by_count(lines: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> Data
 def batches_by_count_and_age(
     lines: DataFrame, limits: Limits, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
-    """``host, line_id, batch_no`` for lines taken in ``line_id`` order.
+    """``lines`` with their ``batch_no``, from 0 within each host, taken in ``line_id`` order.
 
     A line opens a batch if the current one is full, or if it landed ``max_age`` or more after that batch's
-    first line. ``landed_at`` need not rise with ``line_id``. ``lines`` is read three times.
+    first line. ``landed_at`` need not rise with ``line_id``. Pass few columns of a stored table: ``lines``
+    is read three times and its columns travel through Python.
     """
-    arrivals = lines.select("host", "line_id", F.unix_micros("landed_at").alias("arrival"))
+    arrivals = lines.withColumn("arrival", F.unix_micros("landed_at"))
     tasks = lines.sparkSession.sparkContext.defaultParallelism
     ranged, _ = by_range(arrivals, ["host"], "line_id", max(tasks, math.ceil(lines.count() / rows_per_block)))
     blocks = ranged.withColumnRenamed(BLOCK, "block").groupBy("host", "block")
 
-    reports = blocks.applyInPandas(lambda block: _report_exits(block, limits), _REPORT)
+    reports = blocks.applyInArrow(lambda block: _report_exits(block, limits), _REPORT)
     in_order = reports.repartition("host").sortWithinPartitions("host", "block")
     entries = in_order.mapInPandas(partial(_follow_chain, limits=limits), _ENTRY)
-    return blocks.cogroup(entries.groupBy("host", "block")).applyInPandas(
-        lambda block, entry: _cut(block, entry, limits), "host string, line_id long, batch_no long"
+    return blocks.cogroup(entries.groupBy("host", "block")).applyInArrow(
+        lambda block, entry: _cut(block, entry, limits), extended(lines.schema, optional("batch_no", INTEGER))
     )
 
 
@@ -81,25 +85,23 @@ def _next_openers(arrival: np.ndarray, limits: Limits) -> np.ndarray:
     return np.minimum(overdue, index + limits.max_rows)
 
 
-def _report_exits(block: pd.DataFrame, limits: Limits) -> pd.DataFrame:
+def _report_exits(block: pa.Table, limits: Limits) -> pa.Table:
     """For each row that could open the block's first batch: how many batches open, and the last one's state."""
-    arrival = block.sort_values("line_id")["arrival"].to_numpy()
+    arrival = block.sort_by("line_id")["arrival"].to_numpy()
     size = len(arrival)
     following = _next_openers(arrival, limits)
-    last, steps = np.where(following < size, following, np.arange(size)), (following < size).astype(np.int64)
-    while steps[last].any():
-        last, steps = last[last], steps + steps[last]
+    last, steps = chain_ends(np.where(following < size, following, np.arange(size)))
     last, steps = last[: limits.max_rows], steps[: limits.max_rows]
     report = {
-        "host": block["host"].iloc[0],
-        "block": block["block"].iloc[0],
+        "host": block["host"][0],
+        "block": block["block"][0],
         "size": size,
         "latest_arrival": np.maximum.accumulate(arrival[: limits.max_rows]),
         "batches": steps + 1,
         "last_size": size - last,
         "last_deadline": arrival[last] + micros(limits.max_age),
     }
-    return pd.DataFrame([report])
+    return pa.Table.from_pylist([report])
 
 
 def _follow_chain(reports: Iterable[pd.DataFrame], limits: Limits) -> Iterator[pd.DataFrame]:
@@ -120,10 +122,11 @@ def _follow_chain(reports: Iterable[pd.DataFrame], limits: Limits) -> Iterator[p
         yield pd.DataFrame(entries, columns=["host", "block", "entry", "batches_before"])
 
 
-def _cut(block: pd.DataFrame, entry: pd.DataFrame, limits: Limits) -> pd.DataFrame:
-    block = block.sort_values("line_id")
+def _cut(block: pa.Table, entry: pa.Table, limits: Limits) -> pa.Table:
+    block = block.sort_by("line_id")
     following = _next_openers(block["arrival"].to_numpy(), limits)
-    opens, row = np.zeros(len(block), dtype=np.int64), entry["entry"].iloc[0]
+    opens, row = np.zeros(len(block), dtype=np.int64), entry["entry"][0].as_py()
     while row < len(block):
         opens[row], row = 1, following[row]
-    return block[["host", "line_id"]].assign(batch_no=entry["batches_before"].iloc[0] - 1 + opens.cumsum())
+    numbers = entry["batches_before"][0].as_py() - 1 + opens.cumsum()
+    return block.drop_columns(["arrival", "block"]).append_column("batch_no", pa.array(numbers))

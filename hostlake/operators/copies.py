@@ -5,6 +5,7 @@ removes them in each task before the shuffle, so a row that was stored a million
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hostlake.schemas import COUNTERS, RECORD_KEY, SAMPLE_KEY
 
@@ -17,3 +18,16 @@ def distinct_records(journal: DataFrame, *columns: Column | str) -> DataFrame:
 def distinct_samples(cpu: DataFrame) -> DataFrame:
     """One row per CPU and snapshot: its key and counters."""
     return cpu.select(*SAMPLE_KEY, *COUNTERS).distinct()
+
+
+def distinct_cpu_counts(cpu: DataFrame, *keys: str) -> DataFrame:
+    """The number of distinct ``cpus`` for each value of ``keys``.
+
+    Cores are ticked off as bits, 64 to a word, so a snapshot is shuffled as a row or two instead of one per
+    core. A label that is not a plain number takes a word of its own.
+    """
+    number = F.when(F.col("cpu").rlike(r"\A(?:0|[1-9][0-9]{0,8})\z"), F.col("cpu").try_cast("int"))
+    word = [F.shiftright("number", 6), F.when(F.col("number").isNull(), F.col("cpu"))]
+    ticks = F.bit_or(F.expr("shiftleft(1L, coalesce(number, 0) % 64)")).alias("ticks")
+    words = cpu.withColumn("number", number).groupBy(*keys, *word).agg(ticks)
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("ticks")).alias("cpus"))

@@ -9,10 +9,12 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.operators.ordering import BLOCK, Ordering
+from hostlake.schemas import FLAG, INTEGER, extended, optional
 from hostlake.session import materialize, materialize_with
 
 EDGES_PER_TASK = 500_000
@@ -38,8 +40,8 @@ def trace_roots(forest: DataFrame, ordering: Ordering) -> DataFrame:
     """
     keys, node = list(ordering.keys), ordering.position
     links = ordering.blocked(forest).select(*keys, BLOCK, node, F.coalesce("parent", node).alias("root"))
-    schema = links.drop(BLOCK).withColumns({"depth": F.lit(0).cast("bigint"), "done": F.lit(True)}).schema
-    climbed = links.groupBy(*keys, BLOCK).applyInPandas(lambda block: _climb_block(block, node), schema)
+    schema = extended(links.drop(BLOCK).schema, optional("depth", INTEGER), optional("done", FLAG))
+    climbed = links.groupBy(*keys, BLOCK).applyInArrow(lambda block: _climb_block(block, node), schema)
     is_open = F.count_if(~F.col("done"))
 
     nodes, unresolved = materialize_with(climbed, is_open)
@@ -71,8 +73,19 @@ def page_rank(
     return nodes.join(scores, "node")
 
 
+def chain_ends(pointers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task: where following ``pointers`` from each index ends, and after how many steps.
+
+    An end points at itself.
+    """
+    steps = (pointers != np.arange(len(pointers))).astype(np.int64)
+    while steps[pointers].any():
+        pointers, steps = pointers[pointers], steps + steps[pointers]
+    return pointers, steps
+
+
 def _components(edges: DataFrame, edges_per_task: int, seed: int = 0) -> DataFrame:
-    """Contract every node into a pseudo-randomly chosen neighbour until the graph fits a task.
+    """Merge every node into a pseudo-randomly chosen neighbour until the graph fits a task.
 
     See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
     """
@@ -110,16 +123,14 @@ def _label_components(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": names, "group": names[label]})
 
 
-def _climb_block(block: pd.DataFrame, node: str) -> pd.DataFrame:
+def _climb_block(block: pa.Table, node: str) -> pa.Table:
     """Point each node at its root, or at its nearest ancestor outside the block. A root points at itself."""
     own, parent = block[node].to_numpy(), block["root"].to_numpy()
-    row, parent_row = np.arange(len(block)), pd.Index(own).get_indexer(parent)
-    top = np.where(parent_row >= 0, parent_row, row)
-    depth = (top != row).astype(np.int64)
-    while depth[top].any():
-        top, depth = top[top], depth + depth[top]
+    parent_row = pd.Index(own).get_indexer(parent)
+    top, depth = chain_ends(np.where(parent_row >= 0, parent_row, np.arange(len(block))))
     done = parent[top] == own[top]
-    return block.drop(columns=BLOCK).assign(root=parent[top], depth=depth + ~done, done=done)
+    kept = {name: block[name] for name in block.column_names if name != BLOCK}
+    return pa.table(kept | {"root": parent[top], "depth": depth + ~done, "done": done})
 
 
 def _rank(chunks: Iterable[pd.DataFrame], tolerance: float) -> Iterator[pd.DataFrame]:

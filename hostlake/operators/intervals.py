@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import micros, micros_between
+from hostlake.functions.clock import micros
 from hostlake.functions.telemetry import is_host_total, sum_of
 from hostlake.operators.copies import distinct_samples
 from hostlake.operators.ordering import by_time, with_previous
@@ -27,11 +27,11 @@ def cpu_intervals(cpu: DataFrame) -> DataFrame:
     The counter columns hold increases; ``total`` is their sum and ``busy`` that sum without idle and iowait.
     An interval in which a counter fell or no time was counted is left out, as no rate can be read from it.
     """
-    increases = sample_pairs(cpu).select(
+    increases = sample_pairs(cpu).selectExpr(
         *SAMPLE_KEY,
         "previous_ts",
-        micros_between("previous_ts", "ts").alias("elapsed_us"),
-        *((F.col(name) - F.col(f"previous_{name}")).alias(name) for name in COUNTERS),
+        "unix_micros(ts) - unix_micros(previous_ts) AS elapsed_us",
+        *(f"`{name}` - previous_{name} AS `{name}`" for name in COUNTERS),
     )
     total = sum_of(COUNTERS)
     sound = increases.where((F.least(*COUNTERS) >= 0) & (total > 0))

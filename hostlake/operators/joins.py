@@ -21,14 +21,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_as_of(events: DataFrame, samples: DataFrame, keys: Sequence[str], tolerance: timedelta) -> DataFrame:
+def join_as_of(
+    events: DataFrame, samples: DataFrame, keys: Sequence[str], tolerance: timedelta, tie_break: Sequence[str] = ()
+) -> DataFrame:
     """Attach to each event the latest sample whose ``sample_ts`` is at most ``tolerance`` before its ``ts``.
 
-    Events without one get nulls. A key must have only one sample per ``sample_ts``.
+    Events without one get nulls. Among samples of the same time, the least by ``tie_break`` is taken.
     """
     expiry = F.col("sample_ts") + F.lit(tolerance)
     offered = samples.withColumn(_CELL, F.explode(window_starts("sample_ts", expiry, tolerance)))
-    next_ts = F.lead("sample_ts").over(Window.partitionBy(*keys, _CELL).orderBy("sample_ts"))
+    in_order = Window.partitionBy(*keys, _CELL).orderBy("sample_ts", *map(F.desc, tie_break))
+    next_ts = F.lead("sample_ts").over(in_order)
     renamed = {key: f"_right_{key}" for key in keys}
     candidates = offered.withColumn(
         "_until", F.least(next_ts - F.lit(timedelta(microseconds=1)), expiry)

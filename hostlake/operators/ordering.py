@@ -1,7 +1,7 @@
 """Order-dependent computation within a key, without ever sending a whole key to one task.
 
-A plain window over a host would sort a third of the fleet's rows in a single task. Here each key's rows
-are cut into consecutive blocks. The window runs per block, and only a row or two per block is brought
+A plain window over a host could sort a third of the fleet's rows in a single task. Here each key's rows
+are cut into consecutive blocks. The window runs per block, and only a few rows per block are brought
 together per key to settle what happens at the borders. The results equal those of the plain window.
 """
 
@@ -19,7 +19,8 @@ SEQNUM_BLOCK_BITS = 16
 
 _SEED = "_seed"
 
-Aggregate = Callable[[Column | str], Column]
+# Rows at a block's border share one lane per key; all others stay in their block's own lane.
+_LANE = "_lane"
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,9 @@ class Ordering:
         """``rows`` with their block."""
         return rows.withColumn(BLOCK, self.block)
 
-    def window(self, *within: str) -> WindowSpec:
-        """The ordered window over the keys and the further columns ``within``."""
-        return Window.partitionBy(*self.keys, *within).orderBy(self.position)
+    def window(self, within: str) -> WindowSpec:
+        """The ordered window over the keys and the further column ``within``."""
+        return Window.partitionBy(*self.keys, within).orderBy(self.position)
 
 
 def by_seqnum(*keys: str, position: str = "seqnum", seqnum: str | None = None) -> Ordering:
@@ -57,25 +58,28 @@ def by_range(
 ) -> tuple[DataFrame, Ordering]:
     """The order of positions whose spread is unknown, in blocks of about equal size.
 
-    Spark samples the borders, so the rows are written once to pin them; use the returned rows from here on.
+    Spark samples the borders, so the rows are written once to pin them; go on with the returned rows.
     """
     ranged = rows.repartitionByRange(*([blocks] if blocks else []), *keys, position)
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id())), Ordering(keys, position, F.col(BLOCK))
+    pinned = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+    return pinned, Ordering(keys, position, F.col(BLOCK))
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
-    """Add ``previous_NAME`` for each of ``columns``: its value in the row before, or null in a key's first."""
+    """Add ``previous_NAME`` for each of ``columns``: its value in the row before, null in a key's first."""
     blocked = ordering.blocked(rows)
     last_values = [F.max_by(name, ordering.position).alias(name) for name in columns]
     last_rows = blocked.groupBy(*ordering.keys, BLOCK).agg(*last_values)
     seeds = last_rows.withColumn(BLOCK, F.lead(BLOCK).over(_across_blocks(ordering))).dropna(subset=BLOCK)
-    return _with_seeded(
-        blocked, seeds, ordering, lambda window: {f"previous_{c}": F.lag(c).over(window) for c in columns}
-    )
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        return {f"previous_{name}": F.lag(name).over(window) for name in columns}
+
+    return _with_seeded(blocked, seeds, ordering, previous)
 
 
 def with_running(
-    rows: DataFrame, ordering: Ordering, aggregate: Aggregate, **values: Column
+    rows: DataFrame, ordering: Ordering, aggregate: Callable[[str], Column], **values: Column
 ) -> DataFrame:
     """Add ``F.sum``, ``F.min`` or ``F.max`` of each of ``values``, from the key's first row to this one."""
     blocked = ordering.blocked(rows).withColumns(values)
@@ -85,7 +89,8 @@ def with_running(
         frame = window.rowsBetween(Window.unboundedPreceding, last)
         return {name: aggregate(name).over(frame) for name in values}
 
-    return _with_seeded(blocked, totals.withColumns(running(_across_blocks(ordering), -1)), ordering, running)
+    seeds = totals.withColumns(running(_across_blocks(ordering), last=-1))
+    return _with_seeded(blocked, seeds, ordering, running)
 
 
 def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -93,53 +98,58 @@ def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame
     return with_running(rows, ordering, F.sum, **{name: F.lit(1).cast("bigint")})
 
 
-def with_nearby(
-    rows: DataFrame, ordering: Ordering, name: str, aggregated: Column, before: int, after: int
+def rows_near(
+    rows: DataFrame, ordering: Ordering, is_match: Column, before: int, after: int, at_least: int = 1
 ) -> DataFrame:
-    """Add the aggregate ``aggregated`` over each row, the ``before`` rows before it and the ``after`` after it."""
-    reach = max(before, after)
-    within = ordering.window(BLOCK)
-    index, size = F.row_number().over(within), F.count("*").over(_whole(within))
-    local = ordering.blocked(rows).withColumns(
-        {name: aggregated.over(within.rowsBetween(-before, after)), "_inset": F.least(index - 1, size - index)}
-    )
-    inset = F.col("_inset")
-    # Rows within reach of a border are done again, with just enough of their neighbours for company.
-    borders = local.where(inset < 2 * reach).withColumn(
-        name, aggregated.over(ordering.window().rowsBetween(-before, after))
+    """The rows with ``at_least`` so many matches from ``before`` rows earlier to ``after`` rows later."""
+    reach, inset = max(before, after), F.col("_inset")
+
+    def is_near(window: WindowSpec) -> Column:
+        return F.count_if(is_match).over(window.rowsBetween(-before, after)) >= at_least
+
+    block = ordering.window(BLOCK)
+    index = F.row_number().over(block)
+    size = F.count("*").over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    judged = ordering.blocked(rows).withColumns(
+        {"_near": is_near(block), "_inset": F.least(index - 1, size - index)}
     )
-    return local.where(inset >= reach).unionByName(borders.where(inset < reach)).drop(BLOCK, "_inset")
+    # Rows within reach of a border are judged again, with just enough of their neighbours for company.
+    is_border = inset < 2 * reach
+    laned = judged.where(F.col("_near") | is_border).withColumn(_LANE, F.when(~is_border, F.col(BLOCK)))
+    verdict = F.when(inset < reach, is_near(ordering.window(_LANE))).otherwise(F.col("_near"))
+    return laned.withColumn("_near", verdict).where("_near").drop(BLOCK, _LANE, "_near", "_inset")
 
 
 def merge_runs(
     pieces: DataFrame,
     ordering: Ordering,
     continues: Callable[[Callable[[str], Column]], Column],
-    **merged: Column,
+    merged: Mapping[str, Column],
+    keep: Column,
 ) -> DataFrame:
-    """Merge consecutive pieces into maximal runs; one row per run, at its first piece's position.
+    """Merge consecutive pieces into maximal runs, each at its first piece's position, and ``keep`` some.
 
     ``continues(previous)`` says whether a piece extends the one before it, whose columns it gets from
     ``previous(name)``. ``merged`` gives the aggregate that combines each column. Merged pieces are merged
     again across borders, so both must work on them too: use a sum of ones rather than a count.
     """
-
-    def merge(rows: DataFrame, *within: str) -> DataFrame:
-        window = ordering.window(*within)
-        opens = F.when(continues(lambda name: F.lag(name).over(window)), 0).otherwise(1)
+    aggregates = [F.min(ordering.position).alias(ordering.position)]
+    aggregates += [column.alias(name) for name, column in merged.items()]
+
+    def merge(rows: DataFrame, within: str, may_continue: Column) -> DataFrame:
+        window = ordering.window(within)
+        has_previous = F.lag(ordering.position).over(window).isNotNull()
+        extends = may_continue & has_previous & continues(lambda name: F.lag(name).over(window))
+        opens = F.when(extends, 0).otherwise(1)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         numbered = rows.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(so_far))
-        return numbered.groupBy(*ordering.keys, *within, "_run").agg(
-            F.min(ordering.position).alias(ordering.position),
-            *(column.alias(name) for name, column in merged.items()),
-        )
+        return numbered.groupBy(*ordering.keys, within, "_run").agg(*aggregates)
 
-    block = ordering.window(BLOCK)
-    is_outermost = F.lag("_run").over(block).isNull() | F.lead("_run").over(block).isNull()
-    local = merge(ordering.blocked(pieces), BLOCK).withColumn("_outermost", is_outermost)
-    columns = [*ordering.keys, ordering.position, *merged]
-    inner, stitched = local.where(~F.col("_outermost")), merge(local.where("_outermost"))
-    return inner.select(*columns).union(stitched.select(*columns))
+    is_first, is_last = F.col("_run") == 1, F.lead("_run").over(ordering.window(BLOCK)).isNull()
+    local = merge(ordering.blocked(pieces), BLOCK, F.lit(True))
+    laned = local.withColumn(_LANE, F.when(~(is_first | is_last), F.col(BLOCK)))
+    stitched = merge(laned.where(F.col(_LANE).isNull() | keep), _LANE, is_first)
+    return stitched.where(keep).select(*ordering.keys, ordering.position, *merged)
 
 
 def with_trailing_sums(
@@ -161,18 +171,14 @@ def with_trailing_sums(
     def total(column: str, lag: int) -> Column:
         return F.coalesce(F.sum(column).over(window.rangeBetween(Window.unboundedPreceding, -lag)), F.lit(0))
 
-    summed = lent.withColumns({name: total(c, 0) - total(c, span) for name, (c, span) in sums.items()})
-    return summed.where(F.col(BLOCK) == home).drop(BLOCK, "_position")
+    trailing = {name: total(column, 0) - total(column, span) for name, (column, span) in sums.items()}
+    return lent.withColumns(trailing).where(F.col(BLOCK) == home).drop(BLOCK, "_position")
 
 
 def _across_blocks(ordering: Ordering) -> WindowSpec:
     return Window.partitionBy(*ordering.keys).orderBy(BLOCK)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _with_seeded(
     blocked: DataFrame,
     seeds: DataFrame,

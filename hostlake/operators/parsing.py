@@ -65,8 +65,10 @@ def member(key: str) -> Column:
 
 
 def may_have_key(text: str, key: str) -> Column:
-    """A cheap test that spares most rows the parse: a key appears either literally or in ``\\u`` escapes."""
-    return F.col(text).contains(f'"{key}"') | F.col(text).contains("\\u")
+    """A cheap test that spares most rows the parse: a key of ASCII letters is spelt out or partly escaped."""
+    codes = "|".join(sorted({f"{ord(character):04x}" for character in key}))
+    is_escaped = F.col(text).contains("\\u") & F.col(text).rlike(rf"\\u(?i:{codes})")
+    return F.col(text).contains(f'{key}"') | is_escaped
 
 
 def promoted(promotions: Mapping[str, Promotion]) -> dict[str, Column]:

@@ -4,21 +4,27 @@ A segment that fits a task is finished there with NumPy. Longer ones are cut by
 one level of nesting each, until their pieces fit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from hostlake.operators.ordering import by_time, with_running
+from hostlake.schemas import INTEGER, TEXT, extended, optional
 from hostlake.session import materialize
 
 ROWS_PER_TASK = 500_000
 
+_CUT_MEASURES = ("left_size", "left_sum", "size", "total")
+_CUT = StructType([optional("segment", TEXT), *(optional(name, INTEGER) for name in _CUT_MEASURES)])
+
 
 @dataclass(frozen=True)
 class CutRule:
@@ -46,6 +52,24 @@ class CutRule:
         """Whether the means on both sides of a cut differ enough, decided in whole numbers."""
         return abs(left_sum * size - left_size * total) >= self.min_shift * left_size * (size - left_size)
 
+    def all_cuts(self, levels: np.ndarray, segment: str) -> Iterator[tuple[int, tuple]]:
+        """Each kept cut of a segment in memory: its index, with the name and measures of the part it cuts."""
+        sums = np.concatenate([[0], levels.cumsum()])
+        pending = [(segment, 0, len(levels))]
+        while pending:
+            name, start, end = pending.pop()
+            size, total = end - start, int(sums[end] - sums[start])
+            if size < 2 * self.min_side:
+                continue
+            left_sizes = np.arange(self.min_side, size - self.min_side + 1)
+            left_sums = sums[start + left_sizes] - sums[start]
+            best = self.best(left_sizes, left_sums, size, total)
+            measures = (int(left_sizes[best]), int(left_sums[best]), size, total)
+            if self.keeps(*measures):
+                middle = start + measures[0]
+                yield middle, (name, *measures)
+                pending += [(f"{name}<", start, middle), (f"{name}>", middle, end)]
+
 
 def change_points(
     series: DataFrame, keys: Sequence[str], rule: CutRule = CutRule(), rows_per_task: int = ROWS_PER_TASK
@@ -81,45 +105,27 @@ def change_points(
     )
 
 
-_CUT_COLUMNS = ["left_size", "left_sum", "size", "total"]
-
-
 def _cut_in_tasks(rows: DataFrame, segment: list[str], rule: CutRule) -> DataFrame:
-    def cut_all(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("ts")
-        sums = np.concatenate([[0], series["level"].to_numpy().cumsum()])
-        cuts, pending = {}, [(series["segment"].iloc[0], 0, len(series))]
-        while pending:
-            name, start, end = pending.pop()
-            size, total = end - start, int(sums[end] - sums[start])
-            left_sizes = np.arange(rule.min_side, size - rule.min_side + 1)
-            if not left_sizes.size:
-                continue
-            left_sums = sums[start + left_sizes] - sums[start]
-            best = rule.best(left_sizes, left_sums, size, total)
-            cut = (int(left_sizes[best]), int(left_sums[best]), size, total)
-            if rule.keeps(*cut):
-                middle = start + cut[0]
-                cuts[middle] = (name, *cut)
-                pending += [(f"{name}<", start, middle), (f"{name}>", middle, end)]
-        first_after = series.iloc[list(cuts)].drop(columns=["segment", "level"]).reset_index(drop=True)
-        return first_after.join(pd.DataFrame(cuts.values(), columns=["segment", *_CUT_COLUMNS]))
+    def cut_all(series: pa.Table) -> pa.Table:
+        series = series.sort_by("ts")
+        cuts = dict(rule.all_cuts(series["level"].to_numpy(), series["segment"][0].as_py()))
+        first_after = series.take(pa.array(list(cuts), pa.int64())).drop_columns(["segment", "level"])
+        return first_after.append_column("cut", pa.array(list(cuts.values()), to_arrow_type(_CUT)))
 
-    shape = rows.drop("level").withColumns({name: F.lit(None).cast("bigint") for name in _CUT_COLUMNS})
-    return rows.groupBy(*segment).applyInPandas(cut_all, shape.schema)
+    schema = extended(rows.drop("segment", "level").schema, optional("cut", _CUT))
+    return rows.groupBy(*segment).applyInArrow(cut_all, schema).select("*", "cut.*").drop("cut")
 
 
 def _cut_once(rows: DataFrame, segment: list[str], rule: CutRule, rows_per_task: int) -> DataFrame:
     """The best cut of each long segment, if it is kept: the best of each task's share, then the best of those."""
 
-    def best_of(candidates: pd.DataFrame) -> pd.DataFrame:
-        size, total = int(candidates["size"].iloc[0]), int(candidates["total"].iloc[0])
-        best = rule.best(candidates["left_size"].to_numpy(), candidates["left_sum"].to_numpy(), size, total)
-        return candidates.iloc[[best]]
+    def best_of(candidates: pa.Table) -> pa.Table:
+        left_sizes, left_sums, sizes, totals = (candidates[name].to_numpy() for name in _CUT_MEASURES)
+        return candidates.slice(rule.best(left_sizes, left_sums, int(sizes[0]), int(totals[0])), 1)
 
-    def kept_of(candidates: pd.DataFrame) -> pd.DataFrame:
+    def kept_of(candidates: pa.Table) -> pa.Table:
         best = best_of(candidates)
-        return best if rule.keeps(*map(int, best[_CUT_COLUMNS].iloc[0])) else best.iloc[:0]
+        return best if rule.keeps(*(best[name][0].as_py() for name in _CUT_MEASURES)) else best.slice(0, 0)
 
     summed = with_running(rows, by_time(*segment), F.sum, count=F.lit(1).cast("bigint"), sum=F.col("level"))
     left_size, left_sum = F.col("count") - 1, F.col("sum") - F.col("level")
@@ -132,5 +138,5 @@ def _cut_once(rows: DataFrame, segment: list[str], rule: CutRule, rows_per_task:
         "total",
         F.floor(left_size / rows_per_task).alias("share"),
     )
-    finalists = candidates.groupBy(*segment, "share").applyInPandas(best_of, candidates.schema)
-    return finalists.groupBy(*segment).applyInPandas(kept_of, candidates.schema).drop("share")
+    finalists = candidates.groupBy(*segment, "share").applyInArrow(best_of, candidates.schema)
+    return finalists.groupBy(*segment).applyInArrow(kept_of, candidates.schema).drop("share")

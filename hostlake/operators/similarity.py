@@ -12,7 +12,7 @@ from hostlake.operators.ordering import by_range, with_previous
 from hostlake.session import materialize
 
 ORDERS = 32
-HASHES_PER_ORDER = 3
+HASHES_PER_ORDER = 5
 
 
 def closest_peers(profiles: DataFrame, orders: int = ORDERS) -> DataFrame:

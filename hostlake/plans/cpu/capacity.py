@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlake.functions.telemetry import is_host_total
+from hostlake.operators.copies import distinct_cpu_counts
 from hostlake.operators.intervals import core_intervals, host_intervals
 from hostlake.operators.ranking import nearest_rank, top_rows, with_ranks
 from hostlake.schemas import SNAPSHOT_KEY
-from hostlake.sources.tables import read_table
+from hostlake.sources.tables import read_tables
 
 # An estimated quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
@@ -31,8 +32,8 @@ def capacity(cpu: DataFrame, hosts: DataFrame) -> DataFrame:
     loads = ranked.groupBy("host").agg(
         F.sum("count").alias("intervals"), *(value.alias(name) for name, value in percentiles.items())
     )
-    snapshots = cpu.where(~is_host_total()).groupBy(*SNAPSHOT_KEY).agg(F.count_distinct("cpu").alias("cores"))
-    sizes = snapshots.groupBy("host").agg(F.max("cores").alias("cores"))
+    snapshots = distinct_cpu_counts(cpu.where(~is_host_total()), *SNAPSHOT_KEY)
+    sizes = snapshots.groupBy("host").agg(F.max("cpus").alias("cores"))
     described = loads.join(sizes, "host", "left").fillna(0, "cores").join(hosts, "host", "left")
     used = (F.col("p95_share") * F.col("cores")).alias("p95_cores")
     return described.select("host", "host_role", "cores", "intervals", *percentiles, used)
@@ -50,15 +51,14 @@ def role_load_quantiles(cpu: DataFrame, hosts: DataFrame, accuracy: int = QUANTI
 
 def cpu_contention_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the hosts of each site that lose most time to the hypervisor and to disks."""
-    return most_contended(read_table(spark, tables_dir, "cpu_lake"), read_table(spark, tables_dir, "fleet_hosts"))
+    return most_contended(*read_tables(spark, tables_dir, "cpu_lake", "fleet_hosts"))
 
 
 def cpu_capacity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the cores that each host has with those it uses."""
-    return capacity(read_table(spark, tables_dir, "cpu_lake"), read_table(spark, tables_dir, "fleet_hosts"))
+    return capacity(*read_tables(spark, tables_dir, "cpu_lake", "fleet_hosts"))
 
 
 def approx_busy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate how load is distributed over the cores of each role, day by day."""
-    cpu = read_table(spark, tables_dir, "cpu_lake")
-    return role_load_quantiles(cpu, read_table(spark, tables_dir, "fleet_hosts"))
+    return role_load_quantiles(*read_tables(spark, tables_dir, "cpu_lake", "fleet_hosts"))

@@ -47,13 +47,11 @@ def saturation_episodes(cpu: DataFrame, at_least: timedelta = MINUTE) -> DataFra
     episodes = merge_runs(
         pieces.withColumn("intervals", F.lit(1)),
         by_time(*CPU_FEED, position="start_ts"),
-        lambda previous: previous("end_ts") == F.col("start_ts"),
-        end_ts=F.max("end_ts"),
-        intervals=F.sum("intervals"),
-        busy=F.sum("busy"),
-        total=F.sum("total"),
+        continues=lambda previous: previous("end_ts") == F.col("start_ts"),
+        merged={"end_ts": F.max("end_ts")} | {name: F.sum(name) for name in ("intervals", "busy", "total")},
+        keep=micros_between("start_ts", "end_ts") >= micros(at_least),
     )
-    return episodes.where(micros_between("start_ts", "end_ts") >= micros(at_least)).select(
+    return episodes.select(
         *CPU_FEED, "start_ts", "end_ts", "intervals", (F.col("busy") / F.col("total")).alias("busy_share")
     )
 

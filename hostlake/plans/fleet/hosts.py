@@ -15,7 +15,7 @@ from hostlake.operators.parsing import member, with_members
 from hostlake.operators.ranking import top_rows
 from hostlake.operators.similarity import closest_peers
 from hostlake.session import materialize
-from hostlake.sources.tables import read_table
+from hostlake.sources.tables import read_table, read_tables
 
 DEFAULT_CHECK_TIME = datetime(2025, 3, 11, 12, tzinfo=UTC)
 
@@ -108,13 +108,12 @@ def logging_peers(journal: DataFrame) -> DataFrame:
 
 def silent_collectors(spark: SparkSession, tables_dir: str, at: datetime = DEFAULT_CHECK_TIME) -> DataFrame:
     """Find the sources that went quiet, never reported, or report although switched off."""
-    tables = (read_table(spark, tables_dir, name) for name in ("fleet_hosts", "journal_lake", "cpu_lake"))
-    return collector_status(*tables, at)
+    return collector_status(*read_tables(spark, tables_dir, "fleet_hosts", "journal_lake", "cpu_lake"), at)
 
 
 def boot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruct each host's boots from both sources."""
-    return boots(read_table(spark, tables_dir, "journal_lake"), read_table(spark, tables_dir, "cpu_lake"))
+    return boots(*read_tables(spark, tables_dir, "journal_lake", "cpu_lake"))
 
 
 def last_records_before_reboot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hostlake.operators.intervals import host_intervals, observed_intervals
 from hostlake.operators.joins import join_as_of, join_covering
 from hostlake.schemas import RECORD_KEY
 from hostlake.session import materialize_with, work_folder
-from hostlake.sources.tables import read_table, write_table
+from hostlake.sources.tables import read_tables, write_table
 
 
 def errors_with_load(journal: DataFrame, cpu: DataFrame, tolerance: timedelta = FIVE_MINUTES) -> DataFrame:
@@ -20,11 +20,9 @@ def errors_with_load(journal: DataFrame, cpu: DataFrame, tolerance: timedelta =
     boot = boot_key().alias("boot")
     errors = distinct_records(journal.where(is_error()), boot, "ts")
     shares = [(F.col(state) / F.col("total")).alias(f"{state}_share") for state in ("busy", "iowait")]
-    # Boot ids that differ only in their dashes are one boot here; the least stands for all.
-    moments = host_intervals(cpu).groupBy("host", boot, F.col("ts").alias("sample_ts"))
-    samples = moments.agg(F.min(F.struct("boot_id", *shares)).alias("load"))
-    matched = join_as_of(errors, samples, ["host", "boot"], tolerance)
-    return matched.select(*RECORD_KEY, "ts", "sample_ts", "load.busy_share", "load.iowait_share")
+    samples = host_intervals(cpu).select("host", boot, "boot_id", F.col("ts").alias("sample_ts"), *shares)
+    matched = join_as_of(errors, samples, ["host", "boot"], tolerance, tie_break=["boot_id"])
+    return matched.select(*RECORD_KEY, "ts", "sample_ts", "busy_share", "iowait_share")
 
 
 def saturation_lift(journal: DataFrame, cpu: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def saturation_lift(journal: DataFrame, cpu: DataFrame) -> DataFrame:
         F.col("ts").alias("span_end"),
         is_saturated().alias("high"),
     )
-    covered = join_covering(distinct_records(journal, boot, "ts", "systemd_unit"), spans, ["host", "boot"], MINUTE)
+    covered = join_covering(journal.select("*", boot), spans, ["host", "boot"], MINUTE)
     records = covered.groupBy(*RECORD_KEY, "systemd_unit").agg(F.bool_or("high").alias("high"))
     counted = records.groupBy("systemd_unit").agg(F.count("*").alias("covered"), F.count_if("high").alias("high"))
     units, overall = materialize_with(counted, F.try_divide(F.sum("high"), F.sum("covered")))
@@ -86,27 +84,23 @@ def load_correlation(
     return hosts.where(F.col("windows") >= min_windows)
 
 
-def _both_sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables_dir, "journal_lake"), read_table(spark, tables_dir, "cpu_lake")
-
-
 def errors_with_cpu_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attach to every error how busy its host had just been."""
-    return errors_with_load(*_both_sources(spark, tables_dir))
+    return errors_with_load(*read_tables(spark, tables_dir, "journal_lake", "cpu_lake"))
 
 
 def units_during_high_cpu(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the units that log more than their share while the CPU is saturated."""
-    return saturation_lift(*_both_sources(spark, tables_dir))
+    return saturation_lift(*read_tables(spark, tables_dir, "journal_lake", "cpu_lake"))
 
 
 def host_health_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the hourly table behind a fleet dashboard, partitioned by date."""
-    health = hourly_health(*_both_sources(spark, tables_dir), read_table(spark, tables_dir, "fleet_hosts"))
+    health = hourly_health(*read_tables(spark, tables_dir, "journal_lake", "cpu_lake", "fleet_hosts"))
     dated = health.withColumn("date", folder_columns("hour_start")["date"])
     return write_table(dated, f"{work_folder(spark, 'data')}/host_health", partition_by="date").drop("date")
 
 
 def log_cpu_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how closely each host's logging follows its load."""
-    return load_correlation(*_both_sources(spark, tables_dir))
+    return load_correlation(*read_tables(spark, tables_dir, "journal_lake", "cpu_lake"))

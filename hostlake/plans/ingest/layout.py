@@ -28,9 +28,10 @@ def with_batch_time(batched: DataFrame) -> DataFrame:
 def store_in_host_layout(records: DataFrame, data_dir: str, limits: Limits = Limits()) -> LakeTable:
     """Cut parsed records into batches by ``limits`` and store each under the hour of its first row."""
     records = materialize(records)
-    batched = records.join(batches_by_count_and_age(records, limits), ["host", "line_id"])
+    batched = batches_by_count_and_age(records.select("host", "line_id", "landed_at", "ts"), limits)
+    places = with_batch_time(batched).select("host", "line_id", "batch_no", "batch_ts")
     table = LakeTable(records.sparkSession, data_dir, "journal", BATCHED_JOURNAL, limits.max_rows)
-    table.append(with_batch_time(batched), folder_time="batch_ts")
+    table.append(records.join(places, ["host", "line_id"]), folder_time="batch_ts")
     return table
 
 

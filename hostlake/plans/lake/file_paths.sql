@@ -1,4 +1,4 @@
-SELECT file_id, host, size_bytes,
+SELECT file_id, host, path, size_bytes, modified_at,
        nullif(part.source, '') AS source, nullif(part.date, '') AS date, nullif(part.hour, '') AS hour,
        CASE WHEN part.source <> '' THEN ends_with(path, '.parquet') END AS finished
 FROM (

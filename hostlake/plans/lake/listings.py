@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlake.functions.clock import HOUR, micros_between, window_start
+from hostlake.operators.copies import distinct_cpu_counts
 from hostlake.schemas import SNAPSHOT_KEY
 from hostlake.session import work_folder
-from hostlake.sources.tables import read_table, write_table
+from hostlake.sources.tables import read_table, read_tables, write_table
 
 SMALL_FILE_BYTES = 8192
 
@@ -35,11 +36,25 @@ def file_inventory(files: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> Dat
     )
 
 
+def unfinished_files(files: DataFrame) -> DataFrame:
+    """Each unfinished file, and whether it is ``abandoned`` rather than still being written.
+
+    A host writes one file per source at a time, so it has given up on any that is older than a finished one.
+    """
+    parted, writer = with_path_parts(files), ["host", "source"]
+    progress = parted.where("finished").groupBy(*writer).agg(F.max("modified_at").alias("last_finished_at"))
+    abandoned = F.coalesce(F.col("modified_at") < F.col("last_finished_at"), F.lit(False))
+    unfinished = parted.where(~F.col("finished")).join(progress, writer, "left")
+    return unfinished.select(
+        "file_id", *writer, "path", "size_bytes", "modified_at", "last_finished_at", abandoned.alias("abandoned")
+    )
+
+
 def file_time_ranges(cpu: DataFrame, files: DataFrame) -> DataFrame:
     """The time that each CPU file really covers, and how long after its first sample it was written."""
-    snapshots = cpu.groupBy("file_id", *SNAPSHOT_KEY).agg(F.count_distinct("cpu").alias("rows"))
+    snapshots = distinct_cpu_counts(cpu, "file_id", *SNAPSHOT_KEY)
     ranges = snapshots.groupBy("file_id").agg(
-        F.sum("rows").alias("row_count"),
+        F.sum("cpus").alias("row_count"),
         F.count("*").alias("snapshots"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
@@ -56,7 +71,12 @@ def lake_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_inventory(read_table(spark, tables_dir, "lake_files"))
 
 
+def lake_leftover_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the leftovers of unclean stops, and say which of them the hosts can safely remove."""
+    return unfinished_files(read_table(spark, tables_dir, "lake_files"))
+
+
 def cpu_file_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write an index of each CPU file's true time range, by which readers can skip files."""
-    index = file_time_ranges(read_table(spark, tables_dir, "cpu_lake"), read_table(spark, tables_dir, "lake_files"))
+    index = file_time_ranges(*read_tables(spark, tables_dir, "cpu_lake", "lake_files"))
     return write_table(index, f"{work_folder(spark, 'data')}/cpu_file_index")

@@ -10,7 +10,7 @@ from hostlake.functions.telemetry import is_error
 from hostlake.functions.text import contains_phrase, message_pattern, words
 from hostlake.operators.copies import distinct_records
 from hostlake.operators.joins import join_null_safe
-from hostlake.operators.ordering import by_seqnum, merge_runs, with_nearby
+from hostlake.operators.ordering import by_seqnum, merge_runs, rows_near
 from hostlake.schemas import JOURNAL_FEED, RECORD_KEY
 from hostlake.session import work_folder
 from hostlake.sources.tables import read_table, write_table
@@ -46,8 +46,7 @@ def search(journal: DataFrame, phrase: str, context: int = 2) -> DataFrame:
     """The records whose message contains ``phrase``, with ``context`` records of the feed on either side."""
     is_hit = F.coalesce(contains_phrase(F.col("message"), phrase), F.lit(False)).alias("is_hit")
     records = distinct_records(journal, "ts", "systemd_unit", "message", is_hit)
-    near = with_nearby(records, by_seqnum(*JOURNAL_FEED), "near_hit", F.max("is_hit"), context, context)
-    return near.where("near_hit").drop("near_hit")
+    return rows_near(records, by_seqnum(*JOURNAL_FEED), F.col("is_hit"), before=context, after=context)
 
 
 def word_index(journal: DataFrame) -> DataFrame:
@@ -55,10 +54,9 @@ def word_index(journal: DataFrame) -> DataFrame:
     records = distinct_records(journal, window_start("ts", HOUR).alias("hour_start"), "message")
     split = records.select("host", "hour_start", words("message").alias("words"))
     # A record's words are listed once without and once with their repeats, so one pass gives both counts.
-    listed = split.withColumn("once", F.array_distinct("words")).select(
-        "host", "hour_start", F.size("once").alias("distinct"), F.concat("once", "words").alias("words")
-    )
-    uses = listed.select("host", "hour_start", "distinct", F.posexplode("words").alias("index", "word"))
+    listed = split.withColumn("once", F.array_distinct("words")).withColumn("distinct", F.size("once"))
+    each_use = F.posexplode(F.concat("once", "words")).alias("index", "word")
+    uses = listed.select("host", "hour_start", "distinct", each_use)
     is_once = F.col("index") < F.col("distinct")
     per_host = uses.groupBy("word", "hour_start", "host").agg(
         F.count_if(is_once).alias("records"), F.count_if(~is_once).alias("occurrences")
@@ -79,18 +77,22 @@ def rejoin_lines(journal: DataFrame, within: timedelta = timedelta(seconds=1)) -
     ).withColumns({"ended": F.col("began"), "lines": F.lit(1)})
     is_indented = F.col("message").startswith(" ") | F.col("message").startswith("\t")
     in_order = F.sort_array(F.collect_list(F.struct("seqnum", "message")))["message"]
+    began, limit = F.col("began"), micros(within)
     blocks = merge_runs(
         pieces,
         by_seqnum(*JOURNAL_FEED, "boot_id", "pid"),
-        lambda previous: is_indented & (F.col("began") - previous("ended")).between(0, micros(within)),
-        ts=F.min_by("ts", "seqnum"),
-        systemd_unit=F.min_by("systemd_unit", "seqnum"),
-        began=F.min("began"),
-        ended=F.max("ended"),
-        lines=F.sum("lines"),
-        message=F.array_join(in_order, "\n"),
+        continues=lambda previous: is_indented & (began - previous("ended")).between(0, limit),
+        merged={
+            "ts": F.min_by("ts", "seqnum"),
+            "systemd_unit": F.min_by("systemd_unit", "seqnum"),
+            "began": F.min("began"),
+            "ended": F.max("ended"),
+            "lines": F.sum("lines"),
+            "message": F.array_join(in_order, "\n"),
+        },
+        keep=F.col("lines") > 1,
     )
-    return blocks.where(F.col("lines") > 1).select(*RECORD_KEY, "ts", "pid", "systemd_unit", "lines", "message")
+    return blocks.select(*RECORD_KEY, "ts", "pid", "systemd_unit", "lines", "message")
 
 
 def message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,17 +72,15 @@ def outages(journal: DataFrame) -> DataFrame:
     pieces = changes.withColumns(
         {"failures": failed.cast("bigint"), "recovery": F.when(~failed, F.struct("ts", "monotonic_ts"))}
     )
+    opening = {name: F.min_by(name, "seqnum") for name in ("unit_result", "ts", "monotonic_ts")}
     runs = merge_runs(
         pieces,
         by_seqnum(*JOURNAL_FEED, "boot_id", "unit"),
-        lambda previous: previous("recovery").isNull(),
-        unit_result=F.min_by("unit_result", "seqnum"),
-        ts=F.min_by("ts", "seqnum"),
-        monotonic_ts=F.min_by("monotonic_ts", "seqnum"),
-        failures=F.sum("failures"),
-        recovery=F.max("recovery"),
+        continues=lambda previous: previous("recovery").isNull(),
+        merged=opening | {"failures": F.sum("failures"), "recovery": F.max("recovery")},
+        keep=F.col("failures") > 0,
     )
-    return runs.where(F.col("failures") > 0).select(
+    return runs.select(
         *RECORD_KEY,
         "boot_id",
         "unit",
@@ -106,7 +104,7 @@ def frequent_unit_sets(
     baskets = materialize(entries.groupBy("host", "window").agg(F.collect_list("systemd_unit").alias("items")))
     total = baskets.count()
     needed = max(min_baskets, math.ceil(min_support * total))
-    # The miner rounds a share up to a count; half a basket of slack keeps floating point out of it.
+    # The miner takes the ceiling of a share; half a basket of slack keeps floating point out of it.
     mined = FPGrowth(minSupport=(needed - 0.5) / max(total, needed)).fit(baskets).freqItemsets
     return mined.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), ",").alias("units"),

@@ -9,7 +9,8 @@ from hostlake.functions.text import utf8_bytes
 from hostlake.operators.copies import distinct_records
 from hostlake.operators.ordering import with_trailing_sums
 from hostlake.operators.ranking import top_rows
-from hostlake.sources.tables import read_table
+from hostlake.session import materialize
+from hostlake.sources.tables import read_table, read_tables
 
 
 def severity_rollup(journal: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -38,9 +39,8 @@ def top_writers(journal: DataFrame, count: int = 3) -> DataFrame:
     records = distinct_records(
         named, F.to_date("ts").alias("day"), "systemd_unit", utf8_bytes("message").alias("bytes")
     )
-    units = records.groupBy("host", "day", "systemd_unit").agg(
-        F.count("*").alias("records"), F.sum("bytes").alias("message_bytes")
-    )
+    sums = [F.count("*").alias("records"), F.sum("bytes").alias("message_bytes")]
+    units = materialize(records.groupBy("host", "day", "systemd_unit").agg(*sums))
     days = units.groupBy("host", "day").agg(F.sum("message_bytes").alias("day_bytes"))
     top = top_rows(units, ["host", "day"], [F.desc("message_bytes"), "systemd_unit"], count)
     share = F.try_divide("message_bytes", "day_bytes").alias("byte_share")
@@ -65,8 +65,7 @@ def rate_spikes(journal: DataFrame, prior_minutes: int = 30, factor: int = 5, mi
 
 def fleet_severity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total the journal by severity, from single hosts up to the whole fleet."""
-    journal = read_table(spark, tables_dir, "journal_lake")
-    return severity_rollup(journal, read_table(spark, tables_dir, "fleet_hosts"))
+    return severity_rollup(*read_tables(spark, tables_dir, "journal_lake", "fleet_hosts"))
 
 
 def noisiest_units(spark: SparkSession, tables_dir: str) -> DataFrame:

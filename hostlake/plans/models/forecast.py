@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlake.functions.clock import FIVE_MINUTES, window_start
@@ -32,7 +32,7 @@ def forecast_cases(cpu: DataFrame) -> DataFrame:
     )
     in_order, start = Window.partitionBy("host").orderBy("start"), F.col("start")
 
-    def load_at(steps: int) -> F.Column:
+    def load_at(steps: int) -> Column:
         is_adjacent = F.lead(start, steps).over(in_order) == start + F.lit(steps * FIVE_MINUTES)
         return F.when(is_adjacent, F.lead("load", steps).over(in_order))
 

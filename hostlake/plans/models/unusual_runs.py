@@ -18,22 +18,27 @@ from hostlake.sources.tables import read_table, write_table
 RUN = [*JOURNAL_FEED, "boot_id", "systemd_unit", "pid"]
 STEP = ["systemd_unit", "from_pattern", "to_pattern"]
 
-# Stands before a run's first message. No pattern equals it, since patterns contain no line feed.
-RUN_START = "\n"
+# Patterns are known by their hash; this value stands before a run's first message.
+RUN_START = 0
 
 MIN_RUNS = 5
 OUTLIER_DEVIATIONS = 3.0
 LEAST_SPREAD_BITS = 0.25
+PRIOR_STEPS = 5
 
 
 def run_steps(journal: DataFrame) -> DataFrame:
     """How often each run went from one pattern to the next, and when."""
     logged = journal.dropna(subset=["boot_id", "systemd_unit", "pid", "message"])
-    records = distinct_records(logged, *RUN[2:], "ts", message_pattern("message").alias("to_pattern"))
+    pattern = F.xxhash64(message_pattern("message")).alias("to_pattern")
+    records = distinct_records(logged, "boot_id", "systemd_unit", "pid", "ts", pattern)
     pairs = with_previous(records, by_seqnum(*RUN), "to_pattern")
     origin = F.coalesce("previous_to_pattern", F.lit(RUN_START)).alias("from_pattern")
     return pairs.groupBy(*RUN, origin, "to_pattern").agg(
-        F.count("*").alias("steps"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        F.count("*").alias("steps"),
+        F.min("seqnum").alias("seqnum"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
 
 
@@ -43,10 +48,10 @@ def learn_order(steps: DataFrame) -> DataFrame:
 
 
 def score_runs(steps: DataFrame, chain: DataFrame) -> DataFrame:
-    """Each run's mean ``surprise`` in bits per step, and its oddest step. ``chain`` must include ``steps``.
+    """Each run's mean ``surprise`` in bits per step, and as ``oddest_seqnum`` its least expected record.
 
-    Probabilities are smoothed towards an even choice among the unit's patterns, the more so the more different
-    successors a pattern is known to have (Witten and Bell).
+    ``chain`` must include ``steps``. Probabilities are smoothed towards an even choice among the unit's
+    patterns, the more so the more different successors a pattern is known to have (Witten and Bell).
     """
     origin = ["systemd_unit", "from_pattern"]
     fleet_exits = chain.groupBy(*origin).agg(F.sum("taken").alias("left"), F.count("*").alias("successors"))
@@ -59,27 +64,27 @@ def score_runs(steps: DataFrame, chain: DataFrame) -> DataFrame:
         F.col("left") - F.col("own_left") + successors
     )
     scored = known.join(vocabulary, "systemd_unit").withColumn("chance", chance)
-    runs = scored.groupBy(*RUN).agg(
+    return scored.groupBy(*RUN).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("steps").alias("records"),
         (F.sum(-F.log2("chance") * F.col("steps")) / F.sum("steps")).alias("surprise"),
-        F.min(F.struct("chance", "from_pattern", "to_pattern")).alias("oddest"),
+        F.min_by("seqnum", F.struct("chance", "seqnum")).alias("oddest_seqnum"),
     )
-    oddest = {"odd_from": F.nullif("oddest.from_pattern", F.lit(RUN_START)), "odd_to": F.col("oddest.to_pattern")}
-    return runs.withColumns(oddest).drop("oddest")
 
 
 def flag_runs(runs: DataFrame) -> DataFrame:
     """Add ``score``, a run's surprise in robust deviations above its unit's median, and ``is_anomaly``.
 
-    A unit with fewer than ``MIN_RUNS`` runs has no usual order to depart from.
+    Every run is credited with ``PRIOR_STEPS`` ordinary steps, since one or two messages show little order. A
+    unit with fewer than ``MIN_RUNS`` runs has no usual order to depart from.
     """
     quartiles = F.percentile_approx("surprise", [0.25, 0.5, 0.75])
     usual = runs.groupBy("systemd_unit").agg(quartiles.alias("quartiles"), F.count("*").alias("runs"))
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
+    excess = (F.col("surprise") - median) * F.col("records") / (F.col("records") + PRIOR_STEPS)
     # The quartiles of a normal distribution lie 1.349 deviations apart.
-    score = (F.col("surprise") - median) / F.greatest((upper - lower) / 1.349, F.lit(LEAST_SPREAD_BITS))
+    score = excess / F.greatest((upper - lower) / 1.349, F.lit(LEAST_SPREAD_BITS))
     is_anomaly = (F.col("runs") >= MIN_RUNS) & (score > OUTLIER_DEVIATIONS)
     return runs.join(usual, "systemd_unit").select(*runs.columns, score.alias("score"), is_anomaly.alias("is_anomaly"))
 

@@ -14,7 +14,7 @@ from hostlake.functions.clock import FIVE_MINUTES
 from hostlake.operators.joins import join_null_safe
 from hostlake.plans.fleet.load import host_activity
 from hostlake.session import materialize, work_folder
-from hostlake.sources.tables import read_table, write_table
+from hostlake.sources.tables import read_tables, write_table
 
 # The least deviation assumed for each measure, so that a role that never varied is not infinitely strict.
 LEAST_DEVIATION = {"volume": 0.25, "error": 0.25, "load": 0.02}
@@ -92,6 +92,5 @@ def _bounded(correlation: Column) -> Column:
 
 def host_window_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn and save each role's norms, and score every window of every host against them."""
-    tables = (read_table(spark, tables_dir, name) for name in ("journal_lake", "cpu_lake", "fleet_hosts"))
-    windows = materialize(role_windows(*tables))
+    windows = materialize(role_windows(*read_tables(spark, tables_dir, "journal_lake", "cpu_lake", "fleet_hosts")))
     return score_windows(windows, write_table(learn_norms(windows), f"{work_folder(spark, 'models')}/role_norms"))

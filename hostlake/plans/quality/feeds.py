@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from hostlake.functions.clock import micros, micros_between
 from hostlake.operators.copies import distinct_records
 from hostlake.operators.cursors import is_usable_cursor
+from hostlake.operators.journal import valid_lines
 from hostlake.operators.ordering import by_seqnum, merge_runs, with_previous
 from hostlake.schemas import JOURNAL_FEED, RECORD_KEY
-from hostlake.sources.tables import read_table
+from hostlake.sources.tables import read_table, read_tables
 
 
 def sequence_gaps(journal: DataFrame) -> DataFrame:
@@ -29,6 +30,25 @@ def sequence_gaps(journal: DataFrame) -> DataFrame:
     )
 
 
+def feed_completeness(journal: DataFrame, lines: DataFrame) -> DataFrame:
+    """How much of each feed is stored, waits among the landed ``lines``, or would be missing even after a merge."""
+    stored, landed = F.col("stored"), F.col("landed")
+    copies = journal.select(*RECORD_KEY, F.lit(True).alias("stored")).union(
+        valid_lines(lines).select(*RECORD_KEY, F.lit(False))
+    )
+    records = copies.groupBy(*RECORD_KEY).agg(F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("landed"))
+    expected = F.max("seqnum") - F.min("seqnum") + 1
+    return records.groupBy(*JOURNAL_FEED).agg(
+        F.min("seqnum").alias("first_seqnum"),
+        F.max("seqnum").alias("last_seqnum"),
+        F.count_if(~landed).alias("only_stored"),
+        F.count_if(~stored).alias("only_landed"),
+        F.count_if(stored & landed).alias("in_both"),
+        (expected - F.count("*")).alias("missing"),
+        (F.count("*") / expected).alias("completeness"),
+    )
+
+
 def replay_runs(journal: DataFrame) -> DataFrame:
     """One row per unbroken stretch of a feed's records that are all stored more than once."""
     copies = F.col("count")
@@ -46,13 +66,16 @@ def replay_runs(journal: DataFrame) -> DataFrame:
     return merge_runs(
         pieces,
         by_seqnum(*JOURNAL_FEED, position="first_seqnum"),
-        lambda previous: previous("last_seqnum") + 1 == F.col("first_seqnum"),
-        last_seqnum=F.max("last_seqnum"),
-        records=F.sum("records"),
-        extra_rows=F.sum("extra_rows"),
-        max_copies=F.max("max_copies"),
-        first_ts=F.min("first_ts"),
-        last_ts=F.max("last_ts"),
+        continues=lambda previous: previous("last_seqnum") + 1 == F.col("first_seqnum"),
+        merged={
+            "last_seqnum": F.max("last_seqnum"),
+            "records": F.sum("records"),
+            "extra_rows": F.sum("extra_rows"),
+            "max_copies": F.max("max_copies"),
+            "first_ts": F.min("first_ts"),
+            "last_ts": F.max("last_ts"),
+        },
+        keep=F.lit(True),
     )
 
 
@@ -106,6 +129,11 @@ def journal_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence_gaps(read_table(spark, tables_dir, "journal_lake"))
 
 
+def journal_feed_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure how complete each feed is across stored history and landed lines."""
+    return feed_completeness(*read_tables(spark, tables_dir, "journal_lake", "journal_raw"))
+
+
 def journal_replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the stretches that were stored again because a cursor was not saved."""
     return replay_runs(read_table(spark, tables_dir, "journal_lake"))
@@ -118,5 +146,4 @@ def journal_clock_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def journal_cursor_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show which sequences would replay or lose records on a restart."""
-    journal = read_table(spark, tables_dir, "journal_lake")
-    return cursor_audit(journal, read_table(spark, tables_dir, "journal_cursors"))
+    return cursor_audit(*read_tables(spark, tables_dir, "journal_lake", "journal_cursors"))

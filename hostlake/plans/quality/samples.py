@@ -11,7 +11,7 @@ from hostlake.operators.intervals import sample_pairs
 from hostlake.operators.ordering import by_time, merge_runs, with_previous, with_row_number
 from hostlake.schemas import COUNTERS, CPU_FEED, SNAPSHOT_KEY
 from hostlake.session import materialize
-from hostlake.sources.tables import read_table
+from hostlake.sources.tables import read_table, read_tables
 
 DEFAULT_INTERVAL_MS = 10_000
 
@@ -19,7 +19,7 @@ DEFAULT_INTERVAL_MS = 10_000
 def core_balance(cpu: DataFrame) -> DataFrame:
     """Each snapshot's total against the sum of its cores, counter by counter.
 
-    The kernel rounds each line down on its own, so the total may exceed the sum by up to one per core.
+    The kernel truncates each line on its own, so the total may exceed the sum by up to one per core.
     """
     snapshots = distinct_samples(cpu).groupBy(*SNAPSHOT_KEY)
     sums = snapshots.agg(
@@ -48,20 +48,22 @@ def failure_streaks(snapshots: DataFrame, tolerated: int = TOLERATED_FAILURES) -
     pieces = moments.agg(
         F.max(F.when(failed, ts)).alias("last_ts"),
         F.count_if(failed).alias("failures"),
-        F.collect_list(F.when(failed, ts)).alias("first_failures"),
         F.max(F.when(~failed, ts)).alias("recovered_at"),
     )
-    runs = merge_runs(
-        pieces,
+    failure_times = F.sort_array(F.flatten(F.collect_list("first_failures")))
+    streaks = merge_runs(
+        pieces.withColumn("first_failures", F.array_repeat(ts, F.col("failures").cast("int"))),
         by_time(*CPU_FEED),
-        lambda previous: previous("recovered_at").isNull(),
-        last_ts=F.max("last_ts"),
-        failures=F.sum("failures"),
-        first_failures=F.slice(F.sort_array(F.flatten(F.collect_list("first_failures"))), 1, tolerated + 1),
-        recovered_at=F.max("recovered_at"),
+        continues=lambda previous: previous("recovered_at").isNull(),
+        merged={
+            "last_ts": F.max("last_ts"),
+            "failures": F.sum("failures"),
+            "first_failures": F.slice(failure_times, 1, tolerated + 1),
+            "recovered_at": F.max("recovered_at"),
+        },
+        keep=F.col("failures") > 0,
     )
-    streaks = materialize(runs.where(F.col("failures") > 0))
-    return with_row_number(streaks, by_time(*CPU_FEED), "streak_no").select(
+    return with_row_number(materialize(streaks), by_time(*CPU_FEED), "streak_no").select(
         *CPU_FEED,
         "streak_no",
         ts.alias("first_ts"),
@@ -116,7 +118,7 @@ def cpu_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cpu_sampling_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find where hosts missed samples that their settings called for."""
-    return sampling_gaps(read_table(spark, tables_dir, "cpu_lake"), read_table(spark, tables_dir, "fleet_hosts"))
+    return sampling_gaps(*read_tables(spark, tables_dir, "cpu_lake", "fleet_hosts"))
 
 
 def cpu_counter_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,19 +22,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Applied only where the session has no value of its own. Telemetry compresses about tenfold, so a
-# megabyte of it is more work than Spark's defaults assume.
-PREFERRED_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Every reader in ``hostlake.sources`` calls this."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in PREFERRED_SETTINGS.items():
+    for name, value in _preferred_settings(spark).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -81,11 +74,36 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _preferred_settings(spark: SparkSession) -> dict[str, str]:
+    """Tuning that applies only where the session has no value of its own.
+
+    Telemetry compresses about tenfold, and a busy host's best of all. A megabyte is therefore more work, and
+    less even work, than Spark's defaults assume, which calls for smaller tasks and several per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.minPartitionNum": str(3 * cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    }
+    if _is_local(spark):
+        # On a local disk, the default way to write a checkpoint starts several processes per file.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
+        settings["spark.sql.shuffle.partitions"] = str(cores)
+    return settings
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="hostlake-"))
         folder = context.getCheckpointDir()

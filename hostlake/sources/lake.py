@@ -20,7 +20,7 @@ FOLDER_COLUMNS = ("date", "hour")
 # Makes files of a few hundred megabytes. Ingest passes its source's own, smaller limit.
 BULK_ROWS_PER_FILE = 5_000_000
 
-_STREAM_LOG = "_spark_metadata"
+_FINISHED_FILES = "*.parquet"
 
 
 class SchemaMismatch(TypeError):
@@ -86,13 +86,13 @@ class LakeTable:
 
         Rebalancing gives a quiet hour one file and spreads a busy hour over as many tasks as it needs.
         """
-        _refuse_stream_table(self.spark, self.path)
+        _refuse_stream_table(self)
         writer = self._filed(rows, folder_time).write.options(**self._file_options)
         writer.parquet(self.path, mode="append", partitionBy=list(FOLDER_COLUMNS))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that stores a stream exactly once; the caller adds the checkpoint and the trigger."""
-        _refuse_batch_table(self.spark, self.path)
+        _refuse_batch_table(self)
         writer = self._filed(rows, "ts").writeStream.format("parquet").partitionBy(*FOLDER_COLUMNS)
         return writer.options(path=self.path, **self._file_options)
 
@@ -120,7 +120,7 @@ class LakeTable:
 
     def follow(self) -> DataFrame:
         """The table as a stream in which a row appears only once it is safely stored."""
-        return stream_parquet(self.spark, self.path, _with_folders(self.schema))
+        return stream_parquet(self.spark, self.path, _with_folders(self.schema), pathGlobFilter=_FINISHED_FILES)
 
     @property
     def _file_options(self) -> dict[str, str | int]:
@@ -131,12 +131,16 @@ class LakeTable:
         return rows.select(*conform(rows, self.schema), *folder).hint("rebalance", *FOLDER_COLUMNS)
 
     def _scan(self, schema: StructType, folders: Collection[str] | None) -> DataFrame:
+        if folders is not None and _has_stream_log(self):
+            # Only a read from the root consults the log, which hides the files of failed attempts.
+            folder = F.format_string("date=%s/hour=%s", *FOLDER_COLUMNS)
+            return self._scan(schema, None).where(folder.isin(list(folders)))
         wanted = [self.path] if folders is None else [f"{self.path}/{folder}" for folder in sorted(folders)]
         paths = [path for path in wanted if files.exists(self.spark, path)]
         if not paths:
             return empty_table(self.spark, _with_folders(schema))
         reader = self.spark.read.schema(_with_folders(schema))
-        return reader.options(basePath=self.path, pathGlobFilter="*.parquet").parquet(*paths)
+        return reader.options(basePath=self.path, pathGlobFilter=_FINISHED_FILES).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -155,7 +159,7 @@ class Quarantine:
 
     def append(self, rejects: DataFrame) -> None:
         """Store ``rejects``. They are rare, so they are gathered rather than left in a file per task."""
-        _refuse_stream_table(self.spark, self.path)
+        _refuse_stream_table(self)
         self._gathered(rejects).write.parquet(self.path, mode="append", compression="zstd")
 
     def append_absent(self, rejects: DataFrame) -> None:
@@ -165,7 +169,7 @@ class Quarantine:
 
     def stream_writer(self, rejects: DataFrame) -> DataStreamWriter:
         """A writer that stores a stream of rejects exactly once."""
-        _refuse_batch_table(self.spark, self.path)
+        _refuse_batch_table(self)
         writer = self._gathered(rejects).writeStream.format("parquet")
         return writer.options(path=self.path, compression="zstd")
 
@@ -183,11 +187,15 @@ def _with_folders(schema: StructType) -> StructType:
     return extended(schema, *(required(name, TEXT) for name in FOLDER_COLUMNS))
 
 
-def _refuse_stream_table(spark: SparkSession, path: str) -> None:
-    if files.exists(spark, f"{path}/{_STREAM_LOG}"):
-        raise MixedWriters(f"{path} is written by a stream; backfill it by landing files for that stream")
+def _has_stream_log(table: LakeTable | Quarantine) -> bool:
+    return files.exists(table.spark, f"{table.path}/_spark_metadata")
 
 
-def _refuse_batch_table(spark: SparkSession, path: str) -> None:
-    if not files.exists(spark, f"{path}/{_STREAM_LOG}") and files.list_names(spark, path):
-        raise MixedWriters(f"{path} holds files that no stream wrote; give the stream a folder of its own")
+def _refuse_stream_table(table: LakeTable | Quarantine) -> None:
+    if _has_stream_log(table):
+        raise MixedWriters(f"{table.path} is written by a stream; backfill it by landing files for that stream")
+
+
+def _refuse_batch_table(table: LakeTable | Quarantine) -> None:
+    if not _has_stream_log(table) and table.read().inputFiles():
+        raise MixedWriters(f"{table.path} holds files that no stream wrote; give the stream a folder of its own")

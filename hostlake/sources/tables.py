@@ -30,15 +30,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    """Several of the input tables, in the order named."""
+    return [read_table(spark, tables_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the input tables as a stream, read in place."""
     # Spark refuses to stream a path that is a single file, but accepts a pattern that matches one.
     return stream_parquet(spark, f"{tables_dir}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream."""
-    return configure(spark).readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(path)
+    return configure(spark).readStream.schema(schema).options(**FILE_STREAM_OPTIONS, **options).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

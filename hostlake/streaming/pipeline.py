@@ -73,9 +73,13 @@ class Pipeline:
 
     def stop(self) -> None:
         """Store what is still pending and end. Failures are left in ``errors`` rather than raised."""
-        self._stop_asked.set()
+        self.ask_to_stop()
         self.wait()
 
+    def ask_to_stop(self) -> None:
+        """Like ``stop`` without the waiting, so that a signal handler can call it."""
+        self._stop_asked.set()
+
     def wait(self) -> None:
         """Block until every source has ended, and raise ``PipelineFailed`` if that is a failure."""
         for run in (self._runs or {}).values():

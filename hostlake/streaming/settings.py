@@ -64,7 +64,11 @@ class Settings:
     @classmethod
     def from_toml(cls, path: str | Path) -> "Settings":
         """Settings from a TOML file."""
-        return cls.from_mapping(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, ValueError) as error:
+            raise SettingsError(f"cannot read {path}: {error}") from error
+        return cls.from_mapping(values)
 
 
 def _known(kind: type, values: Mapping[str, Any]) -> Mapping[str, Any]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hostlake.operators.cpu import TOLERATED_FAILURES, sample_outcomes
-from hostlake.operators.ordering import by_time, with_nearby
+from hostlake.operators.ordering import by_time, rows_near
 from hostlake.operators.ranking import top_rows
 from hostlake.schemas import CPU_FEED, FLAG, INTEGER, TEXT, TIME, extended, optional, required
 from hostlake.session import cached
@@ -61,8 +61,8 @@ def _updated(before: DataFrame, samples: DataFrame, tolerated: int) -> DataFrame
     feed = list(CPU_FEED)
     ts, good, counted = F.col("sample.ts"), F.col("sample.good"), F.col("counted")
     ordering = by_time(*feed, position="sample", time="sample.ts")
-    recent = with_nearby(samples, ordering, "in_a_row", F.count_if(~good), before=tolerated, after=0)
-    candidates = recent.where(F.col("in_a_row") > tolerated).select(*feed, ts).union(before.select(*TRIPS.names))
+    tripping = rows_near(samples, ordering, ~good, before=tolerated, after=0, at_least=tolerated + 1)
+    candidates = tripping.select(*feed, ts).union(before.select(*TRIPS.names))
     trips = candidates.groupBy(*feed).agg(F.min("ts").alias("tripped_at"))
 
     # A counted sample changes sides if the failure that trips its feed shares its time and comes a batch later.

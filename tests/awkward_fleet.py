@@ -218,8 +218,9 @@ def _events(random: Random, journal: list[dict], cpu: list[dict]) -> list[tuple]
 
 
 def _files(random: Random) -> list[tuple]:
-    folders = ["source=cpu/date=2025-03-10/hour=12", "source=cpu/date=2025-03-10/hour=11", "source=x/date=0000-99-99/hour=77"]
-    names = ["a.parquet", "a.parquet", "a\n.parquet", "a.parquet.tmp", ".parquet", "a/b.parquet", "a.parquet\n", "a.PARQUET"]
+    folders = [f"source=cpu/date=2025-03-10/hour={hour}" for hour in (12, 11)] + ["source=x/date=0000-99-99/hour=77"]
+    names = ["a.parquet", "a.parquet", "a\n.parquet", "a.parquet.tmp"]
+    names += [".parquet", "a/b.parquet", "a.parquet\n", "a.PARQUET"]
     return [
         (
             file_id,

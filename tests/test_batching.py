@@ -32,7 +32,7 @@ def test_blocks_cut_as_a_single_pass_would(spark, max_rows, rows_per_block):
             lines.append((host, len(lines) * 1000 + random.randrange(1000), at(seconds)))
     limits = Limits(max_rows)
     found = batches_by_count_and_age(frame(spark, ARRIVALS, lines), limits, rows_per_block)
-    assert_same_rows(tuples(found), cut_one_by_one(lines, limits))
+    assert_same_rows(tuples(found.drop("landed_at")), cut_one_by_one(lines, limits))
 
 
 def test_a_full_batch_closes_and_the_last_partial_one_counts(spark):

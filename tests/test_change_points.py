@@ -39,8 +39,8 @@ def test_cuts_equal_an_exhaustive_search(spark, rows_per_task):
         "short": [0] * 9 + [100] * 10,
     }
     series = {key: [(at(900 * index), level) for index, level in enumerate(values)] for key, values in levels.items()}
-    rows = [(key, *point) for key, points in series.items() for point in points]
-    found = change_points(frame(spark, "key string, ts timestamp, level long", rows), ["key"], rows_per_task=rows_per_task)
+    rows = frame(spark, "key string, ts timestamp, level long", [(key, *row) for key in series for row in series[key]])
+    found = change_points(rows, ["key"], rows_per_task=rows_per_task)
     assert_same_rows(tuples(found), [(key, *cut) for key, points in series.items() for cut in try_every_cut(points)])
 
 

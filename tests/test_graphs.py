@@ -22,8 +22,8 @@ def test_linked_groups_follow_chains_of_any_length(spark, edges_per_task):
     memberships += [(node, -1) for node in star] + [("x", -2), ("y", -2), ("y", -2), ("alone", -3)]
     memberships += [("x", None), ("alone", None)]
 
-    groups = {}
-    for node, group in tuples(linked_groups(frame(spark, "node string, link long", memberships), ["link"], edges_per_task)):
+    found, groups = linked_groups(frame(spark, "node string, link long", memberships), ["link"], edges_per_task), {}
+    for node, group in tuples(found):
         groups.setdefault(group, []).append(node)
     assert sorted(map(sorted, groups.values())) == [sorted(chain), sorted(star), ["x", "y"]]
     assert all(group in members for group, members in groups.items())

@@ -11,13 +11,16 @@ from hypothesis import strategies as st
 from hostlake.operators.journal import OPTIONAL_FIELDS, REQUIRED_FIELDS, parse_lines
 from hostlake.operators.parsing import Promotion, promoted
 from hostlake.plans.ingest.dry_runs import decoded_messages
+from hostlake.plans.ingest.salvage import salvage_records
 from hostlake.schemas import JOURNAL
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 from tests.rows import ABSENT, NOON, export_line, landed_lines
 
 codecs.register_error("mark_invalid", lambda error: ("\udc00", error.start + 1))
 
-generated = settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+generated = settings(
+    max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def column(spark, lines, name):
@@ -116,6 +119,17 @@ def test_a_very_long_line_is_parsed_whole(spark):
     assert column(spark, lines, "message") == [text, "\ufffda" * 50_000]
 
 
+def test_intact_records_are_salvaged_from_damaged_lines(spark):
+    # The damaged lines are made up for the test.
+    one, two, three = export_line(1, MESSAGE='}{"'), export_line(2, nested={"a": {}}), export_line(3)
+    lines = [f"{one}{two} {three}", one[:30] + two, three + "] x", one, "{" * 5000, one[:-1], '{"a":1}{"b":2}', ""]
+    found = salvage_records(parse_lines(landed_lines(spark, lines)).rejects)
+    assert_same_rows(
+        tuples(found.select("line_id", "piece", "seqnum", "message")),
+        [(0, 0, 1, '}{"'), (0, 1, 2, None), (0, 2, 3, None), (1, 0, 2, None), (2, 0, 3, None)],
+    )
+
+
 def test_an_unknown_kind_of_promotion_is_refused():
     with pytest.raises(ValueError, match="unknown kinds"):
         promoted({"size": Promotion("SIZE", "float")})

@@ -143,8 +143,8 @@ def test_a_window_is_judged_by_the_norms_of_its_own_role(spark, tmp_path):
     records = [record(n, 300 * n, host=host, priority=6) for host in (*loads, "unsampled") for n in range(1, 61)]
     records += [record(100 + n, 3000, host="web-1", priority=2) for n in range(30)]
     hosts = [{"host": host, "host_role": host[:-2]} for host in loads]
-    found = host_window_anomalies(spark, write_tables(tmp_path, journal_lake=records, cpu_lake=samples, fleet_hosts=hosts))
-    flagged = found.where("is_anomaly").select("host", "window_start", "cause")
+    tables_dir = write_tables(tmp_path, journal_lake=records, cpu_lake=samples, fleet_hosts=hosts)
+    flagged = host_window_anomalies(spark, tables_dir).where("is_anomaly").select("host", "window_start", "cause")
     assert_same_rows(tuples(flagged), [("web-2", at(41 * 300), "load"), ("web-1", at(3000), "volume")])
 
 

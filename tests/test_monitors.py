@@ -67,7 +67,8 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
 
 def test_a_late_event_counts_but_does_not_replace_a_newer_one(spark, tmp_path):
     batches = [(1, "h", None, at(5), None)], [(2, "h", None, at(0), "older")]
-    assert tuples(feed(spark, tmp_path, watch_last_seen, SOURCE_EVENTS, *batches).read()) == [("h", None, 2, at(5), 1, None)]
+    status = feed(spark, tmp_path, watch_last_seen, SOURCE_EVENTS, *batches).read()
+    assert tuples(status) == [("h", None, 2, at(5), 1, None)]
 
 
 def test_a_pattern_is_announced_once_while_its_origin_may_move(spark, tmp_path):

@@ -51,24 +51,25 @@ def test_running_aggregate_equals_a_growing_frame(rows, blocked, aggregate):
     assert_same_rows(tuples(found), tuples(rows.select("*", aggregate("value").over(plain()))))
 
 
-@pytest.mark.parametrize(("before", "after"), [(2, 2), (5, 0), (0, 0)])
-def test_nearby_equals_a_sliding_frame(rows, blocked, before, after):
-    found = ordering.with_nearby(*blocked, "nearby", F.sum("value"), before, after)
-    expected = rows.select("*", F.sum("value").over(plain().rowsBetween(-before, after)))
-    assert_same_rows(tuples(found), tuples(expected))
+@pytest.mark.parametrize(("before", "after", "at_least"), [(2, 2, 1), (5, 0, 2), (0, 0, 1)])
+def test_rows_near_matches_equal_a_sliding_frame(rows, blocked, before, after, at_least):
+    is_match = F.col("value") == 9
+    found = ordering.rows_near(*blocked, is_match, before, after, at_least)
+    counted = rows.withColumn("matches", F.count_if(is_match).over(plain().rowsBetween(-before, after)))
+    assert_same_rows(tuples(found), tuples(counted.where(F.col("matches") >= at_least).drop("matches")))
 
 
 def test_runs_are_stitched_across_blocks(blocked):
     rows, order = blocked
     found = ordering.merge_runs(
-        rows.withColumns({"last": F.col("position"), "size": F.lit(1)}),
+        rows.withColumns({"high": F.coalesce(F.col("value") > 1, F.lit(False)), "size": F.lit(1)}),
         order,
-        lambda previous: previous("last") + 1 == F.col("position"),
-        last=F.max("last"),
-        size=F.sum("size"),
+        continues=lambda previous: previous("high") == F.col("high"),
+        merged={"high": F.max("high"), "size": F.sum("size")},
+        keep=F.col("size") > 1,
     )
-    runs = [[row for _, row in run] for _, run in groupby(enumerate(ROWS), lambda e: (e[1][0], e[1][1] - e[0]))]
-    assert_same_rows(tuples(found), [(run[0][0], run[0][1], run[-1][1], len(run)) for run in runs])
+    runs = [(high, list(run)) for (_, high), run in groupby(ROWS, lambda row: (row[0], (row[2] or 0) > 1))]
+    assert_same_rows(tuples(found), [(*run[0][:2], high, len(run)) for high, run in runs if len(run) > 1])
 
 
 def test_trailing_sums_equal_a_scan_of_the_span(rows):
@@ -88,7 +89,8 @@ def test_a_hot_key_is_spread_over_sampled_blocks(rows):
 def test_nearest_rank_percentiles(rows):
     histogram = rows.groupBy("key", "value").agg(F.count("value").alias("n"))
     percents = (1, 50, 75, 100)
-    found = with_ranks(histogram, ["key"], "value", "n").groupBy("key").agg(*(nearest_rank("value", p) for p in percents))
+    ranked = with_ranks(histogram, ["key"], "value", "n")
+    found = ranked.groupBy("key").agg(*(nearest_rank("value", percent) for percent in percents))
 
     def percentiles(key):
         values = sorted(value for other, _, value in ROWS if other == key and value is not None)

@@ -47,7 +47,8 @@ def failing(source, times):
 
 def test_settings_are_read_from_toml(tmp_path):
     path = tmp_path / "settings.toml"
-    path.write_text('data_dir = "d"\nstate_dir = "s"\n[sources.cpu]\nmax_age_seconds = 0.5\n[sources.journal]\nenabled = false')
+    sources = "[sources.cpu]\nmax_age_seconds = 0.5\n[sources.journal]\nenabled = false"
+    path.write_text(f'data_dir = "d"\nstate_dir = "s"\n{sources}')
     loaded = Settings.from_toml(path)
     assert loaded.sources["cpu"].limits(CPU_SOURCE.limits) == Limits(10_000, timedelta(milliseconds=500))
     assert not loaded.sources["journal"].enabled
@@ -105,6 +106,16 @@ def test_restarts_store_late_rows_once_and_nothing_when_idle(spark, settings, sn
     assert_same_rows(tuples(stored), [("2025-03-10", 2), ("2024-02-04", 2)])
 
 
+def test_files_that_an_earlier_run_did_not_finish_are_ignored(spark, settings, snapshots, tmp_path):
+    folder = tmp_path / "data/source=cpu/date=2025-03-10/hour=12"
+    folder.mkdir(parents=True)
+    (folder / "torn.parquet.tmp").write_text("made-up damage")
+    Pipeline(spark, settings).register(CPU_SOURCE, snapshots.stream).drain()
+    (folder / "never-committed.parquet").write_bytes(next(folder.glob("*.parquet")).read_bytes())
+    table = CPU_SOURCE.table(spark, settings.data_dir)
+    assert table.read().count() == table.read(["date=2025-03-10/hour=12"]).count() == 2
+
+
 def test_a_failed_write_is_retried_without_loss_or_copies(spark, settings, snapshots):
     pipeline = Pipeline(spark, settings).register(failing(CPU_SOURCE, times=1), snapshots.stream)
     pipeline.drain()
