@@ -68,15 +68,21 @@ def with_record_columns(checked: DataFrame) -> DataFrame:
     return compact.withColumn("fields", canonical_json(F.col("fields")))
 
 
-def parse_lines(lines: DataFrame) -> Parsed:
-    """Split raw lines into journal records and rejects, without a shuffle.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Records and rejects in one table, for callers that cache it. Only a reject keeps its ``line``.
 
     ``lines`` needs ``host`` and ``line``. Its other columns, such as ``line_id``, follow the record's own.
     """
-    checked = check_lines(lines.where(~is_blank_line()))
-    is_valid = F.col("reject_reason").isNull()
     carried = [name for name in lines.columns if name not in ("host", "line")]
+    refused_text = F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line")
+    records = with_record_columns(check_lines(lines.where(~is_blank_line())))
+    return records.select(*JOURNAL.names, *carried, refused_text, "reject_reason")
+
+
+def parse_lines(lines: DataFrame) -> Parsed:
+    """Split raw lines into journal records and rejects, without a shuffle."""
+    classified, is_valid = classify_lines(lines), F.col("reject_reason").isNull()
     return Parsed(
-        rows=with_record_columns(checked.where(is_valid)).select(*JOURNAL.names, *carried),
-        rejects=checked.where(~is_valid).select(*lines.columns, "reject_reason"),
+        rows=classified.where(is_valid).drop("line", "reject_reason"),
+        rejects=classified.where(~is_valid).select(*lines.columns, "reject_reason"),
     )

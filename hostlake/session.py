@@ -92,6 +92,12 @@ def _preferred_settings(spark: SparkSession) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         )
         settings["spark.sql.shuffle.partitions"] = str(cores)
+    else:
+        # The monitors never close a window, so a large fleet's state must not live on the heap.
+        settings["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     return settings
 
 

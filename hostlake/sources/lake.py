@@ -1,5 +1,6 @@
 """The lake: append-only zstd Parquet under ``source=S/date=YYYY-MM-DD/hour=HH``, and its quarantine."""
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -87,7 +88,7 @@ class LakeTable:
         Rebalancing gives a quiet hour one file and spreads a busy hour over as many tasks as it needs.
         """
         _refuse_stream_table(self)
-        writer = self._filed(rows, folder_time).write.options(**self._file_options)
+        writer = self._filed(rows, folder_time).write.options(**self._file_options, **_own_staging())
         writer.parquet(self.path, mode="append", partitionBy=list(FOLDER_COLUMNS))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -160,7 +161,7 @@ class Quarantine:
     def append(self, rejects: DataFrame) -> None:
         """Store ``rejects``. They are rare, so they are gathered rather than left in a file per task."""
         _refuse_stream_table(self)
-        self._gathered(rejects).write.parquet(self.path, mode="append", compression="zstd")
+        self._gathered(rejects).write.options(**_own_staging()).parquet(self.path, mode="append", compression="zstd")
 
     def append_absent(self, rejects: DataFrame) -> None:
         """Store those of ``rejects`` that an earlier run has not stored already."""
@@ -187,6 +188,11 @@ def _with_folders(schema: StructType) -> StructType:
     return extended(schema, *(required(name, TEXT) for name in FOLDER_COLUMNS))
 
 
+def _own_staging() -> dict[str, int]:
+    """Appends share one staging folder by default, so one would publish what a killed one left there."""
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 def _has_stream_log(table: LakeTable | Quarantine) -> bool:
     return files.exists(table.spark, f"{table.path}/_spark_metadata")
 

@@ -1,7 +1,7 @@
 """Live aggregations. Each is combined in the tasks that read the rows, so a hot key costs one state row.
 
 None has a watermark: a window stays open for rows however late. State therefore grows with time, by one
-small row per key and window; give a long-running query Spark's RocksDB state store.
+small row per key and window; on a cluster it is kept in RocksDB.
 """
 
 from datetime import timedelta

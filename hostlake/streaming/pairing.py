@@ -1,52 +1,73 @@
-"""Joins the live journal and CPU streams: each error with the samples taken around it."""
+"""Joins the live journal and CPU streams: each error with the samples taken around it.
+
+Either side may come after any delay, so Spark's own stream-to-stream join would have to keep every row in
+executor state for good. The rows seen so far are kept in a lake table instead, and each batch is joined only
+with the folders of its own hours.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import window_start, window_starts
+from hostlake.functions.clock import HOUR, window_start, window_starts
 from hostlake.functions.telemetry import boot_key, is_error, is_host_total
-from hostlake.schemas import RECORD_KEY
-from hostlake.sources.tables import read_table
+from hostlake.operators.events import merge_sources
+from hostlake.operators.joins import join_null_safe
+from hostlake.schemas import RECORD_KEY, SNAPSHOT_KEY
+from hostlake.session import cached
+from hostlake.sources.lake import LakeTable, folders_of
+from hostlake.sources.tables import read_tables
+from hostlake.sources.versioned import VersionedTable
 from hostlake.streaming.queries import Monitor, start
 from hostlake.streaming.replay import replay
 
+REACH = timedelta(seconds=30)
+
 _SAMPLE_VALUES = ("user", "system", "idle", "iowait")
 
 
-def pair_errors_with_samples(
-    journal: DataFrame, cpu: DataFrame, reach: timedelta = timedelta(seconds=30)
-) -> DataFrame:
-    """Each distinct error with each of its boot's distinct CPU totals at most ``reach`` away; also for streams.
+def pair_errors_with_samples(errors: DataFrame, samples: DataFrame, reach: timedelta = REACH) -> DataFrame:
+    """Each of the journal rows ``errors`` with each of its boot's ``samples`` that is at most ``reach`` away.
 
     A cell of time is part of the join key, so a hot host spreads over tasks and an error meets few samples.
     """
-    boot = boot_key().alias("boot")
-    errors = journal.where(is_error()).select(*RECORD_KEY, boot, F.col("ts").alias("error_ts")).distinct()
-    totals = cpu.where(is_host_total())
-    samples = totals.select("host", boot, "boot_id", F.col("ts").alias("sample_ts"), *_SAMPLE_VALUES).distinct()
-
-    earliest, latest = F.col("sample_ts") - F.lit(reach), F.col("sample_ts") + F.lit(reach)
-    offered = samples.withColumn("cell", F.explode(window_starts(earliest, latest, 2 * reach)))
-    pairs = errors.withColumn("cell", window_start("error_ts", 2 * reach)).join(offered, ["host", "boot", "cell"])
+    boot, width = boot_key().alias("boot"), 2 * reach
+    placed = errors.select(*RECORD_KEY, boot, F.col("ts").alias("error_ts"), window_start("ts", width).alias("cell"))
+    earliest, latest = F.col("ts") - F.lit(reach), F.col("ts") + F.lit(reach)
+    cells = F.explode(window_starts(earliest, latest, width)).alias("cell")
+    pairs = placed.join(samples.select(*SNAPSHOT_KEY, boot, cells, *_SAMPLE_VALUES), ["host", "boot", "cell"])
     return pairs.where(F.col("error_ts").between(earliest, latest)).select(
-        *RECORD_KEY, "error_ts", "boot_id", "sample_ts", *_SAMPLE_VALUES
+        *RECORD_KEY, "error_ts", "boot_id", F.col("ts").alias("sample_ts"), *_SAMPLE_VALUES
     )
 
 
 def watch_errors_with_samples(
-    journal: DataFrame, cpu: DataFrame, folder: str, every: timedelta | None = None
+    journal: DataFrame, cpu: DataFrame, folder: str, every: timedelta | None = None, reach: timedelta = REACH
 ) -> Monitor:
-    """Append each pair to a table under ``folder`` as soon as both its sides have arrived, however late."""
-    pairs, path = pair_errors_with_samples(journal, cpu), f"{folder}/pairs"
-    writer = pairs.writeStream.format("parquet").options(path=path, compression="zstd")
-    query = start(writer, f"{folder}/checkpoint", every)
-    return Monitor(query, lambda: journal.sparkSession.read.schema(pairs.schema).parquet(path))
+    """Append each distinct pair to a table under ``folder`` as soon as both its sides have arrived."""
+    errors = journal.where(is_error()).select(*RECORD_KEY, "boot_id", "ts")
+    samples = cpu.where(is_host_total()).select(*SNAPSHOT_KEY, *_SAMPLE_VALUES)
+    both = merge_sources({"journal": errors, "cpu": samples}).withColumnRenamed("source", "side")
+    seen = LakeTable(journal.sparkSession, folder, "seen", both.schema)
+    pairs = VersionedTable(journal.sparkSession, f"{folder}/pairs", pair_errors_with_samples(errors, samples).schema)
+
+    def pair(error_rows: DataFrame, sample_rows: DataFrame) -> DataFrame:
+        return pair_errors_with_samples(error_rows.where("side = 'journal'"), sample_rows.where("side = 'cpu'"), reach)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hours = window_starts(F.col("ts") - F.lit(reach), F.col("ts") + F.lit(reach), HOUR)
+        old = seen.read(folders_of(batch.select(F.explode(hours).alias("ts")))).select(*both.columns)
+        with cached(join_null_safe(batch.distinct(), old, both.columns, "anti")) as new:
+            # Pairs go first: once they are stored, it no longer matters which rows a retry finds already seen.
+            pairs.append(pair(new, old.union(new)).union(pair(old, new)), batch_id)
+            seen.append(new)
+
+    return Monitor(start(both.writeStream.foreachBatch(add), f"{folder}/checkpoint", every), pairs.read)
 
 
 def stream_error_cpu_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the stored errors and CPU totals as two streams, and return their pairs."""
-    errors = read_table(spark, tables_dir, "journal_lake").where(is_error())
-    totals = read_table(spark, tables_dir, "cpu_lake").where(is_host_total())
-    return replay(watch_errors_with_samples, errors.select(*RECORD_KEY, "boot_id", "ts", "priority"), totals)
+    journal, cpu = read_tables(spark, tables_dir, "journal_lake", "cpu_lake")
+    errors = journal.where(is_error()).select(*RECORD_KEY, "boot_id", "ts", "priority")
+    return replay(watch_errors_with_samples, errors, cpu.where(is_host_total()))

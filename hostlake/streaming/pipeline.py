@@ -19,6 +19,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from hostlake.catalog import Source
 from hostlake.streaming.queries import BatchSink, batch_writer, start
@@ -26,7 +27,7 @@ from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
 
 log = logging.getLogger(__name__)
 
-POLL_SECONDS = 0.2
+POLL_SECONDS = 1
 LONGEST_PAUSE_SECONDS = 30
 REJECTS_PER_WARNING = 100
 
@@ -127,7 +128,7 @@ class _SourceRunner:
         self._settings, self._stop_asked = settings, stop_asked
         self._table = source.table(raw.sparkSession, settings.data_dir)
         self._quarantine = source.quarantine(raw.sparkSession, settings.data_dir)
-        self._counted_batch: dict[str, int] = {}
+        self._counted_until = dict.fromkeys(self.stored, "")
 
     def run(self, follow: bool) -> None:
         """Run to the end, giving up after too many failures in a row with no rows stored in between."""
@@ -159,7 +160,8 @@ class _SourceRunner:
         for stage in (self._writers, self._followers):
             with self._running(stage()) as queries:
                 for query in queries.values():
-                    query.awaitTermination()
+                    while not query.awaitTermination(POLL_SECONDS):
+                        self._count(queries)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         rows, rejects = (part.observe("stored", F.count("*")) for part in self._source.parse(self._raw))
@@ -183,9 +185,16 @@ class _SourceRunner:
     def _count(self, queries: dict[str, StreamingQuery]) -> None:
         warnings_before = self.stored["rejects"] // REJECTS_PER_WARNING
         for part in self.stored.keys() & queries.keys():
-            for batch in queries[part].recentProgress:
-                if "stored" in batch.observedMetrics and batch.batchId > self._counted_batch.get(part, -1):
-                    self._counted_batch[part] = batch.batchId
-                    self.stored[part] += batch.observedMetrics["stored"][0]
+            for batch in _progress_since(queries[part], self._counted_until[part]):
+                self._counted_until[part] = batch.timestamp
+                self.stored[part] += sum(batch.observedMetrics.get("stored", ()))
         if self.stored["rejects"] // REJECTS_PER_WARNING > warnings_before:
             log.warning("%s has refused %d inputs so far", self._source.name, self.stored["rejects"])
+
+
+def _progress_since(query: StreamingQuery, timestamp: str) -> list[StreamingQueryProgress]:
+    """Fetching the whole history is slow, so the last report is asked first."""
+    last = query.lastProgress
+    if last is None or last.timestamp <= timestamp:
+        return []
+    return [progress for progress in query.recentProgress if progress.timestamp > timestamp]

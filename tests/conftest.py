@@ -16,11 +16,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        # Small jobs spend their time being planned and compiled.
+        # Small jobs spend their time on planning, compiling and clearing memory pages.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -20,7 +20,7 @@ def results(request, spark):
     def run(name, tables_dir):
         return JOBS[name](spark, tables_dir).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["fleet"]): pool.submit(run, case["name"], request.getfixturevalue(case["fleet"]))
         for case in selected

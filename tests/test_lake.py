@@ -67,6 +67,14 @@ def test_unfinished_files_are_ignored_and_left_in_place(spark, table, tmp_path):
     assert len(list(tmp_path.rglob("*.tmp"))) == 2
 
 
+def test_an_append_does_not_publish_the_tasks_of_a_killed_one(spark, table, tmp_path):
+    staged = tmp_path / "source=journal/_temporary/0/task_1_0001_m_000000/date=2025-03-10/hour=12"
+    staged.mkdir(parents=True)
+    pq.write_table(arrow_table(JOURNAL, [record(1)]), staged / "part-0.parquet")
+    table.append(journal(spark, [record(1)]))
+    assert seqnums(table.read()) == [1]
+
+
 def test_a_range_goes_by_row_time_unless_folders_are_declared_exact(spark, table):
     rows = journal(spark, [record(seconds, seconds) for seconds in (3599, 3600, 7199, 7200)])
     table.append(rows.withColumn("first_ts", F.lit(at(0))), folder_time="first_ts")

@@ -1,5 +1,7 @@
 """The live jobs, fed batch by batch and restarted between batches."""
 
+from itertools import count
+
 import pytest
 
 from hostlake.schemas import CPU_LAKE, CPU_RAW, JOURNAL, SOURCE_EVENTS
@@ -94,7 +96,15 @@ def test_a_feed_trips_across_batches_even_when_one_is_cut_within_a_tie(spark, tm
     assert tuples(monitor.notices()) == [("trips", "b", at(6))]
 
 
-def test_pairs_form_whichever_side_comes_late(spark, tmp_path):
+def test_pairs_form_once_whichever_side_comes_late_and_despite_retries(spark, tmp_path, monkeypatch):
+    append, appends = LakeTable.append, count()
+
+    def fail_after_every_other_append(table, rows):
+        append(table, rows)
+        if next(appends) % 2 == 0:
+            raise OSError("made-up fault")
+
+    monkeypatch.setattr(LakeTable, "append", fail_after_every_other_append)
     errors, totals = Inbox(spark, tmp_path / "errors", JOURNAL), Inbox(spark, tmp_path / "totals", CPU_LAKE)
     batches = (
         ([record(1, 0, priority=3)], [sample(90_030)]),
