@@ -26,7 +26,10 @@ def with_batch_time(batched: DataFrame) -> DataFrame:
 
 
 def store_in_host_layout(records: DataFrame, data_dir: str, limits: Limits = Limits()) -> LakeTable:
-    """Cut parsed records into batches by ``limits`` and store each under the hour of its first row."""
+    """Cut parsed records into batches by ``limits`` and store each under the hour of its first row.
+
+    Within a host, ``line_id`` must be unique and follow the order of arrival.
+    """
     records = materialize(records)
     batched = batches_by_count_and_age(records.select("host", "line_id", "landed_at", "ts"), limits)
     places = with_batch_time(batched).select("host", "line_id", "batch_no", "batch_ts")

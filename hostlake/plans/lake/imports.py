@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlake.functions.telemetry import is_host_total
+from hostlake.operators.copies import distinct_cpu_counts
 from hostlake.plans.lake.listings import with_path_parts
 from hostlake.plans.lake.upkeep import RowsLost
-from hostlake.schemas import CPU, CPU_LAKE, JOURNAL, SAMPLE_KEY, SNAPSHOT_KEY
+from hostlake.schemas import CPU, CPU_LAKE, JOURNAL, SNAPSHOT_KEY
 from hostlake.session import work_folder
 from hostlake.sources.lake import LakeTable
 from hostlake.sources.tables import read_table
@@ -45,8 +46,8 @@ def refile_cpu(cpu: DataFrame, data_dir: str) -> LakeTable:
     """Write each distinct CPU row under its own hour in a new data folder, and check that all arrived."""
     table = LakeTable(cpu.sparkSession, data_dir, "cpu", CPU_LAKE)
     table.append(cpu.distinct())
-    expected, found = cpu.select(*SAMPLE_KEY).distinct().count(), table.read().count()
-    if found != expected:
+    expected = distinct_cpu_counts(cpu, *SNAPSHOT_KEY).agg(F.sum("cpus")).first()[0] or 0
+    if (found := table.read().count()) != expected:
         raise RowsLost(f"{table.path} holds {found} rows instead of {expected}")
     return table
 

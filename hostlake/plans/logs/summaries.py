@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlake.functions.telemetry import WARNING_PRIORITY
-from hostlake.operators.copies import distinct_records
 from hostlake.schemas import RECORD_KEY
 from hostlake.session import materialize_with, work_folder
 from hostlake.sources.tables import read_table, write_table
@@ -61,7 +60,7 @@ def thin(journal: DataFrame, one_in: int = 10) -> DataFrame:
     """
     weight = F.when(F.col("priority") <= WARNING_PRIORITY, 1).otherwise(one_in).cast("bigint")
     drawn = journal.where(F.pmod(F.xxhash64(*RECORD_KEY), weight) == 0)
-    return distinct_records(drawn, "ts", "priority", "systemd_unit", "message", weight.alias("weight"))
+    return drawn.distinct().withColumn("weight", weight)
 
 
 def approx_distinct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,4 +77,5 @@ def approx_frequent_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def journal_thinning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a small, weighted journal for long-term use."""
     thinned = thin(read_table(spark, tables_dir, "journal_lake"))
-    return write_table(thinned, f"{work_folder(spark, 'data')}/thinned_journal")
+    stored = write_table(thinned, f"{work_folder(spark, 'data')}/thinned_journal")
+    return stored.select(*RECORD_KEY, "ts", "priority", "systemd_unit", "message", "weight")

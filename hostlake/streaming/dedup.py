@@ -19,7 +19,8 @@ from hostlake.streaming.replay import replay
 def append_new_records(table: LakeTable, journal: DataFrame) -> None:
     """Append those of the stored rows ``journal`` that the table lacks, each once."""
     if folders := folders_of(journal):
-        table.append(journal.distinct().join(table.read(folders), list(RECORD_KEY), "anti"))
+        key = list(RECORD_KEY)
+        table.append(journal.dropDuplicates(key).join(table.read(folders), key, "anti"))
 
 
 def store_once(journal: DataFrame, folder: str, every: timedelta | None = None) -> Monitor:

@@ -1,5 +1,6 @@
 """Streaming ingest of the two built-in sources."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 
@@ -33,7 +34,7 @@ def landing_pipeline(spark: SparkSession, settings: Settings) -> Pipeline:
     if unknown := settings.sources.keys() - built_in.keys():
         raise SettingsError(f"unknown sources: {', '.join(sorted(unknown))}")
     enabled = {name: own for name, own in settings.sources.items() if own.enabled}
-    pipeline = Pipeline(spark, Settings(settings.data_dir, settings.state_dir, settings.attempts, enabled))
+    pipeline = Pipeline(spark, replace(settings, sources=enabled))
     for name, own in enabled.items():
         if not own.landing_dir:
             raise SettingsError(f"source {name} needs a landing_dir")

@@ -16,7 +16,7 @@ from hostlake.operators.sessions import CELL, chain_cells, session_cells
 from hostlake.schemas import COUNTERS, CPU_FEED, RECORD_KEY
 from hostlake.sources.tables import read_table
 from hostlake.sources.versioned import VersionedTable
-from hostlake.streaming.queries import Monitor, batch_writer, keep_up_to_date, start
+from hostlake.streaming.queries import Monitor, changes_writer, keep_up_to_date, start
 from hostlake.streaming.replay import replay
 
 
@@ -102,7 +102,7 @@ def watch_new_errors(journal: DataFrame, folder: str, every: timedelta | None =
         notices.append(changed.join(register.read(before=batch_id), "pattern", "anti"), batch_id)
         register.upsert(changed, batch_id)
 
-    query = start(batch_writer(origins, record, "update"), f"{folder}/checkpoint", every)
+    query = start(changes_writer(origins, record), f"{folder}/checkpoint", every)
     return Monitor(query, register.read, notices.read)
 
 

@@ -35,15 +35,29 @@ def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None = N
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def batch_writer(stream: DataFrame, sink: BatchSink, output_mode: str = "append") -> DataStreamWriter:
-    """A writer that hands each batch with rows to ``sink``. The batch is cached, so it may be used often."""
+def batch_writer(stream: DataFrame, sink: BatchSink) -> DataStreamWriter:
+    """A writer that hands each batch with rows to ``sink``. Each use of a batch reads just the columns it needs."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if batch.count():
-                sink(batch, batch_id)
+        if not batch.isEmpty():
+            sink(batch, batch_id)
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
+    return stream.writeStream.foreachBatch(deliver)
+
+
+def changes_writer(aggregated: DataFrame, sink: BatchSink) -> DataStreamWriter:
+    """A writer that hands the changed groups of a streaming aggregation to ``sink``.
+
+    State is saved as a batch is computed. So it is computed exactly once, even for a sink that has already
+    stored this batch and does not look at it again.
+    """
+
+    def deliver(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            if changed.count():
+                sink(changed, batch_id)
+
+    return aggregated.writeStream.outputMode("update").foreachBatch(deliver)
 
 
 def keep_up_to_date(
@@ -51,8 +65,7 @@ def keep_up_to_date(
 ) -> Monitor:
     """Upsert the changed groups of a streaming aggregation into a table under ``folder`` after each batch."""
     table = VersionedTable(aggregated.sparkSession, f"{folder}/table", aggregated.schema, key)
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return Monitor(start(writer, f"{folder}/checkpoint", every), table.read)
+    return Monitor(start(changes_writer(aggregated, table.upsert), f"{folder}/checkpoint", every), table.read)
 
 
 def run_to_end(launch: Callable[[], Monitor], attempts: int = 3) -> Monitor:

@@ -8,6 +8,7 @@ import pytest
 from hostlake.plans.cpu.capacity import approx_busy_quantiles
 from hostlake.plans.fleet.hosts import logging_peers, similar_hosts
 from hostlake.plans.logs.summaries import approx_distinct_messages, heavy_messages, journal_thinning, thin
+from hostlake.schemas import JOURNAL
 from hostlake.sql_specs import sql_spec
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.rows import journal, record
@@ -72,7 +73,7 @@ def test_thinning_keeps_all_warnings_and_a_fair_tenth_of_the_rest(spark, tables_
 
 def test_a_record_meets_the_same_fate_among_other_rows(spark):
     rows = [record(seqnum) for seqnum in range(400)]
-    among_all = [row for row in tuples(thin(journal(spark, rows))) if row[2] >= 200]
+    among_all = [row for row in tuples(thin(journal(spark, rows))) if row[JOURNAL.names.index("seqnum")] >= 200]
     assert_same_rows(tuples(thin(journal(spark, rows[:199:-1] * 2))), among_all)
 
 

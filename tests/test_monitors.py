@@ -73,6 +73,18 @@ def test_a_late_event_counts_but_does_not_replace_a_newer_one(spark, tmp_path):
     assert tuples(status) == [("h", None, 2, at(5), 1, None)]
 
 
+@pytest.mark.parametrize(("job", "last"), [(watch_sessions, "end_ts"), (watch_new_errors, "last_ts")])
+def test_a_stop_between_the_table_and_the_checkpoint_is_harmless(spark, tmp_path, job, last):
+    inbox = Inbox(spark, tmp_path / "inbox", JOURNAL)
+    for batch_id in range(3):
+        inbox.land([record(batch_id, batch_id, priority=3, message="disk full")])
+        monitor = run_to_end(lambda: job(inbox.stream, str(tmp_path / "job")), attempts=1)
+        for commit in (tmp_path / "job/checkpoint/commits").glob(f"*{batch_id}*"):
+            commit.unlink()
+    found = monitor.read().toArrow().to_pylist()
+    assert [(row[last], row.get("records", 3)) for row in found] == [(at(2), 3)]
+
+
 def test_a_pattern_is_announced_once_while_its_origin_may_move(spark, tmp_path):
     first = [record(5, 50, priority=3, message="disk 5 full")]
     second = [record(1, 10, priority=3, message="disk 1 full"), record(6, 60, priority=3, message="")]
