@@ -22,6 +22,7 @@ FOLDER_COLUMNS = ("date", "hour")
 BULK_ROWS_PER_FILE = 5_000_000
 
 _FINISHED_FILES = "*.parquet"
+_STREAM_LOG = "_spark_metadata"
 
 
 class SchemaMismatch(TypeError):
@@ -184,6 +185,11 @@ class Quarantine:
         return rejects.select(*self.schema.names).hint("rebalance")
 
 
+def has_streamed_batches(table: LakeTable | Quarantine) -> bool:
+    """Whether a stream has ever published a batch to the table."""
+    return bool(files.list_names(table.spark, f"{table.path}/{_STREAM_LOG}"))
+
+
 def _with_folders(schema: StructType) -> StructType:
     return extended(schema, *(required(name, TEXT) for name in FOLDER_COLUMNS))
 
@@ -194,7 +200,7 @@ def _own_staging() -> dict[str, int]:
 
 
 def _has_stream_log(table: LakeTable | Quarantine) -> bool:
-    return files.exists(table.spark, f"{table.path}/_spark_metadata")
+    return files.exists(table.spark, f"{table.path}/{_STREAM_LOG}")
 
 
 def _refuse_stream_table(table: LakeTable | Quarantine) -> None:

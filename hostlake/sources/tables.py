@@ -41,9 +41,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{tables_dir}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str | int) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream."""
-    return configure(spark).readStream.schema(schema).options(**FILE_STREAM_OPTIONS, **options).parquet(path)
+    return configure(spark).readStream.schema(schema).options(**FILE_STREAM_OPTIONS | options).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

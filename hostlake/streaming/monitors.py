@@ -15,8 +15,7 @@ from hostlake.functions.text import message_pattern
 from hostlake.operators.sessions import CELL, chain_cells, session_cells
 from hostlake.schemas import COUNTERS, CPU_FEED, RECORD_KEY
 from hostlake.sources.tables import read_table
-from hostlake.sources.versioned import VersionedTable
-from hostlake.streaming.queries import Monitor, changes_writer, keep_up_to_date, start
+from hostlake.streaming.queries import Monitor, keep_up_to_date
 from hostlake.streaming.replay import replay
 
 
@@ -94,16 +93,7 @@ def error_origins(journal: DataFrame) -> DataFrame:
 
 def watch_new_errors(journal: DataFrame, folder: str, every: timedelta | None = None) -> Monitor:
     """A register of ``error_origins``, and one of the monitor's ``notices`` when a pattern first arrives."""
-    origins = error_origins(journal)
-    register = VersionedTable(journal.sparkSession, f"{folder}/register", origins.schema, ["pattern"])
-    notices = VersionedTable(journal.sparkSession, f"{folder}/notices", origins.schema)
-
-    def record(changed: DataFrame, batch_id: int) -> None:
-        notices.append(changed.join(register.read(before=batch_id), "pattern", "anti"), batch_id)
-        register.upsert(changed, batch_id)
-
-    query = start(changes_writer(origins, record), f"{folder}/checkpoint", every)
-    return Monitor(query, register.read, notices.read)
+    return keep_up_to_date(error_origins(journal), ["pattern"], folder, every, announce=True)
 
 
 def stream_unit_error_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

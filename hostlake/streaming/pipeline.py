@@ -22,6 +22,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from hostlake.catalog import Source
+from hostlake.sources import files
+from hostlake.sources.lake import has_streamed_batches
 from hostlake.streaming.queries import BatchSink, batch_writer, start
 from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
 
@@ -128,10 +130,25 @@ class _SourceRunner:
         self._settings, self._stop_asked = settings, stop_asked
         self._table = source.table(raw.sparkSession, settings.data_dir)
         self._quarantine = source.quarantine(raw.sparkSession, settings.data_dir)
+        self._checkpoints = f"{settings.state_dir}/streams/{source.name}"
         self._counted_until = dict.fromkeys(self.stored, "")
 
     def run(self, follow: bool) -> None:
         """Run to the end, giving up after too many failures in a row with no rows stored in between."""
+        try:
+            self._require_checkpoints()
+            self._run_with_restarts(follow)
+        except Exception as error:
+            log.error("%s gave up: %s", self._source.name, error)
+            raise
+
+    def _require_checkpoints(self) -> None:
+        """A new checkpoint counts batches from 0, and the sink would silently skip those it thinks it has."""
+        for part, table in {"rows": self._table, "rejects": self._quarantine}.items():
+            if has_streamed_batches(table) and not files.exists(table.spark, f"{self._checkpoints}/{part}"):
+                raise SettingsError(f"{table.path} was written with another state_dir than {self._settings.state_dir}")
+
+    def _run_with_restarts(self, follow: bool) -> None:
         failures = 0
         while True:
             rows_before = self.stored["rows"]
@@ -139,10 +156,9 @@ class _SourceRunner:
                 if follow:
                     self._follow()
                 return self._drain()
-            except StreamingQueryException as error:
+            except StreamingQueryException:
                 failures = failures + 1 if self.stored["rows"] == rows_before else 1
                 if failures >= self._settings.attempts:
-                    log.error("%s gave up: %s", self._source.name, error.getMessage())
                     raise
                 log.warning("%s failed and restarts from its checkpoint", self._source.name)
                 time.sleep(min(2 ** (failures - 1) - 1, LONGEST_PAUSE_SECONDS))
@@ -178,7 +194,7 @@ class _SourceRunner:
         with ExitStack() as cleanup:
             cleanup.callback(self._count, queries)
             for part, writer in writers.items():
-                queries[part] = start(writer, f"{self._settings.state_dir}/streams/{self._source.name}/{part}", every)
+                queries[part] = start(writer, f"{self._checkpoints}/{part}", every)
                 cleanup.callback(queries[part].stop)
             yield queries
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hostlake.session import cached
+from hostlake.operators.joins import join_null_safe
 from hostlake.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -45,27 +45,27 @@ def batch_writer(stream: DataFrame, sink: BatchSink) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(deliver)
 
 
-def changes_writer(aggregated: DataFrame, sink: BatchSink) -> DataStreamWriter:
-    """A writer that hands the changed groups of a streaming aggregation to ``sink``.
-
-    State is saved as a batch is computed. So it is computed exactly once, even for a sink that has already
-    stored this batch and does not look at it again.
-    """
-
-    def deliver(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            if changed.count():
-                sink(changed, batch_id)
-
-    return aggregated.writeStream.outputMode("update").foreachBatch(deliver)
-
-
 def keep_up_to_date(
-    aggregated: DataFrame, key: Sequence[str], folder: str, every: timedelta | None = None
+    aggregated: DataFrame, key: Sequence[str], folder: str, every: timedelta | None = None, announce: bool = False
 ) -> Monitor:
-    """Upsert the changed groups of a streaming aggregation into a table under ``folder`` after each batch."""
+    """Upsert the changed groups of a streaming aggregation into a table under ``folder`` after each batch.
+
+    With ``announce``, each key also gives one of the monitor's ``notices`` when it first appears.
+    """
     table = VersionedTable(aggregated.sparkSession, f"{folder}/table", aggregated.schema, key)
-    return Monitor(start(changes_writer(aggregated, table.upsert), f"{folder}/checkpoint", every), table.read)
+    notices = VersionedTable(aggregated.sparkSession, f"{folder}/notices", aggregated.schema)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if batch_id > table.latest_version():
+            table.upsert(changed, batch_id)
+        else:
+            # Spark saves its state as a batch is computed, so one that comes again must still be computed.
+            changed.write.format("noop").mode("append").save()
+        if announce:
+            notices.append(join_null_safe(table.read(), table.read(before=batch_id), key, "anti"), batch_id)
+
+    query = start(aggregated.writeStream.outputMode("update").foreachBatch(store), f"{folder}/checkpoint", every)
+    return Monitor(query, table.read, notices.read if announce else None)
 
 
 def run_to_end(launch: Callable[[], Monitor], attempts: int = 3) -> Monitor:

@@ -1,6 +1,8 @@
 """Plays stored tables into a streaming job, to backfill it or to try it on history before it goes live."""
 
+import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from hostlake.streaming.queries import Monitor, run_to_end
 def deliveries(rows: DataFrame, count: int = 2, order: Column | None = None) -> Iterator[DataFrame]:
     """Land all of ``rows``, unchanged, in ``count`` deliveries, yielding the same stream after each.
 
-    With a numeric ``order`` the deliveries follow it; without, any row may come in any of them.
+    With a numeric ``order`` the deliveries follow it; without, any row may come in any of them. Each is one
+    batch however large it is, since cutting it up by files would break that order.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
@@ -27,7 +30,7 @@ def deliveries(rows: DataFrame, count: int = 2, order: Column | None = None) ->
     rows.withColumn("delivery", number).write.parquet(f"{folder}/waiting", partitionBy="delivery")
 
     files.make_folder(spark, f"{folder}/landed")
-    stream = stream_parquet(spark, f"{folder}/landed/*", rows.schema)
+    stream = stream_parquet(spark, f"{folder}/landed/*", rows.schema, maxBytesPerTrigger=sys.maxsize)
     for delivery in range(count):
         if files.exists(spark, waiting := f"{folder}/waiting/delivery={delivery}"):
             files.publish(spark, waiting, f"{folder}/landed/{delivery}")
@@ -41,5 +44,5 @@ def replay(job: Callable[..., Monitor], *tables: DataFrame, count: int = 2, orde
     """
     folder = work_folder(tables[0].sparkSession, "monitor")
     for streams in zip(*(deliveries(table, count, order) for table in tables), strict=True):
-        monitor = run_to_end(lambda streams=streams: job(*streams, folder))
+        monitor = run_to_end(partial(job, *streams, folder))
     return monitor.read()

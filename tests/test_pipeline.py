@@ -116,6 +116,14 @@ def test_files_that_an_earlier_run_did_not_finish_are_ignored(spark, settings, s
     assert table.read().count() == table.read(["date=2025-03-10/hour=12"]).count() == 2
 
 
+def test_a_data_folder_is_not_continued_without_its_checkpoints(spark, settings, snapshots, tmp_path):
+    Pipeline(spark, settings).register(CPU_SOURCE, snapshots.stream).drain()
+    forgetful = Pipeline(spark, replace(settings, state_dir=str(tmp_path / "elsewhere")))
+    with pytest.raises(PipelineFailed):
+        forgetful.register(CPU_SOURCE, snapshots.stream).drain()
+    assert "another state_dir" in str(forgetful.errors["cpu"])
+
+
 def test_a_failed_write_is_retried_without_loss_or_copies(spark, settings, snapshots):
     pipeline = Pipeline(spark, settings).register(failing(CPU_SOURCE, times=1), snapshots.stream)
     pipeline.drain()
