@@ -1,4 +1,4 @@
-"""Joins that Spark lacks: on keys that may be null, as of a time, and into spans of time.
+"""Joins on keys that may be null, against history, as of a time, and into spans of time.
 
 The last two add a cell of time to the key. That makes them equi-joins, and spreads a hot host over tasks.
 """
@@ -21,6 +21,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose non-null ``keys`` do not occur in ``history``.
+
+    History is never broadcast: it compresses so well that its size on disk says little about it in memory.
+    """
+    return rows.join(history.select(*keys).hint("merge"), list(keys), "anti")
+
+
 def join_as_of(
     events: DataFrame, samples: DataFrame, keys: Sequence[str], tolerance: timedelta, tie_break: Sequence[str] = ()
 ) -> DataFrame:

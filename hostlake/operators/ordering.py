@@ -27,7 +27,7 @@ _LANE = "_lane"
 class Ordering:
     """Rows of equal ``keys``, ordered by the column ``position``, along which ``block`` never falls.
 
-    Null is a key like any other. Positions must be unique within a key.
+    Null is a key like any other. Rows that share a key and a position must be copies of each other.
     """
 
     keys: Sequence[str]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE
 from hostlake.operators.copies import distinct_samples
+from hostlake.operators.joins import absent_from
 from hostlake.operators.ranking import top_rows
 from hostlake.schemas import COUNTERS, CPU, JOURNAL, RECORD_KEY, SAMPLE_KEY, TEXT, extended, required
 from hostlake.session import materialize, run_together, work_folder
@@ -34,7 +35,7 @@ class JournalHistory:
         A resent record may claim another time, so keys are sought in all folders; only they are read.
         """
         records, rejects = JOURNAL_SOURCE.parse(lines)
-        absent = top_rows(records, RECORD_KEY, ["line_id"], 1).join(self.table.read(), list(RECORD_KEY), "anti")
+        absent = absent_from(top_rows(records, RECORD_KEY, ["line_id"], 1), self.table.read(), RECORD_KEY)
         run_together(
             lines.sparkSession,
             lambda: self.table.append(absent.withColumn("origin", F.lit(INSERTED))),
@@ -60,7 +61,7 @@ class CpuHistory:
         hours = folders_of(snapshots)
         counters = F.struct(*COUNTERS)
         landed = samples.groupBy(*SAMPLE_KEY).agg(F.min(counters).alias("landed"))
-        stored = self.table.read(hours).select(*SAMPLE_KEY, counters.alias("stored"), "origin")
+        stored = self.table.read(hours).select(*SAMPLE_KEY, counters.alias("stored"), "origin").hint("merge")
         # A sample that an earlier merge inserted and that lands again unchanged has no outcome.
         outcome = (
             F.when(F.col("stored").isNull(), INSERTED)
@@ -71,7 +72,7 @@ class CpuHistory:
             landed.join(stored, list(SAMPLE_KEY), "left").select(*SAMPLE_KEY, "landed.*", outcome.alias("outcome"))
         )
         absent = compared.where(F.col("outcome") == INSERTED).withColumnRenamed("outcome", "origin")
-        overlaps = compared.where(F.col("outcome") != INSERTED).join(self.overlaps.read(hours), CPU.names, "anti")
+        overlaps = absent_from(compared.where(F.col("outcome") != INSERTED), self.overlaps.read(hours), CPU.names)
         run_together(
             snapshots.sparkSession,
             lambda: self.table.append(absent),

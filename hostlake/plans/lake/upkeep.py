@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hostlake.functions.clock import folder_columns
 from hostlake.functions.telemetry import is_error
 from hostlake.functions.text import utf8_bytes
+from hostlake.operators.copies import distinct_records
+from hostlake.operators.joins import absent_from
 from hostlake.schemas import JOURNAL, RECORD_KEY
 from hostlake.session import work_folder
 from hostlake.sources.archive import Archive
@@ -36,8 +38,8 @@ def compact(journal: DataFrame, archive: Archive) -> None:
         rows = rows.union(archive.read(folders_of(rows)).select(*JOURNAL.names))
 
     def verify(rewritten: DataFrame) -> None:
-        if lost := rows.join(rewritten, list(RECORD_KEY), "anti").count():
-            raise RowsLost(f"compaction would lose {lost} rows; {archive.path} is unchanged")
+        if lost := absent_from(distinct_records(rows), rewritten, RECORD_KEY).count():
+            raise RowsLost(f"compaction would lose {lost} records; {archive.path} is unchanged")
 
     archive.replace(rows.distinct(), verify=verify)
 

@@ -85,6 +85,7 @@ def _preferred_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.files.minPartitionNum": str(3 * cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     }
     if _is_local(spark):
         # On a local disk, the default way to write a checkpoint starts several processes per file.
@@ -92,6 +93,9 @@ def _preferred_settings(spark: SparkSession) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         )
         settings["spark.sql.shuffle.partitions"] = str(cores)
+        # With few cores, a hot hour or key holds up a stage long before it reaches a cluster's thresholds.
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+        settings["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "16m"
     else:
         # The monitors never close a window, so a large fleet's state must not live on the heap.
         settings["spark.sql.streaming.stateStore.providerClass"] = (

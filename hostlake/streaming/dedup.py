@@ -9,6 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hostlake.operators.joins import absent_from
 from hostlake.schemas import JOURNAL, RECORD_KEY
 from hostlake.sources.lake import LakeTable, folders_of
 from hostlake.sources.tables import read_table
@@ -19,8 +20,7 @@ from hostlake.streaming.replay import replay
 def append_new_records(table: LakeTable, journal: DataFrame) -> None:
     """Append those of the stored rows ``journal`` that the table lacks, each once."""
     if folders := folders_of(journal):
-        key = list(RECORD_KEY)
-        table.append(journal.dropDuplicates(key).join(table.read(folders), key, "anti"))
+        table.append(absent_from(journal.dropDuplicates(list(RECORD_KEY)), table.read(folders), RECORD_KEY))
 
 
 def store_once(journal: DataFrame, folder: str, every: timedelta | None = None) -> Monitor:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hostlake.operators.cpu import TOLERATED_FAILURES, sample_outcomes
+from hostlake.operators.joins import absent_from
 from hostlake.operators.ordering import by_time, rows_near
 from hostlake.operators.ranking import top_rows
 from hostlake.schemas import CPU_FEED, FLAG, INTEGER, TEXT, TIME, extended, optional, required
@@ -43,21 +44,22 @@ def watch_trips(
         with cached(_with_tails(batch, before)) as samples:
             status.upsert(_updated(before, samples, tolerated), batch_id)
         tripped, tripped_before = (feeds.dropna(subset="tripped_at") for feeds in (status.read(), before))
-        trips.append(tripped.join(tripped_before, list(CPU_FEED), "anti"), batch_id)
+        trips.append(absent_from(tripped, tripped_before, CPU_FEED), batch_id)
 
     query = start(snapshots.writeStream.foreachBatch(apply), f"{folder}/checkpoint", every)
     return Monitor(query, lambda: status.read().drop("tail"), trips.read)
 
 
 def _with_tails(batch: DataFrame, before: DataFrame) -> DataFrame:
-    """The distinct samples of the batch and of its feeds' tails; those of a tail were ``counted`` already."""
+    """The distinct samples of the batch and of the feeds' tails; those of a tail were ``counted`` already."""
     sample = F.struct("ts", (~F.col("failed")).alias("good"), "sent_boot_id")
     arrived = sample_outcomes(batch).select(*CPU_FEED, sample.alias("sample"), F.lit(False).alias("counted"))
-    tails = before.join(arrived, list(CPU_FEED), "semi").select(*CPU_FEED, F.explode("tail"), F.lit(True))
+    tails = before.select(*CPU_FEED, F.explode("tail"), F.lit(True))
     return arrived.union(tails).groupBy(*CPU_FEED, "sample").agg(F.bool_or("counted").alias("counted"))
 
 
 def _updated(before: DataFrame, samples: DataFrame, tolerated: int) -> DataFrame:
+    """The new status of each feed that has new samples."""
     feed = list(CPU_FEED)
     ts, good, counted = F.col("sample.ts"), F.col("sample.good"), F.col("counted")
     ordering = by_time(*feed, position="sample", time="sample.ts")
@@ -78,7 +80,7 @@ def _updated(before: DataFrame, samples: DataFrame, tolerated: int) -> DataFrame
 
     held = F.when(F.col("tripped_at").isNull(), F.col("after_trip")).otherwise(F.col("new_good"))
     known = changes.join(tails, feed).join(before.drop("tail"), feed, "left").fillna(0, list(_COUNTS))
-    return known.select(
+    return known.where(F.col("new_good") + F.col("new_failures") > 0).select(
         *feed,
         F.col("trip").alias("tripped_at"),
         (F.col("accepted") + F.col("new_good") - held).alias("accepted"),
