@@ -1,4 +1,7 @@
-"""Time arithmetic in whole microseconds, with windows aligned to the epoch."""
+"""Time arithmetic in whole microseconds, with windows aligned to the epoch.
+
+A host may claim any 64-bit time. Where a result would not fit it is null, so one record cannot fail a job.
+"""
 
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -22,13 +25,13 @@ def midnight(day: date) -> datetime:
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier`` in microseconds."""
-    return F.unix_micros(later) - F.unix_micros(earlier)
+    return F.try_subtract(F.unix_micros(later), F.unix_micros(earlier))
 
 
 def window_start(ts: Column | str, width: timedelta) -> Column:
     """The start of the window of that width which holds ``ts``, also before 1970."""
     instant = F.unix_micros(ts)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(width))))
+    return F.timestamp_micros(F.try_subtract(instant, F.pmod(instant, F.lit(micros(width)))))
 
 
 def window_starts(first: Column | str, last: Column | str, width: timedelta) -> Column:

@@ -69,10 +69,10 @@ def canonical_json(compact: Column) -> Column:
     ``compact`` is used several times, so pass a plain column rather than a costly expression.
     """
     escapes = {character: f"\\u{ord(character):04x}" for character in _ALWAYS_ESCAPED}
-    is_unusual = compact.contains("\\u00") | compact.rlike(r"[^\x00-\x{2027}]")
-    return F.when(is_unusual, replace_each(_lower_case_escapes(_keys_by_code_point(compact)), escapes)).otherwise(
-        replace_each(compact, {character: escape for character, escape in escapes.items() if character.isascii()})
-    )
+    thorough = replace_each(_lower_case_escapes(_keys_by_code_point(compact)), escapes)
+    # Nearly all text has no control character and none from U+2028 up, and needs only three of those steps.
+    quick = replace_each(compact, {character: escapes[character] for character in escapes if character.isascii()})
+    return F.when(compact.contains("\\u00") | compact.rlike(r"[^\x00-\x{2027}]"), thorough).otherwise(quick)
 
 
 def without_lone_surrogates(text: Column) -> Column:

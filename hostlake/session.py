@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from hostlake.sources import files
 
-# Results depend on these: folders and days are UTC, the last of two equal JSON keys wins, stored times
+# The jobs rely on these: folders and days are UTC, the last of two equal JSON keys wins, stored times
 # carry statistics that filters can use, and a join on a hot key is split over several tasks.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

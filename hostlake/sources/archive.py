@@ -41,9 +41,7 @@ class Archive:
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some folders."""
         index = self._index()
-        if folders is not None:
-            index = {folder: revision for folder, revision in index.items() if folder in folders}
-        return self._scan(index)
+        return self._scan([f"{index[folder]}/{folder}" for folder in index if folders is None or folder in folders])
 
     def replace(
         self,
@@ -63,7 +61,7 @@ class Archive:
         )
         written = dict.fromkeys(list_folders(self.spark, f"{self.path}/{revision}", self.levels), revision)
         if verify:
-            verify(self._scan(written))
+            verify(self._scan([revision]))
         untouched = {name: holder for name, holder in self._index().items() if name not in folders}
         index_path = f"{self.path}/index/{self._index_number() + 1:010d}"
         files.write_text(self.spark, index_path, json.dumps(untouched | written, sort_keys=True))
@@ -85,9 +83,9 @@ class Archive:
         number = self._index_number()
         return json.loads(files.read_text(self.spark, f"{self.path}/index/{number:010d}")) if number else {}
 
-    def _scan(self, index: dict[str, str]) -> DataFrame:
+    def _scan(self, parts: list[str]) -> DataFrame:
         schema = extended(self.schema, *(required(level, TEXT) for level in self.levels))
-        if not index:
+        if not parts:
             return empty_table(self.spark, schema)
-        paths = [f"{self.path}/{revision}/{folder}" for folder, revision in index.items()]
+        paths = [f"{self.path}/{part}" for part in parts]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop("revision")

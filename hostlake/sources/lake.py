@@ -49,10 +49,10 @@ def conform(rows: DataFrame, schema: StructType) -> list[Column]:
     return [F.col(field.name) if field.nullable else checked(field.name) for field in schema]
 
 
-def folders_of(rows: DataFrame, levels: Sequence[str] = FOLDER_COLUMNS, time: str = "ts") -> set[str]:
+def folders_of(rows: DataFrame) -> set[str]:
     """The folders in which ``rows`` belong, as relative paths: one name per hour, however many rows."""
-    hours = rows.select(window_start(time, HOUR).alias(time)).distinct().withColumns(folder_columns(time))
-    return {"/".join(f"{level}={row[level]}" for level in levels) for row in hours.select(*levels).collect()}
+    hours = rows.groupBy(window_start("ts", HOUR)).agg(F.min("ts").alias("ts"))
+    return {f"date={date}/hour={hour}" for date, hour in hours.select(*folder_columns("ts").values()).collect()}
 
 
 def list_folders(spark: SparkSession, root: str, levels: Sequence[str] = FOLDER_COLUMNS) -> list[str]:

@@ -69,12 +69,14 @@ def _updated(before: DataFrame, samples: DataFrame, tolerated: int) -> DataFrame
 
     # A counted sample changes sides if the failure that trips its feed shares its time and comes a batch later.
     is_held = good & (ts >= F.col("tripped_at"))
-    changes = samples.join(trips, feed, "left").groupBy(*feed).agg(
+    judged = samples.join(trips, feed, "left")
+    changes = judged.groupBy(*feed).agg(
         F.min("tripped_at").alias("trip"),
         F.count_if(~counted & good).alias("new_good"),
         F.count_if(~counted & ~good).alias("new_failures"),
         F.count_if(is_held).alias("after_trip"),
     )
+    # The newest time may have two samples, one for each spelling of the boot id, after a streak that is tolerated.
     newest = top_rows(samples, feed, [F.desc("sample")], tolerated + 2)
     tails = newest.groupBy(*feed).agg(F.collect_list("sample").alias("tail"))
 

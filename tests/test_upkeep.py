@@ -9,11 +9,12 @@ from hostlake.catalog import JOURNAL_SOURCE
 from hostlake.operators.batching import Limits
 from hostlake.operators.parsing import Promotion
 from hostlake.plans.cpu.rollup import hourly_totals, refresh_day, rollup_table
-from hostlake.plans.ingest.batch import ingest
+from hostlake.plans.ingest.batch import errors_by_unit_and_hour, ingest
 from hostlake.plans.ingest.incremental import CursorStore, JournalLoader
 from hostlake.plans.lake.merges import CpuHistory, JournalHistory
 from hostlake.plans.lake.upkeep import RowsLost, compact, expire, journal_archive, journal_lake_compact
 from hostlake.plans.quality.fields import widen
+from hostlake.plans.quality.lines import landing_lag
 from hostlake.schemas import COUNTERS
 from hostlake.sources.archive import Archive
 from hostlake.sql_specs import sql_spec
@@ -38,6 +39,22 @@ def test_ingest_stores_rows_within_the_limit_and_quarantines_the_rest(spark, tmp
     assert tuples(rejects.select("line", "reject_reason")) == [("{torn", "malformed_json")]
 
 
+def test_absurd_times_are_stored_and_stop_no_job(spark, tmp_path):
+    times = [-(2**63), -62_135_596_800_000_000, 0, 2**63 - 1]
+    lines = landed_lines(spark, [export_line(n, __REALTIME_TIMESTAMP=str(time)) for n, time in enumerate(times)])
+    stored = ingest(JOURNAL_SOURCE, lines, str(tmp_path / "data")).read()
+    assert sorted(tuples(stored.selectExpr("unix_micros(ts)"))) == [(time,) for time in times]
+    assert ("0001-01-01",) in tuples(stored.select("date"))
+    assert errors_by_unit_and_hour(stored).count() == 4
+    assert tuples(landing_lag(lines).select("lines")) == [(4,)]
+
+    archive = journal_archive(spark, str(tmp_path / "archive"))
+    compact(stored, archive)
+    compact(stored.withColumn("seqnum", stored["seqnum"] + 4), archive)
+    assert seqnums(expire(archive, at(0))) == [0, 1, 2, 4, 5, 6]
+    assert seqnums(archive.read()) == [3, 7]
+
+
 def test_a_load_from_the_tail_skips_the_backlog_and_is_not_repeated(spark, tmp_path):
     load = loader(spark, tmp_path, "latest")
     load.load(landed_lines(spark, [export_line(1), export_line(2), "{torn"]))
