@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hostlake.functions.clock import window_start, window_starts
 
-_CELL = "_cell"
+CELL = "cell_start"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,8 +37,8 @@ def join_as_of(
     Events without one get nulls. Among samples of the same time, the least by ``tie_break`` is taken.
     """
     expiry = F.col("sample_ts") + F.lit(tolerance)
-    offered = samples.withColumn(_CELL, F.explode(window_starts("sample_ts", expiry, tolerance)))
-    in_order = Window.partitionBy(*keys, _CELL).orderBy("sample_ts", *map(F.desc, tie_break))
+    offered = samples.withColumn(CELL, F.explode(window_starts("sample_ts", expiry, tolerance)))
+    in_order = Window.partitionBy(*keys, CELL).orderBy("sample_ts", *map(F.desc, tie_break))
     next_ts = F.lead("sample_ts").over(in_order)
     renamed = {key: f"_right_{key}" for key in keys}
     candidates = offered.withColumn(
@@ -46,17 +46,18 @@ def join_as_of(
     ).withColumnsRenamed(renamed)
     matches = [
         *(F.col(key) == F.col(other) for key, other in renamed.items()),
-        window_start("ts", tolerance) == F.col(_CELL),
+        window_start("ts", tolerance) == F.col(CELL),
         F.col("ts").between(F.col("sample_ts"), F.col("_until")),
     ]
-    return events.join(candidates, matches, "left").drop(*renamed.values(), _CELL, "_until")
+    return events.join(candidates, matches, "left").drop(*renamed.values(), CELL, "_until")
 
 
 def join_covering(events: DataFrame, spans: DataFrame, keys: Sequence[str], cell: timedelta) -> DataFrame:
     """Pair each event with the spans for which ``span_start < ts <= span_end``.
 
-    A span is repeated for every cell it touches, so choose ``cell`` near the usual length of a span.
+    A span is repeated for every cell it touches, so choose ``cell`` near the usual length of a span. Grouping
+    the pairs by at least ``keys`` and ``CELL`` needs no further shuffle.
     """
-    pieces = spans.withColumn(_CELL, F.explode(window_starts("span_start", "span_end", cell)))
-    paired = events.withColumn(_CELL, window_start("ts", cell)).join(pieces, [*keys, _CELL])
-    return paired.where((F.col("ts") > F.col("span_start")) & (F.col("ts") <= F.col("span_end"))).drop(_CELL)
+    pieces = spans.withColumn(CELL, F.explode(window_starts("span_start", "span_end", cell)))
+    paired = events.withColumn(CELL, window_start("ts", cell)).join(pieces, [*keys, CELL])
+    return paired.where((F.col("ts") > F.col("span_start")) & (F.col("ts") <= F.col("span_end")))

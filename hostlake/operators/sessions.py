@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlake.functions.clock import micros, micros_between, window_start
-from hostlake.operators.joins import join_null_safe
-
-CELL = "cell_start"
+from hostlake.operators.joins import CELL, join_null_safe
 
 
 def session_cells(rows: DataFrame, keys: Sequence[str], gap: timedelta, *totals: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from hostlake.functions.clock import FIVE_MINUTES, HOUR, MINUTE, folder_columns,
 from hostlake.functions.telemetry import boot_key, is_error, is_saturated, pooled_share
 from hostlake.operators.copies import distinct_records
 from hostlake.operators.intervals import host_intervals, observed_intervals
-from hostlake.operators.joins import join_as_of, join_covering
+from hostlake.operators.joins import CELL, join_as_of, join_covering
 from hostlake.schemas import RECORD_KEY
 from hostlake.session import materialize_with, work_folder
 from hostlake.sources.tables import read_tables, write_table
@@ -38,8 +38,8 @@ def saturation_lift(journal: DataFrame, cpu: DataFrame) -> DataFrame:
         F.col("ts").alias("span_end"),
         is_saturated().alias("high"),
     )
-    covered = join_covering(journal.select("*", boot), spans, ["host", "boot"], MINUTE)
-    records = covered.groupBy(*RECORD_KEY, "systemd_unit").agg(F.bool_or("high").alias("high"))
+    covered = join_covering(distinct_records(journal, boot, "ts", "systemd_unit"), spans, ["host", "boot"], MINUTE)
+    records = covered.groupBy(*RECORD_KEY, "boot", CELL, "systemd_unit").agg(F.bool_or("high").alias("high"))
     counted = records.groupBy("systemd_unit").agg(F.count("*").alias("covered"), F.count_if("high").alias("high"))
     units, overall = materialize_with(counted, F.try_divide(F.sum("high"), F.sum("covered")))
     share = F.col("high") / F.col("covered")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from hostlake.functions.clock import FIVE_MINUTES, window_start
 from hostlake.functions.telemetry import is_error, is_host_total, sum_of
 from hostlake.functions.text import message_pattern
-from hostlake.operators.sessions import CELL, chain_cells, session_cells
+from hostlake.operators.joins import CELL
+from hostlake.operators.sessions import chain_cells, session_cells
 from hostlake.schemas import COUNTERS, CPU_FEED, RECORD_KEY
 from hostlake.sources.tables import read_table
 from hostlake.streaming.queries import Monitor, keep_up_to_date
