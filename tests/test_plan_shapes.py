@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+import tempfile
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +11,7 @@ from hostlake.jobs import ready_made_jobs
 from hostlake.plans.logs.messages import word_index
 from hostlake.schemas import JOURNAL
 from hostlake.session import materialize, work_folder
+from hostlake.sources import files
 from hostlake.sources.lake import LakeTable
 from tests.rows import at, journal, record
 
@@ -69,6 +72,22 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(monkeypatch, tmp_path):
+    chosen, made = [None], []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    monkeypatch.setattr(files, "make_temporary_folder", lambda _, path: made.append(Path(path)))
+    for _ in range(2):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+    assert made[0] != made[1]
+    assert {path.parent for path in made} == set(tmp_path.iterdir()) == {Path(chosen[-1])}
+
+
+def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        files.make_temporary_folder(spark, str(tmp_path))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
