@@ -26,12 +26,20 @@ def import_journal(journal: DataFrame, data_dir: str) -> LakeTable:
 
 
 def import_nanosecond_cpu(spark: SparkSession, host_data_dir: str, data_dir: str) -> LakeTable:
-    """Append the CPU files of a host's data folder, whose times have nanoseconds, to the lake."""
+    """Append CPU files that name their ``host`` and whose times have nanoseconds to the lake."""
     table = LakeTable(spark, data_dir, "cpu", CPU)
     table.append(LakeTable(spark, host_data_dir, "cpu", CPU).read_nanoseconds())
     return table
 
 
+def import_host_folder(spark: SparkSession, host: str, host_data_dir: str, data_dir: str) -> None:
+    """Append both sources of a data folder that one host wrote for itself, and so without a ``host`` column."""
+    journal = LakeTable(spark, host_data_dir, "journal", JOURNAL).read()
+    cpu = LakeTable(spark, host_data_dir, "cpu", CPU).read_nanoseconds()
+    import_journal(journal.withColumn("host", F.lit(host)), data_dir)
+    LakeTable(spark, data_dir, "cpu", CPU).append(cpu.withColumn("host", F.lit(host)))
+
+
 def describe_snapshots(cpu: DataFrame) -> DataFrame:
     """One row per snapshot with its rows, cores and two of its totals, for checking an import."""
     return cpu.groupBy(*SNAPSHOT_KEY).agg(

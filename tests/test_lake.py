@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hostlake.operators.cpu import parse_snapshots
+from hostlake.plans.lake.imports import import_host_folder
 from hostlake.schemas import CPU, JOURNAL
 from hostlake.sources.archive import Archive
 from hostlake.sources.lake import LakeTable, MixedWriters, SchemaMismatch
@@ -92,6 +93,22 @@ def test_nanoseconds_are_floored_also_before_1970(spark, tmp_path):
     assert tuples(found) == [(EPOCH + timedelta(microseconds=micros),) for micros in (1, 1, -1, -1)]
 
 
+def test_a_hosts_own_data_folder_is_imported_under_its_name(spark, tmp_path):
+    samples = arrow_table(CPU, [sample(3600)])
+    own = {
+        "journal": arrow_table(JOURNAL, [record(1, 3600)]),
+        "cpu": samples.set_column(2, "ts", samples["ts"].cast(pa.timestamp("ns", "UTC"))),
+    }
+    for source, rows in own.items():
+        folder = tmp_path / f"own/source={source}/date=2025-03-10/hour=12"
+        folder.mkdir(parents=True)
+        pq.write_table(rows.drop_columns("host"), folder / "a.parquet")
+    import_host_folder(spark, "web-1", str(tmp_path / "own"), str(tmp_path / "lake"))
+    for source, schema in (("journal", JOURNAL), ("cpu", CPU)):
+        found = LakeTable(spark, str(tmp_path / "lake"), source, schema).read()
+        assert tuples(found.select("host", "ts", "hour")) == [("web-1", at(3600), "13")]
+
+
 def test_batch_and_stream_writers_do_not_mix(spark, table, tmp_path):
     table.append(journal(spark, [record(1)]))
     with pytest.raises(MixedWriters):
