@@ -1,11 +1,10 @@
 """Connected groups, roots of a forest and PageRank over tables of edges.
 
-Every pass is written to the shared work folder, so plans stay short and a lost executor costs one pass.
-A graph is handed to NumPy in a task only once it has been counted and found to fit.
+All three are passes of joins and aggregations, the same for a graph of any size. Each pass is written to the
+shared work folder and frees the one before, so plans stay short and a lost executor costs part of one pass.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,21 +14,40 @@ from pyspark.sql import functions as F
 
 from hostlake.operators.ordering import BLOCK, Ordering
 from hostlake.schemas import FLAG, INTEGER, extended, optional
-from hostlake.session import materialize, materialize_with
+from hostlake.session import Scratch, materialize
 
-EDGES_PER_TASK = 500_000
 DAMPING = 0.85
 
+_STEPS_PER_PASS = 6
 
-def linked_groups(memberships: DataFrame, link: Sequence[str], edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``node, group`` for the text ``node`` values that share a ``link``, directly or through others.
 
-    ``group`` is some member of the group. Nodes that share nothing are left out. The members of a link are
+def linked_groups(memberships: DataFrame, link: Sequence[str]) -> DataFrame:
+    """``node, group`` for the ``node`` values that share a ``link``, directly or through others.
+
+    ``group`` is the group's least member. Nodes that share nothing are left out. The members of a link are
     tied to its least member rather than to each other, so a link costs one edge per member, not per pair.
     """
     hubs = memberships.groupBy(*link).agg(F.min("node").alias("other"))
-    edges = memberships.join(hubs, list(link)).select("node", "other")
-    return _components(edges, edges_per_task)
+    return connected_groups(memberships.join(hubs, list(link)))
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """``node, group`` for each end of an edge between two different nodes, ``node`` and ``other``.
+
+    ``group`` is the least node that can be reached. A node's least neighbour is its parent. In each pass nodes
+    move up to their grandparents and other edges to the parents of their ends, until only stars are left. A chain
+    takes a logarithmic number of passes; see Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+    Components" (2019).
+    """
+    node, other, parent = F.col("node"), F.col("other"), F.col("parent")
+    with Scratch() as scratch:
+        links = scratch.write(_downward(edges, node, other))
+        while not _are_stars(links):
+            parents = links.groupBy("node").agg(F.min("other").alias("parent"))
+            seen = links.join(parents, "node").join(parents.toDF("other", "above"), "other", "left")
+            moved = _downward(seen, F.when(other == parent, node).otherwise(parent), F.coalesce("above", other))
+            links = scratch.write(moved, replacing=links)
+        return materialize(links.union(links.select(other.alias("node"), other).distinct()).toDF("node", "group"))
 
 
 def trace_roots(forest: DataFrame, ordering: Ordering) -> DataFrame:
@@ -42,35 +60,44 @@ def trace_roots(forest: DataFrame, ordering: Ordering) -> DataFrame:
     links = ordering.blocked(forest).select(*keys, BLOCK, node, F.coalesce("parent", node).alias("root"))
     schema = extended(links.drop(BLOCK).schema, optional("depth", INTEGER), optional("done", FLAG))
     climbed = links.groupBy(*keys, BLOCK).applyInArrow(lambda block: _climb_block(block, node), schema)
-    is_open = F.count_if(~F.col("done"))
 
-    nodes, unresolved = materialize_with(climbed, is_open)
-    while unresolved:
-        above = nodes.select(*keys, F.col(node).alias("root"), F.struct("root", "depth", "done").alias("above"))
-        jumped = nodes.where(~F.col("done")).join(above, [*keys, "root"])
-        depth = F.col("depth") + F.col("above.depth")
-        advanced = jumped.select(*keys, node, "above.root", depth.alias("depth"), "above.done")
-        nodes, unresolved = materialize_with(nodes.where("done").unionByName(advanced), is_open)
-    return nodes.drop("done")
+    with Scratch() as scratch:
+        nodes = scratch.write(climbed)
+        while not (unresolved := nodes.where(~F.col("done"))).isEmpty():
+            above = nodes.select(*keys, F.col(node).alias("root"), F.struct("root", "depth", "done").alias("above"))
+            depth = (F.col("depth") + F.col("above.depth")).alias("depth")
+            advanced = unresolved.join(above, [*keys, "root"]).select(*keys, node, "above.root", depth, "above.done")
+            nodes = scratch.write(nodes.where("done").unionByName(advanced), replacing=nodes)
+        return materialize(nodes.drop("done"))
 
 
-def page_rank(
-    edges: DataFrame, tolerance: float = 1e-13, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """``node, in_weight, out_weight, score`` for distinct ``node, other, weight`` edges between text nodes.
+def page_rank(edges: DataFrame, tolerance: float = 1e-13) -> DataFrame:
+    """``node, in_weight, out_weight, score`` for distinct ``node, other, weight`` edges.
 
     A node without outgoing edges spreads its score over all nodes. Scores sum to 1, and iteration stops when
-    they move by less than ``tolerance`` in total.
+    a step moves them by less than ``tolerance`` in total.
+
+    Only the ratios of scores matter, so what every node gets for free can stay fixed for the several steps of a
+    pass. No step then waits for a total, and each is a single shuffle.
     """
-    edges, size = materialize_with(edges, F.count("*"))
     ends = edges.select("node", F.lit(0).alias("in_weight"), F.col("weight").alias("out_weight")).union(
         edges.select("other", "weight", F.lit(0))
     )
-    nodes = ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("in_weight", "out_weight")))
-    if size > edges_per_task:
-        return _rank_in_passes(nodes, edges, tolerance)
-    scores = edges.coalesce(1).mapInPandas(partial(_rank, tolerance=tolerance), "node string, score double")
-    return nodes.join(scores, "node")
+    weights = [F.sum(name).alias(name) for name in ("in_weight", "out_weight")]
+    score = F.col("score")
+    progress = [
+        F.sum(score).alias("total"),
+        F.sum(F.abs(score - F.col("previous"))).alias("moved"),
+        F.avg(F.when(F.col("out_weight") > 0, (1 - DAMPING) * score).otherwise(score)).alias("spread"),
+    ]
+    with Scratch() as scratch:
+        nodes = scratch.write(ends.groupBy("node").agg(*weights))
+        share = (DAMPING * F.col("weight") / F.col("out_weight")).alias("share")
+        shares = scratch.write(edges.join(nodes, "node").select("node", "other", share))
+        scores = scratch.write(nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)}))
+        while (last := scores.agg(*progress).first())["total"] and last["moved"] >= tolerance * last["total"]:
+            scores = scratch.write(_rank_pass(scores, shares, last["spread"]), replacing=scores)
+        return materialize(scores.drop("previous").withColumn("score", score / (last["total"] or 1)))
 
 
 def chain_ends(pointers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,43 +111,17 @@ def chain_ends(pointers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pointers, steps
 
 
-def _components(edges: DataFrame, edges_per_task: int, seed: int = 0) -> DataFrame:
-    """Merge every node into a pseudo-randomly chosen neighbour until the graph fits a task.
-
-    See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
-    """
-    edges, size = materialize_with(edges.where(F.col("node") != F.col("other")).distinct(), F.count("*"))
-    if size <= edges_per_task:
-        return edges.coalesce(1).mapInPandas(_label_components, "node string, group string")
-
-    def drawn(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("draw"), F.col(name).alias("leader"))
-
-    offers = edges.select(
-        F.least(drawn("node"), drawn("other")).alias("offer"), F.explode(F.array("node", "other")).alias("end")
-    )
-    leaders = materialize(offers.groupBy(F.col("end").alias("node")).agg(F.min("offer")["leader"].alias("leader")))
-    contracted = edges.join(leaders, "node").join(leaders.toDF("other", "other_leader"), "other")
-    groups = _components(contracted.select("leader", "other_leader").toDF("node", "other"), edges_per_task, seed + 1)
-    grouped = leaders.join(groups.withColumnRenamed("node", "leader"), "leader", "left")
-    return grouped.select("node", F.coalesce("group", "leader").alias("group"))
-
+def _downward(edges: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
+    """Each edge once, from its greater end to its lesser."""
+    ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("other")
+    return edges.where(one_end != other_end).select(*ends).distinct()
 
-def _numbered_edges(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, pd.Index]:
-    numbers, names = pd.factorize(pd.concat([edges["node"], edges["other"]]))
-    return numbers[: len(edges)], numbers[len(edges) :], names
 
-
-def _label_components(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    if not (chunks := list(chunks)):
-        return
-    left, right, names = _numbered_edges(pd.concat(chunks))
-    label = np.arange(len(names))
-    while (label[left] != label[right]).any():
-        np.minimum.at(label, np.maximum(label[left], label[right]), np.minimum(label[left], label[right]))
-        while (label[label] != label).any():
-            label = label[label]
-    yield pd.DataFrame({"node": names, "group": names[label]})
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points at another has no further edge."""
+    ends = links.select(F.posexplode(F.array("other", "node")).alias("points", "end"))
+    tangled = ends.groupBy("end").agg(((F.max("points") == 1) & (F.count("*") > 1)).alias("is_tangled"))
+    return not tangled.where("is_tangled").count()
 
 
 def _climb_block(block: pa.Table, node: str) -> pa.Table:
@@ -133,33 +134,16 @@ def _climb_block(block: pa.Table, node: str) -> pa.Table:
     return pa.table(kept | {"root": parent[top], "depth": depth + ~done, "done": done})
 
 
-def _rank(chunks: Iterable[pd.DataFrame], tolerance: float) -> Iterator[pd.DataFrame]:
-    if not (chunks := list(chunks)):
-        return
-    edges = pd.concat(chunks)
-    origin, target, names = _numbered_edges(edges)
-    count, weight = len(names), edges["weight"].to_numpy(dtype=float)
-    share = weight / np.bincount(origin, weight, count)[origin]
-    score, moved = np.full(count, 1 / count), np.inf
-    while moved >= tolerance:
-        received = DAMPING * np.bincount(target, share * score[origin], count)
-        updated = received + (1 - received.sum()) / count
-        score, moved = updated, np.abs(updated - score).sum()
-    yield pd.DataFrame({"node": names, "score": score})
-
-
-def _rank_in_passes(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    nodes, count = materialize_with(nodes, F.count("*"))
-    progress = F.struct(
-        F.sum(F.abs(F.col("score") - F.col("previous"))).alias("moved"),
-        F.sum(F.when(F.col("out_weight") > 0, DAMPING * F.col("score"))).alias("passed_on"),
-    )
-    uniform = nodes.withColumns({"previous": F.lit(0.0), "score": F.lit(1 / count)})
-    scores, last = materialize_with(uniform, progress)
-    while last["moved"] >= tolerance:
-        sent = DAMPING * F.col("score") * F.col("weight") / F.col("out_weight")
-        received = edges.join(scores, "node").groupBy("other").agg(F.sum(sent)).toDF("node", "received")
-        updated = F.coalesce("received", F.lit(0.0)) + (1 - last["passed_on"]) / count
-        stepped = scores.join(received, "node", "left").withColumns({"previous": F.col("score"), "score": updated})
-        scores, last = materialize_with(stepped.drop("received"), progress)
-    return scores.drop("previous")
+def _rank_pass(scores: DataFrame, shares: DataFrame, spread: float) -> DataFrame:
+    """Several steps in one plan. The last also carries the weights along, and the scores it started from."""
+
+    def sent(senders: DataFrame) -> DataFrame:
+        amount = F.col("share") * F.col("score")
+        return shares.join(senders.hint("shuffle_hash"), "node").select("other", amount).toDF("node", "score")
+
+    free = scores.drop("previous").withColumn("score", F.lit(spread))
+    current = scores.select("node", "score")
+    for _ in range(_STEPS_PER_PASS - 1):
+        current = sent(current).union(free.select("node", "score")).groupBy("node").agg(F.sum("score").alias("score"))
+    parts = free.unionByName(sent(current), True).unionByName(current.toDF("node", "previous"), True)
+    return parts.groupBy("node").agg(*(F.sum(name).alias(name) for name in scores.columns[1:]))

@@ -1,10 +1,10 @@
 """Session settings, and the shared work folder in which jobs keep their intermediate tables."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -27,7 +27,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Every reader in ``hostlake.sources`` calls this."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in _preferred_settings(spark).items():
+    return prefer(spark, _preferred_settings(spark))
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Apply those of ``settings`` for which the session has no value of its own."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -35,7 +40,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It lasts until the application ends."""
-    path = f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
+    path = _new_path(spark, label)
     files.make_temporary_folder(spark, path)
     return path
 
@@ -45,10 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and readers still prune columns.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, work_folder(rows.sparkSession, "step"))
 
 
 def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -57,6 +59,30 @@ def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     return written, written.agg(measure).first()[0]
 
 
+class Scratch:
+    """Intermediate tables that only a ``with`` block needs. What must outlast it goes through ``materialize``."""
+
+    def __init__(self) -> None:
+        self._removers: dict[DataFrame, Callable[[], None]] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._removers:
+            self._removers.popitem()[1]()
+
+    def write(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like ``materialize``. A loop names the table of its last pass as ``replacing``, which frees it."""
+        folder = _new_path(rows.sparkSession, "scratch")
+        self._removers[rows] = files.make_temporary_folder(rows.sparkSession, folder)
+        written = _written(rows, folder)
+        self._removers[written] = self._removers.pop(rows)
+        if replacing is not None:
+            self._removers.pop(replacing)()
+        return written
+
+
 def run_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
     """Run independent writes side by side, so that one's last tasks and commit leave no executor idle."""
     with ThreadPoolExecutor(len(writes)) as pool:
@@ -74,6 +100,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _new_path(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _preferred_settings(spark: SparkSession) -> dict[str, str]:
     """Tuning that applies only where the session has no value of its own.
 

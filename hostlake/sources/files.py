@@ -1,5 +1,6 @@
 """The few folder operations that tables need, on whichever file system Spark is set up to reach."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -27,14 +28,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that goes away with the application. An existing path is refused, never adopted."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a folder that goes away with the application, and return a function that removes it sooner.
+
+    An existing path is refused, never adopted.
+    """
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""

@@ -1,4 +1,4 @@
-"""The graph operators against brute force, both when a graph fits a task and when it is made not to."""
+"""The graph operators against brute force."""
 
 from random import Random
 
@@ -13,20 +13,19 @@ from tests.comparing import assert_same_rows, tuples
 from tests.rows import frame, journal, record
 
 
-@pytest.mark.parametrize("edges_per_task", [3, 1000])
-def test_linked_groups_follow_chains_of_any_length(spark, edges_per_task):
+def test_linked_groups_follow_chains_of_any_length(spark):
     random = Random(3)
-    chain = [f"chain-{number}" for number in random.sample(range(1000), 60)]
+    chain = [f"chain-{number}" for number in random.sample(range(3000), 3000)]
     star = [f"star-{number}" for number in range(40)]
     memberships = [(node, link) for index, node in enumerate(chain) for link in (index, index + 1)]
     memberships += [(node, -1) for node in star] + [("x", -2), ("y", -2), ("y", -2), ("alone", -3)]
     memberships += [("x", None), ("alone", None)]
 
-    found, groups = linked_groups(frame(spark, "node string, link long", memberships), ["link"], edges_per_task), {}
+    found, groups = linked_groups(frame(spark, "node string, link long", memberships), ["link"]), {}
     for node, group in tuples(found):
         groups.setdefault(group, []).append(node)
     assert sorted(map(sorted, groups.values())) == [sorted(chain), sorted(star), ["x", "y"]]
-    assert all(group in members for group, members in groups.items())
+    assert all(group == min(members) for group, members in groups.items())
 
 
 @pytest.mark.parametrize("block_bits", [3, 16])
@@ -55,11 +54,11 @@ def solved_ranks(edges):
     return dict(zip(names, scores, strict=True))
 
 
-@pytest.mark.parametrize(("edges_per_task", "tolerance"), [(1000, 1e-13), (2, 1e-4)])
-def test_page_rank_solves_the_linear_system(spark, edges_per_task, tolerance):
+def test_page_rank_solves_the_linear_system(spark):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 2), ("c", "a", 1), ("c", "sink", 4), ("source", "a", 1)]
-    ranks = page_rank(frame(spark, "node string, other string, weight long", edges), tolerance, edges_per_task)
-    assert dict(tuples(ranks.select("node", "score"))) == pytest.approx(solved_ranks(edges), abs=10 * tolerance)
+    edges += [(f"chain-{number}", f"chain-{number + 1}", 1) for number in range(30)]
+    ranks = page_rank(frame(spark, "node string, other string, weight long", edges))
+    assert dict(tuples(ranks.select("node", "score"))) == pytest.approx(solved_ranks(edges), abs=1e-12)
 
 
 def test_errors_point_at_the_unit_that_failed_just_before(spark):
