@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlake.operators.joins import join_summary
 from hostlake.operators.ordering import BLOCK, Ordering
 from hostlake.schemas import FLAG, INTEGER, extended, optional
 from hostlake.session import Scratch, materialize
@@ -28,7 +29,7 @@ def linked_groups(memberships: DataFrame, link: Sequence[str]) -> DataFrame:
     tied to its least member rather than to each other, so a link costs one edge per member, not per pair.
     """
     hubs = memberships.groupBy(*link).agg(F.min("node").alias("other"))
-    return connected_groups(memberships.join(hubs, list(link)))
+    return connected_groups(join_summary(memberships, hubs, link))
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         links = scratch.write(_downward(edges, node, other))
         while not _are_stars(links):
             parents = links.groupBy("node").agg(F.min("other").alias("parent"))
-            seen = links.join(parents, "node").join(parents.toDF("other", "above"), "other", "left")
+            with_parent = join_summary(links, parents, ["node"])
+            seen = join_summary(with_parent, parents.toDF("other", "above"), ["other"], "left")
             moved = _downward(seen, F.when(other == parent, node).otherwise(parent), F.coalesce("above", other))
             links = scratch.write(moved, replacing=links)
         return materialize(links.union(links.select(other.alias("node"), other).distinct()).toDF("node", "group"))

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null, against history, as of a time, and into spans of time.
+"""Joins on keys that may be null, to summaries, against history, as of a time, and into spans of time.
 
 The last two add a cell of time to the key. That makes them equi-joins, and spreads a hot host over tasks.
 """
@@ -21,6 +21,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to an aggregation by the same ``keys``, in which a hot key is split over tasks.
+
+    Spark would reuse the aggregation's partitions for the join, and it can split only a join that shuffled both its
+    sides. Restating the keys hides those partitions, at the price of one more shuffle of the smaller side.
+    """
+    return rows.join(summary.withColumns({key: F.least(key, key) for key in keys}), list(keys), how)
+
+
 def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose non-null ``keys`` do not occur in ``history``.
 
