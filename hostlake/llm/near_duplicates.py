@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hostlake.llm.corpus import digest, or_empty, per_text, unsigned_lists
 from hostlake.llm.order_minhash import is_similar, match_share, overlaps, permutations, shingles_of, sketch
 from hostlake.operators.graphs import connected_groups
+from hostlake.operators.joins import join_summary
 from hostlake.session import Scratch, materialize
 
 # A longer text takes the room of several in a block.
@@ -98,7 +99,8 @@ def _classes_of_texts(docs: DataFrame, matching: Matching) -> DataFrame:
         classes = grouped.groupBy("group").agg(first.alias("first"), F.sum("copies").alias("class_size"))
         is_first = (F.col("digest") == F.col("first.digest")).alias("is_first")
         class_id = F.col("first.doc_id").alias("class_id")
-        return materialize(grouped.join(classes, "group").select("digest", class_id, "class_size", is_first))
+        classed = join_summary(grouped, classes, ["group"])
+        return materialize(classed.select("digest", class_id, "class_size", is_first))
 
 
 def _sketched(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -116,7 +118,7 @@ def _sketched(texts: DataFrame, matching: Matching) -> DataFrame:
 def _candidates(nodes: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """The nodes that share ``buckets``, with their ``shingles``. A node with many bucket mates is ``central``."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.join(entries.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    shared = join_summary(entries, entries.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
     found = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("central"))
     once = texts.select("digest", "text").dropDuplicates(["digest"])
     with_text = found.join(nodes.select("node", "digest"), "node").join(once, "digest")
@@ -129,7 +131,7 @@ def _members(candidates: DataFrame) -> DataFrame:
     """The members of each bucket other than its ``hub``."""
     members = candidates.select("node", "central", "size", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min_by("node", F.struct(-F.col("central"), "node")).alias("hub"))
-    return members.join(hubs, "bucket").where(F.col("node") != F.col("hub"))
+    return join_summary(members, hubs, ["bucket"]).where(F.col("node") != F.col("hub"))
 
 
 def _hub_links(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
@@ -152,7 +154,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups, with the size of the bucket's ``shortest`` text."""
     is_mixed = F.min("group") != F.max("group")
     buckets = members.groupBy("bucket").agg(is_mixed.alias("is_mixed"), F.min("size").alias("shortest"))
-    return members.join(buckets.where("is_mixed"), "bucket").drop("hub", "is_mixed")
+    return join_summary(members, buckets.where("is_mixed"), ["bucket"]).drop("hub", "is_mixed")
 
 
 def _with_enough_in_common(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
@@ -160,7 +162,7 @@ def _with_enough_in_common(members: DataFrame, shingles: DataFrame, threshold: f
     texts = members.select("node", "group").distinct().join(shingles, "node")
     uses = texts.select("node", "group", F.explode("shingles").alias("shingle"))
     spread = uses.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_common"))
-    in_common = uses.join(spread.where("is_common"), "shingle").groupBy("node").count()
+    in_common = join_summary(uses, spread.where("is_common"), ["shingle"]).groupBy("node").count()
     shortest_partner = F.greatest("shortest", threshold * F.col("size"))
     is_enough = F.col("count") >= (F.col("size") + shortest_partner) * match_share(threshold)
     return members.join(in_common, "node").where(is_enough).drop("count", "shortest")
@@ -169,7 +171,7 @@ def _with_enough_in_common(members: DataFrame, shingles: DataFrame, threshold: f
 def _tile_links(members: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
     """Links between groups. A tile is two blocks of a bucket; blocks of its main group never meet each other."""
     mains = members.groupBy("bucket").agg(F.max(F.struct("central", "group"))["group"].alias("main"))
-    sided = members.join(mains, "bucket").withColumn("is_outsider", F.col("group") != F.col("main"))
+    sided = join_summary(members, mains, ["bucket"]).withColumn("is_outsider", F.col("group") != F.col("main"))
     is_outsider, outer, inner = F.col("is_outsider"), F.col("outer"), F.col("inner")
 
     def blocks_for(is_counted: Column) -> Column:
@@ -182,7 +184,7 @@ def _tile_links(members: DataFrame, shingles: DataFrame, matching: Matching) ->
     block = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     met = F.array_remove(F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1), block)
     tiles = F.transform(met, lambda other: F.least(block, other) * (outer + inner) + F.greatest(block, other))
-    seats = sided.join(counts.where(outer > 0), "bucket").select(
+    seats = join_summary(sided, counts.where(outer > 0), ["bucket"]).select(
         "bucket", "node", "group", "is_outsider", F.explode(tiles).alias("tile")
     )
 
