@@ -5,6 +5,7 @@ Ingest refuses such a line as a whole, although some of its records are intact.
 """
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,33 +14,59 @@ from pyspark.sql import functions as F
 from hostlake.operators.journal import MALFORMED, parse_lines
 from hostlake.sources.tables import read_table
 
+# An escape, a quote, a brace that can open an object, or a closing one.
+_MARK = re.compile(r'\\[\\"]|"|\{(?=[ \t\r\n]*+["}])|\}')
+
 
 def salvage_records(rejects: DataFrame) -> DataFrame:
     """The valid records inside the malformed ones of the journal's ``rejects``, by ``line_id`` and ``piece``."""
 
     @F.pandas_udf("array<string>")
     def objects(lines: pd.Series) -> pd.Series:
-        return lines.map(_whole_objects)
+        return lines.map(whole_objects)
 
     malformed = rejects.where(F.col("reject_reason") == MALFORMED)
     pieces = malformed.select("host", "line_id", F.posexplode(objects("line")).alias("piece", "line"))
     return parse_lines(pieces).rows
 
 
-def _whole_objects(line: str) -> list[str]:
-    """The outermost stretches of ``line`` that are JSON objects on their own."""
-    decoder, found, start = json.JSONDecoder(), [], 0
-    while (start := line.find("{", start)) >= 0:
-        try:
-            end = decoder.raw_decode(line, start)[1]
-        except (ValueError, RecursionError):
-            start += 1
-        else:
+def whole_objects(line: str) -> list[str]:
+    """The outermost stretches of ``line`` that are JSON objects on their own, in time linear in its length.
+
+    After a tear it is unknown which quotes open strings and which close them. But an object's own braces all follow
+    an even number of quotes, or all an odd one, so braces are matched for both cases at once.
+    """
+    opened, whole, parity = ([], []), ([], []), 0
+    for mark in _MARK.finditer(line):
+        if mark[0] == '"':
+            parity ^= 1
+        elif mark[0] == "{":
+            opened[parity].append((mark.start(), len(whole[parity])))
+        elif mark[0] == "}" and opened[parity]:
+            start, first_inner = opened[parity].pop()
+            if _is_object(line, start, whole[parity][first_inner:], mark.end()):
+                whole[parity][first_inner:] = [(start, mark.end())]
+            else:
+                opened[parity].clear()
+
+    found, position = [], 0
+    for start, end in sorted(whole[0] + whole[1]):
+        if start >= position:
             found.append(line[start:end])
-            start = end
+            position = end
     return found
 
 
+def _is_object(line: str, start: int, inner: list[tuple[int, int]], end: int) -> bool:
+    """The ``inner`` objects have been checked already, and are left out so that no text is decoded twice."""
+    borders = [start, *(border for span in inner for border in span), end]
+    try:
+        json.loads("{}".join(line[low:high] for low, high in zip(borders[::2], borders[1::2], strict=True)))
+    except (ValueError, RecursionError):
+        return False
+    return True
+
+
 def journal_salvage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recover the intact records from landed lines that were doubled, torn or followed by junk."""
     return salvage_records(parse_lines(read_table(spark, tables_dir, "journal_raw")).rejects)

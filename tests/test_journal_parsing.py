@@ -3,6 +3,7 @@
 import codecs
 import json
 import re
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from hostlake.operators.journal import OPTIONAL_FIELDS, REQUIRED_FIELDS, parse_lines
 from hostlake.operators.parsing import Promotion, promoted
 from hostlake.plans.ingest.dry_runs import decoded_messages
-from hostlake.plans.ingest.salvage import salvage_records
+from hostlake.plans.ingest.salvage import salvage_records, whole_objects
 from hostlake.schemas import JOURNAL
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import ABSENT, NOON, export_line, landed_lines
@@ -130,6 +131,15 @@ def test_intact_records_are_salvaged_from_damaged_lines(spark):
     )
 
 
+@pytest.mark.parametrize(("opening", "closing"), [("{", ""), ("{", "}"), ('{"a":', ""), ('{"a":', "}"), ('{""', "}")])
+def test_salvage_takes_linear_time(opening, closing):
+    # A megabyte of made-up damage.
+    repeats = 2**20 // len(opening + closing)
+    started = time.process_time()
+    assert whole_objects(f"{opening * repeats}x{closing * repeats}{export_line()}") == [export_line()]
+    assert time.process_time() - started < 2
+
+
 def test_an_unknown_kind_of_promotion_is_refused():
     with pytest.raises(ValueError, match="unknown kinds"):
         promoted({"size": Promotion("SIZE", "float")})
