@@ -2,14 +2,16 @@
 
 A *run* is one process of a unit within a boot. Each unit's usual order is a Markov chain over message
 patterns, learned from the whole fleet. A step's surprise is measured against all *other* runs, so a run that
-repeats its own oddity a thousand times does not thereby make it normal.
+repeats its own oddity a thousand times does not thereby make it normal. A run stands out by its mean surprise,
+or by a single step that it should not have taken at all, such as ending where others go on.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlake.functions.text import message_pattern
 from hostlake.operators.copies import distinct_records
+from hostlake.operators.joins import join_summary
 from hostlake.operators.ordering import by_seqnum, with_previous
 from hostlake.schemas import JOURNAL_FEED
 from hostlake.session import materialize, work_folder
@@ -18,12 +20,13 @@ from hostlake.sources.tables import read_table, write_table
 RUN = [*JOURNAL_FEED, "boot_id", "systemd_unit", "pid"]
 STEP = ["systemd_unit", "from_pattern", "to_pattern"]
 
-# Patterns are known by their hash; this value stands before a run's first message.
-RUN_START = 0
+# Patterns are known by their hash; these values stand before a run's first message and after its last.
+RUN_START, RUN_END = 0, 1
 
 MIN_RUNS = 5
 OUTLIER_DEVIATIONS = 3.0
 LEAST_SPREAD_BITS = 0.25
+LEAST_STEP_SPREAD_BITS = 1.0
 PRIOR_STEPS = 5
 
 
@@ -37,11 +40,32 @@ def run_steps(journal: DataFrame) -> DataFrame:
     return pairs.groupBy(*RUN, origin, "to_pattern").agg(
         F.count("*").alias("steps"),
         F.min("seqnum").alias("seqnum"),
+        F.max("seqnum").alias("last_seqnum"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
 
 
+def with_end_steps(steps: DataFrame) -> DataFrame:
+    """Add a last step to each run that is known to be over, because a later run of its unit or a later boot began."""
+    last = F.max_by(F.struct("last_seqnum", "to_pattern", "last_ts"), "last_seqnum").alias("last")
+    runs = steps.groupBy(*RUN).agg(F.min("seqnum").alias("began"), last).select(*RUN, "began", "last.*")
+    unit = [*JOURNAL_FEED, "systemd_unit"]
+    restarts = runs.groupBy(*unit).agg(F.max("began").alias("restarted"))
+    boots = runs.groupBy(*JOURNAL_FEED).agg(F.max_by("boot_id", "last_seqnum").alias("current_boot"))
+    known = join_summary(join_summary(runs, restarts, unit), boots, JOURNAL_FEED)
+    ends = known.where("restarted > last_seqnum OR current_boot != boot_id").withColumns(
+        {
+            "from_pattern": F.col("to_pattern"),
+            "to_pattern": F.lit(RUN_END),
+            "steps": F.lit(1),
+            "seqnum": F.col("last_seqnum"),
+            "first_ts": F.col("last_ts"),
+        }
+    )
+    return steps.union(ends.select(*steps.columns))
+
+
 def learn_order(steps: DataFrame) -> DataFrame:
     """The chain: how often the whole fleet took each step of each unit."""
     return steps.groupBy(*STEP).agg(F.sum("steps").alias("taken"))
@@ -50,6 +74,7 @@ def learn_order(steps: DataFrame) -> DataFrame:
 def score_runs(steps: DataFrame, chain: DataFrame) -> DataFrame:
     """Each run's mean ``surprise`` in bits per step, and as ``oddest_seqnum`` its least expected record.
 
+    ``oddest_surprise`` is how unlikely that step was to occur even once, given how often the run had the chance.
     ``chain`` must include ``steps``. Probabilities are smoothed towards an even choice among the unit's
     patterns, the more so the more different successors a pattern is known to have (Witten and Bell).
     """
@@ -64,33 +89,40 @@ def score_runs(steps: DataFrame, chain: DataFrame) -> DataFrame:
         F.col("left") - F.col("own_left") + successors
     )
     scored = known.join(vocabulary, "systemd_unit").withColumn("chance", chance)
+    expected = F.least(F.col("chance") * F.col("own_left"), F.lit(1.0))
     return scored.groupBy(*RUN).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.sum("steps").alias("records"),
+        F.sum(F.when(F.col("to_pattern") != RUN_END, F.col("steps"))).alias("records"),
         (F.sum(-F.log2("chance") * F.col("steps")) / F.sum("steps")).alias("surprise"),
-        F.min_by("seqnum", F.struct("chance", "seqnum")).alias("oddest_seqnum"),
+        F.min_by("seqnum", F.struct(expected, "seqnum")).alias("oddest_seqnum"),
+        F.log2(1 / F.min(expected)).alias("oddest_surprise"),
     )
 
 
 def flag_runs(runs: DataFrame) -> DataFrame:
-    """Add ``score``, a run's surprise in robust deviations above its unit's median, and ``is_anomaly``.
+    """Add ``score``, the greater of a run's surprises in robust deviations above its unit's median, and ``is_anomaly``.
 
-    Every run is credited with ``PRIOR_STEPS`` ordinary steps, since one or two messages show little order. A
-    unit with fewer than ``MIN_RUNS`` runs has no usual order to depart from.
+    In the mean, every run is credited with ``PRIOR_STEPS`` ordinary steps, since one or two messages show little
+    order. A unit with fewer than ``MIN_RUNS`` runs has no usual order to depart from.
     """
-    quartiles = F.percentile_approx("surprise", [0.25, 0.5, 0.75])
-    usual = runs.groupBy("systemd_unit").agg(quartiles.alias("quartiles"), F.count("*").alias("runs"))
-    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    excess = (F.col("surprise") - median) * F.col("records") / (F.col("records") + PRIOR_STEPS)
-    # The quartiles of a normal distribution lie 1.349 deviations apart.
-    score = excess / F.greatest((upper - lower) / 1.349, F.lit(LEAST_SPREAD_BITS))
+
+    def deviations(name: str, least_spread: float) -> Column:
+        lower, median, upper = (F.col(f"usual_{name}")[index] for index in range(3))
+        # The quartiles of a normal distribution lie 1.349 deviations apart.
+        return (F.col(name) - median) / F.greatest((upper - lower) / 1.349, F.lit(least_spread))
+
+    measures = ("surprise", "oddest_surprise")
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in measures]
+    usual = runs.groupBy("systemd_unit").agg(*quartiles, F.count("*").alias("runs"))
+    overall = deviations("surprise", LEAST_SPREAD_BITS) * F.col("records") / (F.col("records") + PRIOR_STEPS)
+    score = F.greatest(overall, deviations("oddest_surprise", LEAST_STEP_SPREAD_BITS))
     is_anomaly = (F.col("runs") >= MIN_RUNS) & (score > OUTLIER_DEVIATIONS)
     return runs.join(usual, "systemd_unit").select(*runs.columns, score.alias("score"), is_anomaly.alias("is_anomaly"))
 
 
 def log_sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn and save each unit's usual order of messages, then score and flag every run."""
-    steps = materialize(run_steps(read_table(spark, tables_dir, "journal_lake")))
+    steps = materialize(with_end_steps(materialize(run_steps(read_table(spark, tables_dir, "journal_lake")))))
     chain = write_table(learn_order(steps), f"{work_folder(spark, 'models')}/message_order")
     return flag_runs(materialize(score_runs(steps, chain)))

@@ -164,6 +164,20 @@ def test_a_run_with_familiar_messages_in_a_strange_order_is_flagged(spark, tmp_p
     )
 
 
+def test_one_wrong_step_in_a_long_run_is_flagged(spark, tmp_path):
+    usual = ["starting", *["accepted job 7", "working", "finished job 7"] * 50, "stopping"]
+    swapped, interrupted = [*usual[:70], usual[71], usual[70], *usual[72:]], [*usual[:91], "unheard of", *usual[91:]]
+    runs = [swapped, interrupted, usual[:3], *[usual] * 12, usual[:40]]
+    records = [
+        record(1000 * pid + index, pid=pid, systemd_unit="api", message=message)
+        for pid, messages in enumerate(runs)
+        for index, message in enumerate(messages)
+    ]
+    flagged = log_sequence_anomalies(spark, write_tables(tmp_path, journal_lake=records)).where("is_anomaly")
+    oddest = dict(tuples(flagged.select("pid", "oddest_seqnum")))
+    assert oddest.pop(0) in (70, 71, 72) and oddest == {1: 1091, 2: 2002}
+
+
 @pytest.mark.parametrize("job", [host_window_anomalies, log_sequence_anomalies])
 def test_every_row_is_scored_and_few_are_flagged(spark, tables_dir, job):
     found = job(spark, tables_dir).toArrow()
