@@ -28,6 +28,13 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.try_subtract(F.unix_micros(later), F.unix_micros(earlier))
 
 
+def shifted(ts: Column | str, span: timedelta) -> Column:
+    """``ts`` moved by ``span``, but no further than the first or last instant that there is."""
+    instant, step = F.unix_micros(ts), micros(span)
+    end = 2**63 - 1 if step > 0 else -(2**63)
+    return F.timestamp_micros(F.when(instant.isNotNull(), F.coalesce(F.try_add(instant, F.lit(step)), F.lit(end))))
+
+
 def window_start(ts: Column | str, width: timedelta) -> Column:
     """The start of the window of that width which holds ``ts``, also before 1970."""
     instant = F.unix_micros(ts)

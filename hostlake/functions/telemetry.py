@@ -1,6 +1,7 @@
 """Definitions that the reports share, so that all of them mean the same by an error or by busy."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def is_host_total() -> Column:
 
 def is_saturated() -> Column:
     """Whether a CPU interval was at least 90% busy, decided in whole numbers."""
-    return 100 * F.col("busy") >= SATURATED_PERCENT * F.col("total")
+    return 100 * F.col("busy").cast("decimal(19)") >= SATURATED_PERCENT * F.col("total").cast("decimal(19)")
 
 
 def boot_key(boot_id: Column | str = "boot_id") -> Column:
@@ -36,10 +37,10 @@ def boot_key(boot_id: Column | str = "boot_id") -> Column:
 
 
 def sum_of(columns: Iterable[str]) -> Column:
-    """The sum of several columns of one row."""
-    return F.expr(" + ".join(f"`{name}`" for name in columns))
+    """The sum of several columns of one row, or null if it does not fit."""
+    return reduce(F.try_add, map(F.col, columns))
 
 
 def pooled_share(*parts: str) -> Column:
     """Aggregate: the share of a group of CPU intervals' time that went to the given columns."""
-    return F.try_divide(F.sum(sum_of(parts)), F.sum("total"))
+    return F.try_divide(F.try_sum(sum_of(parts)), F.try_sum("total"))

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from hostlake.schemas import COUNTERS, RECORD_KEY, SAMPLE_KEY
 
-HARMLESS_COPIES = 10_000
-
-_TIME_BUCKETS = 2**14
-
 
 def distinct_records(journal: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per journal record: its key and ``columns``. Derive narrow values here to keep text unshuffled."""
@@ -24,17 +20,6 @@ def distinct_samples(cpu: DataFrame) -> DataFrame:
     return cpu.select(*SAMPLE_KEY, *COUNTERS).distinct()
 
 
-def without_hot_copies(rows: DataFrame) -> DataFrame:
-    """``rows``, made distinct only if one of them may have enough copies to burden a task.
-
-    For jobs that drop ordinary copies by themselves, a look at ``ts`` usually saves shuffling the whole
-    table: copies share their time, so a flood of them overfills one bucket of times.
-    """
-    buckets = rows.groupBy(F.pmod(F.xxhash64("ts"), F.lit(_TIME_BUCKETS))).count()
-    excess = buckets.agg(F.max("count") - 2 * F.sum("count") / _TIME_BUCKETS).first()[0] or 0
-    return rows.distinct() if excess > HARMLESS_COPIES else rows
-
-
 def distinct_cpu_counts(cpu: DataFrame, *keys: str) -> DataFrame:
     """The number of distinct ``cpus`` for each value of ``keys``.
 

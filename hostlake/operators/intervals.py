@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import micros
+from hostlake.functions.clock import micros, micros_between
 from hostlake.functions.telemetry import is_host_total, sum_of
-from hostlake.operators.copies import distinct_samples, without_hot_copies
+from hostlake.operators.copies import distinct_samples
 from hostlake.operators.ordering import by_time, with_previous
 from hostlake.schemas import COUNTERS, CPU_FEED, SAMPLE_KEY
 
@@ -17,16 +17,25 @@ LONGEST_OBSERVED = timedelta(minutes=10)
 
 def sample_pairs(cpu: DataFrame) -> DataFrame:
     """Each distinct sample but the first of its CPU and boot, with ``previous_`` time and counters."""
-    return _pairs(without_hot_copies(cpu.select(*SAMPLE_KEY, *COUNTERS)))
+    paired = with_previous(distinct_samples(cpu), by_time(*CPU_FEED, "cpu"), "ts", *COUNTERS)
+    return paired.where(F.col("previous_ts").isNotNull())
 
 
 def cpu_intervals(cpu: DataFrame) -> DataFrame:
     """One row per pair of consecutive samples, from ``previous_ts`` to ``ts``.
 
     The counter columns hold increases; ``total`` is their sum and ``busy`` that sum without idle and iowait.
-    An interval in which a counter fell or no time was counted is left out, as no rate can be read from it.
+    An interval in which a counter fell or no time was counted is left out, as no rate can be read from it, and
+    so is one whose total does not fit 64 bits.
     """
-    return _intervals(sample_pairs(cpu))
+    increases = sample_pairs(cpu).select(
+        *SAMPLE_KEY,
+        "previous_ts",
+        micros_between("previous_ts", "ts").alias("elapsed_us"),
+        *(F.try_subtract(name, f"previous_{name}").alias(name) for name in COUNTERS),
+    )
+    sound = increases.withColumn("total", sum_of(COUNTERS)).where((F.least(*COUNTERS) >= 0) & (F.col("total") > 0))
+    return sound.withColumn("busy", F.try_subtract("total", sum_of(["idle", "iowait"])))
 
 
 def core_intervals(cpu: DataFrame) -> DataFrame:
@@ -35,28 +44,10 @@ def core_intervals(cpu: DataFrame) -> DataFrame:
 
 
 def host_intervals(cpu: DataFrame) -> DataFrame:
-    """The intervals of each host as a whole. These rows are few, so removing copies beats looking for them."""
-    return _intervals(_pairs(distinct_samples(cpu.where(is_host_total()))))
+    """The intervals of each host as a whole."""
+    return cpu_intervals(cpu.where(is_host_total()))
 
 
 def observed_intervals(cpu: DataFrame) -> DataFrame:
     """The host intervals that are short enough to stand for every moment they cover."""
     return host_intervals(cpu).where(F.col("elapsed_us") <= micros(LONGEST_OBSERVED))
-
-
-def _pairs(samples: DataFrame) -> DataFrame:
-    """Any remaining copies sort side by side, and all but the first find their own time before them."""
-    paired = with_previous(samples, by_time(*CPU_FEED, "cpu"), "ts", *COUNTERS)
-    return paired.where(F.col("previous_ts") < F.col("ts"))
-
-
-def _intervals(pairs: DataFrame) -> DataFrame:
-    increases = pairs.selectExpr(
-        *SAMPLE_KEY,
-        "previous_ts",
-        "unix_micros(ts) - unix_micros(previous_ts) AS elapsed_us",
-        *(f"`{name}` - previous_{name} AS `{name}`" for name in COUNTERS),
-    )
-    total = sum_of(COUNTERS)
-    sound = increases.where((F.least(*COUNTERS) >= 0) & (total > 0))
-    return sound.withColumns({"total": total, "busy": total - F.col("idle") - F.col("iowait")})

@@ -9,13 +9,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import window_start, window_starts
+from hostlake.functions.clock import shifted, window_start, window_starts
 
 CELL = "cell_start"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti join in which a null key matches a null key."""
+    """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -45,14 +45,13 @@ def join_as_of(
 
     Events without one get nulls. Among samples of the same time, the least by ``tie_break`` is taken.
     """
-    expiry = F.col("sample_ts") + F.lit(tolerance)
+    expiry = shifted("sample_ts", tolerance)
     offered = samples.withColumn(CELL, F.explode(window_starts("sample_ts", expiry, tolerance)))
     in_order = Window.partitionBy(*keys, CELL).orderBy("sample_ts", *map(F.desc, tie_break))
     next_ts = F.lead("sample_ts").over(in_order)
     renamed = {key: f"_right_{key}" for key in keys}
-    candidates = offered.withColumn(
-        "_until", F.least(next_ts - F.lit(timedelta(microseconds=1)), expiry)
-    ).withColumnsRenamed(renamed)
+    until = F.least(shifted(next_ts, -timedelta(microseconds=1)), expiry)
+    candidates = offered.withColumn("_until", until).withColumnsRenamed(renamed)
     matches = [
         *(F.col(key) == F.col(other) for key, other in renamed.items()),
         window_start("ts", tolerance) == F.col(CELL),

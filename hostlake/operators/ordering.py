@@ -162,17 +162,18 @@ def with_trailing_sums(
     """
     longest = max(span for _, span in sums.values())
     width = 4 * longest
-    offset = F.pmod("_position", F.lit(width))
-    home = F.col("_position") - offset
-    blocks = F.when(offset >= width - longest, F.array(home, home + width)).otherwise(F.array(home))
+    offset, home = F.pmod("_position", F.lit(width)), F.expr(f"_position div {width} - int(_position % {width} < 0)")
+    blocks = F.when(offset >= width - longest, F.array(home, home + 1)).otherwise(F.array(home))
     lent = rows.withColumn("_position", position).withColumn(BLOCK, F.explode(blocks))
+    placed = lent.withColumn("_position", offset - width * (F.col(BLOCK) - home))
     window = Window.partitionBy(*keys, BLOCK).orderBy("_position")
 
     def total(column: str, lag: int) -> Column:
-        return F.coalesce(F.sum(column).over(window.rangeBetween(Window.unboundedPreceding, -lag)), F.lit(0))
+        frame = window.rangeBetween(Window.unboundedPreceding, -lag)
+        return F.when(F.count(column).over(frame) > 0, F.try_sum(column).over(frame)).otherwise(0)
 
-    trailing = {name: total(column, 0) - total(column, span) for name, (column, span) in sums.items()}
-    return lent.withColumns(trailing).where(F.col(BLOCK) == home).drop(BLOCK, "_position")
+    trailing = {name: F.try_subtract(total(column, 0), total(column, span)) for name, (column, span) in sums.items()}
+    return placed.withColumns(trailing).where(F.col("_position") >= 0).drop(BLOCK, "_position")
 
 
 def _across_blocks(ordering: Ordering) -> WindowSpec:

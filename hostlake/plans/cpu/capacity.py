@@ -16,7 +16,7 @@ QUANTILE_ACCURACY = 2000
 
 def most_contended(cpu: DataFrame, hosts: DataFrame, count: int = 5) -> DataFrame:
     """Per site, the ``count`` hosts with the greatest share of ``steal``, and likewise of ``iowait``."""
-    sums = [F.sum(name).alias(name) for name in ("steal", "iowait", "total")]
+    sums = [F.try_sum(name).alias(name) for name in ("steal", "iowait", "total")]
     per_host = host_intervals(cpu).groupBy("host").agg(*sums).join(hosts, "host", "left")
     lost = per_host.unpivot(["site", "host", "total"], ["steal", "iowait"], "counter", "jiffies")
     shares = lost.where(F.col("jiffies") > 0).withColumn("share", F.col("jiffies") / F.col("total"))

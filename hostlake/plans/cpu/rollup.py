@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, StructType
 from hostlake.functions.clock import HOUR, midnight, window_start
 from hostlake.functions.telemetry import pooled_share
 from hostlake.operators.intervals import cpu_intervals
-from hostlake.schemas import COUNTERS, CPU, CPU_FEED, INTEGER, TEXT, TIME, required
+from hostlake.schemas import COUNTERS, CPU, CPU_FEED, INTEGER, TEXT, TIME, optional, required
 from hostlake.session import work_folder
 from hostlake.sources.archive import Archive
 from hostlake.sources.tables import read_table
@@ -18,10 +18,10 @@ HOURLY_CPU = StructType(
     [
         required("host", TEXT),
         required("cpu", TEXT),
-        required("hour_start", TIME),
+        optional("hour_start", TIME),
         required("intervals", INTEGER),
-        *(required(counter, INTEGER) for counter in COUNTERS),
-        required("busy_share", DoubleType()),
+        *(optional(counter, INTEGER) for counter in COUNTERS),
+        optional("busy_share", DoubleType()),
         required("peak_share", DoubleType()),
     ]
 )
@@ -37,7 +37,7 @@ def hourly_totals(cpu: DataFrame) -> DataFrame:
     hours = cpu_intervals(cpu).groupBy("host", "cpu", window_start("ts", HOUR).alias("hour_start"))
     return hours.agg(
         F.count("*").alias("intervals"),
-        *(F.sum(counter).alias(counter) for counter in COUNTERS),
+        *(F.try_sum(counter).alias(counter) for counter in COUNTERS),
         pooled_share("busy").alias("busy_share"),
         F.max(F.col("busy") / F.col("total")).alias("peak_share"),
     )
@@ -65,7 +65,11 @@ def cpu_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the hourly table, refresh its newest day as a daily job would, and return the table."""
     cpu = read_table(spark, tables_dir, "cpu_lake")
     table = rollup_table(spark, work_folder(spark, "rollup"))
-    if newest := cpu.agg(F.to_date(F.max("ts"))).first()[0]:
+    last_day = F.to_date(F.max("ts"))
+    if newest := cpu.agg(F.when(F.year(last_day).between(1970, 9998), last_day)).first()[0]:
         backfill(table, cpu, before=newest)
         refresh_day(table, cpu, newest)
+    else:
+        # A broken clock has put the newest samples beyond any calendar, so there is no day to refresh.
+        table.replace(hourly_totals(cpu))
     return table.read().drop("date")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import FIVE_MINUTES, MINUTE, micros, micros_between, window_start, window_starts
+from hostlake.functions.clock import FIVE_MINUTES, MINUTE, micros, micros_between, shifted, window_start, window_starts
 from hostlake.functions.telemetry import SATURATED_PERCENT, is_saturated
 from hostlake.operators.intervals import core_intervals, cpu_intervals, host_intervals, observed_intervals
 from hostlake.operators.ordering import by_time, merge_runs, with_trailing_sums
@@ -25,7 +25,7 @@ def minute_grid(cpu: DataFrame) -> DataFrame:
     """Each host's load per clock minute, with every interval weighted by how much of the minute it covers."""
     start, covered = F.col("minute_start"), F.col("covered_us")
     minutes = F.explode(window_starts("previous_ts", "ts", MINUTE))
-    overlap = micros_between(F.greatest("previous_ts", start), F.least("ts", start + F.lit(MINUTE)))
+    overlap = micros_between(F.greatest("previous_ts", start), F.least("ts", shifted(start, MINUTE)))
     pieces = observed_intervals(cpu).withColumn("minute_start", minutes).withColumn("covered_us", overlap)
     grid = pieces.where(covered > 0).groupBy("host", "minute_start")
     busy_us = F.sum(covered * (F.col("busy") / F.col("total")))
@@ -48,7 +48,7 @@ def saturation_episodes(cpu: DataFrame, at_least: timedelta = MINUTE) -> DataFra
         pieces.withColumn("intervals", F.lit(1)),
         by_time(*CPU_FEED, position="start_ts"),
         continues=lambda previous: previous("end_ts") == F.col("start_ts"),
-        merged={"end_ts": F.max("end_ts")} | {name: F.sum(name) for name in ("intervals", "busy", "total")},
+        merged={"end_ts": F.max("end_ts")} | {name: F.try_sum(name) for name in ("intervals", "busy", "total")},
         keep=micros_between("start_ts", "end_ts") >= micros(at_least),
     )
     return episodes.select(
@@ -59,7 +59,7 @@ def saturation_episodes(cpu: DataFrame, at_least: timedelta = MINUTE) -> DataFra
 def core_imbalance(cpu: DataFrame, width: timedelta = FIVE_MINUTES, room_below: float = 0.5) -> DataFrame:
     """Per window, a host's hottest core against the others; ``pinned`` if it is saturated while they have room."""
     busy, total = F.col("busy"), F.col("total")
-    sums = [F.sum(busy).alias("busy"), F.sum(total).alias("total")]
+    sums = [F.try_sum(busy).alias("busy"), F.try_sum(total).alias("total")]
     start = window_start("ts", width).alias("window_start")
     cores = core_intervals(cpu).groupBy(*CPU_FEED, start, "cpu").agg(*sums)
     windows = cores.groupBy(*CPU_FEED, "window_start").agg(
@@ -69,7 +69,7 @@ def core_imbalance(cpu: DataFrame, width: timedelta = FIVE_MINUTES, room_below:
         *sums,
     )
     hottest_share = F.col("hottest.busy") / F.col("hottest.total")
-    others_share = (busy - F.col("hottest.busy")) / (total - F.col("hottest.total"))
+    others_share = F.try_divide(busy - F.col("hottest.busy"), total - F.col("hottest.total"))
     return windows.where(F.col("cores") > 1).select(
         *CPU_FEED,
         "window_start",
@@ -84,7 +84,7 @@ def core_imbalance(cpu: DataFrame, width: timedelta = FIVE_MINUTES, room_below:
 
 def load_shifts(cpu: DataFrame, rule: CutRule = CutRule()) -> DataFrame:
     """The moments at which a boot's load, in whole percent, moves to a new level."""
-    levels = host_intervals(cpu).withColumn("level", F.expr("100 * busy div total"))
+    levels = host_intervals(cpu).withColumn("level", F.expr("100 * cast(busy AS decimal(19)) div total"))
     return change_points(levels, CPU_FEED, rule)
 
 

@@ -81,7 +81,7 @@ def rejoin_lines(journal: DataFrame, within: timedelta = timedelta(seconds=1)) -
     blocks = merge_runs(
         pieces,
         by_seqnum(*JOURNAL_FEED, "boot_id", "pid"),
-        continues=lambda previous: is_indented & (began - previous("ended")).between(0, limit),
+        continues=lambda previous: is_indented & F.try_subtract(began, previous("ended")).between(0, limit),
         merged={
             "ts": F.min_by("ts", "seqnum"),
             "systemd_unit": F.min_by("systemd_unit", "seqnum"),

@@ -53,7 +53,8 @@ def restart_loops(journal: DataFrame, span: timedelta = timedelta(minutes=10), m
     """The units that were started ``min_starts`` times or more within ``span``, with their worst such stretch."""
     starts = unit_reports(journal).where("started").groupBy("host", "unit", "ts").count()
     # With time running backwards, a trailing sum counts the starts that lie ahead.
-    ahead = with_trailing_sums(starts, ["host", "unit"], -F.unix_micros("ts"), {"ahead": ("count", micros(span))})
+    backwards = F.bitwise_not(F.unix_micros("ts"))
+    ahead = with_trailing_sums(starts, ["host", "unit"], backwards, {"ahead": ("count", micros(span))})
     units = ahead.groupBy("host", "unit").agg(
         F.sum("count").alias("starts"),
         F.max("ahead").alias("peak_starts"),
@@ -87,7 +88,7 @@ def outages(journal: DataFrame) -> DataFrame:
         "unit_result",
         F.col("ts").alias("down_ts"),
         F.col("recovery.ts").alias("up_ts"),
-        (F.col("recovery.monotonic_ts") - F.col("monotonic_ts")).alias("down_us"),
+        F.try_subtract("recovery.monotonic_ts", "monotonic_ts").alias("down_us"),
         "failures",
     )
 

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import FIVE_MINUTES, window_start
+from hostlake.functions.clock import FIVE_MINUTES, shifted, window_start
 from hostlake.functions.telemetry import pooled_share
 from hostlake.operators.intervals import host_intervals
 from hostlake.session import materialize, work_folder
@@ -33,19 +33,19 @@ def forecast_cases(cpu: DataFrame) -> DataFrame:
     in_order, start = Window.partitionBy("host").orderBy("start"), F.col("start")
 
     def load_at(steps: int) -> Column:
-        is_adjacent = F.lead(start, steps).over(in_order) == start + F.lit(steps * FIVE_MINUTES)
+        is_adjacent = F.lead(start, steps).over(in_order) == shifted(start, steps * FIVE_MINUTES)
         return F.when(is_adjacent, F.lead("load", steps).over(in_order))
 
     cases = loads.select(
         "host",
-        (start + F.lit(FIVE_MINUTES)).alias("window_start"),
+        shifted(start, FIVE_MINUTES).alias("window_start"),
         load_at(1).alias("actual"),
         F.col("load").alias("previous"),
         load_at(-1).alias("earlier"),
         load_at(-2).alias("earliest"),
         "closing",
     )
-    return cases.dropna(subset="earliest")
+    return cases.dropna(subset=["previous", "earlier", "earliest"])
 
 
 def learn_forecast(cases: DataFrame, model_dir: str) -> None:

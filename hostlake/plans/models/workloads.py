@@ -21,9 +21,10 @@ PROFILES_PER_TASK = 200_000
 
 
 def hourly_profiles(cpu: DataFrame) -> DataFrame:
-    """For each host and hour, the share of CPU time that went to each of ``FEATURES``."""
+    """For each host and hour, the share of CPU time that went to each of ``FEATURES``, unless its sums overflow."""
     hours = host_intervals(cpu).groupBy("host", window_start("ts", HOUR).alias("hour_start"))
-    return hours.agg(*(pooled_share(*states).alias(name) for name, states in FEATURES.items()))
+    profiles = hours.agg(*(pooled_share(*states).alias(name) for name, states in FEATURES.items()))
+    return profiles.dropna(subset=list(FEATURES))
 
 
 def learn_workloads(profiles: DataFrame, model_dir: str, kinds: int = 4, seed: int = 1) -> None:

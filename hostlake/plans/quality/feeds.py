@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import micros, micros_between
+from hostlake.functions.clock import micros
 from hostlake.operators.copies import distinct_records
 from hostlake.operators.cursors import is_usable_cursor
 from hostlake.operators.journal import valid_lines
@@ -23,7 +23,7 @@ def sequence_gaps(journal: DataFrame) -> DataFrame:
         *JOURNAL_FEED,
         first_missing.alias("first_missing"),
         (F.col("seqnum") - 1).alias("last_missing"),
-        (F.col("seqnum") - first_missing).alias("missing"),
+        F.try_subtract("seqnum", first_missing).alias("missing"),
         F.col("previous_ts").alias("before_ts"),
         F.col("ts").alias("after_ts"),
         F.coalesce(F.col("previous_boot_id") != F.col("boot_id"), F.lit(False)).alias("across_boots"),
@@ -37,7 +37,7 @@ def feed_completeness(journal: DataFrame, lines: DataFrame) -> DataFrame:
         valid_lines(lines).select(*RECORD_KEY, F.lit(False))
     )
     records = copies.groupBy(*RECORD_KEY).agg(F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("landed"))
-    expected = F.max("seqnum") - F.min("seqnum") + 1
+    expected = F.try_add(F.try_subtract(F.max("seqnum"), F.min("seqnum")), F.lit(1))
     return records.groupBy(*JOURNAL_FEED).agg(
         F.min("seqnum").alias("first_seqnum"),
         F.max("seqnum").alias("last_seqnum"),
@@ -80,16 +80,23 @@ def replay_runs(journal: DataFrame) -> DataFrame:
 
 
 def clock_steps(journal: DataFrame, tolerance: timedelta = timedelta(seconds=1)) -> DataFrame:
-    """The records at which, since the one before, the wall clock and the boot's own clock drifted apart."""
+    """The records at which, since the one before, the wall clock and the boot's own clock drifted apart.
+
+    A step too large for 64 bits is reported with its direction and a null ``step_us``.
+    """
     records = distinct_records(journal.where(F.col("boot_id").isNotNull()), "boot_id", "ts", "monotonic_ts")
     pairs = with_previous(records, by_seqnum(*JOURNAL_FEED, "boot_id"), "ts", "monotonic_ts")
-    step = micros_between("previous_ts", "ts") - (F.col("monotonic_ts") - F.col("previous_monotonic_ts"))
+    wide = "decimal(19)"
+    now, before = (
+        F.unix_micros(f"{which}ts").cast(wide) - F.col(f"{which}monotonic_ts").cast(wide) for which in ("", "previous_")
+    )
+    step = now - before
     return pairs.where(F.abs(step) > micros(tolerance)).select(
         *RECORD_KEY,
         "boot_id",
         "previous_ts",
         "ts",
-        step.alias("step_us"),
+        step.try_cast("bigint").alias("step_us"),
         F.when(step > 0, "forward").otherwise("backward").alias("direction"),
     )
 

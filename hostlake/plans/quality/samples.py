@@ -19,13 +19,14 @@ DEFAULT_INTERVAL_MS = 10_000
 def core_balance(cpu: DataFrame) -> DataFrame:
     """Each snapshot's total against the sum of its cores, counter by counter.
 
-    The kernel truncates each line on its own, so the total may exceed the sum by up to one per core.
+    The kernel truncates each line on its own, so the total may exceed the sum by up to one per core. A sum
+    or gap that does not fit 64 bits is null, and not balanced.
     """
     snapshots = distinct_samples(cpu).groupBy(*SNAPSHOT_KEY)
     sums = snapshots.agg(
         F.count_if(~is_host_total()).alias("cores"),
         *(F.max(F.when(is_host_total(), F.col(name))).alias(f"all_{name}") for name in COUNTERS),
-        *(F.sum(F.when(is_host_total(), 0).otherwise(F.col(name))).alias(f"sum_{name}") for name in COUNTERS),
+        *(F.try_sum(F.when(is_host_total(), 0).otherwise(F.col(name))).alias(f"sum_{name}") for name in COUNTERS),
     )
     entries = [
         F.struct(
@@ -35,7 +36,7 @@ def core_balance(cpu: DataFrame) -> DataFrame:
         )
         for name in COUNTERS
     ]
-    gap = F.col("all_value") - F.col("core_sum")
+    gap = F.try_subtract("all_value", "core_sum")
     return sums.select(*SNAPSHOT_KEY, F.inline(F.array(*entries)), "cores").withColumns(
         {"gap": gap, "balanced": F.coalesce(gap.between(0, F.col("cores")), F.lit(False))}
     )
@@ -85,7 +86,7 @@ def sampling_gaps(cpu: DataFrame, hosts: DataFrame, default_interval_ms: int = D
         micros_between("previous_ts", "ts").alias("gap_us"),
         F.coalesce("cpu_interval_ms", F.lit(default_interval_ms)).alias("interval_ms"),
     )
-    missed = F.expr("(gap_us + 500 * interval_ms) div (1000 * interval_ms) - 1")
+    missed = F.expr("try_add(gap_us, 500 * interval_ms) div (1000 * interval_ms) - 1")
     return pauses.where(F.col("gap_us") > 1500 * F.col("interval_ms")).withColumn("missed", missed)
 
 

@@ -38,9 +38,9 @@ def watch_load(cpu: DataFrame, folder: str, every: timedelta | None = None) -> M
     sample = F.struct("ts", *COUNTERS)
     windows = cpu.where(is_host_total()).groupBy(*CPU_FEED, window_start("ts", FIVE_MINUTES).alias("window_start"))
     ends = windows.agg(F.min(sample).alias("first"), F.max(sample).alias("last"))
-    changes = ends.withColumns({name: F.col("last")[name] - F.col("first")[name] for name in COUNTERS})
+    changes = ends.withColumns({name: F.try_subtract(f"last.{name}", f"first.{name}") for name in COUNTERS})
     total = sum_of(COUNTERS)
-    busy = total - F.col("idle") - F.col("iowait")
+    busy = F.try_subtract(total, sum_of(["idle", "iowait"]))
     key = [*CPU_FEED, "window_start"]
     loads = changes.select(
         *key,

@@ -1,16 +1,16 @@
 from pyspark.sql import functions as F
 
-from hostlake.operators.copies import HARMLESS_COPIES, distinct_cpu_counts, without_hot_copies
+from hostlake.operators.copies import distinct_cpu_counts, distinct_samples
 from hostlake.operators.intervals import cpu_intervals
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import at, cpu, sample, samples_at_load
 
 
-def test_a_few_copies_are_left_to_the_window_but_a_flood_is_removed_first(spark):
+def test_a_few_copies_and_a_flood_of_them_give_the_same_intervals(spark):
     few = cpu(spark, samples_at_load([10, 20]) * 2)
-    copies = F.when(F.col("ts") == at(10), HARMLESS_COPIES).otherwise(1)
+    copies = F.when(F.col("ts") == at(10), 10_000).otherwise(1)
     flood = few.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("copy")
-    assert (without_hot_copies(few).count(), without_hot_copies(flood).count()) == (6, 3)
+    assert distinct_samples(few).count() == distinct_samples(flood).count() == 3
     for rows in (few, flood):
         assert_same_rows(tuples(cpu_intervals(rows).select("ts", "busy")), [(at(10), 10), (at(20), 20)])
 
