@@ -41,8 +41,8 @@ def after_cursors(records: DataFrame, positions: DataFrame, start: Start = "earl
     return with_is_new(records, positions, start).where("is_new").drop("is_new")
 
 
-def advance_cursors(positions: DataFrame, records: DataFrame) -> DataFrame:
-    """The positions once ``records`` are stored. A position never moves back.
+def moved_cursors(positions: DataFrame, records: DataFrame) -> DataFrame:
+    """The positions that change once ``records`` are stored. A position never moves back.
 
     ``action`` is ``inserted``, ``advanced`` or ``kept``, and ``previous_seqnum`` is where the sequence stood.
     Among lines of one record the greatest ``line_id`` gives the cursor, in whichever load it comes. Positions
@@ -57,7 +57,8 @@ def advance_cursors(positions: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     position = F.when((action == "kept") & F.col("line_id").isNull(), saved).otherwise(F.greatest(saved, newest))
-    return positions.join(stored, "seqnum_id", "full").select(
+    moved = positions.join(stored, "seqnum_id", "right").where(~position.eqNullSafe(saved))
+    return moved.select(
         "seqnum_id",
         *(position[name].alias(name) for name in mark),
         F.col("seqnum").alias("previous_seqnum"),

@@ -1,5 +1,6 @@
 """A table written in numbered steps, so that repeating a step changes nothing."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hostlake.operators.joins import join_null_safe
 from hostlake.schemas import INTEGER, extended, required
 from hostlake.sources import files
 from hostlake.sources.tables import empty_table
 
-_WHOLE, _ADDED = "whole", "added"
 _VERSION = "table_version"
+_DIGITS = 10
 
 
 class _Step(NamedTuple):
+    """A finished write, which stands for all versions from ``since`` to ``version``."""
+
     version: int
-    kind: str
+    since: int
     path: str
 
 
@@ -31,6 +35,9 @@ class VersionedTable:
     ``foreachBatch`` sink stores each batch exactly once. A write without a version takes the next one.
     Where ``key`` is given, a newer row hides older rows of the same key. There must be only one writer at
     a time.
+
+    The folders are nested by pairs of digits of their versions. Finding the newest therefore takes the same few
+    short listings however many there are.
     """
 
     spark: SparkSession
@@ -38,79 +45,95 @@ class VersionedTable:
     schema: StructType
     key: Sequence[str] = ()
     fold_after: int = 16
+    skip_damaged_files: bool = False
 
     def latest_version(self) -> int:
         """The newest stored version, or -1 if there is none."""
-        return next((step.version for step in self._finished_steps()), -1)
+        return next((step.version for step in self._current_steps()), -1)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, version, _ADDED)
+        version = self.latest_version() + 1 if version is None else version
+        self._write(self._stamped(rows, version), version, since=version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, version, _WHOLE)
+        version = self.latest_version() + 1 if version is None else version
+        self._write(self._stamped(rows, version), version, since=0)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or update ``rows``, one per key.
 
-        Only the changes are written. Every ``fold_after`` versions they are folded into one whole copy,
-        which bounds the work of a reader.
+        Only the changes are written, until readers would have more than ``fold_after`` steps to merge. The newest
+        steps are then folded into one, back to the first that covers more versions than they do together. Old
+        rows are thus rewritten ever more rarely.
         """
         if not self.key:
             raise ValueError("only a table with a key can be upserted into")
-        steps = self._current_steps()
+        steps = list(self._current_steps())
         if len(steps) < self.fold_after:
-            self.append(rows, version)
-        else:
-            self.replace(self._newest(self._scan(steps).unionByName(self._stamped(rows, version))), version)
-
-    def read(self, before: int | None = None, **options: str | bool) -> DataFrame:
-        """The table as it is, or as it was before a version. ``options`` go to the Parquet reader."""
-        steps = self._current_steps(before)
-        rows = self._scan(steps, **options)
-        return self._newest(rows) if self.key and len(steps) > 1 else rows.drop(_VERSION)
+            return self.append(rows, version)
+        folded = steps[:1]
+        for step in steps[1:]:
+            if step.version - step.since > version - folded[-1].since:
+                break
+            folded.append(step)
+        merged = self._newest(self._scan(folded).unionByName(self._stamped(rows, version)))
+        return self._write(merged, version, folded[-1].since)
+
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before a version; with ``keys_of``, only for the keys of those rows."""
+        steps = list(self._current_steps(before))
+        rows = self._scan(steps)
+        if keys_of is not None:
+            rows = join_null_safe(rows, keys_of.select(*self.key), self.key, "semi")
+        return (self._newest(rows) if self.key and len(steps) > 1 else rows).drop(_VERSION)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one version wrote."""
+        step = next(self._current_steps(before=version + 1), None)
+        return self._scan([step] if step else []).where(F.col(_VERSION) == version).drop(_VERSION)
 
     def superseded(self) -> list[str]:
         """Old versions and failed attempts; they may be removed while no job is using the table."""
-        needed = {step.path for step in self._current_steps() + self._current_steps(self.latest_version())}
-        paths = (f"{self.path}/{name}" for name in files.list_names(self.spark, self.path))
+        needed = {step.path for before in (None, self.latest_version()) for step in self._current_steps(before)}
+        paths = [self.path]
+        for _ in range(_DIGITS // 2):
+            paths = [f"{path}/{name}" for path in paths for name in files.list_names(self.spark, path)]
         return [path for path in paths if path not in needed]
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        latest = self.latest_version()
-        version = latest + 1 if version is None else version
-        if version > latest:
-            writer = self._stamped(rows, version).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-                f"{self.path}/{version:010d}-{kind}-{uuid4().hex}", compression="zstd"
+    def _write(self, stamped: DataFrame, version: int, since: int) -> None:
+        if version > self.latest_version():
+            digits = f"{version:0{_DIGITS}d}"
+            nested = "/".join(digits[place : place + 2] for place in range(0, _DIGITS, 2))
+            stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
+                f"{self.path}/{nested}-{since}-{uuid4().hex}", compression="zstd"
             )
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(version).cast("bigint").alias(_VERSION))
 
-    def _finished_steps(self) -> Iterator[_Step]:
-        """Newest first."""
-        for name in reversed(files.list_names(self.spark, self.path)):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                version, kind, _ = name.split("-")
-                yield _Step(int(version), kind, f"{self.path}/{name}")
-
-    def _current_steps(self, before: int | None = None) -> list[_Step]:
-        steps = []
-        for step in self._finished_steps():
-            if before is None or step.version < before:
-                steps.append(step)
-                if step.kind == _WHOLE:
-                    break
-        return steps
-
-    def _scan(self, steps: list[_Step], **options: str | bool) -> DataFrame:
+    def _current_steps(self, before: int | None = None) -> Iterator[_Step]:
+        """Newest first. Folders that hold only versions which a later step stands for are never listed."""
+        bound, waiting = math.inf if before is None else before, [""]
+        while waiting:
+            place = waiting.pop()
+            digits, *details = place.replace("/", "").split("-")
+            if (version := int(digits.ljust(_DIGITS, "0"))) >= bound:
+                continue
+            if not details:
+                waiting += (f"{place}/{name}" for name in files.list_names(self.spark, self.path + place))
+            elif files.exists(self.spark, f"{self.path}{place}/_SUCCESS"):
+                bound = int(details[0])
+                yield _Step(version, bound, self.path + place)
+
+    def _scan(self, steps: list[_Step]) -> DataFrame:
         schema = extended(self.schema, required(_VERSION, INTEGER))
         if not steps:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).options(**options).parquet(*(step.path for step in steps))
+        reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", self.skip_damaged_files)
+        return reader.parquet(*(step.path for step in steps))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.schema.names), _VERSION)
+        newest = F.max_by(F.struct(*self.schema.names, _VERSION), _VERSION)
         return rows.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")

@@ -62,7 +62,8 @@ def keep_up_to_date(
             # Spark saves its state as a batch is computed, so one that comes again must still be computed.
             changed.write.format("noop").mode("append").save()
         if announce:
-            notices.append(join_null_safe(table.read(), table.read(before=batch_id), key, "anti"), batch_id)
+            written = table.changes(batch_id)
+            notices.append(join_null_safe(written, table.read(batch_id, keys_of=written), key, "anti"), batch_id)
 
     query = start(aggregated.writeStream.outputMode("update").foreachBatch(store), f"{folder}/checkpoint", every)
     return Monitor(query, table.read, notices.read if announce else None)

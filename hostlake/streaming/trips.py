@@ -43,7 +43,8 @@ def watch_trips(
         before = status.read(before=batch_id)
         with cached(_with_tails(batch, before)) as samples:
             status.upsert(_updated(before, samples, tolerated), batch_id)
-        tripped, tripped_before = (feeds.dropna(subset="tripped_at") for feeds in (status.read(), before))
+        tripped = status.changes(batch_id).dropna(subset="tripped_at")
+        tripped_before = status.read(batch_id, keys_of=tripped).dropna(subset="tripped_at")
         trips.append(absent_from(tripped, tripped_before, CPU_FEED), batch_id)
 
     query = start(snapshots.writeStream.foreachBatch(apply), f"{folder}/checkpoint", every)
