@@ -21,7 +21,7 @@ from hostlake.sources.lake import LakeTable, Quarantine
 class Source:
     """A name, the schemas of its table and its rejects, its parser and its limits.
 
-    ``parse`` must work row by row, because batch loads and streams both use it.
+    ``parse`` gets a whole input or one batch of a stream. ``arrival`` is the column that orders a host's rows.
     """
 
     name: str
@@ -29,6 +29,7 @@ class Source:
     reject_schema: StructType
     parse: Callable[[DataFrame], Parsed]
     limits: Limits = Limits()
+    arrival: str = "ts"
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.name, re.ASCII):
@@ -48,7 +49,9 @@ def rejects_of(raw_schema: StructType, *details: StructField) -> StructType:
     return extended(raw_schema, required("reject_reason", TEXT), *details)
 
 
-JOURNAL_SOURCE = Source("journal", schemas.INGESTED_JOURNAL, rejects_of(schemas.JOURNAL_RAW), parse_lines)
+JOURNAL_SOURCE = Source(
+    "journal", schemas.INGESTED_JOURNAL, rejects_of(schemas.JOURNAL_RAW), parse_lines, arrival="line_id"
+)
 
 CPU_SOURCE = Source(
     "cpu",

@@ -15,12 +15,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlake.functions.clock import micros
 from hostlake.operators.graphs import chain_ends
-from hostlake.operators.ordering import BLOCK, by_range, with_row_number
+from hostlake.operators.ordering import BLOCK, by_range, by_seqnum, by_time, with_row_number
 from hostlake.schemas import INTEGER, extended, optional
 
 DEFAULT_MAX_ROWS = 10_000
@@ -52,6 +52,13 @@ def batches_by_count(lines: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> Data
     return numbered.withColumn("batch_no", F.expr(f"(_row - 1) div {limits.max_rows}")).drop("_row")
 
 
+def with_first_row_time(rows: DataFrame, arrival: str, max_rows: int) -> DataFrame:
+    """Add ``batch_ts``: the ``ts`` of the first of every ``max_rows`` rows of a host, in order of ``arrival``."""
+    ordering = by_time("host") if arrival == "ts" else by_seqnum("host", position=arrival)
+    batch = Window.partitionBy("host", F.expr(f"(_row - 1) div {max_rows}")).orderBy("_row")
+    return with_row_number(rows, ordering, "_row").withColumn("batch_ts", F.first("ts").over(batch)).drop("_row")
+
+
 def batches_by_count_and_age(
     lines: DataFrame, limits: Limits, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:

@@ -13,7 +13,7 @@ TOLERATED_FAILURES = 5
 
 def check_snapshots(snapshots: DataFrame) -> DataFrame:
     """Add ``reject_reason``, null for a good snapshot, and the ``line_no`` and ``counter_no`` at fault."""
-    unplaced = F.col("boot_id").isNull() | F.col("ts").isNull()
+    unplaced = F.col("host").isNull() | F.col("boot_id").isNull() | F.col("ts").isNull()
     checked = with_evaluated(snapshots, fault=procstat.snapshot_fault(F.col("stat")))
     return checked.select(
         *snapshots.columns,
@@ -42,6 +42,7 @@ def parse_snapshots(snapshots: DataFrame) -> Parsed:
     return Parsed(
         rows=lines.select(*SNAPSHOT_KEY, procstat.cpu_label(tokens).alias("cpu"), *counters),
         rejects=checked.where(~is_good),
+        classified=checked,
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from hostlake.functions.json_values import integer_of, string_of
 from hostlake.operators.parsing import Parsed, member, with_members
-from hostlake.schemas import INTEGER, TIME, extended, required
+from hostlake.schemas import FLAG, INTEGER, TIME, extended, required
 
 WRONG_TYPE = "wrong_type"
 UNREGISTERED = "unregistered"
@@ -22,8 +22,11 @@ def merge_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def routed_schema(schema: StructType) -> StructType:
-    """A source's schema with the event's number, which keeps the order of arrival, and the event's time."""
-    return extended(schema, required("event_no", INTEGER), required("event_ts", TIME))
+    """A source's schema with the event's number, which keeps the order of arrival, and the event's time.
+
+    ``ts_unreadable`` marks the rows in which that time stands in for the payload's own.
+    """
+    return extended(schema, required("event_no", INTEGER), required("event_ts", TIME), required("ts_unreadable", FLAG))
 
 
 def route(events: DataFrame, source: str, schema: StructType) -> Parsed:
@@ -34,15 +37,18 @@ def route(events: DataFrame, source: str, schema: StructType) -> Parsed:
     fields = [field for field in schema if field.name != "host"]
     decoded = with_members(events.where(F.col("source") == source), "payload")
     fits = reduce(Column.__and__, [_sent(field).isNotNull() for field in fields if not field.nullable])
-    return Parsed(
-        rows=decoded.where(fits).select(
-            "host",
-            *(_typed(field).alias(field.name) for field in fields),
-            "event_no",
-            F.col("ts").alias("event_ts"),
-        ),
-        rejects=decoded.where(~fits).select(*events.columns, F.lit(WRONG_TYPE).alias("reject_reason")),
+    unreadable = [_sent(field).try_cast("timestamp").isNull() for field in fields if field.dataType == TIME]
+    row = F.struct(
+        "host",
+        *(_typed(field).alias(field.name) for field in fields),
+        "event_no",
+        F.col("ts").alias("event_ts"),
+        reduce(Column.__or__, unreadable, F.lit(False)).alias("ts_unreadable"),
     )
+    reject = F.struct(*events.columns, F.lit(WRONG_TYPE).alias("reject_reason"))
+    typed = decoded.withColumn("row", F.when(fits, row))
+    classified = typed.select("row", F.when(F.col("row").isNull(), reject).alias("reject"))
+    return Parsed(*(classified.dropna(subset=part).select(f"{part}.*") for part in ("row", "reject")), classified)
 
 
 def unrouted(events: DataFrame, sources: Collection[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from hostlake.operators.parsing import MEMBERS, Parsed, Promotion, promoted, wit
 from hostlake.schemas import JOURNAL
 
 MALFORMED = "malformed_json"
+NO_HOST = "no_host"
 
 # The systemd journal fields that a record must have, in the order in which they are checked.
 REQUIRED_FIELDS = {
@@ -43,12 +44,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     The reason is ``malformed_json`` for text that is not one JSON object, else ``bad_`` and the first required
     field that is missing or mistyped. A JSON ``null`` counts as a record without fields. Blank lines are kept
-    and count as malformed here; ``parse_lines`` and ``valid_lines`` skip them.
+    and count as malformed here; ``parse_lines`` and ``valid_lines`` skip them. A line of unknown origin is ``no_host``.
     """
     checked = with_evaluated(with_members(lines, "line"), **promoted(REQUIRED_FIELDS))
     undecodable = F.col(MEMBERS).isNull() & ~F.col("line").rlike(r"\A[ \t\r\n]*+null[ \t\r\n]*+\z")
     reasons = [F.when(F.col(name).isNull(), f"bad_{name}") for name in REQUIRED_FIELDS]
-    return checked.withColumn("reject_reason", F.coalesce(F.when(undecodable, MALFORMED), *reasons))
+    unusable = F.when(F.col("host").isNull(), NO_HOST).when(undecodable, MALFORMED)
+    return checked.withColumn("reject_reason", F.coalesce(unusable, *reasons))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -85,4 +87,5 @@ def parse_lines(lines: DataFrame) -> Parsed:
     return Parsed(
         rows=classified.where(is_valid).drop("line", "reject_reason"),
         rejects=classified.where(~is_valid).select(*lines.columns, "reject_reason"),
+        classified=classified,
     )

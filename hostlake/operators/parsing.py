@@ -1,12 +1,15 @@
 """What all parsers share. They work row by row, so the same code serves batches and streams."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.functions import json_values
+from hostlake.session import cached
 
 MEMBERS = "members"
 
@@ -19,11 +22,23 @@ READERS = {
 }
 
 
-class Parsed(NamedTuple):
-    """A parser's outcome: typed rows, and the input it refused with a ``reject_reason``."""
+@dataclass(frozen=True)
+class Parsed:
+    """A parser's outcome: typed ``rows``, and the ``rejects`` with a ``reject_reason``. It unpacks as those two.
+
+    ``classified`` is the costly table that both are filtered from, if there is one.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    classified: DataFrame | None = None
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.rows, self.rejects))
+
+    def once(self) -> AbstractContextManager:
+        """Within this block the input is read and parsed once, however often rows and rejects are used."""
+        return nullcontext() if self.classified is None else cached(self.classified)
 
 
 class Promotion(NamedTuple):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE, Source
 from hostlake.functions.clock import HOUR, window_start
 from hostlake.functions.telemetry import is_error
-from hostlake.session import run_together, work_folder
+from hostlake.session import work_folder
 from hostlake.sources.lake import LakeTable
 from hostlake.sources.tables import read_table
 
@@ -15,8 +15,10 @@ def ingest(source: Source, raw: DataFrame, data_dir: str) -> LakeTable:
     """Append the valid part of ``raw`` to the source's table and the rest to its quarantine."""
     spark = raw.sparkSession
     table, quarantine = source.table(spark, data_dir), source.quarantine(spark, data_dir)
-    rows, rejects = source.parse(raw)
-    run_together(spark, lambda: table.append(rows), lambda: quarantine.append(rejects))
+    parsed = source.parse(raw)
+    with parsed.once():
+        table.append(parsed.rows)
+        quarantine.append(parsed.rejects)
     return table
 
 

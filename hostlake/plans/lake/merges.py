@@ -12,7 +12,8 @@ from hostlake.operators.joins import absent_from
 from hostlake.operators.ranking import top_rows
 from hostlake.schemas import COUNTERS, CPU, JOURNAL, RECORD_KEY, SAMPLE_KEY, TEXT, extended, required
 from hostlake.session import materialize, run_together, work_folder
-from hostlake.sources.lake import LakeTable, folders_of
+from hostlake.sources.lake import LakeTable
+from hostlake.sources.layout import folders_of
 from hostlake.sources.tables import read_table
 
 STORED, INSERTED, MATCHED, CONFLICT = "stored", "inserted", "matched", "conflict"

@@ -1,5 +1,6 @@
-"""Compaction and retention of the journal. Both replace whole folders of an archive in one atomic step."""
+"""Compaction and retention. Both replace whole folders of a lake table or an archive in one atomic step."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from hostlake.operators.joins import absent_from
 from hostlake.schemas import JOURNAL, RECORD_KEY
 from hostlake.session import work_folder
 from hostlake.sources.archive import Archive
-from hostlake.sources.lake import FOLDER_COLUMNS, folders_of
+from hostlake.sources.lake import LakeTable
+from hostlake.sources.layout import FOLDER_COLUMNS, folders_of
 from hostlake.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2025, 3, 10, 12, tzinfo=UTC)
@@ -44,6 +46,21 @@ def compact(journal: DataFrame, archive: Archive) -> None:
     archive.replace(rows.distinct(), verify=verify)
 
 
+def compact_table(table: LakeTable, key: Sequence[str] = ()) -> set[str]:
+    """Rewrite into few files those hours of a live table that got files since their last rewrite, and name them.
+
+    With a ``key``, an hour keeps one row for each of its values, which is the earliest line if rows have a ``line_id``.
+    """
+
+    def without_copies(rows: DataFrame) -> DataFrame:
+        row = F.struct(*sorted(rows.columns, key=lambda name: name != "line_id"))
+        return rows.groupBy(*FOLDER_COLUMNS, *key).agg(F.min(row).alias("row")).select("row.*") if key else rows
+
+    folders = table.changed_folders()
+    table.rewrite(folders, without_copies)
+    return folders
+
+
 def describe_compaction(journal: DataFrame, archive: Archive) -> DataFrame:
     """For each folder, the rows that went in and what the archive now holds."""
     filed = journal.withColumns(folder_columns("ts"))
@@ -64,13 +81,11 @@ def is_expired(cutoff: datetime) -> Column:
     return (F.col("ts") < cutoff) & ~is_error()
 
 
-def expire(archive: Archive, cutoff: datetime) -> DataFrame:
-    """Take expired records out of the archive and return them. Folders without any are not rewritten."""
-    folders = folders_of(archive.read().where(is_expired(cutoff)))
-    affected = archive.read(folders)
-    if folders:
-        archive.replace(affected.where(~is_expired(cutoff)), folders)
-    return affected.where(is_expired(cutoff))
+def expire(table: LakeTable | Archive, cutoff: datetime) -> DataFrame:
+    """Take expired records out of a journal table and return them. Folders without any are not rewritten."""
+    hours = table.read().where(is_expired(cutoff)).select(*FOLDER_COLUMNS).distinct()
+    folders = {f"date={date}/hour={hour}" for date, hour in hours.collect()}
+    return table.rewrite(folders, lambda rows: rows.where(~is_expired(cutoff))).where(is_expired(cutoff))
 
 
 def describe_retention(kept: DataFrame, deleted: DataFrame) -> DataFrame:

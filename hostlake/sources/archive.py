@@ -12,28 +12,40 @@ from hostlake.functions.clock import folder_columns
 from hostlake.schemas import TEXT, extended, required
 from hostlake.session import configure
 from hostlake.sources import files
-from hostlake.sources.lake import FOLDER_COLUMNS, conform, list_folders
+from hostlake.sources.layout import FOLDER_COLUMNS, conform, list_folders
 from hostlake.sources.tables import empty_table
 
+_ABSORBED = "_absorbed"
+
 
 @dataclass(frozen=True)
 class Archive:
     """Parquet under ``revision=R/date=D/hour=H``, with an index of the revision that holds each folder.
 
     New files are written beside the old ones and take effect together when the next index appears, so a
-    job that stops halfway has changed nothing. There must be only one writer at a time.
+    job that stops halfway has changed nothing. There must be only one writer at a time. Rows are filed by the
+    column ``time``; without one, they bring their folder columns along.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     levels: Sequence[str] = FOLDER_COLUMNS
-    time: str = "ts"
+    time: str | None = "ts"
     sort_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         configure(self.spark)
 
+    def exists(self) -> bool:
+        """Whether anything was ever published."""
+        return self._index_number() > 0
+
+    def absorbed(self) -> set[str]:
+        """The names of all the outside files whose rows the archive has taken over."""
+        lists = (f"{self.path}/{revision}/{_ABSORBED}" for revision in self._published().get(_ABSORBED, []))
+        return {name for path in lists for name in json.loads(files.read_text(self.spark, path))}
+
     def folders(self) -> set[str]:
         """The folders that currently hold rows, as relative paths."""
         return set(self._index())
@@ -48,13 +60,15 @@ class Archive:
         rows: DataFrame,
         folders: Collection[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
+        absorbing: Collection[str] = (),
     ) -> None:
         """Make ``rows`` the whole content of the folders they fall in, and of the further ``folders``.
 
-        ``verify`` is shown the new files first; if it raises, the table stays as it was.
+        ``verify`` is shown the new files first; if it raises, the table stays as it was. The names in
+        ``absorbing`` join the ``absorbed`` ones in the same step.
         """
         revision = f"revision=r{uuid4().hex}"
-        folder = [folder_columns(self.time)[level].alias(level) for level in self.levels]
+        folder = [folder_columns(self.time)[level].alias(level) if self.time else level for level in self.levels]
         filed = rows.select(*conform(rows, self.schema), *folder).hint("rebalance", *self.levels)
         filed.sortWithinPartitions(*self.levels, *self.sort_by).write.parquet(
             f"{self.path}/{revision}", partitionBy=list(self.levels), compression="zstd"
@@ -63,8 +77,19 @@ class Archive:
         if verify:
             verify(self._scan([revision]))
         untouched = {name: holder for name, holder in self._index().items() if name not in folders}
+        absorbers = self._published().get(_ABSORBED, [])
+        if absorbing:
+            files.write_text(self.spark, f"{self.path}/{revision}/{_ABSORBED}", json.dumps(sorted(absorbing)))
+            absorbers.append(revision)
         index_path = f"{self.path}/index/{self._index_number() + 1:010d}"
-        files.write_text(self.spark, index_path, json.dumps(untouched | written, sort_keys=True))
+        files.write_text(self.spark, index_path, json.dumps(untouched | written | {_ABSORBED: absorbers}))
+
+    def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows of ``folders`` by ``change`` of them, and return them as they were."""
+        before = self.read(folders)
+        if folders:
+            self.replace(change(before), folders)
+        return before
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open; they may be removed while no job is using the table."""
@@ -80,6 +105,9 @@ class Archive:
         return max(map(int, files.list_names(self.spark, f"{self.path}/index")), default=0)
 
     def _index(self) -> dict[str, str]:
+        return {folder: revision for folder, revision in self._published().items() if folder != _ABSORBED}
+
+    def _published(self) -> dict:
         number = self._index_number()
         return json.loads(files.read_text(self.spark, f"{self.path}/index/{number:010d}")) if number else {}
 

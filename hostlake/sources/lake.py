@@ -1,71 +1,42 @@
-"""The lake: append-only zstd Parquet under ``source=S/date=YYYY-MM-DD/hour=HH``, and its quarantine."""
+"""The lake: zstd Parquet under ``source=S/date=YYYY-MM-DD/hour=HH``, and its quarantine."""
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hostlake.functions.clock import HOUR, folder_columns, window_start
+from hostlake.functions.clock import folder_columns
 from hostlake.schemas import INTEGER, TEXT, extended, required
 from hostlake.session import configure
 from hostlake.sources import files
+from hostlake.sources.archive import Archive
+from hostlake.sources.layout import FOLDER_COLUMNS, conform, list_folders
 from hostlake.sources.tables import empty_table, stream_parquet
 
-FOLDER_COLUMNS = ("date", "hour")
-
 # Makes files of a few hundred megabytes. Ingest passes its source's own, smaller limit.
 BULK_ROWS_PER_FILE = 5_000_000
 
 _FINISHED_FILES = "*.parquet"
-_STREAM_LOG = "_spark_metadata"
-
-
-class SchemaMismatch(TypeError):
-    """Rows were offered to a table whose columns they do not have."""
+_BATCHES = "_batches"
 
 
 class MixedWriters(RuntimeError):
-    """A batch job and a stream were pointed at the same table.
-
-    Readers of a table that a stream writes see only the files in the stream's log, so a mix would hide rows.
-    """
-
-
-def conform(rows: DataFrame, schema: StructType) -> list[Column]:
-    """The columns of ``schema``, checked: types now, and required values as the rows are written."""
-    offered = {field.name: field.dataType for field in rows.schema}
-    lacking = [field.simpleString() for field in schema if offered.get(field.name) != field.dataType]
-    if lacking:
-        raise SchemaMismatch(f"rows lack {', '.join(lacking)}; they have {rows.schema.simpleString()}")
-
-    def checked(name: str) -> Column:
-        return F.coalesce(F.col(name), F.raise_error(f"required column {name} is null")).alias(name)
-
-    return [F.col(field.name) if field.nullable else checked(field.name) for field in schema]
-
-
-def folders_of(rows: DataFrame) -> set[str]:
-    """The folders in which ``rows`` belong, as relative paths: one name per hour, however many rows."""
-    hours = rows.groupBy(window_start("ts", HOUR)).agg(F.min("ts").alias("ts"))
-    return {f"date={date}/hour={hour}" for date, hour in hours.select(*folder_columns("ts").values()).collect()}
-
-
-def list_folders(spark: SparkSession, root: str, levels: Sequence[str] = FOLDER_COLUMNS) -> list[str]:
-    """The partition folders that exist under ``root``, as relative paths."""
-    names = [name for name in files.list_names(spark, root) if name.startswith(f"{levels[0]}=")]
-    if len(levels) == 1:
-        return names
-    return [f"{name}/{rest}" for name in names for rest in list_folders(spark, f"{root}/{name}", levels[1:])]
+    """The table belongs to Spark's streaming file sink, whose readers would not see the files of any other writer."""
 
 
 @dataclass(frozen=True)
 class LakeTable:
-    """One source's table in a data folder. Spark's committers publish a file only when it is complete."""
+    """One source's table in a data folder. A file appears only when it is complete.
+
+    Batch jobs and one stream may all add files. Hours that upkeep has rewritten lie in an archive under
+    ``rewritten/SOURCE``, and readers take them from there in place of the files that went into them.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -88,19 +59,37 @@ class LakeTable:
 
         Rebalancing gives a quiet hour one file and spreads a busy hour over as many tasks as it needs.
         """
-        _refuse_stream_table(self)
-        writer = self._filed(rows, folder_time).write.options(**self._file_options, **_own_staging())
-        writer.parquet(self.path, mode="append", partitionBy=list(FOLDER_COLUMNS))
+        self._write(self._filed(rows, folder_time), self.path)
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that stores a stream exactly once; the caller adds the checkpoint and the trigger."""
-        _refuse_batch_table(self)
-        writer = self._filed(rows, "ts").writeStream.format("parquet").partitionBy(*FOLDER_COLUMNS)
-        return writer.options(path=self.path, **self._file_options)
+    def append_batch(self, rows: DataFrame, batch_id: int, folder_time: str = "ts") -> int:
+        """Like ``append``, but once per ``batch_id`` however often it is tried. Returns the rows newly written."""
+        return _append_once(self, self._filed(rows, folder_time), batch_id)
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """All finished files, or those of some folders, with ``date`` and ``hour`` as text."""
-        return self._scan(self.schema, folders)
+        """All rows, or those of some folders, with ``date`` and ``hour`` as text."""
+        if not self._rewritten.exists():
+            return self._scan(self.schema, folders)
+        return self._with_rewritten(folders, self._added_files(folders))
+
+    def changed_folders(self) -> set[str]:
+        """The folders that have had files added since they were last rewritten, if ever."""
+        return {name.rpartition("/")[0] for name in self._added_files(None)}
+
+    def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows of ``folders`` by ``change`` of them, in one step, and return them as they were.
+
+        Ingest may go on meanwhile: a file that arrives during the rewrite simply stays beside its result.
+        """
+        added = self._added_files(folders)
+        before = self._with_rewritten(folders, added)
+        if folders:
+            self._rewritten.replace(change(before), folders, absorbing=added)
+        return before
+
+    def superseded(self) -> list[str]:
+        """Files and folders that no new reader will open; they may be removed while no job is using the table."""
+        absorbed = sorted(self._stored_files(None) & self._rewritten.absorbed())
+        return [f"{self.path}/{name}" for name in absorbed] + self._rewritten.superseded()
 
     def read_range(self, start: datetime, end: datetime, exact_folders: bool = False) -> DataFrame:
         """The rows with ``start <= ts < end``.
@@ -121,23 +110,34 @@ class LakeTable:
         return self._scan(as_stored, None).withColumn("ts", F.timestamp_micros(floored))
 
     def follow(self) -> DataFrame:
-        """The table as a stream in which a row appears only once it is safely stored."""
+        """The rows that were ever added, as a stream in which one appears only once it is safely stored."""
         return stream_parquet(self.spark, self.path, _with_folders(self.schema), pathGlobFilter=_FINISHED_FILES)
 
     @property
-    def _file_options(self) -> dict[str, str | int]:
-        return {"compression": "zstd", "maxRecordsPerFile": self.max_rows_per_file}
+    def _rewritten(self) -> Archive:
+        path, order = f"{self.data_dir}/rewritten/{self.source}", sorted({"host", "ts"} & set(self.schema.names))
+        return Archive(self.spark, path, self.schema, time=None, sort_by=order)
+
+    def _stored_files(self, folders: Collection[str] | None) -> set[str]:
+        return {"/".join(unquote(path).split("/")[-3:]) for path in self._scan(self.schema, folders).inputFiles()}
+
+    def _added_files(self, folders: Collection[str] | None) -> set[str]:
+        return self._stored_files(folders) - self._rewritten.absorbed()
+
+    def _with_rewritten(self, folders: Collection[str] | None, added: Collection[str]) -> DataFrame:
+        return self._rewritten.read(folders).unionByName(self._scan(self.schema, added))
+
+    def _write(self, filed: DataFrame, path: str) -> None:
+        _refuse_sink_table(self)
+        writer = filed.write.options(maxRecordsPerFile=self.max_rows_per_file, **_write_options())
+        writer.parquet(path, mode="append", partitionBy=list(FOLDER_COLUMNS))
 
     def _filed(self, rows: DataFrame, folder_time: str) -> DataFrame:
         folder = [column.alias(name) for name, column in folder_columns(folder_time).items()]
         return rows.select(*conform(rows, self.schema), *folder).hint("rebalance", *FOLDER_COLUMNS)
 
-    def _scan(self, schema: StructType, folders: Collection[str] | None) -> DataFrame:
-        if folders is not None and _has_stream_log(self):
-            # Only a read from the root consults the log, which hides the files of failed attempts.
-            folder = F.format_string("date=%s/hour=%s", *FOLDER_COLUMNS)
-            return self._scan(schema, None).where(folder.isin(list(folders)))
-        wanted = [self.path] if folders is None else [f"{self.path}/{folder}" for folder in sorted(folders)]
+    def _scan(self, schema: StructType, parts: Collection[str] | None) -> DataFrame:
+        wanted = [self.path] if parts is None else [f"{self.path}/{part}" for part in sorted(parts)]
         paths = [path for path in wanted if files.exists(self.spark, path)]
         if not paths:
             return empty_table(self.spark, _with_folders(schema))
@@ -161,20 +161,17 @@ class Quarantine:
 
     def append(self, rejects: DataFrame) -> None:
         """Store ``rejects``. They are rare, so they are gathered rather than left in a file per task."""
-        _refuse_stream_table(self)
-        self._gathered(rejects).write.options(**_own_staging()).parquet(self.path, mode="append", compression="zstd")
+        self._write(self._gathered(rejects), self.path)
+
+    def append_batch(self, rejects: DataFrame, batch_id: int) -> int:
+        """Like ``append``, but once per ``batch_id`` however often it is tried. Returns the rows newly written."""
+        return _append_once(self, self._gathered(rejects), batch_id)
 
     def append_absent(self, rejects: DataFrame) -> None:
         """Store those of ``rejects`` that an earlier run has not stored already."""
         stored = self.read().select(F.struct(*self.schema.names).alias("_stored"))
         self.append(rejects.join(stored, F.struct(*self.schema.names) == F.col("_stored"), "anti"))
 
-    def stream_writer(self, rejects: DataFrame) -> DataStreamWriter:
-        """A writer that stores a stream of rejects exactly once."""
-        _refuse_batch_table(self)
-        writer = self._gathered(rejects).writeStream.format("parquet")
-        return writer.options(path=self.path, compression="zstd")
-
     def read(self) -> DataFrame:
         """Everything that was refused so far."""
         if not files.exists(self.spark, self.path):
@@ -184,30 +181,50 @@ class Quarantine:
     def _gathered(self, rejects: DataFrame) -> DataFrame:
         return rejects.select(*self.schema.names).hint("rebalance")
 
+    def _write(self, gathered: DataFrame, path: str) -> None:
+        _refuse_sink_table(self)
+        gathered.write.options(**_write_options()).parquet(path, mode="append")
 
-def has_streamed_batches(table: LakeTable | Quarantine) -> bool:
-    """Whether a stream has ever published a batch to the table."""
-    return bool(files.list_names(table.spark, f"{table.path}/{_STREAM_LOG}"))
 
+def has_streamed_batches(table: LakeTable | Quarantine) -> bool:
+    """Whether a stream has ever stored a batch in the table."""
+    return files.exists(table.spark, f"{table.path}/{_BATCHES}")
 
-def _with_folders(schema: StructType) -> StructType:
-    return extended(schema, *(required(name, TEXT) for name in FOLDER_COLUMNS))
 
+def _append_once(table: LakeTable | Quarantine, rows: DataFrame, batch_id: int) -> int:
+    """A batch is written aside, and its files are then moved in. The emptied folder stays as its receipt.
 
-def _own_staging() -> dict[str, int]:
-    """Appends share one staging folder by default, so one would publish what a killed one left there."""
-    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    A retry that finds a finished write only moves what is left of it, so no row is stored twice or lost.
+    """
+    spark, attempts, written = table.spark, f"{table.path}/{_BATCHES}/{batch_id}", 0
+    earlier = (f"{attempts}/{name}" for name in files.list_names(spark, attempts))
+    staged = next((attempt for attempt in earlier if files.exists(spark, f"{attempt}/_SUCCESS")), None)
+    if not staged:
+        staged, tally = f"{attempts}/{uuid4().hex}", Observation()
+        table._write(rows.observe(tally, F.count("*").alias("rows")), staged)
+        if not (written := tally.get["rows"]):
+            return 0
+    for folder in list_folders(spark, staged) or ["."]:
+        files.make_folder(spark, f"{table.path}/{folder}")
+        for name in files.list_names(spark, f"{staged}/{folder}"):
+            if not files.exists(spark, path := f"{table.path}/{folder}/{name}"):
+                files.publish(spark, f"{staged}/{folder}/{name}", path)
+    return written
 
 
-def _has_stream_log(table: LakeTable | Quarantine) -> bool:
-    return files.exists(table.spark, f"{table.path}/{_STREAM_LOG}")
+def _with_folders(schema: StructType) -> StructType:
+    return extended(schema, *(required(name, TEXT) for name in FOLDER_COLUMNS))
 
 
-def _refuse_stream_table(table: LakeTable | Quarantine) -> None:
-    if _has_stream_log(table):
-        raise MixedWriters(f"{table.path} is written by a stream; backfill it by landing files for that stream")
+def _write_options() -> dict[str, str | int]:
+    """Appends share one staging folder by default, so one would publish what a killed one left there."""
+    return {
+        "compression": "zstd",
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    }
 
 
-def _refuse_batch_table(table: LakeTable | Quarantine) -> None:
-    if not _has_stream_log(table) and table.read().inputFiles():
-        raise MixedWriters(f"{table.path} holds files that no stream wrote; give the stream a folder of its own")
+def _refuse_sink_table(table: LakeTable | Quarantine) -> None:
+    if files.exists(table.spark, f"{table.path}/_spark_metadata"):
+        raise MixedWriters(f"{table.path} is kept by a streaming file sink; import it into a new data folder")

@@ -1,10 +1,11 @@
 """Readers of the landing folders to which hosts ship their raw files, as ``host=NAME/...``.
 
-A file must be complete when it appears, because a stream reads it only once. Senders upload under a
-name that ends in ``.tmp`` and then rename; only ``.json``, ``.jsonl`` and ``.txt`` files are read, also
-gzipped.
+A file must be complete when it appears, because a stream reads it only once. Senders upload under a name that
+ends in ``.tmp``, or a hidden one, and then rename. Every other file is read, also if compressed. Lines end at
+line feeds only. Those of a file outside any host's folder have no host, and so are quarantined.
 """
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,21 +14,38 @@ from hostlake.schemas import CPU_RAW
 from hostlake.session import configure
 from hostlake.sources.tables import FILE_STREAM_OPTIONS
 
-_FINISHED_FILES = "*.{json,jsonl,txt}{,.gz}"
+# One id for every byte that a micro-batch may hold.
+IDS_PER_BATCH = FILE_STREAM_OPTIONS["maxBytesPerTrigger"]
 
+# Names that do not end in .tmp; a glob has no other way to say so.
+_FINISHED_FILES = "{*[!p],*[!m]p,*[!t]mp,*[!.]tmp,p,mp,tmp}"
 
-def read_journal_exports(spark: SparkSession, landing_dir: str, streaming: bool = False) -> DataFrame:
-    """The output of ``journalctl -o json`` as raw journal lines.
 
-    Text files are split among tasks, which cannot know line numbers. ``line_id`` is therefore a
-    fingerprint of the file and the text: the same on every retry, but silent about the order of arrival.
+def read_journal_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The output of ``journalctl -o json`` as raw journal lines, numbered in their order of arrival."""
+    return number_lines(_exports(spark, landing_dir, streaming=False))
+
+
+def follow_journal_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The same as a stream, whose batches become raw journal lines by ``number_lines``."""
+    return _exports(spark, landing_dir, streaming=True)
+
+
+def number_lines(exports: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Give each line a ``line_id`` that rises with its batch, landing time, path and place in the file.
+
+    A first pass counts the lines of each split of a file. Those counts are as many as the entries of the file
+    listing that Spark holds anyway. The ids do not depend on how files are split, so a retry gives the same.
     """
-    return _landed_lines(spark, landing_dir, streaming).select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
-        _host(),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line"),
-    )
+    split = ["landed_at", "path", "split_start"]
+    placed = exports.withColumn("place", F.monotonically_increasing_id())
+    counts = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last_place")).toArrow()
+    counts = counts.sort_by([(name, "ascending") for name in split])
+    last_ids = pc.cumulative_sum(counts["lines"])
+    shifts = counts.select(split).append_column("shift", pc.subtract(last_ids, counts["last_place"]))
+    line_id = F.col("place") + F.col("shift") + batch_id * IDS_PER_BATCH
+    shifted = placed.join(exports.sparkSession.createDataFrame(shifts), split)
+    return shifted.select(line_id.alias("line_id"), "host", "landed_at", "line")
 
 
 def read_cpu_snapshots(spark: SparkSession, landing_dir: str, streaming: bool = False) -> DataFrame:
@@ -36,20 +54,31 @@ def read_cpu_snapshots(spark: SparkSession, landing_dir: str, streaming: bool =
     A line that cannot be decoded keeps its text in ``stat`` and has no boot or time, so it is quarantined.
     """
     envelope = StructType([field for field in CPU_RAW if field.name != "host"])
-    lines = _landed_lines(spark, landing_dir, streaming).where(F.trim("value") != "")
+    lines = _landed_lines(spark, landing_dir, streaming).where(F.btrim("value", F.lit(" \r")) != "")
     decoded = lines.select(_host(), "value", F.inline(F.array(F.from_json("value", envelope))))
     is_whole = F.col("boot_id").isNotNull() & F.col("ts").isNotNull()
     stat = F.when(is_whole, F.col("stat")).otherwise(F.col("value"))
     return decoded.select("host", "boot_id", "ts", stat.alias("stat"))
 
 
+def _exports(spark: SparkSession, landing_dir: str, streaming: bool) -> DataFrame:
+    text = F.col("value")
+    return _landed_lines(spark, landing_dir, streaming).select(
+        _host(),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+    )
+
+
 def _landed_lines(spark: SparkSession, landing_dir: str, streaming: bool) -> DataFrame:
     configure(spark)
     reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
-    return reader.text(landing_dir, pathGlobFilter=_FINISHED_FILES, recursiveFileLookup=True)
+    return reader.text(landing_dir, lineSep="\n", pathGlobFilter=_FINISHED_FILES, recursiveFileLookup=True)
 
 
 def _host() -> Column:
     """Taken from the path, since a stream that starts on an empty folder discovers no partition column."""
     encoded = F.regexp_extract("_metadata.file_path", r".*/host=([^/]+)/", 1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("host")
+    return F.url_decode(F.replace(F.when(encoded != "", encoded), F.lit("+"), F.lit("%2B"))).alias("host")

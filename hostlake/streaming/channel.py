@@ -13,7 +13,7 @@ from hostlake.functions.json_values import quoted_integer_of
 from hostlake.operators.batching import Limits
 from hostlake.operators.events import UNREGISTERED, merge_sources, route, routed_schema, unrouted
 from hostlake.operators.ordering import by_range, with_row_number
-from hostlake.operators.parsing import Parsed, member, with_evaluated, with_members
+from hostlake.operators.parsing import MEMBERS, Parsed, member, with_evaluated, with_members
 from hostlake.schemas import CPU, INTEGER, JOURNAL, SOURCE_EVENTS, optional, required
 from hostlake.session import run_together
 from hostlake.sources.lake import Quarantine
@@ -28,7 +28,8 @@ REFUSED_EVENTS = rejects_of(SOURCE_EVENTS)
 
 def routed_source(name: str, schema: StructType, limits: Limits) -> Source:
     """A source whose events carry rows of ``schema`` as JSON."""
-    return Source(name, routed_schema(schema), REFUSED_EVENTS, partial(route, source=name, schema=schema), limits)
+    parse = partial(route, source=name, schema=schema)
+    return Source(name, routed_schema(schema), REFUSED_EVENTS, parse, limits, arrival="event_no")
 
 
 def gauge_source(name: str, readings: Sequence[str], extras: Sequence[str] = (), limits: Limits = Limits()) -> Source:
@@ -45,12 +46,14 @@ def gauge_source(name: str, readings: Sequence[str], extras: Sequence[str] = (),
         decoded = with_members(events.where(F.col("source") == name), "payload")
         typed = with_evaluated(decoded, **{value.name: quoted_integer_of(member(value.name)) for value in values})
         reason = F.coalesce(*(F.when(F.col(key).isNull(), f"bad_{key}") for key in readings))
+        classified = typed.drop(MEMBERS).withColumn("reject_reason", reason)
         return Parsed(
-            rows=typed.where(reason.isNull()).select(*schema.names),
-            rejects=typed.where(reason.isNotNull()).select(*events.columns, reason.alias("reject_reason")),
+            rows=classified.where("reject_reason IS NULL").select(*schema.names),
+            rejects=classified.where("reject_reason IS NOT NULL").select(*events.columns, "reject_reason"),
+            classified=classified,
         )
 
-    return Source(name, schema, REFUSED_EVENTS, parse, limits)
+    return Source(name, schema, REFUSED_EVENTS, parse, limits, arrival="event_no")
 
 
 BUILT_IN_ROUTES = (
@@ -70,9 +73,9 @@ def drain_channel(events: DataFrame, sources: Sequence[Source], settings: Settin
     spark = events.sparkSession
     pipeline = Pipeline(spark, settings)
     for source in sources:
-        pipeline.register(source, events)
+        pipeline.register(source, events.where(F.col("source") == source.name))
     strays = unrouted(events, [source.name for source in sources])
-    report = unregistered_events(spark, settings.data_dir).stream_writer(strays)
+    report = strays.writeStream.foreachBatch(unregistered_events(spark, settings.data_dir).append_batch)
     run_together(spark, pipeline.drain, start(report, f"{settings.state_dir}/{UNREGISTERED}").awaitTermination)
 
 

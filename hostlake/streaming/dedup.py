@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlake.operators.joins import absent_from
 from hostlake.schemas import JOURNAL, RECORD_KEY
-from hostlake.sources.lake import LakeTable, folders_of
+from hostlake.sources.lake import LakeTable
+from hostlake.sources.layout import folders_of
 from hostlake.sources.tables import read_table
 from hostlake.streaming.queries import Monitor, start
 from hostlake.streaming.replay import replay

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE, Source
 from hostlake.functions.telemetry import is_error, is_host_total
+from hostlake.operators.cursors import Start, after_cursors
 from hostlake.operators.journal import is_blank_line
+from hostlake.operators.parsing import Parsed
 from hostlake.plans.ingest.incremental import CursorStore
 from hostlake.session import work_folder
-from hostlake.sources.landing import read_cpu_snapshots, read_journal_exports
+from hostlake.sources.landing import follow_journal_exports, number_lines, read_cpu_snapshots
 from hostlake.sources.tables import read_table, stream_table
-from hostlake.streaming.pipeline import Pipeline
-from hostlake.streaming.queries import BatchSink, start
+from hostlake.streaming.pipeline import DRAIN_ATTEMPTS, Pipeline
+from hostlake.streaming.queries import BatchSink
 from hostlake.streaming.replay import deliveries
 from hostlake.streaming.settings import Settings, SettingsError
 
@@ -25,21 +27,37 @@ def cursor_sink(spark: SparkSession, state_dir: str) -> BatchSink:
     return lambda stored, _: CursorStore(spark, state_dir).advance(stored)
 
 
+def resuming(source: Source, cursors: CursorStore, start: Start) -> Source:
+    """The journal ``source``, storing only the records that lie after their sequence's cursor."""
+
+    def parse(lines: DataFrame) -> Parsed:
+        parsed = source.parse(lines)
+        if start == "latest":
+            # The backlog of a new sequence is to be skipped, so its cursor may be saved before anything is stored.
+            cursors.advance(parsed.rows.join(cursors.positions(), "seqnum_id", "anti"))
+        return replace(parsed, rows=after_cursors(parsed.rows, cursors.positions()))
+
+    return replace(source, parse=parse)
+
+
 def landing_pipeline(spark: SparkSession, settings: Settings) -> Pipeline:
     """A pipeline over the landing folders of the built-in sources that ``settings`` names."""
-    built_in = {
-        "journal": (JOURNAL_SOURCE, read_journal_exports, cursor_sink(spark, settings.state_dir)),
-        "cpu": (CPU_SOURCE, read_cpu_snapshots, None),
-    }
-    if unknown := settings.sources.keys() - built_in.keys():
+    if unknown := settings.sources.keys() - {"journal", "cpu"}:
         raise SettingsError(f"unknown sources: {', '.join(sorted(unknown))}")
     enabled = {name: own for name, own in settings.sources.items() if own.enabled}
     pipeline = Pipeline(spark, replace(settings, sources=enabled))
     for name, own in enabled.items():
         if not own.landing_dir:
             raise SettingsError(f"source {name} needs a landing_dir")
-        source, read, after_store = built_in[name]
-        pipeline.register(source, read(spark, own.landing_dir, streaming=True), after_store)
+        if name == "journal":
+            cursors = CursorStore(spark, settings.state_dir)
+            source = resuming(JOURNAL_SOURCE, cursors, own.resume) if own.resume else JOURNAL_SOURCE
+            exports = follow_journal_exports(spark, own.landing_dir)
+            pipeline.register(source, exports, cursor_sink(spark, settings.state_dir), prepare=number_lines)
+        elif own.resume:
+            raise SettingsError(f"source {name} has no cursors to resume from")
+        else:
+            pipeline.register(CPU_SOURCE, read_cpu_snapshots(spark, own.landing_dir, streaming=True))
     return pipeline
 
 
@@ -148,14 +166,21 @@ def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_timed_flush(spark: SparkSession, tables_dir: str, max_age: timedelta = timedelta(seconds=1)) -> DataFrame:
     """Follow the CPU snapshots with a flush every ``max_age`` until all are stored, and return the table."""
-    table = CPU_SOURCE.table(spark, work_folder(spark, "data"))
-    samples = CPU_SOURCE.parse(stream_table(spark, tables_dir, "cpu_raw")).rows
-    query = start(table.stream_writer(samples), work_folder(spark, "state"), every=max_age)
+    settings = replace(work_settings(spark), sources={"cpu": SourceSettings(max_age_seconds=max_age.total_seconds())})
+    pipeline = Pipeline(spark, replace(settings, attempts=DRAIN_ATTEMPTS))
+    landings = deliveries(read_table(spark, tables_dir, "cpu_raw"))
+    pipeline.register(CPU_SOURCE, next(landings)).follow()
     try:
-        query.processAllAvailable()
+        pipeline.await_flush()
+        for _ in landings:
+            pipeline.await_flush()
+        # Listed before the stop, whose final drain would hide a timer that never fired.
+        flushed = CPU_SOURCE.table(spark, settings.data_dir).read()
     finally:
-        query.stop()
-    return table.read()
+        pipeline.stop()
+    if error := pipeline.errors.get("cpu"):
+        raise error
+    return flushed
 
 
 def _ingest_snapshots(spark: SparkSession, tables_dir: str, order: Column) -> DataFrame:

@@ -10,13 +10,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import HOUR, window_start, window_starts
+from hostlake.functions.clock import HOUR, shifted, window_start, window_starts
 from hostlake.functions.telemetry import boot_key, is_error, is_host_total
 from hostlake.operators.events import merge_sources
 from hostlake.operators.joins import join_null_safe
 from hostlake.schemas import RECORD_KEY, SNAPSHOT_KEY
 from hostlake.session import cached
-from hostlake.sources.lake import LakeTable, folders_of
+from hostlake.sources.lake import LakeTable
+from hostlake.sources.layout import folders_of
 from hostlake.sources.tables import read_tables
 from hostlake.sources.versioned import VersionedTable
 from hostlake.streaming.queries import Monitor, start
@@ -34,7 +35,7 @@ def pair_errors_with_samples(errors: DataFrame, samples: DataFrame, reach: timed
     """
     boot, width = boot_key().alias("boot"), 2 * reach
     placed = errors.select(*RECORD_KEY, boot, F.col("ts").alias("error_ts"), window_start("ts", width).alias("cell"))
-    earliest, latest = F.col("ts") - F.lit(reach), F.col("ts") + F.lit(reach)
+    earliest, latest = shifted("ts", -reach), shifted("ts", reach)
     cells = F.explode(window_starts(earliest, latest, width)).alias("cell")
     pairs = placed.join(samples.select(*SNAPSHOT_KEY, boot, cells, *_SAMPLE_VALUES), ["host", "boot", "cell"])
     return pairs.where(F.col("error_ts").between(earliest, latest)).select(
@@ -56,7 +57,7 @@ def watch_errors_with_samples(
         return pair_errors_with_samples(error_rows.where("side = 'journal'"), sample_rows.where("side = 'cpu'"), reach)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        hours = window_starts(F.col("ts") - F.lit(reach), F.col("ts") + F.lit(reach), HOUR)
+        hours = window_starts(shifted("ts", -reach), shifted("ts", reach), HOUR)
         old = seen.read(folders_of(batch.select(F.explode(hours).alias("ts")))).select(*both.columns)
         with cached(join_null_safe(batch.distinct(), old, both.columns, "anti")) as new:
             # Pairs go first: once they are stored, it no longer matters which rows a retry finds already seen.

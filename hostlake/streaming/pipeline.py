@@ -1,38 +1,45 @@
 """Runs any number of sources into one data folder.
 
-Each source has streaming queries of its own, so one that fails or falls behind holds up no other. Rows and
-rejects go through Spark's file sink, whose log publishes a batch exactly once however often it is attempted.
+Each source has a streaming query of its own, so one that fails or falls behind holds up no other. A batch is
+parsed once. Its rows and rejects are stored under its id, and so exactly once however often it is attempted.
 """
 
 import logging
+import math
 import threading
 import time
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery
 
 from hostlake.catalog import Source
+from hostlake.operators.batching import with_first_row_time
 from hostlake.sources import files
 from hostlake.sources.lake import has_streamed_batches
-from hostlake.streaming.queries import BatchSink, batch_writer, start
+from hostlake.streaming.queries import BatchSink, start
 from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
 
 log = logging.getLogger(__name__)
 
-POLL_SECONDS = 1
-LONGEST_PAUSE_SECONDS = 30
+POLL_SECONDS = 0.2
+DRAIN_ATTEMPTS = 3
 REJECTS_PER_WARNING = 100
 
+# The pause before a restart doubles from the first to the longest, and starts over after a healthy uptime.
+FIRST_PAUSE_SECONDS = 1
+LONGEST_PAUSE_SECONDS = 30
+HEALTHY_UPTIME_SECONDS = 60
+
+# Gets a micro-batch and its id, and returns the raw input of a source.
+Preparation = Callable[[DataFrame, int], DataFrame]
+
 
 class PipelineFailed(RuntimeError):
     """All sources ended without being asked to, and at least one of them with an error."""
@@ -49,10 +56,12 @@ class Pipeline:
         self._runs: dict[str, Future] | None = None
         self._stop_asked = threading.Event()
 
-    def register(self, source: Source, raw: DataFrame, after_store: BatchSink | None = None) -> "Pipeline":
+    def register(
+        self, source: Source, raw: DataFrame, after_store: BatchSink | None = None, prepare: Preparation | None = None
+    ) -> "Pipeline":
         """Add a source with its stream of raw input; it is skipped if the settings disable it.
 
-        ``after_store`` gets the source's rows once they are safely in its table.
+        ``prepare`` gets each batch before the parser does, and ``after_store`` its rows once they are safely stored.
         """
         if self._runs is not None:
             raise SettingsError(f"cannot register {source.name!r} after the start")
@@ -62,7 +71,8 @@ class Pipeline:
         own = self._settings.sources.get(source.name, SourceSettings())
         if own.enabled:
             tuned = replace(source, limits=own.limits(source.limits))
-            self._runners[source.name] = _SourceRunner(tuned, raw, after_store, self._settings, self._stop_asked)
+            runner = _SourceRunner(tuned, raw, prepare, after_store, own, self._settings, self._stop_asked)
+            self._runners[source.name] = runner
         return self
 
     def drain(self) -> None:
@@ -74,6 +84,12 @@ class Pipeline:
         """Keep storing in the background, each source at least once per its ``max_age``."""
         self._start(follow=True)
 
+    def await_flush(self) -> None:
+        """While following, block until the timers have stored what has landed, or its source has given up."""
+        for name, run in (self._runs or {}).items():
+            while not (run.done() or self._runners[name].await_flush()):
+                time.sleep(POLL_SECONDS)
+
     def stop(self) -> None:
         """Store what is still pending and end. Failures are left in ``errors`` rather than raised."""
         self.ask_to_stop()
@@ -114,103 +130,95 @@ class Pipeline:
         pool.shutdown(wait=False)
 
 
+@dataclass
 class _SourceRunner:
-    """Starts, watches and restarts the queries of one source."""
-
-    def __init__(
-        self,
-        source: Source,
-        raw: DataFrame,
-        after_store: BatchSink | None,
-        settings: Settings,
-        stop_asked: threading.Event,
-    ) -> None:
-        self.stored = Counter(rows=0, rejects=0)
-        self._source, self._raw, self._after_store = source, raw, after_store
-        self._settings, self._stop_asked = settings, stop_asked
-        self._table = source.table(raw.sparkSession, settings.data_dir)
-        self._quarantine = source.quarantine(raw.sparkSession, settings.data_dir)
-        self._checkpoints = f"{settings.state_dir}/streams/{source.name}"
-        self._counted_until = dict.fromkeys(self.stored, "")
+    """Starts, watches and restarts the query of one source."""
+
+    source: Source
+    raw: DataFrame
+    prepare: Preparation | None
+    after_store: BatchSink | None
+    own: SourceSettings
+    settings: Settings
+    stop_asked: threading.Event
+    stored: Counter = field(default_factory=lambda: Counter(rows=0, rejects=0))
+    query: StreamingQuery | None = None
+
+    def __post_init__(self) -> None:
+        self._table = self.source.table(self.raw.sparkSession, self.settings.data_dir)
+        self._quarantine = self.source.quarantine(self.raw.sparkSession, self.settings.data_dir)
+        self._checkpoint = f"{self.settings.state_dir}/streams/{self.source.name}"
+        self._storing = threading.Lock()
 
     def run(self, follow: bool) -> None:
-        """Run to the end, giving up after too many failures in a row with no rows stored in between."""
+        """Run to the end, or until the source has failed too often in a row."""
         try:
-            self._require_checkpoints()
+            self._require_checkpoint()
             self._run_with_restarts(follow)
         except Exception as error:
-            log.error("%s gave up: %s", self._source.name, error)
+            log.error("%s gave up: %s", self.source.name, error)
             raise
 
-    def _require_checkpoints(self) -> None:
-        """A new checkpoint counts batches from 0, and the sink would silently skip those it thinks it has."""
-        for part, table in {"rows": self._table, "rejects": self._quarantine}.items():
-            if has_streamed_batches(table) and not files.exists(table.spark, f"{self._checkpoints}/{part}"):
-                raise SettingsError(f"{table.path} was written with another state_dir than {self._settings.state_dir}")
+    def await_flush(self) -> bool:
+        """Whether a query was running and has now stored all that had landed."""
+        try:
+            if is_running := bool(self.query and self.query.isActive):
+                self.query.processAllAvailable()
+        except StreamingQueryException:
+            return False
+        return is_running
+
+    def _require_checkpoint(self) -> None:
+        """A new checkpoint counts batches from 0, and the table would silently skip those it thinks it has."""
+        if has_streamed_batches(self._table) and not files.exists(self._table.spark, self._checkpoint):
+            raise SettingsError(f"{self._table.path} was written with another state_dir than {self.settings.state_dir}")
 
     def _run_with_restarts(self, follow: bool) -> None:
-        failures = 0
+        """A request to stop cuts a pause short, and leaves one last attempt to store what is pending."""
+        attempts = self.settings.attempts or (math.inf if follow else DRAIN_ATTEMPTS)
+        failures, pause = 0, FIRST_PAUSE_SECONDS
         while True:
-            rows_before = self.stored["rows"]
+            started, is_last = time.monotonic(), self.stop_asked.is_set()
             try:
-                if follow:
-                    self._follow()
-                return self._drain()
-            except StreamingQueryException:
-                failures = failures + 1 if self.stored["rows"] == rows_before else 1
-                if failures >= self._settings.attempts:
+                if follow and not is_last:
+                    self._run_query(every=self.source.limits.max_age)
+                return self._run_query()
+            except Exception as error:
+                if follow and time.monotonic() - started > HEALTHY_UPTIME_SECONDS:
+                    failures, pause = 0, FIRST_PAUSE_SECONDS
+                failures += 1
+                if is_last or failures >= attempts:
                     raise
-                log.warning("%s failed and restarts from its checkpoint", self._source.name)
-                time.sleep(min(2 ** (failures - 1) - 1, LONGEST_PAUSE_SECONDS))
-
-    def _follow(self) -> None:
-        every = self._source.limits.max_age
-        with self._running(self._writers(), every) as storing, self._running(self._followers(), every) as following:
-            while not self._stop_asked.wait(POLL_SECONDS):
-                self._count(storing)
-                for query in (storing | following).values():
-                    if error := query.exception():
-                        raise error
-
-    def _drain(self) -> None:
-        for stage in (self._writers, self._followers):
-            with self._running(stage()) as queries:
-                for query in queries.values():
-                    while not query.awaitTermination(POLL_SECONDS):
-                        self._count(queries)
-
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        rows, rejects = (part.observe("stored", F.count("*")) for part in self._source.parse(self._raw))
-        return {"rows": self._table.stream_writer(rows), "rejects": self._quarantine.stream_writer(rejects)}
-
-    def _followers(self) -> dict[str, DataStreamWriter]:
-        return {"after_store": batch_writer(self._table.follow(), self._after_store)} if self._after_store else {}
-
-    @contextmanager
-    def _running(
-        self, writers: dict[str, DataStreamWriter], every: timedelta | None = None
-    ) -> Iterator[dict[str, StreamingQuery]]:
-        queries = {}
-        with ExitStack() as cleanup:
-            cleanup.callback(self._count, queries)
-            for part, writer in writers.items():
-                queries[part] = start(writer, f"{self._checkpoints}/{part}", every)
-                cleanup.callback(queries[part].stop)
-            yield queries
-
-    def _count(self, queries: dict[str, StreamingQuery]) -> None:
+                log.warning("%s failed and restarts in %g s: %s", self.source.name, pause, error)
+            self.stop_asked.wait(pause)
+            pause = min(2 * pause, LONGEST_PAUSE_SECONDS)
+
+    def _run_query(self, every: timedelta | None = None) -> None:
+        """Until it has caught up or, with a timer, until it is asked to stop."""
+        self.query = start(self.raw.writeStream.foreachBatch(self._store), self._checkpoint, every)
+        try:
+            while not self.query.awaitTermination(POLL_SECONDS):
+                if every and self.stop_asked.is_set():
+                    # The batch in hand is finished first, rather than cancelled and done again.
+                    with self._storing:
+                        break
+        finally:
+            self.query.stop()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = self.source.parse(self.prepare(batch, batch_id) if self.prepare else batch)
+        with self._storing, parsed.once():
+            if self.own.partition_by == "first_row":
+                batched = with_first_row_time(parsed.rows, self.source.arrival, self.source.limits.max_rows)
+                self.stored["rows"] += self._table.append_batch(batched, batch_id, folder_time="batch_ts")
+            else:
+                self.stored["rows"] += self._table.append_batch(parsed.rows, batch_id)
+            self._count_rejects(self._quarantine.append_batch(parsed.rejects, batch_id))
+            if self.after_store and not parsed.rows.isEmpty():
+                self.after_store(parsed.rows.select(*self.source.schema.names), batch_id)
+
+    def _count_rejects(self, count: int) -> None:
         warnings_before = self.stored["rejects"] // REJECTS_PER_WARNING
-        for part in self.stored.keys() & queries.keys():
-            for batch in _progress_since(queries[part], self._counted_until[part]):
-                self._counted_until[part] = batch.timestamp
-                self.stored[part] += sum(batch.observedMetrics.get("stored", ()))
+        self.stored["rejects"] += count
         if self.stored["rejects"] // REJECTS_PER_WARNING > warnings_before:
-            log.warning("%s has refused %d inputs so far", self._source.name, self.stored["rejects"])
-
-
-def _progress_since(query: StreamingQuery, timestamp: str) -> list[StreamingQueryProgress]:
-    """Fetching the whole history is slow, so the last report is asked first."""
-    last = query.lastProgress
-    if last is None or last.timestamp <= timestamp:
-        return []
-    return [progress for progress in query.recentProgress if progress.timestamp > timestamp]
+            log.warning("%s has refused %d inputs so far", self.source.name, self.stored["rejects"])

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from datetime import timedelta
 from pathlib import Path
-from typing import Any
+from typing import Any, Literal
 
 from hostlake.operators.batching import Limits
+from hostlake.operators.cursors import Start
 
 
 class SettingsError(ValueError):
@@ -16,14 +17,25 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class SourceSettings:
-    """Whether a source runs, where its files land, and any limits that replace its own."""
+    """Whether a source runs, where its files land, and any limits that replace its own.
+
+    ``partition_by`` files each ``row`` under its own hour, or each of a host's batches under that of its
+    ``first_row``. With ``resume``, the journal skips records at or before their sequence's saved cursor, and starts
+    a sequence without one at its ``earliest`` record or after its ``latest``.
+    """
 
     enabled: bool = True
     landing_dir: str | None = None
     max_rows: int | None = None
     max_age_seconds: float | None = None
+    partition_by: Literal["row", "first_row"] = "row"
+    resume: Start | None = None
 
     def __post_init__(self) -> None:
+        if self.partition_by not in ("row", "first_row"):
+            raise SettingsError(f"partition_by must be 'row' or 'first_row', not {self.partition_by!r}")
+        if self.resume not in (None, "earliest", "latest"):
+            raise SettingsError(f"resume must be 'earliest' or 'latest', not {self.resume!r}")
         if not isinstance(self.enabled, bool):
             raise SettingsError(f"enabled must be true or false, not {self.enabled!r}")
         if self.max_rows is not None:
@@ -39,18 +51,22 @@ class SourceSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """Where tables and checkpoints go, how often in a row a source may fail, and settings by source name."""
+    """Where tables and checkpoints go, how often in a row a source may fail, and settings by source name.
+
+    Without ``attempts``, a source that is followed never gives up, and one that is drained does after three.
+    """
 
     data_dir: str = ""
     state_dir: str = ""
-    attempts: int = 3
+    attempts: int | None = None
     sources: Mapping[str, SourceSettings] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for name, folder in (("data_dir", self.data_dir), ("state_dir", self.state_dir)):
             if not (isinstance(folder, str) and folder.strip()):
                 raise SettingsError(f"{name} must name a folder")
-        _require_positive("attempts", self.attempts, int)
+        if self.attempts is not None:
+            _require_positive("attempts", self.attempts, int)
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":

@@ -1,6 +1,9 @@
 import json
 from pathlib import Path
 
+import pytest
+
+from hostlake.catalog import JOURNAL_SOURCE
 from hostlake.cli import EXIT_BAD_SETTINGS, main
 from hostlake.jobs import ready_made_jobs
 from hostlake.streaming.settings import Settings
@@ -28,6 +31,31 @@ def test_ingest_stores_both_sources_once(spark, tmp_path, capsys):
     ]
 
 
+def ingest_exports(spark, tmp_path, options, *exports):
+    (tmp_path / "landing/host=a").mkdir(parents=True)
+    folders = f'data_dir = "{tmp_path}/data"\nstate_dir = "{tmp_path}/state"\n'
+    (tmp_path / "s.toml").write_text(f'{folders}[sources.journal]\nlanding_dir = "{tmp_path}/landing"\n{options}')
+    for number, lines in enumerate(exports):
+        (tmp_path / f"landing/host=a/{number}.log").write_text("\n".join(lines))
+        assert main(["ingest", str(tmp_path / "s.toml")]) == 0
+    return JOURNAL_SOURCE.table(spark, str(tmp_path / "data")).read().orderBy("line_id")
+
+
+@pytest.mark.parametrize(
+    ("options", "stored"),
+    [("", [1, 2, 3, 2, 3, 4]), ('resume = "earliest"', [1, 2, 3, 4]), ('resume = "latest"', [4])],
+)
+def test_resuming_stores_only_the_new_records_of_an_overlapping_export(spark, tmp_path, options, stored):
+    rows = ingest_exports(spark, tmp_path, options, map(export_line, [1, 2, 3]), map(export_line, [2, 3, 4]))
+    assert tuples(rows.select("seqnum")) == [(seqnum,) for seqnum in stored]
+
+
+def test_batches_can_be_filed_under_their_first_row(spark, tmp_path):
+    lines = [export_line(seqnum, 3600 * hour) for seqnum, hour in enumerate([1, 0, 2, 3, 4])]
+    rows = ingest_exports(spark, tmp_path, 'partition_by = "first_row"\nmax_rows = 2', lines)
+    assert tuples(rows.select("hour")) == [("13",), ("13",), ("14",), ("14",), ("16",)]
+
+
 def test_missing_or_broken_settings_are_reported(tmp_path, capsys):
     (tmp_path / "broken.toml").write_text("data_dir = ")
     for name in ("broken.toml", "absent.toml"):

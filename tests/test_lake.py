@@ -2,6 +2,8 @@
 
 import gzip
 import json
+import os
+import shutil
 from datetime import timedelta
 
 import pyarrow as pa
@@ -12,14 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hostlake.operators.cpu import parse_snapshots
+from hostlake.operators.journal import parse_lines
+from hostlake.plans.ingest.layout import store_in_host_layout
 from hostlake.plans.lake.imports import import_host_folder
+from hostlake.plans.quality.lines import landing_lag
 from hostlake.schemas import CPU, JOURNAL
+from hostlake.sources import files
 from hostlake.sources.archive import Archive
-from hostlake.sources.lake import LakeTable, MixedWriters, SchemaMismatch
+from hostlake.sources.lake import LakeTable, MixedWriters
 from hostlake.sources.landing import read_cpu_snapshots, read_journal_exports
+from hostlake.sources.layout import SchemaMismatch
 from hostlake.sources.versioned import VersionedTable
 from tests.comparing import assert_same_rows, tuples
-from tests.rows import EPOCH, GOOD_STAT, arrow_table, at, frame, journal, record, sample
+from tests.rows import EPOCH, GOOD_STAT, arrow_table, at, export_line, frame, journal, record, sample
 
 
 @pytest.fixture
@@ -40,10 +47,10 @@ def test_rows_come_back_unchanged_from_the_folder_of_their_hour(spark, table):
 
 def test_files_are_zstd_with_microseconds_and_within_the_row_limit(spark, table, tmp_path):
     table.append(journal(spark, [record(seqnum) for seqnum in range(7)]))
-    files = [pq.ParquetFile(path) for path in tmp_path.glob("source=journal/date=2025-03-10/hour=12/*.parquet")]
-    assert sorted(file.metadata.num_rows for file in files) == [1, 3, 3]
-    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
-    assert files[0].schema_arrow.field("ts").type == pa.timestamp("us", "UTC")
+    stored = [pq.ParquetFile(path) for path in tmp_path.glob("source=journal/date=2025-03-10/hour=12/*.parquet")]
+    assert sorted(file.metadata.num_rows for file in stored) == [1, 3, 3]
+    assert {file.metadata.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+    assert stored[0].schema_arrow.field("ts").type == pa.timestamp("us", "UTC")
 
 
 def test_rows_of_another_shape_are_refused(spark, table):
@@ -109,10 +116,25 @@ def test_a_hosts_own_data_folder_is_imported_under_its_name(spark, tmp_path):
         assert tuples(found.select("host", "ts", "hour")) == [("web-1", at(3600), "13")]
 
 
-def test_batch_and_stream_writers_do_not_mix(spark, table, tmp_path):
+def test_a_batch_is_stored_once_wherever_it_is_interrupted(spark, table, monkeypatch):
+    rows, publish = journal(spark, [record(seqnum, 3600 * seqnum) for seqnum in (1, 2, 3)]), files.publish
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise OSError("made-up fault")
+
+    with pytest.raises(PySparkException):
+        table.append_batch(rows.where(F.assert_true(F.col("seqnum") < 3).isNull()), 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "publish", publish_and_stop)
+        table.append_batch(rows, 0)
+    table.append(journal(spark, [record(9)]))
+    assert [table.append_batch(rows, 0), table.append_batch(rows, 0), table.append_batch(rows.limit(0), 1)] == [0, 0, 0]
+    assert seqnums(table.read()) == [1, 2, 3, 9]
+
+
+def test_a_table_of_the_streaming_file_sink_is_not_written_to(spark, table, tmp_path):
     table.append(journal(spark, [record(1)]))
-    with pytest.raises(MixedWriters):
-        table.stream_writer(table.follow())
     (tmp_path / "source=journal/_spark_metadata").mkdir()
     with pytest.raises(MixedWriters):
         table.append(journal(spark, [record(2)]))
@@ -177,3 +199,53 @@ def test_an_undecodable_snapshot_is_quarantined_with_its_text(spark, tmp_path):
     rows, rejects = parse_snapshots(read_cpu_snapshots(spark, str(tmp_path)))
     assert tuples(rows.select("host", "boot_id", "ts", "cpu")) == [("a", "b", at(1e-6), cpu) for cpu in ("all", "0")]
     assert tuples(rejects.select("stat", "reject_reason")) == [(whole[:-20], "bad_envelope")]
+
+
+def test_every_finished_file_is_stored_or_quarantined(spark, tmp_path):
+    (tmp_path / "host=a").mkdir()
+    finished = ["host=a/1.ndjson", "host=a/2.log", "host=a/tmp", "host=a/x.bmp", "host=a/3.tmp.txt"]
+    for seqnum, name in enumerate([*finished, "stray.jsonl", "host=a/4.tmp", "host=a/.hidden"]):
+        (tmp_path / name).write_bytes(export_line(seqnum).replace(", ", ",\r").encode())
+    rows, rejects = parse_lines(read_journal_exports(spark, str(tmp_path)))
+    assert seqnums(rows) == [0, 1, 2, 3, 4]
+    assert tuples(rejects.select("host", "reject_reason")) == [(None, "no_host")]
+
+
+def test_line_ids_follow_arrival_however_files_are_split(spark, tmp_path):
+    folder = tmp_path / "landing/host=a"
+    folder.mkdir(parents=True)
+    deliveries = [("z", 100, [0, 0, 0]), ("a", 200, range(1, 300)), ("b", 200, range(300, 310))]
+    for name, landed, numbers in deliveries:
+        (folder / name).write_text("\n".join(map(export_line, numbers)))
+        os.utime(folder / name, (landed, landed))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    whole, split = (read_journal_exports(session, str(folder.parent)) for session in (spark, splitting))
+
+    assert sorted(tuples(split)) == sorted(tuples(whole)) and split.rdd.getNumPartitions() > 5
+    assert [row[3] for row in sorted(tuples(split))] == [export_line(n) for *_, ns in deliveries for n in ns]
+    assert tuples(landing_lag(split).select("lines", "out_of_order")) == [(312, 0)]
+    assert store_in_host_layout(parse_lines(whole).rows, str(tmp_path / "data")).read().count() == 312
+
+
+def test_finding_the_newest_version_costs_the_same_however_many_there_are(spark, tmp_path, monkeypatch):
+    table, calls, list_names = VersionedTable(spark, str(tmp_path), StructType.fromDDL("id long")), [], files.list_names
+    table.append(spark.range(1))
+    first = next(tmp_path.rglob("_SUCCESS")).parent
+    monkeypatch.setattr(files, "list_names", lambda *where: calls.append(names := list_names(*where)) or names)
+
+    table.append(spark.range(1), 1)
+    young = len(calls)
+    for version in range(2, 1050):
+        shutil.copytree(first, tmp_path / f"00/00/00/{version // 100:02d}/{version % 100:02d}-{version}-copy")
+    table.append(spark.range(1), 1050)
+    assert len(calls) == 2 * young and max(map(len, calls)) <= 100 and table.latest_version() == 1050
+
+
+def test_folding_leaves_old_steps_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), StructType.fromDDL("id long"), key=["id"], fold_after=3)
+    table.replace(spark.range(1000), 100)
+    for version in range(101, 108):
+        table.upsert(spark.range(version * 10, version * 10 + 1), version)
+    assert table.read().count() == 1007 and tuples(table.changes(107)) == [(1070,)]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 1030

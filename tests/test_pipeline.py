@@ -2,6 +2,7 @@ import json
 import logging
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE
 from hostlake.operators.batching import Limits
 from hostlake.operators.parsing import Parsed
+from hostlake.plans.ingest.batch import ingest
 from hostlake.plans.ingest.incremental import CursorStore
-from hostlake.schemas import CPU_RAW, JOURNAL_RAW, SOURCE_EVENTS
+from hostlake.plans.lake.upkeep import compact_table, expire
+from hostlake.schemas import CPU_RAW, JOURNAL_RAW, RECORD_KEY, SOURCE_EVENTS
 from hostlake.streaming.channel import BUILT_IN_ROUTES, drain_channel, gauge_source, unregistered_events
 from hostlake.streaming.ingest import landing_pipeline
 from hostlake.streaming.pipeline import Pipeline, PipelineFailed
 from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
 from tests.comparing import assert_same_rows, tuples
-from tests.rows import GOOD_STAT, NOON, at, export_line, sample
+from tests.rows import GOOD_STAT, NOON, at, export_line, landed_lines, sample
 from tests.streams import Inbox, eventually
 
 
@@ -66,6 +69,8 @@ def test_settings_are_read_from_toml(tmp_path):
         ({"sources": {"cpu": {"max_rows": 1.5}}}, "max_rows"),
         ({"sources": {"cpu": {"max_age_seconds": -1}}}, "max_age_seconds"),
         ({"sources": {"cpu": {"enabled": "no"}}}, "enabled"),
+        ({"sources": {"cpu": {"partition_by": "host"}}}, "partition_by"),
+        ({"sources": {"journal": {"resume": True}}}, "resume"),
         ({"sources": {"cpu": True}}, "table"),
         ({"sources": ["cpu"]}, "table"),
     ],
@@ -111,9 +116,13 @@ def test_files_that_an_earlier_run_did_not_finish_are_ignored(spark, settings, s
     folder.mkdir(parents=True)
     (folder / "torn.parquet.tmp").write_text("made-up damage")
     Pipeline(spark, settings).register(CPU_SOURCE, snapshots.stream).drain()
-    (folder / "never-committed.parquet").write_bytes(next(folder.glob("*.parquet")).read_bytes())
+    attempt = tmp_path / "data/source=cpu/_batches/1/killed/date=2025-03-10/hour=12"
+    attempt.mkdir(parents=True)
+    (attempt / "never-committed.parquet").write_bytes(next(folder.glob("*.parquet")).read_bytes())
+    snapshots.land([("h", "b", at(1), GOOD_STAT)])
+    Pipeline(spark, settings).register(CPU_SOURCE, snapshots.stream).drain()
     table = CPU_SOURCE.table(spark, settings.data_dir)
-    assert table.read().count() == table.read(["date=2025-03-10/hour=12"]).count() == 2
+    assert table.read().count() == table.read(["date=2025-03-10/hour=12"]).count() == 4
 
 
 def test_a_data_folder_is_not_continued_without_its_checkpoints(spark, settings, snapshots, tmp_path):
@@ -197,6 +206,7 @@ def test_the_channel_is_split_into_typed_tables(spark, settings, tmp_path):
     payload = json.dumps(sample(0, user=5) | {"ts": "2025-03-10T14:00:00.5+01:00"})
     events = Inbox(spark, tmp_path / "events", SOURCE_EVENTS)
     sent = [("cpu", payload), ("thermal", '{"degrees":"49"}'), ("ghost", "{}"), ("thermal", '{"degrees":49}')]
+    sent.append(("cpu", json.dumps(sample(0) | {"ts": "soon"})))
     events.land([(number, "h", source, NOON, text) for number, (source, text) in enumerate(sent)])
     cpu_route, thermal = BUILT_IN_ROUTES[1], gauge_source("thermal", ["degrees"])
     drain_channel(events.stream, [cpu_route, thermal], settings)
@@ -204,7 +214,85 @@ def test_the_channel_is_split_into_typed_tables(spark, settings, tmp_path):
     def read(table, *columns):
         return tuples(table(spark, settings.data_dir).read().select("event_no", *columns))
 
-    assert read(cpu_route.table, "ts", "user", "hour") == [(0, at(3600.5), 5, "13")]
+    typed = sorted(read(cpu_route.table, "ts", "user", "hour", "ts_unreadable"))
+    assert typed == [(0, at(3600.5), 5, "13", False), (4, NOON, 0, "12", True)]
     assert read(thermal.table, "degrees") == [(1, 49)]
     assert read(unregistered_events, "source") == [(2, "ghost")]
     assert read(thermal.quarantine, "reject_reason") == [(3, "bad_degrees")]
+
+
+def pauses(caplog):
+    return [entry.args[1] for entry in caplog.records if "restarts in" in entry.msg]
+
+
+@pytest.mark.parametrize(("healthy_after", "expected"), [(60, [1, 2, 4, 8, 16, *[30] * 5]), (0, [1, 1, 1])])
+def test_a_followed_source_backs_off_and_never_gives_up(
+    spark, settings, snapshots, monkeypatch, caplog, healthy_after, expected
+):
+    for name, seconds in {"FIRST_PAUSE": 0.001, "LONGEST_PAUSE": 0.03, "HEALTHY_UPTIME": healthy_after}.items():
+        monkeypatch.setattr(f"hostlake.streaming.pipeline.{name}_SECONDS", seconds)
+    pipeline = Pipeline(spark, Settings(settings.data_dir, settings.state_dir))
+    pipeline.register(failing(CPU_SOURCE, times=len(expected)), snapshots.stream).follow()
+    try:
+        eventually(lambda: pipeline.progress["cpu"]["rows"] == 2)
+    finally:
+        pipeline.stop()
+    assert [round(1000 * pause) for pause in pauses(caplog)] == expected and not pipeline.errors
+    assert CPU_SOURCE.table(spark, settings.data_dir).read().count() == 2
+
+
+def test_a_stop_cuts_a_pause_short(spark, settings, snapshots, monkeypatch, caplog):
+    monkeypatch.setattr("hostlake.streaming.pipeline.FIRST_PAUSE_SECONDS", 3600)
+    pipeline = Pipeline(spark, settings).register(failing(CPU_SOURCE, times=1), snapshots.stream)
+    pipeline.follow()
+    try:
+        eventually(lambda: pauses(caplog))
+    finally:
+        pipeline.stop()
+    assert pipeline.progress["cpu"]["rows"] == 2
+
+
+def test_input_is_read_once_for_rows_rejects_and_followers(spark, settings, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = landed_lines(spark, [export_line(1), export_line(2), "{torn"])
+    ingest(JOURNAL_SOURCE, lines.mapInArrow(count, lines.schema), settings.data_dir)
+    assert reads.value == 3
+
+    inbox = Inbox(spark, tmp_path / "lines", JOURNAL_RAW)
+    inbox.land(tuples(lines))
+    counted = inbox.stream.mapInArrow(count, lines.schema)
+    Pipeline(spark, settings).register(JOURNAL_SOURCE, counted, lambda rows, _: rows.collect()).drain()
+    assert reads.value == 6 and JOURNAL_SOURCE.table(spark, settings.data_dir).read().count() == 4
+
+
+def test_a_live_table_is_compacted_and_expired_between_batches(spark, settings, tmp_path):
+    inbox, table = Inbox(spark, tmp_path / "lines", JOURNAL_RAW), JOURNAL_SOURCE.table(spark, settings.data_dir)
+
+    def land(*lines):
+        inbox.land([(line_id, "h", NOON, line) for line_id, line in lines])
+        Pipeline(spark, settings).register(JOURNAL_SOURCE, inbox.stream).drain()
+
+    def file_of_each_line():
+        rows = tuples(table.read().select("line_id", F.input_file_name()))
+        assert len(dict(rows)) == len(rows)
+        return dict(rows)
+
+    land((1, export_line(1, -7200)), (2, export_line(2, -9, PRIORITY="3")), (3, export_line(3, 5)))
+    land((4, export_line(3, 5)), (5, export_line(4, -8)), (6, export_line(5, 6)))
+    assert len(set(file_of_each_line().values())) == 5 and len(compact_table(table, RECORD_KEY)) == 3
+    compacted = file_of_each_line()
+    assert sorted(compacted) == [1, 2, 3, 5, 6] and len(set(compacted.values())) == 3
+
+    assert sorted(tuples(expire(table, NOON).select("line_id"))) == [(1,), (5,)]
+    land((7, export_line(6, -7, PRIORITY="0")))
+    assert sorted(file_of_each_line()) == [2, 3, 6, 7]
+    assert compact_table(table, RECORD_KEY) == {"date=2025-03-10/hour=11"} and not compact_table(table)
+    final = file_of_each_line()
+    assert final == {2: final[7], 7: final[7], 3: compacted[3], 6: compacted[3]}
+    assert sum(Path(path).is_file() for path in table.superseded()) == 6
