@@ -116,7 +116,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int) -> DataF
     route = partial(_route, tree=index.tree, sizes=index.sizes, blocks=index.block_counts, visits=visits, k=k)
     routed = queries.mapInArrow(route, "leaf long, blocks long, query_ids array<long>, queries array<double>")
     tiles = routed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    hits = tiles.join(index.blocks, ["leaf", "block"]).mapInArrow(
+    # Spark would size the routed queries like the unrouted ones, and broadcast them however many they are.
+    hits = tiles.join(index.blocks.hint("merge"), ["leaf", "block"]).mapInArrow(
         partial(_scan, k=k), "query_id long, distance double, vec_id long, leaf long"
     )
     return top_rows(hits, ["query_id"], ["distance", "vec_id"], k)
