@@ -19,7 +19,7 @@ from hostlake.sources.tables import read_table, stream_table
 from hostlake.streaming.pipeline import DRAIN_ATTEMPTS, Pipeline
 from hostlake.streaming.queries import BatchSink
 from hostlake.streaming.replay import deliveries
-from hostlake.streaming.settings import Settings, SettingsError
+from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
 
 
 def cursor_sink(spark: SparkSession, state_dir: str) -> BatchSink:
@@ -154,7 +154,7 @@ def cpu_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the newest CPU snapshots first, as a backfill behind a live stream does; all are stored."""
-    return _ingest_snapshots(spark, tables_dir, -F.unix_micros("ts"))
+    return _ingest_snapshots(spark, tables_dir, F.bitwise_not(F.unix_micros("ts")))
 
 
 def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
