@@ -6,10 +6,15 @@ import logging
 import signal
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE
+from hostlake.functions.clock import midnight
 from hostlake.jobs import ready_made_jobs
+from hostlake.plans.lake.upkeep import compact_table, expire
+from hostlake.schemas import RECORD_KEY
 from hostlake.sources.tables import write_table
 from hostlake.streaming.ingest import landing_pipeline
 from hostlake.streaming.pipeline import PipelineFailed
@@ -44,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--follow", action="store_true", help="keep running until interrupted")
     ingest.set_defaults(command=_ingest)
 
+    upkeep = commands.add_parser("upkeep", help="compact the ingested hours that have new files")
+    upkeep.add_argument("settings", help="a TOML file")
+    upkeep.add_argument("--expire-before", type=date.fromisoformat, metavar="DAY", help="also drop routine records")
+    upkeep.set_defaults(command=_upkeep)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a ready-made job")
@@ -73,6 +83,15 @@ def _ingest(options: argparse.Namespace) -> None:
         print(f"{source}: {stored['rows']} rows stored, {stored['rejects']} inputs refused")
 
 
+def _upkeep(options: argparse.Namespace) -> None:
+    data_dir = Settings.from_toml(options.settings).data_dir
+    journal, cpu = (source.table(_session(options), data_dir) for source in (JOURNAL_SOURCE, CPU_SOURCE))
+    for table, key in ((journal, RECORD_KEY), (cpu, cpu.schema.names)):
+        print(f"{table.source}: {len(compact_table(table, key))} hours compacted")
+    if options.expire_before:
+        print(f"journal: {expire(journal, midnight(options.expire_before)).count()} records expired")
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in ready_made_jobs().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")

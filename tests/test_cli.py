@@ -30,6 +30,10 @@ def test_ingest_stores_both_sources_once(spark, tmp_path, capsys):
         "cpu: 0 rows stored, 0 inputs refused",
     ]
 
+    assert main(["upkeep", str(tmp_path / "settings.toml"), "--expire-before", "2025-03-11"]) == 0
+    report = ["journal: 1 hours compacted", "cpu: 1 hours compacted", "journal: 1 records expired"]
+    assert capsys.readouterr().out.splitlines() == report
+
 
 def ingest_exports(spark, tmp_path, options, *exports):
     (tmp_path / "landing/host=a").mkdir(parents=True)
