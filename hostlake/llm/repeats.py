@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from hostlake.llm.corpus import digest, or_empty
 from hostlake.llm.suffix_sort import repeated_windows
+from hostlake.operators.joins import join_summary
 from hostlake.session import Scratch, materialize
 
 _HASHED_BYTES = 8
@@ -113,7 +114,7 @@ def _list_runs(batches: Iterable[pa.RecordBatch], length: int, choices: int) ->
 def _segments(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """The segments of buckets that occur twice, once per distinct text, each with its ``piece`` of that text."""
     uses = runs.groupBy("bucket").agg(F.sum("repeats").alias("uses"))
-    wanted = runs.join(uses.where("uses > 1"), "bucket").groupBy("digest")
+    wanted = join_summary(runs, uses.where("uses > 1"), ["bucket"]).groupBy("digest")
     lists = wanted.agg(F.collect_set(F.struct(*_RUN_COLUMNS)).alias("runs"))
     once = texts.groupBy("digest").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
     cut = once.join(lists, "digest").select("digest", "data", "copies", F.inline("runs"))

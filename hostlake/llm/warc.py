@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hostlake.llm.corpus import configure_for_text, digest, or_empty
 from hostlake.llm.warc_format import Gap, Record, labelled_digest, record_bytes, salvage
+from hostlake.operators.joins import join_summary
 from hostlake.sources import files
 from hostlake.sources.tables import write_table
 
@@ -83,7 +84,7 @@ def write_archives(
     originals = copies.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    linked = rows.join(originals, "digest", "left").select("page", "original", "payload")
+    linked = join_summary(rows, originals, ["digest"], "left").select("page", "original", "payload")
     members = linked.mapInArrow(partial(_members, date=date, level=level), "member binary")
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression="none", lineSep="\0")
@@ -121,7 +122,7 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     responses = records.where(F.col("record_type") == "response").groupBy(F.col("record_id").alias("refers_to"))
     originals = responses.agg(F.first(F.struct(*columns)).alias("original"))
     is_revisit = F.col("record_type") == "revisit"
-    revisits = records.where(is_revisit).join(originals, "refers_to", "left")
+    revisits = join_summary(records.where(is_revisit), originals, ["refers_to"], "left")
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
