@@ -169,23 +169,20 @@ def _with_enough_in_common(members: DataFrame, shingles: DataFrame, threshold: f
 
 
 def _tile_links(members: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
-    """Links between groups. A tile is two blocks of a bucket; blocks of its main group never meet each other."""
-    mains = members.groupBy("bucket").agg(F.max(F.struct("central", "group"))["group"].alias("main"))
-    sided = join_summary(members, mains, ["bucket"]).withColumn("is_outsider", F.col("group") != F.col("main"))
-    is_outsider, outer, inner = F.col("is_outsider"), F.col("outer"), F.col("inner")
-
-    def blocks_for(is_counted: Column) -> Column:
-        places = F.when(is_counted, F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-        return F.ceil(F.sum(places) / matching.texts_per_block)
-
-    sides = blocks_for(is_outsider).alias("outer"), blocks_for(~is_outsider).alias("inner")
-    counts = sided.groupBy("bucket").agg(*sides)
+    """Links between groups. A tile is two blocks of a bucket; blocks of its largest group never meet."""
+    places, main = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)), F.max(F.struct("places", "group"))
+    layouts = members.groupBy("bucket", "group").agg(places.alias("places")).groupBy("bucket").agg(
+        main["group"].alias("main"),
+        F.ceil(main["places"] / matching.texts_per_block).alias("inner"),
+        F.ceil((F.sum("places") - main["places"]) / matching.texts_per_block).alias("outer"),
+    )
+    is_outsider, outer, inner = F.col("group") != F.col("main"), F.col("outer"), F.col("inner")
     draw = F.xxhash64("node")
     block = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     met = F.array_remove(F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1), block)
     tiles = F.transform(met, lambda other: F.least(block, other) * (outer + inner) + F.greatest(block, other))
-    seats = join_summary(sided, counts.where(outer > 0), ["bucket"]).select(
-        "bucket", "node", "group", "is_outsider", F.explode(tiles).alias("tile")
+    seats = join_summary(members, layouts.where(outer > 0), ["bucket"]).select(
+        "bucket", "node", "group", is_outsider.alias("is_outsider"), F.explode(tiles).alias("tile")
     )
 
     def settle(tile: pa.Table) -> pa.Table:
