@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hostlake.operators.joins import join_summary
 from hostlake.operators.ordering import BLOCK, Ordering
 from hostlake.schemas import FLAG, INTEGER, extended, optional
-from hostlake.session import Scratch, materialize
+from hostlake.session import Scratch, in_few_files, materialize
 
 DAMPING = 0.85
 
@@ -49,7 +49,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
             seen = join_summary(with_parent, parents.toDF("other", "above"), ["other"], "left")
             moved = _downward(seen, F.when(other == parent, node).otherwise(parent), F.coalesce("above", other))
             links = scratch.write(moved, replacing=links)
-        return materialize(links.union(links.select(other.alias("node"), other).distinct()).toDF("node", "group"))
+        roots = links.select(other.alias("node"), other).distinct()
+        return materialize(in_few_files(links.union(roots)).toDF("node", "group"))
 
 
 def trace_roots(forest: DataFrame, ordering: Ordering) -> DataFrame:
@@ -116,7 +117,7 @@ def chain_ends(pointers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _downward(edges: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     """Each edge once, from its greater end to its lesser."""
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("other")
-    return edges.where(one_end != other_end).select(*ends).distinct()
+    return in_few_files(edges.where(one_end != other_end).select(*ends).distinct())
 
 
 def _are_stars(links: DataFrame) -> bool:

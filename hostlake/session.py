@@ -53,6 +53,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, work_folder(rows.sparkSession, "step"))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """``rows``, to be written by two tasks per core, each of which streams several partitions into one file.
+
+    Shuffles are sized for a job's widest table. For a narrow one, a file per partition costs more than its rows.
+    """
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like ``materialize``, and also return the value of one aggregate over the written rows."""
     written = materialize(rows)
