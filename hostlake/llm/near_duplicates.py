@@ -24,7 +24,7 @@ from hostlake.llm.corpus import digest, or_empty, per_text, unsigned_lists
 from hostlake.llm.order_minhash import is_similar, match_share, overlaps, permutations, shingles_of, sketch
 from hostlake.operators.graphs import connected_groups
 from hostlake.operators.joins import join_summary
-from hostlake.session import Scratch, materialize
+from hostlake.session import Scratch, in_few_files, materialize
 
 # A longer text takes the room of several in a block.
 _SHINGLES_PER_PLACE = 1024
@@ -83,14 +83,18 @@ def _classes_of_texts(docs: DataFrame, matching: Matching) -> DataFrame:
     """``digest, class_id, class_size, is_first`` for each distinct text."""
     texts = docs.select("doc_id", "text", _text_digest())
     with Scratch() as scratch:
-        nodes = scratch.write(_sketched(texts, matching))
-        candidates = scratch.write(_candidates(nodes, texts, matching))
+
+        def step(rows: DataFrame) -> DataFrame:
+            return scratch.write(in_few_files(rows))
+
+        nodes = step(_sketched(texts, matching))
+        candidates = step(_candidates(nodes, texts, matching))
         shingles = candidates.select("node", "shingles")
-        members = scratch.write(_members(candidates))
+        members = step(_members(candidates))
 
         stars = connected_groups(_hub_links(members, shingles, matching.threshold))
-        undecided = scratch.write(_in_mixed_buckets(_regrouped(members.withColumn("group", F.col("node")), stars)))
-        hopeful = scratch.write(_with_enough_in_common(undecided, shingles, matching.threshold))
+        undecided = step(_in_mixed_buckets(_regrouped(members.withColumn("group", F.col("node")), stars)))
+        hopeful = step(_with_enough_in_common(undecided, shingles, matching.threshold))
         merges = connected_groups(_tile_links(hopeful, shingles, matching))
 
         alone = nodes.select("digest", "doc_id", "copies", F.col("node").alias("group"))
@@ -100,7 +104,7 @@ def _classes_of_texts(docs: DataFrame, matching: Matching) -> DataFrame:
         is_first = (F.col("digest") == F.col("first.digest")).alias("is_first")
         class_id = F.col("first.doc_id").alias("class_id")
         classed = join_summary(grouped, classes, ["group"])
-        return materialize(classed.select("digest", class_id, "class_size", is_first))
+        return materialize(in_few_files(classed.select("digest", class_id, "class_size", is_first)))
 
 
 def _sketched(texts: DataFrame, matching: Matching) -> DataFrame:
