@@ -3,6 +3,7 @@
 A file must be complete when it appears, because a stream reads it only once. Senders upload under a name that
 ends in ``.tmp``, or a hidden one, and then rename. Every other file is read, also if compressed. Lines end at
 line feeds only. Those of a file outside any host's folder have no host, and so are quarantined.
+A folder's name may spell characters as ``%XX``, the way Spark does when it writes partitions.
 """
 
 import pyarrow.compute as pc
@@ -20,10 +21,18 @@ IDS_PER_BATCH = FILE_STREAM_OPTIONS["maxBytesPerTrigger"]
 # Names that do not end in .tmp; a glob has no other way to say so.
 _FINISHED_FILES = "{*[!p],*[!m]p,*[!t]mp,*[!.]tmp,p,mp,tmp}"
 
+# What Spark calls the folder of an empty value.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_journal_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The output of ``journalctl -o json`` as raw journal lines, numbered in their order of arrival."""
-    return number_lines(_exports(spark, landing_dir, streaming=False))
+    return number_lines(scan_journal_exports(spark, landing_dir))
+
+
+def scan_journal_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each ``host`` and ``line`` without a number, which saves a pass over the files."""
+    return _exports(spark, landing_dir, streaming=False)
 
 
 def follow_journal_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -81,4 +90,12 @@ def _landed_lines(spark: SparkSession, landing_dir: str, streaming: bool) -> Dat
 def _host() -> Column:
     """Taken from the path, since a stream that starts on an empty folder discovers no partition column."""
     encoded = F.regexp_extract("_metadata.file_path", r".*/host=([^/]+)/", 1)
-    return F.url_decode(F.replace(F.when(encoded != "", encoded), F.lit("+"), F.lit("%2B"))).alias("host")
+    # The path is a URI, so the folder's own escapes are escaped once more.
+    name = _unescaped(_unescaped(encoded))
+    return F.when(encoded == _EMPTY_NAME, "").when(encoded != "", name).alias("host")
+
+
+def _unescaped(text: Column) -> Column:
+    """Decode each ``%XX``. A plus, or a percent sign that starts no escape, stands for itself."""
+    plain_percents = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(F.replace(plain_percents, F.lit("+"), F.lit("%2B")))
