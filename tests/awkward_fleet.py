@@ -63,9 +63,9 @@ LINE_CHANGES = [
     {"__CURSOR": ""},
     {"__CURSOR": 7},
     {"__SEQNUM": ABSENT, "__CURSOR": ABSENT},
-    {"__SEQNUM_ID": None},
-    {"__MONOTONIC_TIMESTAMP": "1\n"},
-    {"__REALTIME_TIMESTAMP": 5},
+    {"__SEQNUM_ID": None, "__CURSOR": "s=0a;i=1f;b=b;m=2;t=3;x=4"},
+    {"__MONOTONIC_TIMESTAMP": "1\n", "__CURSOR": "s=a;i=8000000000000000;b=b;m=2;t=3;x=4"},
+    {"__REALTIME_TIMESTAMP": 5, "__SEQNUM": "", "__CURSOR": "s=a;i=007fffffffffffffff;b=b;m=0;t=00;x=4"},
     {"__REALTIME_TIMESTAMP": "-1"},
 ]
 
