@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -21,7 +21,8 @@ from hostlake.sources.lake import LakeTable, Quarantine
 class Source:
     """A name, the schemas of its table and its rejects, its parser and its limits.
 
-    ``parse`` gets a whole input or one batch of a stream. ``arrival`` is the column that orders a host's rows.
+    ``parse`` gets a whole input or one batch of a stream. ``arrival`` is the column that orders a host's rows, and
+    ``arrived_at`` the one by which they age.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Source:
     parse: Callable[[DataFrame], Parsed]
     limits: Limits = Limits()
     arrival: str = "ts"
+    arrived_at: str = "ts"
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.name, re.ASCII):
@@ -39,6 +41,10 @@ class Source:
         """The source's table in a data folder."""
         return LakeTable(spark, data_dir, self.name, self.schema, self.limits.max_rows)
 
+    def batched_table(self, spark: SparkSession, data_dir: str) -> LakeTable:
+        """The same table with the ``batch_no`` of those rows that were filed under their batch's first row."""
+        return replace(self.table(spark, data_dir), schema=extended(self.schema, optional("batch_no", INTEGER)))
+
     def quarantine(self, spark: SparkSession, data_dir: str) -> Quarantine:
         """The source's rejects in a data folder."""
         return Quarantine(spark, data_dir, self.name, self.reject_schema)
@@ -50,7 +56,12 @@ def rejects_of(raw_schema: StructType, *details: StructField) -> StructType:
 
 
 JOURNAL_SOURCE = Source(
-    "journal", schemas.INGESTED_JOURNAL, rejects_of(schemas.JOURNAL_RAW), parse_lines, arrival="line_id"
+    "journal",
+    schemas.INGESTED_JOURNAL,
+    rejects_of(schemas.JOURNAL_RAW),
+    parse_lines,
+    arrival="line_id",
+    arrived_at="landed_at",
 )
 
 CPU_SOURCE = Source(

@@ -1,4 +1,4 @@
-"""The command line: run the ingest pipeline, or one of the ready-made jobs."""
+"""The command line: run the ingest pipeline, look after its tables, or run one of the ready-made jobs."""
 
 import argparse
 import inspect
@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE
 from hostlake.functions.clock import midnight
 from hostlake.jobs import ready_made_jobs
+from hostlake.plans.ingest.repair import JournalRepairs
+from hostlake.plans.lake.exports import write_exports
 from hostlake.plans.lake.upkeep import compact_table, expire
-from hostlake.schemas import RECORD_KEY
+from hostlake.schemas import LANDED_RECORD_KEY
 from hostlake.sources.tables import write_table
 from hostlake.streaming.ingest import landing_pipeline
 from hostlake.streaming.pipeline import PipelineFailed
@@ -54,6 +56,15 @@ def _parser() -> argparse.ArgumentParser:
     upkeep.add_argument("--expire-before", type=date.fromisoformat, metavar="DAY", help="also drop routine records")
     upkeep.set_defaults(command=_upkeep)
 
+    repair = commands.add_parser("repair", help="store the quarantined records that their cursors can complete")
+    repair.add_argument("settings", help="a TOML file")
+    repair.set_defaults(command=_repair)
+
+    export = commands.add_parser("export", help="write the stored journal as export files")
+    export.add_argument("settings", help="a TOML file")
+    export.add_argument("output", help="a new folder for the files")
+    export.set_defaults(command=_export)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a ready-made job")
@@ -86,12 +97,24 @@ def _ingest(options: argparse.Namespace) -> None:
 def _upkeep(options: argparse.Namespace) -> None:
     data_dir = Settings.from_toml(options.settings).data_dir
     journal, cpu = (source.table(_session(options), data_dir) for source in (JOURNAL_SOURCE, CPU_SOURCE))
-    for table, key in ((journal, RECORD_KEY), (cpu, cpu.schema.names)):
+    for table, key in ((journal, LANDED_RECORD_KEY), (cpu, cpu.schema.names)):
         print(f"{table.source}: {len(compact_table(table, key))} hours compacted")
     if options.expire_before:
         print(f"journal: {expire(journal, midnight(options.expire_before)).count()} records expired")
 
 
+def _repair(options: argparse.Namespace) -> None:
+    data_dir = Settings.from_toml(options.settings).data_dir
+    repairs = JournalRepairs(_session(options), data_dir)
+    repairs.run()
+    print(f"journal: {repairs.unrepaired().count()} lines stay quarantined")
+
+
+def _export(options: argparse.Namespace) -> None:
+    data_dir = Settings.from_toml(options.settings).data_dir
+    write_exports(JOURNAL_SOURCE.table(_session(options), data_dir).read(), options.output)
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in ready_made_jobs().items():
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")

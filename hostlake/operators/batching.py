@@ -7,7 +7,7 @@ then needs only those reports, after which all blocks cut their rows at once.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -18,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlake.functions.clock import micros
+from hostlake.functions.clock import micros, shifted
 from hostlake.operators.graphs import chain_ends
-from hostlake.operators.ordering import BLOCK, by_range, by_seqnum, by_time, with_row_number
+from hostlake.operators.ordering import BLOCK, by_range, with_row_number
 from hostlake.schemas import INTEGER, extended, optional
+from hostlake.session import materialize
 
 DEFAULT_MAX_ROWS = 10_000
 ROWS_PER_BLOCK = 1_000_000
 
+_ORDER, _ARRIVAL = "_order", "_arrival"
 _REPORT = (
     "host string, block int, size long, latest_arrival array<long>, "
     "batches array<long>, last_size array<long>, last_deadline array<long>"
@@ -52,35 +54,52 @@ def batches_by_count(lines: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> Data
     return numbered.withColumn("batch_no", F.expr(f"(_row - 1) div {limits.max_rows}")).drop("_row")
 
 
-def with_first_row_time(rows: DataFrame, arrival: str, max_rows: int) -> DataFrame:
-    """Add ``batch_ts``: the ``ts`` of the first of every ``max_rows`` rows of a host, in order of ``arrival``."""
-    ordering = by_time("host") if arrival == "ts" else by_seqnum("host", position=arrival)
-    batch = Window.partitionBy("host", F.expr(f"(_row - 1) div {max_rows}")).orderBy("_row")
-    return with_row_number(rows, ordering, "_row").withColumn("batch_ts", F.first("ts").over(batch)).drop("_row")
-
-
 def batches_by_count_and_age(
-    lines: DataFrame, limits: Limits, rows_per_block: int = ROWS_PER_BLOCK
+    lines: DataFrame,
+    limits: Limits,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    order: str = "line_id",
+    arrived_at: str = "landed_at",
+    open_batches: DataFrame | None = None,
+    pin: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """``lines`` with their ``batch_no``, from 0 within each host, taken in ``line_id`` order.
+    """``lines`` with their ``batch_no``, from 0 within each host, taken by ``order``.
 
-    A line opens a batch if the current one is full, or if it landed ``max_age`` or more after that batch's
-    first line. ``landed_at`` need not rise with ``line_id``. Pass few columns of a stored table: ``lines``
-    is read three times and its columns travel through Python.
+    A line opens a batch if the current one is full, or if it arrived ``max_age`` or more after that batch's
+    first line. ``arrived_at`` need not rise with ``order``, but lines that tie must have arrived together.
+    A host in ``open_batches`` goes on with that batch, given by its ``batch_no``, ``size`` and ``opened_at``.
+    Pass a stored or cached table: ``lines`` is read three times and its columns travel through Python.
     """
-    arrivals = lines.withColumn("arrival", F.unix_micros("landed_at"))
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    ranged, _ = by_range(arrivals, ["host"], "line_id", max(tasks, math.ceil(lines.count() / rows_per_block)))
-    blocks = ranged.withColumnRenamed(BLOCK, "block").groupBy("host", "block")
-
-    reports = blocks.applyInArrow(lambda block: _report_exits(block, limits), _REPORT)
-    in_order = reports.repartition("host").sortWithinPartitions("host", "block")
+    # A deadline must still fit 64 bits. Ties are split by their partition, so that copies cannot flood a block.
+    arrival = F.least(F.unix_micros(arrived_at), F.lit(2**63 - 1 - micros(limits.max_age)))
+    arrivals = lines.withColumns({_ORDER: F.col(order), _ARRIVAL: arrival, "_tie": F.spark_partition_id()})
+    count = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / rows_per_block))
+    ranged, _ = by_range(arrivals, ["host", _ORDER], "_tie", count, pin)
+    placed = ranged.drop("_tie").withColumnRenamed(BLOCK, "block")
+    blocks, narrow = placed.groupBy("host", "block"), placed.select("host", "block", _ORDER, _ARRIVAL)
+
+    reports = narrow.groupBy("host", "block").applyInArrow(lambda block: _report_exits(block, limits), _REPORT)
+    started = _with_chain_starts(reports, open_batches, limits)
+    in_order = started.repartition("host").sortWithinPartitions("host", "block")
     entries = in_order.mapInPandas(partial(_follow_chain, limits=limits), _ENTRY)
     return blocks.cogroup(entries.groupBy("host", "block")).applyInArrow(
         lambda block, entry: _cut(block, entry, limits), extended(lines.schema, optional("batch_no", INTEGER))
     )
 
 
+def _with_chain_starts(reports: DataFrame, open_batches: DataFrame | None, limits: Limits) -> DataFrame:
+    """Add how many batches the host has ``opened`` before, and the last one's ``room`` and ``deadline``."""
+    if open_batches is None:
+        return reports.withColumns(dict.fromkeys(("opened", "room", "deadline"), F.lit(0)))
+    starts = open_batches.select(
+        "host",
+        (F.col("batch_no") + 1).alias("opened"),
+        F.greatest(limits.max_rows - F.col("size"), F.lit(0)).alias("room"),
+        F.unix_micros(shifted("opened_at", limits.max_age)).alias("deadline"),
+    )
+    return reports.join(starts, "host", "left").fillna(0, ["opened", "room", "deadline"])
+
+
 def _next_openers(arrival: np.ndarray, limits: Limits) -> np.ndarray:
     """For each row, where the next batch opens if that row opens one; the block's size if not within it."""
     index, deadline = np.arange(len(arrival)), arrival + micros(limits.max_age)
@@ -94,7 +113,7 @@ def _next_openers(arrival: np.ndarray, limits: Limits) -> np.ndarray:
 
 def _report_exits(block: pa.Table, limits: Limits) -> pa.Table:
     """For each row that could open the block's first batch: how many batches open, and the last one's state."""
-    arrival = block.sort_by("line_id")["arrival"].to_numpy()
+    arrival = block.sort_by(_ORDER)[_ARRIVAL].to_numpy()
     size = len(arrival)
     following = _next_openers(arrival, limits)
     last, steps = chain_ends(np.where(following < size, following, np.arange(size)))
@@ -118,7 +137,7 @@ def _follow_chain(reports: Iterable[pd.DataFrame], limits: Limits) -> Iterator[p
         entries = []
         for report in chunk.itertuples():
             if report.host != host:
-                host, batches, room = report.host, 0, 0
+                host, batches, room, deadline = report.host, report.opened, report.room, report.deadline
             entry = min(room, int(np.searchsorted(report.latest_arrival, deadline)))
             entries.append((host, report.block, entry, batches))
             if entry < report.size:
@@ -130,10 +149,10 @@ def _follow_chain(reports: Iterable[pd.DataFrame], limits: Limits) -> Iterator[p
 
 
 def _cut(block: pa.Table, entry: pa.Table, limits: Limits) -> pa.Table:
-    block = block.sort_by("line_id")
-    following = _next_openers(block["arrival"].to_numpy(), limits)
+    block = block.sort_by(_ORDER)
+    following = _next_openers(block[_ARRIVAL].to_numpy(), limits)
     opens, row = np.zeros(len(block), dtype=np.int64), entry["entry"][0].as_py()
     while row < len(block):
         opens[row], row = 1, following[row]
     numbers = entry["batches_before"][0].as_py() - 1 + opens.cumsum()
-    return block.drop_columns(["arrival", "block"]).append_column("batch_no", pa.array(numbers))
+    return block.drop_columns([_ORDER, _ARRIVAL, "block"]).append_column("batch_no", pa.array(numbers))

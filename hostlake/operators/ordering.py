@@ -54,14 +54,18 @@ def by_time(*keys: str, position: str = "ts", time: str | None = None) -> Orderi
 
 
 def by_range(
-    rows: DataFrame, keys: Sequence[str], position: str, blocks: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    blocks: int | None = None,
+    pin: Callable[[DataFrame], DataFrame] = materialize,
 ) -> tuple[DataFrame, Ordering]:
     """The order of positions whose spread is unknown, in blocks of about equal size.
 
-    Spark samples the borders, so the rows are written once to pin them; go on with the returned rows.
+    Spark samples the borders, so the rows are written once by ``pin``; go on with the returned rows.
     """
     ranged = rows.repartitionByRange(*([blocks] if blocks else []), *keys, position)
-    pinned = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+    pinned = pin(ranged.withColumn(BLOCK, F.spark_partition_id()))
     return pinned, Ordering(keys, position, F.col(BLOCK))
 
 

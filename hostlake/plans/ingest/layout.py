@@ -4,7 +4,7 @@ The lake files each row under its own hour. Hosts instead file a whole batch und
 ``store_in_host_layout`` reproduces that for tools that expect it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlake.functions.clock import HOUR, folder_columns, window_start
@@ -38,16 +38,20 @@ def store_in_host_layout(records: DataFrame, data_dir: str, limits: Limits = Lim
     return table
 
 
+def is_spilled() -> Column:
+    """Whether a stored row belongs to another hour than its folder's."""
+    own = folder_columns("ts")
+    return (own["date"] != F.col("date")) | (own["hour"] != F.col("hour"))
+
+
 def describe_batches(filed: DataFrame) -> DataFrame:
     """One row per batch; ``spilled`` counts its rows that belong to another hour than their folder's."""
-    own = folder_columns("ts")
-    is_spilled = (own["date"] != F.col("date")) | (own["hour"] != F.col("hour"))
     batches = filed.groupBy("host", "batch_no", "date", "hour").agg(
         F.min("line_id").alias("first_line_id"),
         F.count("*").alias("row_count"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
-        F.count_if(is_spilled).alias("spilled"),
+        F.count_if(is_spilled()).alias("spilled"),
     )
     return batches.select(
         "host", "batch_no", "first_line_id", "row_count", "date", "hour", "min_ts", "max_ts", "spilled"

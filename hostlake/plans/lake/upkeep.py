@@ -50,17 +50,26 @@ def compact_table(table: LakeTable, key: Sequence[str] = ()) -> set[str]:
     """Rewrite into few files those hours of a live table that got files since their last rewrite, and name them.
 
     With a ``key``, an hour keeps one row for each of its values, which is the earliest line if rows have a ``line_id``.
+    An hour that has a single file and no copies is left alone.
     """
 
     def without_copies(rows: DataFrame) -> DataFrame:
         row = F.struct(*sorted(rows.columns, key=lambda name: name != "line_id"))
         return rows.groupBy(*FOLDER_COLUMNS, *key).agg(F.min(row).alias("row")).select("row.*") if key else rows
 
-    folders = table.changed_folders()
+    changed = table.changed_folders()
+    folders = {folder for folder, count in table.file_counts(changed).items() if count > 1}
+    if key and changed - folders:
+        counted = table.read(changed - folders).groupBy(*FOLDER_COLUMNS, *key).count()
+        folders |= _folders_holding(counted.where(F.col("count") > 1))
     table.rewrite(folders, without_copies)
     return folders
 
 
+def _folders_holding(filed: DataFrame) -> set[str]:
+    return {f"date={date}/hour={hour}" for date, hour in filed.select(*FOLDER_COLUMNS).distinct().collect()}
+
+
 def describe_compaction(journal: DataFrame, archive: Archive) -> DataFrame:
     """For each folder, the rows that went in and what the archive now holds."""
     filed = journal.withColumns(folder_columns("ts"))
@@ -83,8 +92,7 @@ def is_expired(cutoff: datetime) -> Column:
 
 def expire(table: LakeTable | Archive, cutoff: datetime) -> DataFrame:
     """Take expired records out of a journal table and return them. Folders without any are not rewritten."""
-    hours = table.read().where(is_expired(cutoff)).select(*FOLDER_COLUMNS).distinct()
-    folders = {f"date={date}/hour={hour}" for date, hour in hours.collect()}
+    folders = _folders_holding(table.read().where(is_expired(cutoff)))
     return table.rewrite(folders, lambda rows: rows.where(~is_expired(cutoff))).where(is_expired(cutoff))
 
 

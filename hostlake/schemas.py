@@ -34,6 +34,8 @@ COUNTERS = ("user", "nice", "system", "idle", "iowait", "irq", "soft_irq", "stea
 # A feed is one host's stream of one source. Stored rows that agree on a row key are copies.
 JOURNAL_FEED = ("host", "seqnum_id")
 RECORD_KEY = (*JOURNAL_FEED, "seqnum")
+# A landed line is a copy of a record only if its time agrees too.
+LANDED_RECORD_KEY = (*RECORD_KEY, "ts")
 CPU_FEED = ("host", "boot_id")
 SNAPSHOT_KEY = (*CPU_FEED, "ts")
 SAMPLE_KEY = (*SNAPSHOT_KEY, "cpu")
@@ -89,7 +91,8 @@ JOURNAL = StructType(
 )
 
 # Ingested records remember their line: it traces a row to its input and orders a record's copies.
-INGESTED_JOURNAL = extended(JOURNAL, required("line_id", INTEGER))
+# Imported history stems from no line.
+INGESTED_JOURNAL = extended(JOURNAL, optional("line_id", INTEGER))
 
 CPU = StructType(
     [

@@ -1,6 +1,7 @@
 """The lake: zstd Parquet under ``source=S/date=YYYY-MM-DD/hour=HH``, and its quarantine."""
 
 import secrets
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
@@ -75,6 +76,10 @@ class LakeTable:
         """The folders that have had files added since they were last rewritten, if ever."""
         return {name.rpartition("/")[0] for name in self._added_files(None)}
 
+    def file_counts(self, folders: Collection[str]) -> Counter[str]:
+        """How many files a reader has to open in each of ``folders``."""
+        return Counter("/".join(unquote(path).split("/")[-3:-1]) for path in self.read(folders).inputFiles())
+
     def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows of ``folders`` by ``change`` of them, in one step, and return them as they were.
 

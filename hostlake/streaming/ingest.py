@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE, Source
 from hostlake.functions.telemetry import is_error, is_host_total
 from hostlake.operators.cursors import Start, after_cursors
-from hostlake.operators.journal import is_blank_line
+from hostlake.operators.journal import is_blank_line, valid_lines
+from hostlake.operators.ordering import by_seqnum, with_row_number
 from hostlake.operators.parsing import Parsed
 from hostlake.plans.ingest.incremental import CursorStore
+from hostlake.plans.ingest.layout import is_spilled
 from hostlake.session import work_folder
 from hostlake.sources.landing import follow_journal_exports, number_lines, read_cpu_snapshots
 from hostlake.sources.tables import read_table, stream_table
-from hostlake.streaming.pipeline import DRAIN_ATTEMPTS, Pipeline
+from hostlake.streaming.pipeline import DRAIN_ATTEMPTS, Pipeline, Preparation
 from hostlake.streaming.queries import BatchSink
 from hostlake.streaming.replay import deliveries
 from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
+from hostlake.streaming.starts import StartPoints
 
 
 def cursor_sink(spark: SparkSession, state_dir: str) -> BatchSink:
@@ -40,6 +43,23 @@ def resuming(source: Source, cursors: CursorStore, start: Start) -> Source:
     return replace(source, parse=parse)
 
 
+def register_journal(
+    pipeline: Pipeline,
+    settings: Settings,
+    lines: DataFrame,
+    source: Source = JOURNAL_SOURCE,
+    prepare: Preparation | None = None,
+) -> Pipeline:
+    """Add a stream of journal lines that starts or resumes as ``settings`` say, and saves cursors after its rows."""
+    spark, own, set_up = lines.sparkSession, settings.sources.get(source.name, SourceSettings()), None
+    if own.resume:
+        source = resuming(source, CursorStore(spark, settings.state_dir), own.resume)
+    elif own.start_at != "beginning":
+        starts = StartPoints(spark, settings.state_dir)
+        source, set_up = starts.applied_to(source), partial(starts.fix, lines if own.start_at == "tail" else None)
+    return pipeline.register(source, lines, cursor_sink(spark, settings.state_dir), prepare, set_up)
+
+
 def landing_pipeline(spark: SparkSession, settings: Settings) -> Pipeline:
     """A pipeline over the landing folders of the built-in sources that ``settings`` names."""
     if unknown := settings.sources.keys() - {"journal", "cpu"}:
@@ -50,11 +70,8 @@ def landing_pipeline(spark: SparkSession, settings: Settings) -> Pipeline:
         if not own.landing_dir:
             raise SettingsError(f"source {name} needs a landing_dir")
         if name == "journal":
-            cursors = CursorStore(spark, settings.state_dir)
-            source = resuming(JOURNAL_SOURCE, cursors, own.resume) if own.resume else JOURNAL_SOURCE
-            exports = follow_journal_exports(spark, own.landing_dir)
-            pipeline.register(source, exports, cursor_sink(spark, settings.state_dir), prepare=number_lines)
-        elif own.resume:
+            register_journal(pipeline, settings, follow_journal_exports(spark, own.landing_dir), prepare=number_lines)
+        elif own.resume or own.start_at != "beginning":
             raise SettingsError(f"source {name} has no cursors to resume from")
         else:
             pipeline.register(CPU_SOURCE, read_cpu_snapshots(spark, own.landing_dir, streaming=True))
@@ -105,6 +122,31 @@ def describe_sequences(journal: DataFrame, positions: DataFrame) -> DataFrame:
     return sequences.join(saved, "seqnum_id", "left")
 
 
+def describe_starts(lines: DataFrame, settings: Settings) -> DataFrame:
+    """For each sequence among the streamed ``lines``: where it started, what was stored, and its saved position."""
+    spark = lines.sparkSession
+    starts = StartPoints(spark, settings.state_dir).read().withColumnRenamed("seqnum", "start_seqnum")
+    saved = CursorStore(spark, settings.state_dir).positions().withColumnRenamed("seqnum", "saved_seqnum")
+    stored = JOURNAL_SOURCE.table(spark, settings.data_dir).read().groupBy("seqnum_id").agg(*_stored_span())
+    sequences = valid_lines(lines).groupBy("seqnum_id").count()
+    for known in (starts, saved, stored):
+        sequences = sequences.join(known.drop("cursor"), "seqnum_id", "left")
+    skipped = (F.col("count") - F.col("stored")).alias("skipped")
+    return sequences.fillna({"start_mode": "new", "stored": 0}).select(
+        "seqnum_id", "start_mode", "start_seqnum", "stored", skipped, "first_ts", "last_ts", "saved_seqnum"
+    )
+
+
+def trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every line that a host sent, by its ``place`` from 1 in the host's order of arrival."""
+    values = ["seqnum_id", "seqnum", "ts", "message"]
+    stored = JOURNAL_SOURCE.table(spark, data_dir).read().select("host", "line_id", *values)
+    refused = JOURNAL_SOURCE.quarantine(spark, data_dir).read().select("host", "line_id", "reject_reason")
+    lines = stored.unionByName(refused, allowMissingColumns=True).dropna(subset=["host", "line_id"])
+    placed = with_row_number(lines, by_seqnum("host", position="line_id"), "place")
+    return placed.select("host", "place", "reject_reason", *values)
+
+
 def describe_cpu_hours(cpu: DataFrame) -> DataFrame:
     """What a CPU table holds of each host in each folder."""
     stored, first_ts, last_ts = _stored_span()
@@ -152,6 +194,17 @@ def cpu_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_cpu_hours(_ingest_snapshots(spark, tables_dir, F.unix_micros("ts")))
 
 
+def cpu_stream_host_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the CPU snapshots into the hosts' own layout, in three deliveries, and describe each batch."""
+    settings = replace(work_settings(spark), sources={"cpu": SourceSettings(partition_by="first_row")})
+    for snapshots in deliveries(read_table(spark, tables_dir, "cpu_raw"), count=3, order=F.unix_micros("ts")):
+        Pipeline(spark, settings).register(CPU_SOURCE, snapshots).drain()
+    batches = CPU_SOURCE.batched_table(spark, settings.data_dir).read().groupBy("host", "batch_no", "date", "hour")
+    return batches.agg(*_stored_span(), F.count_if(is_spilled()).alias("spilled")).select(
+        "host", "batch_no", F.col("stored").alias("row_count"), "first_ts", "last_ts", "date", "hour", "spilled"
+    )
+
+
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the newest CPU snapshots first, as a backfill behind a live stream does; all are stored."""
     return _ingest_snapshots(spark, tables_dir, F.bitwise_not(F.unix_micros("ts")))

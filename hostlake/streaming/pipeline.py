@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hostlake.catalog import Source
-from hostlake.operators.batching import with_first_row_time
 from hostlake.sources import files
 from hostlake.sources.lake import has_streamed_batches
+from hostlake.streaming.host_layout import HostLayout
 from hostlake.streaming.queries import BatchSink, start
 from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
 
@@ -32,9 +32,7 @@ POLL_SECONDS = 0.2
 DRAIN_ATTEMPTS = 3
 REJECTS_PER_WARNING = 100
 
-# The pause before a restart doubles from the first to the longest, and starts over after a healthy uptime.
-FIRST_PAUSE_SECONDS = 1
-LONGEST_PAUSE_SECONDS = 30
+# After a run this long, the pauses before restarts start over.
 HEALTHY_UPTIME_SECONDS = 60
 
 # Gets a micro-batch and its id, and returns the raw input of a source.
@@ -57,11 +55,17 @@ class Pipeline:
         self._stop_asked = threading.Event()
 
     def register(
-        self, source: Source, raw: DataFrame, after_store: BatchSink | None = None, prepare: Preparation | None = None
+        self,
+        source: Source,
+        raw: DataFrame,
+        after_store: BatchSink | None = None,
+        prepare: Preparation | None = None,
+        set_up: Callable[[], None] | None = None,
     ) -> "Pipeline":
         """Add a source with its stream of raw input; it is skipped if the settings disable it.
 
         ``prepare`` gets each batch before the parser does, and ``after_store`` its rows once they are safely stored.
+        ``set_up`` runs before the first batch, and is retried like one.
         """
         if self._runs is not None:
             raise SettingsError(f"cannot register {source.name!r} after the start")
@@ -71,7 +75,7 @@ class Pipeline:
         own = self._settings.sources.get(source.name, SourceSettings())
         if own.enabled:
             tuned = replace(source, limits=own.limits(source.limits))
-            runner = _SourceRunner(tuned, raw, prepare, after_store, own, self._settings, self._stop_asked)
+            runner = _SourceRunner(tuned, raw, set_up, prepare, after_store, own, self._settings, self._stop_asked)
             self._runners[source.name] = runner
         return self
 
@@ -136,6 +140,7 @@ class _SourceRunner:
 
     source: Source
     raw: DataFrame
+    set_up: Callable[[], None] | None
     prepare: Preparation | None
     after_store: BatchSink | None
     own: SourceSettings
@@ -145,8 +150,11 @@ class _SourceRunner:
     query: StreamingQuery | None = None
 
     def __post_init__(self) -> None:
-        self._table = self.source.table(self.raw.sparkSession, self.settings.data_dir)
-        self._quarantine = self.source.quarantine(self.raw.sparkSession, self.settings.data_dir)
+        spark, data_dir = self.raw.sparkSession, self.settings.data_dir
+        self._table = self._writer = self.source.table(spark, data_dir)
+        if self.own.partition_by == "first_row":
+            self._writer = HostLayout(spark, self.source, data_dir, self.settings.state_dir)
+        self._quarantine = self.source.quarantine(spark, data_dir)
         self._checkpoint = f"{self.settings.state_dir}/streams/{self.source.name}"
         self._storing = threading.Lock()
 
@@ -176,22 +184,25 @@ class _SourceRunner:
     def _run_with_restarts(self, follow: bool) -> None:
         """A request to stop cuts a pause short, and leaves one last attempt to store what is pending."""
         attempts = self.settings.attempts or (math.inf if follow else DRAIN_ATTEMPTS)
-        failures, pause = 0, FIRST_PAUSE_SECONDS
+        failures, pause = 0, self.settings.first_pause_seconds
         while True:
             started, is_last = time.monotonic(), self.stop_asked.is_set()
             try:
+                if self.set_up:
+                    self.set_up()
+                    self.set_up = None
                 if follow and not is_last:
                     self._run_query(every=self.source.limits.max_age)
                 return self._run_query()
             except Exception as error:
                 if follow and time.monotonic() - started > HEALTHY_UPTIME_SECONDS:
-                    failures, pause = 0, FIRST_PAUSE_SECONDS
+                    failures, pause = 0, self.settings.first_pause_seconds
                 failures += 1
                 if is_last or failures >= attempts:
                     raise
                 log.warning("%s failed and restarts in %g s: %s", self.source.name, pause, error)
             self.stop_asked.wait(pause)
-            pause = min(2 * pause, LONGEST_PAUSE_SECONDS)
+            pause = min(2 * pause, self.settings.longest_pause_seconds)
 
     def _run_query(self, every: timedelta | None = None) -> None:
         """Until it has caught up or, with a timer, until it is asked to stop."""
@@ -208,11 +219,7 @@ class _SourceRunner:
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         parsed = self.source.parse(self.prepare(batch, batch_id) if self.prepare else batch)
         with self._storing, parsed.once():
-            if self.own.partition_by == "first_row":
-                batched = with_first_row_time(parsed.rows, self.source.arrival, self.source.limits.max_rows)
-                self.stored["rows"] += self._table.append_batch(batched, batch_id, folder_time="batch_ts")
-            else:
-                self.stored["rows"] += self._table.append_batch(parsed.rows, batch_id)
+            self.stored["rows"] += self._writer.append_batch(parsed.rows, batch_id)
             self._count_rejects(self._quarantine.append_batch(parsed.rejects, batch_id))
             if self.after_store and not parsed.rows.isEmpty():
                 self.after_store(parsed.rows.select(*self.source.schema.names), batch_id)

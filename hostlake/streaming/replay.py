@@ -19,14 +19,19 @@ def deliveries(rows: DataFrame, count: int = 2, order: Column | None = None) ->
     With a numeric ``order`` the deliveries follow it; without, any row may come in any of them. Each is one
     batch however large it is, since cutting it up by files would break that order.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, "replay")
     if order is None:
         number = F.floor(F.rand(0) * count)
     else:
         shares = [step / count for step in range(1, count)]
         cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
         number = sum(((order > cut).cast("int") for cut in cuts or ()), F.lit(0))
+    return numbered_deliveries(rows, number, count)
+
+
+def numbered_deliveries(rows: DataFrame, number: Column, count: int) -> Iterator[DataFrame]:
+    """Like ``deliveries``, where each row comes in the one that its ``number``, from 0 and below ``count``, says."""
+    spark = rows.sparkSession
+    folder = work_folder(spark, "replay")
     rows.withColumn("delivery", number).write.parquet(f"{folder}/waiting", partitionBy="delivery")
 
     files.make_folder(spark, f"{folder}/landed")

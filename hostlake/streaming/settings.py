@@ -22,6 +22,9 @@ class SourceSettings:
     ``partition_by`` files each ``row`` under its own hour, or each of a host's batches under that of its
     ``first_row``. With ``resume``, the journal skips records at or before their sequence's saved cursor, and starts
     a sequence without one at its ``earliest`` record or after its ``latest``.
+
+    ``start_at`` instead decides once, on the first run, where the journal's sequences start, and skips no late record
+    above that: at their ``beginning``, after their saved ``cursor``, or also, for those without one, at their ``tail``.
     """
 
     enabled: bool = True
@@ -30,12 +33,17 @@ class SourceSettings:
     max_age_seconds: float | None = None
     partition_by: Literal["row", "first_row"] = "row"
     resume: Start | None = None
+    start_at: Literal["beginning", "cursor", "tail"] = "beginning"
 
     def __post_init__(self) -> None:
         if self.partition_by not in ("row", "first_row"):
             raise SettingsError(f"partition_by must be 'row' or 'first_row', not {self.partition_by!r}")
         if self.resume not in (None, "earliest", "latest"):
             raise SettingsError(f"resume must be 'earliest' or 'latest', not {self.resume!r}")
+        if self.start_at not in ("beginning", "cursor", "tail"):
+            raise SettingsError(f"start_at must be 'beginning', 'cursor' or 'tail', not {self.start_at!r}")
+        if self.resume and self.start_at != "beginning":
+            raise SettingsError("set either resume or start_at")
         if not isinstance(self.enabled, bool):
             raise SettingsError(f"enabled must be true or false, not {self.enabled!r}")
         if self.max_rows is not None:
@@ -54,12 +62,15 @@ class Settings:
     """Where tables and checkpoints go, how often in a row a source may fail, and settings by source name.
 
     Without ``attempts``, a source that is followed never gives up, and one that is drained does after three.
+    The pause before a restart doubles from the first to the longest.
     """
 
     data_dir: str = ""
     state_dir: str = ""
     attempts: int | None = None
     sources: Mapping[str, SourceSettings] = field(default_factory=dict)
+    first_pause_seconds: float = 1
+    longest_pause_seconds: float = 30
 
     def __post_init__(self) -> None:
         for name, folder in (("data_dir", self.data_dir), ("state_dir", self.state_dir)):
@@ -67,6 +78,8 @@ class Settings:
                 raise SettingsError(f"{name} must name a folder")
         if self.attempts is not None:
             _require_positive("attempts", self.attempts, int)
+        _require_positive("first_pause_seconds", self.first_pause_seconds, int, float)
+        _require_positive("longest_pause_seconds", self.longest_pause_seconds, int, float)
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":

@@ -30,6 +30,15 @@ def test_ingest_stores_both_sources_once(spark, tmp_path, capsys):
         "cpu: 0 rows stored, 0 inputs refused",
     ]
 
+    assert main(["repair", str(tmp_path / "settings.toml")]) == 0
+    assert capsys.readouterr().out.splitlines() == ["journal: 1 lines stay quarantined"]
+    assert main(["export", str(tmp_path / "settings.toml"), str(tmp_path / "out")]) == 0
+    assert [json.loads(part.read_text()) for part in tmp_path.glob("out/host=a/part-*")] == [json.loads(export_line())]
+
+    for source in ("journal", "cpu"):
+        (tmp_path / source / "host=a/2.jsonl").write_text((tmp_path / source / "host=a/1.jsonl").read_text())
+    assert main(["ingest", str(tmp_path / "settings.toml")]) == 0
+    capsys.readouterr()
     assert main(["upkeep", str(tmp_path / "settings.toml"), "--expire-before", "2025-03-11"]) == 0
     report = ["journal: 1 hours compacted", "cpu: 1 hours compacted", "journal: 1 records expired"]
     assert capsys.readouterr().out.splitlines() == report
@@ -47,7 +56,12 @@ def ingest_exports(spark, tmp_path, options, *exports):
 
 @pytest.mark.parametrize(
     ("options", "stored"),
-    [("", [1, 2, 3, 2, 3, 4]), ('resume = "earliest"', [1, 2, 3, 4]), ('resume = "latest"', [4])],
+    [
+        ("", [1, 2, 3, 2, 3, 4]),
+        ('resume = "earliest"', [1, 2, 3, 4]),
+        ('resume = "latest"', [4]),
+        ('start_at = "tail"', [4]),
+    ],
 )
 def test_resuming_stores_only_the_new_records_of_an_overlapping_export(spark, tmp_path, options, stored):
     rows = ingest_exports(spark, tmp_path, options, map(export_line, [1, 2, 3]), map(export_line, [2, 3, 4]))

@@ -71,6 +71,9 @@ def test_settings_are_read_from_toml(tmp_path):
         ({"sources": {"cpu": {"enabled": "no"}}}, "enabled"),
         ({"sources": {"cpu": {"partition_by": "host"}}}, "partition_by"),
         ({"sources": {"journal": {"resume": True}}}, "resume"),
+        ({"sources": {"journal": {"start_at": "end"}}}, "start_at"),
+        ({"sources": {"journal": {"start_at": "tail", "resume": "latest"}}}, "either"),
+        ({"first_pause_seconds": 0}, "first_pause_seconds"),
         ({"sources": {"cpu": True}}, "table"),
         ({"sources": ["cpu"]}, "table"),
     ],
@@ -229,9 +232,9 @@ def pauses(caplog):
 def test_a_followed_source_backs_off_and_never_gives_up(
     spark, settings, snapshots, monkeypatch, caplog, healthy_after, expected
 ):
-    for name, seconds in {"FIRST_PAUSE": 0.001, "LONGEST_PAUSE": 0.03, "HEALTHY_UPTIME": healthy_after}.items():
-        monkeypatch.setattr(f"hostlake.streaming.pipeline.{name}_SECONDS", seconds)
-    pipeline = Pipeline(spark, Settings(settings.data_dir, settings.state_dir))
+    monkeypatch.setattr("hostlake.streaming.pipeline.HEALTHY_UPTIME_SECONDS", healthy_after)
+    shortened = {name: getattr(settings, name) / 1000 for name in ("first_pause_seconds", "longest_pause_seconds")}
+    pipeline = Pipeline(spark, Settings(settings.data_dir, settings.state_dir, **shortened))
     pipeline.register(failing(CPU_SOURCE, times=len(expected)), snapshots.stream).follow()
     try:
         eventually(lambda: pipeline.progress["cpu"]["rows"] == 2)
@@ -241,8 +244,8 @@ def test_a_followed_source_backs_off_and_never_gives_up(
     assert CPU_SOURCE.table(spark, settings.data_dir).read().count() == 2
 
 
-def test_a_stop_cuts_a_pause_short(spark, settings, snapshots, monkeypatch, caplog):
-    monkeypatch.setattr("hostlake.streaming.pipeline.FIRST_PAUSE_SECONDS", 3600)
+def test_a_stop_cuts_a_pause_short(spark, settings, snapshots, caplog):
+    settings = replace(settings, first_pause_seconds=3600, longest_pause_seconds=3600)
     pipeline = Pipeline(spark, settings).register(failing(CPU_SOURCE, times=1), snapshots.stream)
     pipeline.follow()
     try:
@@ -285,8 +288,10 @@ def test_a_live_table_is_compacted_and_expired_between_batches(spark, settings,
 
     land((1, export_line(1, -7200)), (2, export_line(2, -9, PRIORITY="3")), (3, export_line(3, 5)))
     land((4, export_line(3, 5)), (5, export_line(4, -8)), (6, export_line(5, 6)))
-    assert len(set(file_of_each_line().values())) == 5 and len(compact_table(table, RECORD_KEY)) == 3
+    ingested = file_of_each_line()
+    assert len(set(ingested.values())) == 5 and len(compact_table(table, RECORD_KEY)) == 2
     compacted = file_of_each_line()
+    assert compacted[1] == ingested[1]
     assert sorted(compacted) == [1, 2, 3, 5, 6] and len(set(compacted.values())) == 3
 
     assert sorted(tuples(expire(table, NOON).select("line_id"))) == [(1,), (5,)]
