@@ -3,8 +3,10 @@
 import re
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -13,7 +15,10 @@ TOKEN_BYTES = 4
 
 Encoder = Callable[[pa.Array], pa.Array]
 
-_REMEMBERED_WORDS = 500_000
+# These two bound a worker's memory: the word tables of a slice take many times its size.
+_REMEMBERED_WORDS = 2**16
+_SLICE_BYTES = 2**21
+
 _LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _PUNCTUATION = '!"#$%&()*+,./:;?'
 _PROBE = "  It's  Déjà vu,\tSTRASSE!!\r\n\n12.5% (of\x0bZürich's)\x0cΟΔΟΣ 東京 a-b end. "
@@ -40,10 +45,17 @@ def text_encoder(definition: str) -> Encoder:
     if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.pre_tokenizer is not None:
         by_word = _word_encoder(tokenizer, lru_cache(_REMEMBERED_WORDS)(encode))
         if by_word(pa.array([_PROBE])).to_pylist() == [encode(_PROBE)]:
-            return by_word
+            return partial(_in_slices, by_word)
     return lambda texts: _each(encode, texts)
 
 
+def _in_slices(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    """Encode whole texts, about ``_SLICE_BYTES`` of them at a time."""
+    slices = pc.binary_length(texts).to_numpy().cumsum() // _SLICE_BYTES
+    borders = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+    return pa.concat_arrays([encoder(texts[start:end]) for start, end in pairwise(borders)])
+
+
 def _word_encoder(tokenizer: Tokenizer, encode: Callable[[str], bytes]) -> Encoder:
     """Latin letters are normalised one by one, so a run of them can go straight to the tokenizer's model."""
     letters = "".join(re.findall(_LATIN_LETTER, "".join(map(chr, range(256)))))
