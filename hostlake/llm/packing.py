@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from hostlake.llm.corpus import or_empty
 from hostlake.llm.packing_plan import Configuration, plan_sequences
-from hostlake.llm.tokens import TOKEN_BYTES, packed_ids, text_encoder
+from hostlake.llm.tokens import TOKEN_BYTES, packed_ids, release_freed_memory, text_encoder
 from hostlake.operators.ordering import Ordering, with_row_number
 from hostlake.session import materialize
 
@@ -49,8 +49,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                     pieces.append((piece, piece * capacity, len(part) // TOKEN_BYTES, part))
             cuts = pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECE_COLUMNS)))
             yield cuts.add_column(0, "doc_id", batch["doc_id"].take(rows))
-        # The worker lives on, and would keep what the word tables took.
-        pa.default_memory_pool().release_unused()
+        encoder.cache_clear()
+        release_freed_memory()
 
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     columns = StructType.fromDDL("piece int, start long, length long, ids binary")

@@ -1,7 +1,9 @@
 """Within a task: the token ids of texts, as little-endian unsigned 32-bit integers."""
 
+import ctypes
 import re
 import struct
+import sys
 from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -49,6 +51,13 @@ def text_encoder(definition: str) -> Encoder:
     return lambda texts: _each(encode, texts)
 
 
+def release_freed_memory() -> None:
+    """Hand back what a dropped encoder took. A worker outlives its task, and its allocators would keep all that."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _in_slices(encoder: Encoder, texts: pa.Array) -> pa.Array:
     """Encode whole texts, about ``_SLICE_BYTES`` of them at a time."""
     slices = pc.binary_length(texts).to_numpy().cumsum() // _SLICE_BYTES
