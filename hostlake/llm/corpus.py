@@ -15,7 +15,7 @@ from hostlake.session import configure, prefer
 # A row may be a book, so batches are kept small. Shuffles of text are as large as the corpus, so their files go
 # as soon as the step that needed them has been written.
 TEXT_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
