@@ -9,8 +9,11 @@
 ``mixing``           sources blended to target weights
 ``packing``          token sequences of a fixed capacity
 ``neighbours``       nearest neighbours among embeddings
+``whitening``        embeddings along their principal components, at variance 1
+``token_links``      which tokens of one vocabulary stand for which of another
+``url_rules``        pages allowed or blocked by host and path
 ``warc``             web archives, written and salvaged
 ``queries``          each of these as a ready-made job over a tables folder
 
-The other modules hold what these run inside tasks.
+The other modules hold the parts that these are built from.
 """

@@ -19,17 +19,29 @@ from hostlake.llm.neighbours import build_index, nearest_neighbours
 from hostlake.llm.packing import pack, token_pieces
 from hostlake.llm.repeats import remove_repeats
 from hostlake.llm.surrogates import replace_personal_data
+from hostlake.llm.token_alignment import Vocabularies
+from hostlake.llm.token_links import index_links
 from hostlake.llm.toxicity import score_toxicity
+from hostlake.llm.url_rules import ALLOW, BLOCK, RULES, judge_urls
 from hostlake.llm.warc import scan_archives, store_salvaged, with_originals, write_archives
-from hostlake.session import work_folder
+from hostlake.llm.whitening import fit_whitening, is_usable, quantised, scaled_deviation, whitened
+from hostlake.session import Scratch, work_folder
 
 # Spark hides the value of any setting with "secret" in its name from logs.
 SURROGATE_KEY_SETTING = "spark.hostlake.surrogates.secret"
 
+# The host, path and verdict of each rule by which pages are judged.
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The vocabulary that documents are packed with, in ``folder`` or else in ``$TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in ``folder`` or else in ``$TOKENIZER_DIR``; by default the one that documents are packed with."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def surrogate_key(spark: SparkSession) -> bytes | None:
@@ -115,3 +127,41 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     replaced = replace_personal_data(docs, surrogate_key(spark), spans_column="surrogates")
     return replaced.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"), "surrogates")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers on all documents, and measure how usual in the corpus each document's links are."""
+    paths = (tokenizer_file(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    index = index_links(
+        read_corpus_table(spark, tables_dir, "documents"),
+        Vocabularies.from_files(*paths),
+        store_groups=lambda groups: F.when(groups == "", groups).otherwise(F.sha2(groups, 256)),
+    )
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return index.scored_documents().select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge the URL of every page by ``URL_RULES``, allowing those that no rule fits."""
+    pages = read_corpus_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, spark.createDataFrame(URL_RULES, RULES)).drop("url")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round embeddings down to 256ths, learn four components from the distinct ones, and whiten every one."""
+    embedding, vector = F.col("embedding"), F.col("vector")
+    usable = read_corpus_table(spark, tables_dir, "embeddings").where(is_usable(embedding))
+    vectors = usable.select("vec_id", quantised(embedding, 256).alias("vector"))
+    with Scratch() as scratch:
+        model = fit_whitening(scratch.write(vectors.select(vector).distinct()), components=4)
+    measured = vectors.select("vec_id", scaled_deviation(vector, model), whitened(vector, model))
+    by_component = measured.toDF("vec_id", "deviation", "coordinates").select("*", F.posexplode("coordinates"))
+    return by_component.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
