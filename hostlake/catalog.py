@@ -4,25 +4,25 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from hostlake import schemas
 from hostlake.functions.clock import FIVE_MINUTES
 from hostlake.operators.batching import Limits
 from hostlake.operators.cpu import parse_snapshots
-from hostlake.operators.journal import parse_lines
+from hostlake.operators.journal import is_parse_failure, parse_lines
 from hostlake.operators.parsing import Parsed
 from hostlake.schemas import INTEGER, TEXT, extended, optional, required
-from hostlake.sources.lake import LakeTable, Quarantine
+from hostlake.sources.lake import RESERVED_COLUMNS, LakeTable, Quarantine
 
 
 @dataclass(frozen=True)
 class Source:
     """A name, the schemas of its table and its rejects, its parser and its limits.
 
-    ``parse`` gets a whole input or one batch of a stream. ``arrival`` is the column that orders a host's rows, and
-    ``arrived_at`` the one by which they age.
+    ``parse`` gets a table or a stream, and so must work row by row. ``arrival`` is the column that orders a host's
+    rows, and ``arrived_at`` the one by which they age. A stream keeps count of the rejects that pass ``is_failure``.
     """
 
     name: str
@@ -32,10 +32,13 @@ class Source:
     limits: Limits = Limits()
     arrival: str = "ts"
     arrived_at: str = "ts"
+    is_failure: Callable[[], Column] | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.name, re.ASCII):
             raise ValueError(f"{self.name!r} cannot name a source's folder")
+        if taken := RESERVED_COLUMNS.intersection(self.schema.names):
+            raise ValueError(f"the lake needs the column names {sorted(taken)} for itself")
 
     def table(self, spark: SparkSession, data_dir: str) -> LakeTable:
         """The source's table in a data folder."""
@@ -62,6 +65,7 @@ JOURNAL_SOURCE = Source(
     parse_lines,
     arrival="line_id",
     arrived_at="landed_at",
+    is_failure=is_parse_failure,
 )
 
 CPU_SOURCE = Source(

@@ -18,9 +18,11 @@ from hostlake.plans.lake.exports import write_exports
 from hostlake.plans.lake.upkeep import compact_table, expire
 from hostlake.schemas import LANDED_RECORD_KEY
 from hostlake.sources.tables import write_table
+from hostlake.streaming.host_folders import host_folder_pipeline
 from hostlake.streaming.ingest import landing_pipeline
-from hostlake.streaming.pipeline import PipelineFailed
+from hostlake.streaming.pipeline import Pipeline, PipelineFailed
 from hostlake.streaming.settings import Settings, SettingsError
+from hostlake.streaming.store import table_of
 
 EXIT_FAILED, EXIT_BAD_SETTINGS = 1, 2
 
@@ -51,6 +53,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--follow", action="store_true", help="keep running until interrupted")
     ingest.set_defaults(command=_ingest)
 
+    gather = commands.add_parser("import", help="store the new files of the data folders that hosts wrote themselves")
+    gather.add_argument("settings", help="a TOML file")
+    gather.add_argument("hosts_dir", help="the folder that holds them as host=NAME")
+    gather.add_argument("--nanoseconds", action="append", default=[], metavar="SOURCE", help="its times have those")
+    gather.add_argument("--follow", action="store_true", help="keep running until interrupted")
+    gather.set_defaults(command=_import)
+
     upkeep = commands.add_parser("upkeep", help="compact the ingested hours that have new files")
     upkeep.add_argument("settings", help="a TOML file")
     upkeep.add_argument("--expire-before", type=date.fromisoformat, metavar="DAY", help="also drop routine records")
@@ -82,8 +91,17 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _ingest(options: argparse.Namespace) -> None:
     settings = Settings.from_toml(options.settings)
-    pipeline = landing_pipeline(_session(options), settings)
-    if options.follow:
+    _run_pipeline(landing_pipeline(_session(options), settings), options.follow)
+
+
+def _import(options: argparse.Namespace) -> None:
+    settings = Settings.from_toml(options.settings)
+    pipeline = host_folder_pipeline(_session(options), options.hosts_dir, settings, options.nanoseconds)
+    _run_pipeline(pipeline, options.follow)
+
+
+def _run_pipeline(pipeline: Pipeline, follow: bool) -> None:
+    if follow:
         for interruption in (signal.SIGINT, signal.SIGTERM):
             signal.signal(interruption, lambda *_: pipeline.ask_to_stop())
         pipeline.follow()
@@ -95,9 +113,9 @@ def _ingest(options: argparse.Namespace) -> None:
 
 
 def _upkeep(options: argparse.Namespace) -> None:
-    data_dir = Settings.from_toml(options.settings).data_dir
-    journal, cpu = (source.table(_session(options), data_dir) for source in (JOURNAL_SOURCE, CPU_SOURCE))
-    for table, key in ((journal, LANDED_RECORD_KEY), (cpu, cpu.schema.names)):
+    settings = Settings.from_toml(options.settings)
+    journal, cpu = (table_of(_session(options), source, settings) for source in (JOURNAL_SOURCE, CPU_SOURCE))
+    for table, key in ((journal, LANDED_RECORD_KEY), (cpu, CPU_SOURCE.schema.names)):
         print(f"{table.source}: {len(compact_table(table, key))} hours compacted")
     if options.expire_before:
         print(f"journal: {expire(journal, midnight(options.expire_before)).count()} records expired")

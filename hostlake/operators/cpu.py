@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.functions import procstat
-from hostlake.operators.parsing import Parsed, with_evaluated
-from hostlake.schemas import SNAPSHOT_KEY
+from hostlake.operators.parsing import Parsed, reject_of, with_evaluated
+from hostlake.schemas import REJECT, SNAPSHOT_KEY
 
 # A collector tolerates this many failed samples in a row and gives up at the next.
 TOLERATED_FAILURES = 5
@@ -34,16 +34,15 @@ def cpu_lines(snapshots: DataFrame) -> DataFrame:
 def parse_snapshots(snapshots: DataFrame) -> Parsed:
     """Split raw snapshots into CPU rows and rejects, without a shuffle."""
     checked = check_snapshots(snapshots)
-    is_good = F.col("reject_reason").isNull()
-    good = checked.where(is_good).withColumn("boot_id", procstat.stored_boot_id("boot_id"))
-    lines = cpu_lines(good).withColumn("tokens", procstat.line_tokens(F.col("line")))
-    tokens = F.col("tokens")
+    is_good, line, tokens = F.col("reject_reason").isNull(), F.col("line"), F.col("tokens")
+    boot_id = procstat.stored_boot_id("boot_id").alias("boot_id")
+    judged = checked.select("host", boot_id, "ts", reject_of(*checked.columns), "stat", "reject_reason")
+    # A refused snapshot goes on as a single row without a line.
+    lines = judged.withColumn("line", F.explode_outer(F.when(is_good, F.split("stat", "\n"))))
+    split = lines.where(line.isNull() | procstat.is_cpu_line(line)).withColumn("tokens", procstat.line_tokens(line))
     counters = [text.cast("bigint").alias(name) for name, text in procstat.counter_tokens(tokens).items()]
-    return Parsed(
-        rows=lines.select(*SNAPSHOT_KEY, procstat.cpu_label(tokens).alias("cpu"), *counters),
-        rejects=checked.where(~is_good),
-        classified=checked,
-    )
+    classified = split.select(*SNAPSHOT_KEY, procstat.cpu_label(tokens).alias("cpu"), *counters, REJECT)
+    return Parsed(Parsed.of(classified).rows, checked.where(~is_good), classified)
 
 
 def sample_outcomes(snapshots: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Cursors are opaque text, so a position is the cursor together with its record's sequence number.
 """
 
+import logging
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from hostlake.functions.text import trim_white_space
 
+log = logging.getLogger(__name__)
+
 Start = Literal["earliest", "latest"]
 
 
@@ -41,6 +44,29 @@ def after_cursors(records: DataFrame, positions: DataFrame, start: Start = "earl
     return with_is_new(records, positions, start).where("is_new").drop("is_new")
 
 
+def heads_of(records: DataFrame) -> DataFrame:
+    """The position of the newest of each sequence's ``records``."""
+    newest = records.groupBy("seqnum_id").agg(F.max(F.struct("seqnum", "cursor")).alias("head"))
+    return newest.select("seqnum_id", "head.*")
+
+
+def against_heads(positions: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each sequence's ``saved_`` position beside its ``head_``, and whether the former is ``stale``: beyond it."""
+    saved, known = (
+        rows.select("seqnum_id", *(F.col(name).alias(f"{kind}_{name}") for name in ("seqnum", "cursor")))
+        for kind, rows in (("saved", positions), ("head", heads))
+    )
+    is_beyond = F.coalesce(F.col("saved_seqnum") > F.col("head_seqnum"), F.lit(False))
+    return saved.join(known, "seqnum_id", "full").withColumn("stale", is_beyond)
+
+
+def warn_of_stale(compared: DataFrame, consequence: str) -> None:
+    """Log each stale cursor that ``against_heads`` found. They are fetched a partition at a time."""
+    stale = compared.where("stale").select("saved_cursor", "saved_seqnum", "seqnum_id", "head_seqnum")
+    for found in stale.toLocalIterator():
+        log.warning("cursor %r at %d is beyond sequence %r, which ends at %d; %s", *found, consequence)
+
+
 def moved_cursors(positions: DataFrame, records: DataFrame) -> DataFrame:
     """The positions that change once ``records`` are stored. A position never moves back.
 

@@ -1,6 +1,6 @@
 """The mixed channel that carries all sources: merging sources into it, and routing events out of it."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from hostlake.functions.json_values import integer_of, string_of
-from hostlake.operators.parsing import Parsed, member, with_members
-from hostlake.schemas import FLAG, INTEGER, TIME, extended, required
+from hostlake.operators.parsing import Parsed, member, with_evaluated, with_members
+from hostlake.schemas import FLAG, INTEGER, REJECT, TIME, extended, required
 
 WRONG_TYPE = "wrong_type"
 UNREGISTERED = "unregistered"
@@ -38,7 +38,7 @@ def route(events: DataFrame, source: str, schema: StructType) -> Parsed:
     decoded = with_members(events.where(F.col("source") == source), "payload")
     fits = reduce(Column.__and__, [_sent(field).isNotNull() for field in fields if not field.nullable])
     unreadable = [_sent(field).try_cast("timestamp").isNull() for field in fields if field.dataType == TIME]
-    row = F.struct(
+    row = (
         "host",
         *(_typed(field).alias(field.name) for field in fields),
         "event_no",
@@ -46,15 +46,8 @@ def route(events: DataFrame, source: str, schema: StructType) -> Parsed:
         reduce(Column.__or__, unreadable, F.lit(False)).alias("ts_unreadable"),
     )
     reject = F.struct(*events.columns, F.lit(WRONG_TYPE).alias("reject_reason"))
-    typed = decoded.withColumn("row", F.when(fits, row))
-    classified = typed.select("row", F.when(F.col("row").isNull(), reject).alias("reject"))
-    return Parsed(*(classified.dropna(subset=part).select(f"{part}.*") for part in ("row", "reject")), classified)
-
-
-def unrouted(events: DataFrame, sources: Collection[str]) -> DataFrame:
-    """The events that belong to none of ``sources``, as rejects."""
-    is_unknown = F.col("source").isNull() | ~F.col("source").isin(*sources)
-    return events.where(is_unknown).withColumn("reject_reason", F.lit(UNREGISTERED))
+    typed = with_evaluated(decoded, fits=fits)
+    return Parsed.of(typed.select(*row, F.when(~F.col("fits"), reject).alias(REJECT)))
 
 
 def _sent(field: StructField) -> Column:

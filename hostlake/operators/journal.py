@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.functions.json_values import canonical_json
-from hostlake.operators.parsing import MEMBERS, Parsed, Promotion, promoted, with_evaluated, with_members
+from hostlake.operators.parsing import MEMBERS, Parsed, Promotion, promoted, reject_of, with_evaluated, with_members
 from hostlake.schemas import JOURNAL
 
 MALFORMED = "malformed_json"
 NO_HOST = "no_host"
+FRAMING_FAULT = "framing_fault"
 
 # The systemd journal fields that a record must have, in the order in which they are checked.
 REQUIRED_FIELDS = {
@@ -45,12 +46,19 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The reason is ``malformed_json`` for text that is not one JSON object, else ``bad_`` and the first required
     field that is missing or mistyped. A JSON ``null`` counts as a record without fields. Blank lines are kept
     and count as malformed here; ``parse_lines`` and ``valid_lines`` skip them. A line of unknown origin is ``no_host``.
+    If ``lines`` have a ``framing_fault``, a line with one is refused for that, whatever it holds.
     """
     checked = with_evaluated(with_members(lines, "line"), **promoted(REQUIRED_FIELDS))
     undecodable = F.col(MEMBERS).isNull() & ~F.col("line").rlike(r"\A[ \t\r\n]*+null[ \t\r\n]*+\z")
     reasons = [F.when(F.col(name).isNull(), f"bad_{name}") for name in REQUIRED_FIELDS]
-    unusable = F.when(F.col("host").isNull(), NO_HOST).when(undecodable, MALFORMED)
-    return checked.withColumn("reject_reason", F.coalesce(unusable, *reasons))
+    no_host, malformed = F.when(F.col("host").isNull(), NO_HOST), F.when(undecodable, MALFORMED)
+    given = [FRAMING_FAULT] if FRAMING_FAULT in lines.columns else []
+    return checked.withColumn("reject_reason", F.coalesce(no_host, *given, malformed, *reasons))
+
+
+def is_parse_failure() -> Column:
+    """Whether a reject is a record without a usable required field, rather than text that is no record at all."""
+    return F.col("reject_reason").isin([f"bad_{name}" for name in REQUIRED_FIELDS])
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
@@ -87,5 +95,5 @@ def parse_lines(lines: DataFrame) -> Parsed:
     return Parsed(
         rows=classified.where(is_valid).drop("line", "reject_reason"),
         rejects=classified.where(~is_valid).select(*lines.columns, "reject_reason"),
-        classified=classified,
+        classified=classified.select("*", reject_of(*lines.columns, "reject_reason")).drop("line", "reject_reason"),
     )

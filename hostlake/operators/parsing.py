@@ -1,15 +1,14 @@
 """What all parsers share. They work row by row, so the same code serves batches and streams."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlake.functions import json_values
-from hostlake.session import cached
+from hostlake.schemas import REJECT
 
 MEMBERS = "members"
 
@@ -26,7 +25,8 @@ READERS = {
 class Parsed:
     """A parser's outcome: typed ``rows``, and the ``rejects`` with a ``reject_reason``. It unpacks as those two.
 
-    ``classified`` is the costly table that both are filtered from, if there is one.
+    ``classified`` is both in one table: the columns of the rows, and a ``reject`` that is null for a row and otherwise
+    holds the columns of a reject. A parser that leaves it out has its input read twice.
     """
 
     rows: DataFrame
@@ -36,9 +36,22 @@ class Parsed:
     def __iter__(self) -> Iterator[DataFrame]:
         return iter((self.rows, self.rejects))
 
-    def once(self) -> AbstractContextManager:
-        """Within this block the input is read and parsed once, however often rows and rejects are used."""
-        return nullcontext() if self.classified is None else cached(self.classified)
+    @classmethod
+    def of(cls, classified: DataFrame) -> Self:
+        """The outcome that a ``classified`` table stands for."""
+        is_row = F.col(REJECT).isNull()
+        return cls(classified.where(is_row).drop(REJECT), classified.where(~is_row).select(f"{REJECT}.*"), classified)
+
+    def together(self) -> DataFrame:
+        """Rows and rejects in one table, which one write can store."""
+        if self.classified is not None:
+            return self.classified
+        return self.rows.unionByName(self.rejects.select(F.struct("*").alias(REJECT)), allowMissingColumns=True)
+
+
+def reject_of(*columns: str) -> Column:
+    """The ``reject`` of a classified table: ``columns`` where there is a ``reject_reason``, and otherwise null."""
+    return F.when(F.col("reject_reason").isNotNull(), F.struct(*columns)).alias(REJECT)
 
 
 class Promotion(NamedTuple):

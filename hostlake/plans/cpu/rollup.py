@@ -11,7 +11,7 @@ from hostlake.functions.telemetry import pooled_share
 from hostlake.operators.intervals import cpu_intervals
 from hostlake.schemas import COUNTERS, CPU, CPU_FEED, INTEGER, TEXT, TIME, optional, required
 from hostlake.session import work_folder
-from hostlake.sources.archive import Archive
+from hostlake.sources.lake import LakeTable
 from hostlake.sources.tables import read_table
 
 HOURLY_CPU = StructType(
@@ -27,9 +27,10 @@ HOURLY_CPU = StructType(
 )
 
 
-def rollup_table(spark: SparkSession, path: str) -> Archive:
+def rollup_table(spark: SparkSession, data_dir: str) -> LakeTable:
     """The hourly table, with one replaceable folder per day."""
-    return Archive(spark, path, HOURLY_CPU, levels=["date"], time="hour_start", sort_by=["host", "cpu"])
+    layout = {"levels": ["date"], "time": "hour_start", "sort_by": ["host", "cpu"]}
+    return LakeTable(spark, data_dir, "cpu_hourly", HOURLY_CPU, **layout)
 
 
 def hourly_totals(cpu: DataFrame) -> DataFrame:
@@ -43,12 +44,12 @@ def hourly_totals(cpu: DataFrame) -> DataFrame:
     )
 
 
-def backfill(table: Archive, cpu: DataFrame, before: date) -> None:
+def backfill(table: LakeTable, cpu: DataFrame, before: date) -> None:
     """Build all days ``before`` the given one in a single pass."""
     table.replace(hourly_totals(cpu.where(F.col("ts") < midnight(before))))
 
 
-def refresh_day(table: Archive, cpu: DataFrame, day: date) -> None:
+def refresh_day(table: LakeTable, cpu: DataFrame, day: date) -> None:
     """Rebuild one day and leave the others alone.
 
     The day's first intervals start at each CPU's last earlier sample, however old. Earlier samples are reduced

@@ -12,13 +12,9 @@ from hostlake.sources.tables import read_table
 
 
 def ingest(source: Source, raw: DataFrame, data_dir: str) -> LakeTable:
-    """Append the valid part of ``raw`` to the source's table and the rest to its quarantine."""
-    spark = raw.sparkSession
-    table, quarantine = source.table(spark, data_dir), source.quarantine(spark, data_dir)
-    parsed = source.parse(raw)
-    with parsed.once():
-        table.append(parsed.rows)
-        quarantine.append(parsed.rejects)
+    """Append the valid part of ``raw`` to the source's table and the rest to its quarantine, in one pass."""
+    table = source.table(raw.sparkSession, data_dir)
+    table.append(source.parse(raw).together())
     return table
 
 

@@ -1,4 +1,4 @@
-"""Compaction and retention. Both replace whole folders of a lake table or an archive in one atomic step."""
+"""Compaction and retention. Both replace whole folders of a lake table in one atomic step."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -13,9 +13,8 @@ from hostlake.operators.copies import distinct_records
 from hostlake.operators.joins import absent_from
 from hostlake.schemas import JOURNAL, RECORD_KEY
 from hostlake.session import work_folder
-from hostlake.sources.archive import Archive
 from hostlake.sources.lake import LakeTable
-from hostlake.sources.layout import FOLDER_COLUMNS, folders_of
+from hostlake.sources.layout import FOLDER_COLUMNS, folders_holding, folders_of
 from hostlake.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2025, 3, 10, 12, tzinfo=UTC)
@@ -25,18 +24,18 @@ class RowsLost(RuntimeError):
     """A rewrite did not hold everything that went into it."""
 
 
-def journal_archive(spark: SparkSession, path: str) -> Archive:
-    """An archive of journal records, in feed order within each file so that they compress well."""
-    return Archive(spark, path, JOURNAL, sort_by=RECORD_KEY)
+def journal_archive(spark: SparkSession, data_dir: str) -> LakeTable:
+    """A table of journal records, in feed order within each rewritten file so that they compress well."""
+    return LakeTable(spark, data_dir, "journal", JOURNAL, sort_by=RECORD_KEY)
 
 
-def compact(journal: DataFrame, archive: Archive) -> None:
+def compact(journal: DataFrame, archive: LakeTable) -> None:
     """Rewrite the hours that ``journal`` touches so that the archive holds each of their records once.
 
     What the archive already has for those hours stays. The new files take effect only if no record is missing.
     """
     rows = journal.select(*JOURNAL.names)
-    if archive.folders():
+    if not archive.read().isEmpty():
         rows = rows.union(archive.read(folders_of(rows)).select(*JOURNAL.names))
 
     def verify(rewritten: DataFrame) -> None:
@@ -58,19 +57,15 @@ def compact_table(table: LakeTable, key: Sequence[str] = ()) -> set[str]:
         return rows.groupBy(*FOLDER_COLUMNS, *key).agg(F.min(row).alias("row")).select("row.*") if key else rows
 
     changed = table.changed_folders()
-    folders = {folder for folder, count in table.file_counts(changed).items() if count > 1}
-    if key and changed - folders:
-        counted = table.read(changed - folders).groupBy(*FOLDER_COLUMNS, *key).count()
-        folders |= _folders_holding(counted.where(F.col("count") > 1))
+    folders = {folder for folder, pieces in changed.items() if pieces > 1}
+    if key and changed.keys() - folders:
+        counted = table.read(changed.keys() - folders).groupBy(*FOLDER_COLUMNS, *key).count()
+        folders |= folders_holding(counted.where(F.col("count") > 1))
     table.rewrite(folders, without_copies)
     return folders
 
 
-def _folders_holding(filed: DataFrame) -> set[str]:
-    return {f"date={date}/hour={hour}" for date, hour in filed.select(*FOLDER_COLUMNS).distinct().collect()}
-
-
-def describe_compaction(journal: DataFrame, archive: Archive) -> DataFrame:
+def describe_compaction(journal: DataFrame, archive: LakeTable) -> DataFrame:
     """For each folder, the rows that went in and what the archive now holds."""
     filed = journal.withColumns(folder_columns("ts"))
     before = filed.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("rows_before"))
@@ -90,9 +85,9 @@ def is_expired(cutoff: datetime) -> Column:
     return (F.col("ts") < cutoff) & ~is_error()
 
 
-def expire(table: LakeTable | Archive, cutoff: datetime) -> DataFrame:
+def expire(table: LakeTable, cutoff: datetime) -> DataFrame:
     """Take expired records out of a journal table and return them. Folders without any are not rewritten."""
-    folders = _folders_holding(table.read().where(is_expired(cutoff)))
+    folders = folders_holding(table.read().where(is_expired(cutoff)))
     return table.rewrite(folders, lambda rows: rows.where(~is_expired(cutoff))).where(is_expired(cutoff))
 
 

@@ -16,29 +16,29 @@ from hostlake.session import materialize
 from hostlake.sources.tables import read_table
 
 FAILURES_PER_WARNING = 100
+OUTCOMES = ("blank", "malformed", "parse_failures", "valid")
 
 
-def failure_counts(lines: DataFrame, warn_every: int = FAILURES_PER_WARNING) -> DataFrame:
-    """Each host's lines by outcome, and the warnings raised at every ``warn_every``-th parse failure.
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """Add each line's ``outcome``, one of ``OUTCOMES``.
 
     A parse failure is a well-formed record without a usable required field; malformed text is counted apart.
     """
-    reason, outcome = F.col("reject_reason"), F.col("outcome")
-    classified = check_lines(lines).withColumn(
-        "outcome",
-        F.when(reason.isNull(), "valid")
-        .when(is_blank_line(), "blank")
-        .when(reason == MALFORMED, "malformed")
-        .otherwise("parse_failures"),
-    )
+    reason = F.col("reject_reason")
+    outcome = F.when(reason.isNull(), "valid").when(is_blank_line(), "blank").when(reason == MALFORMED, "malformed")
+    return check_lines(lines).withColumn("outcome", outcome.otherwise("parse_failures"))
+
+
+def failure_counts(lines: DataFrame, warn_every: int = FAILURES_PER_WARNING) -> DataFrame:
+    """Each host's lines by outcome, and the warnings raised at every ``warn_every``-th parse failure."""
+    classified, outcome = line_outcomes(lines), F.col("outcome")
     is_failure = outcome == "parse_failures"
     failed_line = F.when(is_failure, F.col("line_id")).alias("line_id")
     tallies = materialize(classified.groupBy("host", "outcome", failed_line).count())
 
-    outcomes = ("blank", "malformed", "parse_failures", "valid")
     counts = tallies.groupBy("host").agg(
         F.sum("count").alias("lines"),
-        *(F.sum(F.when(outcome == name, F.col("count")).otherwise(0)).alias(name) for name in outcomes),
+        *(F.sum(F.when(outcome == name, F.col("count")).otherwise(0)).alias(name) for name in OUTCOMES),
     )
     earliest = top_rows(tallies.where(is_failure), ["host"], ["line_id"], warn_every)
     first_warnings = earliest.where(F.col("place") == warn_every).select(

@@ -12,6 +12,9 @@ from pyspark.sql.types import (
 
 TEXT, INTEGER, TIME, FLAG = StringType(), LongType(), TimestampType(), BooleanType()
 
+# Where rows and refused input travel together, this column holds the latter, and is null for the former.
+REJECT = "reject"
+
 
 def required(name: str, data_type: DataType) -> StructField:
     """A column that a table refuses to store without a value."""

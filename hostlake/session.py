@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from hostlake.sources import files
 
-# The jobs rely on these: folders and days are UTC, the last of two equal JSON keys wins, stored times
-# carry statistics that filters can use, and a join on a hot key is split over several tasks.
+# The jobs rely on these: folders and days are UTC, the last of two equal JSON keys wins, stored times carry
+# statistics that filters can use, the catalog knows where a table's folders lie, and a hot key is split over tasks.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.hive.manageFilesourcePartitions": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -93,7 +94,7 @@ class Scratch:
 
 def run_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
     """Run independent writes side by side, so that one's last tasks and commit leave no executor idle."""
-    with ThreadPoolExecutor(len(writes)) as pool:
+    with ThreadPoolExecutor(max(len(writes), 1)) as pool:
         for outcome in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
             outcome.result()
 

@@ -1,6 +1,8 @@
 """The few folder operations that tables need, on whichever file system Spark is set up to reach."""
 
-from collections.abc import Callable
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -15,11 +17,52 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that Spark does not treat as hidden; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [name for name in list_matching(spark, folder, "*") if not name.startswith(("_", "."))]
+
+
+def list_matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The sorted relative paths under ``root`` that match a glob. However many they are, they come in one call."""
+    root = qualified(spark, root)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(_matching(spark, root, pattern))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+    return sorted(path.removeprefix(f"{root}/") for path in joined.split("\0") if path)
+
+
+def count_matching(spark: SparkSession, root: str, pattern: str) -> int:
+    """How many paths under ``root`` match a glob."""
+    return len(_matching(spark, root, pattern) or ())
+
+
+def literal(path: str) -> str:
+    """The glob that matches just ``path``."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
+def any_of(paths: Iterable[str]) -> str:
+    """The glob that matches just ``paths``."""
+    return "{" + ",".join(literal(path).replace(",", "\\,") for path in sorted(paths)) + "}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, and absolute."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def last_note(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The number and text of the last of the small files 1, 2, 3 and so on in ``folder``, or 0 and None.
+
+    It is found by bisection, so the folder is never listed.
+    """
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}")
+
+    bound = 1
+    while not is_free(bound):
+        bound *= 2
+    number = bisect_left(range(bound), True, bound // 2 + 1, key=is_free) - 1
+    return number, read_text(spark, f"{folder}/{number}") if number else None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -28,16 +71,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Make a folder that goes away with the application, and return a function that removes it sooner.
-
-    An existing path is refused, never adopted.
-    """
+def make_own_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a folder, and return the function that removes it. An existing path is refused, never adopted."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
 
     def remove() -> None:
         system.delete(location, True)
@@ -46,6 +85,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     return remove
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Like ``make_own_folder``, for a folder that goes away with the application at the latest."""
+    remove = make_own_folder(spark, path)
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+    return remove
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     system, location = _locate(spark, path)
@@ -77,6 +124,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _matching(spark: SparkSession, root: str, pattern: str) -> JavaObject | None:
+    system, location = _locate(spark, f"{literal(root)}/{pattern}")
+    return system.globStatus(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

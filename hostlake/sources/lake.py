@@ -1,42 +1,63 @@
-"""The lake: zstd Parquet under ``source=S/date=YYYY-MM-DD/hour=HH``, and its quarantine."""
+"""The lake: zstd Parquet under ``source=S/date=YYYY-MM-DD/hour=HH``, and its quarantine.
 
+Spark commits every write and finds every file; this module only says which folders make up a table::
+
+    source=S/date=/hour=                          appended in batch, through the cluster's own committer
+    streamed/S/source=S/date=/hour=/micro_batch=  written by Spark's file sink, whose log says which files count
+    rewritten/S/revision=/date=/hour=             the folders that upkeep has moved
+
+A read goes through the session catalog, in which each folder is a partition with a location. Spark therefore lists
+only the folders that a query's filters leave. The catalog ends with the session, so the locations of the moved
+folders are also saved, under ``rewritten/S/locations``.
+"""
+
+import json
 import secrets
-from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import datetime
-from urllib.parse import unquote
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hostlake.functions.clock import folder_columns
-from hostlake.schemas import INTEGER, TEXT, extended, required
+from hostlake.schemas import INTEGER, REJECT, TEXT, extended, optional, required
 from hostlake.session import configure
 from hostlake.sources import files
-from hostlake.sources.archive import Archive
-from hostlake.sources.layout import FOLDER_COLUMNS, conform, list_folders
+from hostlake.sources.layout import FOLDER_COLUMNS, conform, declare_table, folder_name, is_in_folders, list_folders
 from hostlake.sources.tables import empty_table, stream_parquet
 
 # Makes files of a few hundred megabytes. Ingest passes its source's own, smaller limit.
 BULK_ROWS_PER_FILE = 5_000_000
 
-_FINISHED_FILES = "*.parquet"
-_BATCHES = "_batches"
+_SINK_LOG = "_spark_metadata"
+_MICRO_BATCH, _FILE = "micro_batch", "_file"
+_ORIGINAL, _REWRITTEN = "original", "rewritten"
+
+RESERVED_COLUMNS = frozenset(["source", *FOLDER_COLUMNS, "revision", _MICRO_BATCH, _FILE, REJECT])
 
 
 class MixedWriters(RuntimeError):
-    """The table belongs to Spark's streaming file sink, whose readers would not see the files of any other writer."""
+    """Two writers got in each other's way."""
+
+
+class _Move(NamedTuple):
+    """The revision that holds a folder now, and the last micro-batch whose streamed rows went into it."""
+
+    revision: str = _ORIGINAL
+    streamed_through: int = 0
 
 
 @dataclass(frozen=True)
 class LakeTable:
-    """One source's table in a data folder. A file appears only when it is complete.
+    """One source's table in a data folder, filed by the column ``time``. A file appears only when it is complete.
 
-    Batch jobs and one stream may all add files. Hours that upkeep has rewritten lie in an archive under
-    ``rewritten/SOURCE``, and readers take them from there in place of the files that went into them.
+    One stream may write at any time. Batch appends may run beside each other, but not beside upkeep of their folders.
     """
 
     spark: SparkSession
@@ -44,6 +65,9 @@ class LakeTable:
     source: str
     schema: StructType
     max_rows_per_file: int = BULK_ROWS_PER_FILE
+    levels: Sequence[str] = FOLDER_COLUMNS
+    time: str = "ts"
+    sort_by: Sequence[str] = ("host", "ts")
 
     def __post_init__(self) -> None:
         if self.max_rows_per_file <= 0:
@@ -55,104 +79,211 @@ class LakeTable:
         """The table's own folder. Sources differ in schema, so each is read on its own."""
         return f"{self.data_dir}/source={self.source}"
 
-    def append(self, rows: DataFrame, folder_time: str = "ts") -> None:
-        """Store ``rows``, each in the folder of its ``folder_time``.
+    def append(self, rows: DataFrame, folder_time: str | None = None) -> None:
+        """Store ``rows``, each in the folder of its ``folder_time``. Any with a ``reject`` go to the quarantine.
 
         Rebalancing gives a quiet hour one file and spreads a busy hour over as many tasks as it needs.
         """
-        self._write(self._filed(rows, folder_time), self.path)
-
-    def append_batch(self, rows: DataFrame, batch_id: int, folder_time: str = "ts") -> int:
-        """Like ``append``, but once per ``batch_id`` however often it is tried. Returns the rows newly written."""
-        return _append_once(self, self._filed(rows, folder_time), batch_id)
+        if files.exists(self.spark, f"{self.path}/{_SINK_LOG}"):
+            raise MixedWriters(f"{self.path} is kept by another file sink; import it into a new data folder")
+        root, moves = files.qualified(self.spark, self.data_dir), self._moves()[1]
+        locations = {folder: f"{root}/{self._location(folder, move)}" for folder, move in moves.items()}
+        if REJECT in rows.columns:
+            locations["/".join(f"{level}={REJECT}" for level in self.levels)] = f"{root}/rejects/{self.source}"
+        filed = self._filed(rows, folder_time, dict.fromkeys(self.levels, F.lit(REJECT)))
+        options = _append_options() | {"maxRecordsPerFile": self.max_rows_per_file}
+        columns = filed.drop(*self.levels).schema
+        name = declare_table(self.spark, f"{root}/source={self.source}", columns, self.levels, locations, **options)
+        try:
+            filed.hint("rebalance", *self.levels).write.insertInto(name)
+            if moved := {folder for folder, _ in self._moves()[1].items() ^ moves.items()}:
+                if hit := moved & {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}:
+                    raise MixedWriters(f"upkeep moved {sorted(hit)} during an append, whose rows may be missing there")
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def sink(self, stream: DataFrame, folder_time: str | None = None) -> DataStreamWriter:
+        """Like ``append``, for a stream. Spark commits each batch's rows and rejects together, and exactly once."""
+        now = F.current_timestamp()
+        part = F.when(_is_row(stream), self.source).otherwise(_rejects_of(self.source))
+        filed = self._filed(stream, folder_time, folder_columns(now)).withColumn("source", part)
+        stamped = filed.hint("rebalance", "source", *self.levels).withColumn(_MICRO_BATCH, F.unix_millis(now))
+        writer = stamped.writeStream.format("parquet").partitionBy("source", *self.levels, _MICRO_BATCH)
+        return writer.options(path=_sink_path(self), compression="zstd", maxRecordsPerFile=self.max_rows_per_file)
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some folders, with ``date`` and ``hour`` as text."""
-        if not self._rewritten.exists():
-            return self._scan(self.schema, folders)
-        return self._with_rewritten(folders, self._added_files(folders))
-
-    def changed_folders(self) -> set[str]:
-        """The folders that have had files added since they were last rewritten, if ever."""
-        return {name.rpartition("/")[0] for name in self._added_files(None)}
-
-    def file_counts(self, folders: Collection[str]) -> Counter[str]:
-        """How many files a reader has to open in each of ``folders``."""
-        return Counter("/".join(unquote(path).split("/")[-3:-1]) for path in self.read(folders).inputFiles())
-
-    def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the rows of ``folders`` by ``change`` of them, in one step, and return them as they were.
-
-        Ingest may go on meanwhile: a file that arrives during the rewrite simply stays beside its result.
-        """
-        added = self._added_files(folders)
-        before = self._with_rewritten(folders, added)
-        if folders:
-            self._rewritten.replace(change(before), folders, absorbing=added)
-        return before
-
-    def superseded(self) -> list[str]:
-        """Files and folders that no new reader will open; they may be removed while no job is using the table."""
-        absorbed = sorted(self._stored_files(None) & self._rewritten.absorbed())
-        return [f"{self.path}/{name}" for name in absorbed] + self._rewritten.superseded()
+        return self._in_folders(folders).drop(_MICRO_BATCH, _FILE)
 
     def read_range(self, start: datetime, end: datetime, exact_folders: bool = False) -> DataFrame:
         """The rows with ``start <= ts < end``.
 
         Hosts file a whole batch under its first row's hour, so only ``ts`` decides, and Parquet statistics
-        skip the rest. Pass ``exact_folders`` for a table filed by each row's own time to skip folders too.
+        skip the rest. Pass ``exact_folders`` for a table filed by each row's own time to touch no other folders.
         """
-        rows = self.read().where((F.col("ts") >= start) & (F.col("ts") < end))
-        if exact_folders:
-            first, last = (F.concat(*folder_columns(F.lit(bound)).values()) for bound in (start, end))
-            rows = rows.where(F.concat(*FOLDER_COLUMNS).between(first, last))
-        return rows
+        is_within = (F.col(self.time) >= start) & (F.col(self.time) < end)
+        if not exact_folders:
+            return self.read().where(is_within)
+        first, last = (f"date={at.date()}/hour={at:%H}" for at in (start.astimezone(UTC), end.astimezone(UTC)))
+        rows = self._snapshot(lambda folder: first[: len(folder)] <= folder <= last)
+        lowest = "/".join(first.split("/")[: len(self.levels)])
+        return rows.where(folder_name(self.levels).between(lowest, last) & is_within).drop(_MICRO_BATCH, _FILE)
 
     def read_nanoseconds(self) -> DataFrame:
         """Like ``read``, for files whose ``ts`` has nanoseconds; times are rounded down to microseconds."""
-        as_stored = StructType([required("ts", INTEGER) if f.name == "ts" else f for f in self.schema])
-        floored = F.expr("ts div 1000 - if(ts % 1000 < 0, 1, 0)")
-        return self._scan(as_stored, None).withColumn("ts", F.timestamp_micros(floored))
+        return replace(self, schema=with_nanoseconds(self.schema)).read().withColumn("ts", nanoseconds_floored())
+
+    def is_streamed(self) -> bool:
+        """Whether a stream was ever started on the table."""
+        return files.exists(self.spark, f"{_sink_path(self)}/{_SINK_LOG}")
 
     def follow(self) -> DataFrame:
-        """The rows that were ever added, as a stream in which one appears only once it is safely stored."""
-        return stream_parquet(self.spark, self.path, _with_folders(self.schema), pathGlobFilter=_FINISHED_FILES)
+        """What the table's stream has written, as a stream in which a row appears only once it is safely stored."""
+        return _sunk(self, self.schema, self.levels, self.source, streaming=True).select(*self.schema.names)
 
-    @property
-    def _rewritten(self) -> Archive:
-        path, order = f"{self.data_dir}/rewritten/{self.source}", sorted({"host", "ts"} & set(self.schema.names))
-        return Archive(self.spark, path, self.schema, time=None, sort_by=order)
+    def changed_folders(self) -> dict[str, int]:
+        """The folders that got files since they were last rewritten, if ever, and how many pieces each is in.
+
+        Every such file is a piece, and so is all that was rewritten before.
+        """
+        added, moves = self._snapshot().where(~F.col(_FILE).startswith(_REWRITTEN)), self._moves()[1]
+        counts = added.groupBy(*self.levels).agg(F.count_distinct(_FILE).alias("files"))
+        found = counts.select(folder_name(self.levels), "files").collect()
+        return {folder: count + (folder in moves) for folder, count in found}
 
-    def _stored_files(self, folders: Collection[str] | None) -> set[str]:
-        return {"/".join(unquote(path).split("/")[-3:]) for path in self._scan(self.schema, folders).inputFiles()}
+    def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows of ``folders`` by ``change`` of them, in one step, and return them as they were.
+
+        The stream may go on meanwhile: a batch that it stores during the rewrite stays beside the result.
+        """
+        snapshot = self._in_folders(folders)
+        before = snapshot.drop(_MICRO_BATCH, _FILE)
+        if folders:
+            changed = change(before)
+            self._move(changed.withColumns(conform(changed, self.schema)).select(*before.columns), folders, snapshot)
+        return before
 
-    def _added_files(self, folders: Collection[str] | None) -> set[str]:
-        return self._stored_files(folders) - self._rewritten.absorbed()
+    def replace(
+        self, rows: DataFrame, folders: Collection[str] = (), verify: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the folders they fall in, and of the further ``folders``, in one step.
 
-    def _with_rewritten(self, folders: Collection[str] | None, added: Collection[str]) -> DataFrame:
-        return self._rewritten.read(folders).unionByName(self._scan(self.schema, added))
+        ``verify`` is shown the new files first; if it raises, the table stays as it was.
+        """
+        self._move(self._filed(rows), folders, self._snapshot(), verify)
 
-    def _write(self, filed: DataFrame, path: str) -> None:
-        _refuse_sink_table(self)
-        writer = filed.write.options(maxRecordsPerFile=self.max_rows_per_file, **_write_options())
-        writer.parquet(path, mode="append", partitionBy=list(FOLDER_COLUMNS))
+    def superseded(self) -> list[str]:
+        """Folders that no new reader will open; they may be removed while no job is using the table."""
+        moves, rewritten = self._moves()[1], f"rewritten/{self.source}"
+        originals = list_folders(self.spark, self.path, self.levels)
+        revised = list_folders(self.spark, f"{self.data_dir}/{rewritten}", ["revision", *self.levels])
+        unused = [self._location(folder, _Move()) for folder in originals if folder in moves]
+        unused += {f"{rewritten}/{name}" for name in revised} - {self._location(*move) for move in moves.items()}
+        streamed = f"streamed/{self.source}/source={self.source}"
+        for name in list_folders(self.spark, f"{self.data_dir}/{streamed}", [*self.levels, _MICRO_BATCH]):
+            folder, stamp = name.split(f"/{_MICRO_BATCH}=")
+            if int(stamp) <= moves.get(folder, _Move()).streamed_through:
+                unused.append(f"{streamed}/{name}")
+        return [f"{self.data_dir}/{name}" for name in sorted(unused)]
 
-    def _filed(self, rows: DataFrame, folder_time: str) -> DataFrame:
-        folder = [column.alias(name) for name, column in folder_columns(folder_time).items()]
-        return rows.select(*conform(rows, self.schema), *folder).hint("rebalance", *FOLDER_COLUMNS)
+    @property
+    def _saved_moves(self) -> str:
+        return f"{self.data_dir}/rewritten/{self.source}/locations"
+
+    def _moves(self) -> tuple[int, dict[str, _Move]]:
+        number, text = files.last_note(self.spark, self._saved_moves)
+        return number, {folder: _Move(*move) for folder, move in json.loads(text or "{}").items()}
+
+    def _location(self, folder: str, move: _Move) -> str:
+        if move.revision == _ORIGINAL:
+            return f"source={self.source}/{folder}"
+        return f"rewritten/{self.source}/revision={move.revision}/{folder}"
+
+    def _filed(
+        self, rows: DataFrame, folder_time: str | None = None, reject_folder: dict[str, Column] | None = None
+    ) -> DataFrame:
+        """The table's columns, then any ``reject``, then the folder."""
+        columns, own = conform(rows, self.schema), folder_columns(folder_time or self.time)
+        folder = {level: own[level] for level in self.levels}
+        if reject_folder and REJECT in rows.columns:
+            is_row, columns[REJECT] = _is_row(rows), F.col(REJECT)
+            folder = {level: F.when(is_row, own[level]).otherwise(reject_folder[level]) for level in self.levels}
+        return rows.select(*(column.alias(name) for name, column in (columns | folder).items()))
+
+    def _in_folders(self, folders: Collection[str] | None) -> DataFrame:
+        if folders is None:
+            return self._snapshot()
+        wanted = {*folders, *(folder.partition("/")[0] for folder in folders)}
+        return self._snapshot(wanted.__contains__).where(is_in_folders(folders, self.levels))
+
+    def _snapshot(self, keep: Callable[[str], bool] = bool) -> DataFrame:
+        """The rows of at least those folders that pass ``keep``, with their file and, if streamed, micro-batch."""
+        moves, folder = self._moves()[1], [required(level, TEXT) for level in self.levels]
+        schema = extended(self.schema, *folder, optional(_MICRO_BATCH, INTEGER), required(_FILE, TEXT))
+        rows = empty_table(self.spark, schema)
+        current = dict.fromkeys(list_folders(self.spark, self.path, self.levels, keep), _Move()) | moves
+        if current := {name: move for name, move in current.items() if keep(name)}:
+            rows = rows.unionByName(self._catalogued(current), allowMissingColumns=True)
+        if self.is_streamed():
+            streamed = _sunk(self, self.schema, self.levels, self.source)
+            rows = rows.unionByName(streamed.where(F.col(_MICRO_BATCH) > self._streamed_through(moves)))
+        return rows
 
-    def _scan(self, schema: StructType, parts: Collection[str] | None) -> DataFrame:
-        wanted = [self.path] if parts is None else [f"{self.path}/{part}" for part in sorted(parts)]
-        paths = [path for path in wanted if files.exists(self.spark, path)]
-        if not paths:
-            return empty_table(self.spark, _with_folders(schema))
-        reader = self.spark.read.schema(_with_folders(schema))
-        return reader.options(basePath=self.path, pathGlobFilter=_FINISHED_FILES).parquet(*paths)
+    def _catalogued(self, current: dict[str, _Move]) -> DataFrame:
+        """The revision is part of a partition's key, so that a reader from before a move still finds its rows."""
+        root, keys = files.qualified(self.spark, self.data_dir), [*self.levels, "revision"]
+        locations = {
+            f"{folder}/revision={move.revision}": f"{root}/{self._location(folder, move)}"
+            for folder, move in current.items()
+        }
+        name = declare_table(self.spark, f"{root}/source={self.source}", self.schema, keys, locations)
+        rows = self.spark.table(name).withColumn(_FILE, F.col("_metadata.file_name"))
+        return rows.where(is_in_folders(locations, keys) & F.col(_FILE).endswith(".parquet")).drop("revision")
+
+    def _streamed_through(self, moves: dict[str, _Move]) -> Column:
+        """Looked up by day first, because Spark searches a map from its start."""
+        days = defaultdict(dict)
+        for folder, move in moves.items():
+            days[folder.partition("/")[0]][folder] = move.streamed_through
+        lookup = F.from_json(F.lit(json.dumps(days)), "map<string, map<string, bigint>>")
+        return F.coalesce(lookup[folder_name(self.levels[:1])][folder_name(self.levels)], F.lit(0))
+
+    def _move(
+        self,
+        filed: DataFrame,
+        folders: Collection[str],
+        snapshot: DataFrame,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Write a new revision beside the table. It takes effect, all at once, when its locations are saved."""
+        (number, moves), revision = self._moves(), uuid4().hex
+        left = files.any_of(self._location(folder, moves.get(folder, _Move())) for folder in folders)
+        files_left = files.count_matching(self.spark, self.data_dir, f"{left}/*.parquet")
+        newest = snapshot.where(F.col(_MICRO_BATCH).isNotNull()).agg(F.max(_MICRO_BATCH)).first()[0] or 0
+
+        path = f"{self.data_dir}/rewritten/{self.source}/revision={revision}"
+        in_order = filed.hint("rebalance", *self.levels).sortWithinPartitions(*self.levels, *self.sort_by)
+        writer = in_order.write.option("mapreduce.output.basename", _REWRITTEN)
+        writer.parquet(path, partitionBy=list(self.levels), compression="zstd")
+        if verify:
+            verify(self.spark.read.schema(filed.schema).parquet(path))
+        written = set(list_folders(self.spark, path, self.levels))
+        for emptied in set(folders) - written:
+            files.make_folder(self.spark, f"{path}/{emptied}")
+
+        moved = {
+            folder: _Move(revision, max(newest, moves.get(folder, _Move()).streamed_through))
+            for folder in written.union(folders)
+        }
+        files.write_text(self.spark, f"{self._saved_moves}/{number + 1}", json.dumps(moves | moved))
+        if files.count_matching(self.spark, self.data_dir, f"{left}/*.parquet") != files_left:
+            files.write_text(self.spark, f"{self._saved_moves}/{number + 2}", json.dumps(moves))
+            raise MixedWriters(f"{self.path} was appended to during upkeep, which has been taken back")
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Where a source's refused input is kept, intact and with the reason, under ``rejects/SOURCE``."""
+    """A source's refused input, intact and with the reason: under ``rejects/SOURCE``, or beside its streamed rows."""
 
     spark: SparkSession
     data_dir: str
@@ -161,16 +292,13 @@ class Quarantine:
 
     @property
     def path(self) -> str:
-        """The folder of the rejects."""
+        """The folder of the rejects of batch jobs."""
         return f"{self.data_dir}/rejects/{self.source}"
 
     def append(self, rejects: DataFrame) -> None:
         """Store ``rejects``. They are rare, so they are gathered rather than left in a file per task."""
-        self._write(self._gathered(rejects), self.path)
-
-    def append_batch(self, rejects: DataFrame, batch_id: int) -> int:
-        """Like ``append``, but once per ``batch_id`` however often it is tried. Returns the rows newly written."""
-        return _append_once(self, self._gathered(rejects), batch_id)
+        gathered = rejects.select(F.struct(*self.schema.names).alias(REJECT)).hint("rebalance")
+        gathered.write.options(**_append_options()).parquet(self.path, mode="append")
 
     def append_absent(self, rejects: DataFrame) -> None:
         """Store those of ``rejects`` that an earlier run has not stored already."""
@@ -179,57 +307,59 @@ class Quarantine:
 
     def read(self) -> DataFrame:
         """Everything that was refused so far."""
-        if not files.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        rejects = empty_table(self.spark, self._stored_schema)
+        if files.exists(self.spark, self.path):
+            rejects = self.spark.read.schema(self._stored_schema).parquet(self.path)
+        if files.exists(self.spark, f"{_sink_path(self)}/{_SINK_LOG}"):
+            rejects = rejects.union(self._streamed(streaming=False))
+        return rejects.select(f"{REJECT}.*")
+
+    def follow(self) -> DataFrame:
+        """What the source's stream has refused, as a stream."""
+        return self._streamed(streaming=True).select(f"{REJECT}.*")
 
-    def _gathered(self, rejects: DataFrame) -> DataFrame:
-        return rejects.select(*self.schema.names).hint("rebalance")
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([optional(REJECT, self.schema.toNullable())])
 
-    def _write(self, gathered: DataFrame, path: str) -> None:
-        _refuse_sink_table(self)
-        gathered.write.options(**_write_options()).parquet(path, mode="append")
+    def _streamed(self, streaming: bool) -> DataFrame:
+        return _sunk(self, self._stored_schema, FOLDER_COLUMNS, _rejects_of(self.source), streaming).select(REJECT)
 
 
-def has_streamed_batches(table: LakeTable | Quarantine) -> bool:
-    """Whether a stream has ever stored a batch in the table."""
-    return files.exists(table.spark, f"{table.path}/{_BATCHES}")
+def with_nanoseconds(schema: StructType) -> StructType:
+    """The schema under which Spark can read a ``ts`` in nanoseconds, which is as a plain number."""
+    return StructType([required("ts", INTEGER) if field.name == "ts" else field for field in schema])
 
 
-def _append_once(table: LakeTable | Quarantine, rows: DataFrame, batch_id: int) -> int:
-    """A batch is written aside, and its files are then moved in. The emptied folder stays as its receipt.
+def nanoseconds_floored() -> Column:
+    """Such a ``ts`` as a time, rounded down to microseconds."""
+    return F.timestamp_micros(F.expr("ts div 1000 - if(ts % 1000 < 0, 1, 0)"))
+
+
+def _is_row(rows: DataFrame) -> Column:
+    return F.col(REJECT).isNull() if REJECT in rows.columns else F.lit(True)
 
-    A retry that finds a finished write only moves what is left of it, so no row is stored twice or lost.
-    """
-    spark, attempts, written = table.spark, f"{table.path}/{_BATCHES}/{batch_id}", 0
-    earlier = (f"{attempts}/{name}" for name in files.list_names(spark, attempts))
-    staged = next((attempt for attempt in earlier if files.exists(spark, f"{attempt}/_SUCCESS")), None)
-    if not staged:
-        staged, tally = f"{attempts}/{uuid4().hex}", Observation()
-        table._write(rows.observe(tally, F.count("*").alias("rows")), staged)
-        if not (written := tally.get["rows"]):
-            return 0
-    for folder in list_folders(spark, staged) or ["."]:
-        files.make_folder(spark, f"{table.path}/{folder}")
-        for name in files.list_names(spark, f"{staged}/{folder}"):
-            if not files.exists(spark, path := f"{table.path}/{folder}/{name}"):
-                files.publish(spark, f"{staged}/{folder}/{name}", path)
-    return written
-
-
-def _with_folders(schema: StructType) -> StructType:
-    return extended(schema, *(required(name, TEXT) for name in FOLDER_COLUMNS))
-
-
-def _write_options() -> dict[str, str | int]:
-    """Appends share one staging folder by default, so one would publish what a killed one left there."""
-    return {
-        "compression": "zstd",
-        "mapreduce.job.application.attempt.id": secrets.randbits(31),
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    }
 
+def _rejects_of(source: str) -> str:
+    return f"{source}.rejects"
 
-def _refuse_sink_table(table: LakeTable | Quarantine) -> None:
-    if files.exists(table.spark, f"{table.path}/_spark_metadata"):
-        raise MixedWriters(f"{table.path} is kept by a streaming file sink; import it into a new data folder")
+
+def _sink_path(table: LakeTable | Quarantine) -> str:
+    return f"{table.data_dir}/streamed/{table.source}"
+
+
+def _sunk(
+    table: LakeTable | Quarantine, schema: StructType, levels: Sequence[str], part: str, streaming: bool = False
+) -> DataFrame:
+    """One ``part`` of what the file sink has committed. Its log names the files, so no folder is listed."""
+    keys = [*(required(name, TEXT) for name in ("source", *levels)), required(_MICRO_BATCH, INTEGER)]
+    if streaming:
+        stored = stream_parquet(table.spark, _sink_path(table), extended(schema, *keys))
+    else:
+        stored = table.spark.read.schema(extended(schema, *keys)).parquet(_sink_path(table))
+    return stored.withColumn(_FILE, F.col("_metadata.file_name")).where(F.col("source") == part).drop("source")
+
+
+def _append_options() -> dict[str, str | int]:
+    """Appends share one staging folder by default, so one would publish what a killed one left there."""
+    return {"compression": "zstd", "mapreduce.job.application.attempt.id": secrets.randbits(31)}

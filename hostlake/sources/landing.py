@@ -6,88 +6,106 @@ line feeds only. Those of a file outside any host's folder have no host, and so
 A folder's name may spell characters as ``%XX``, the way Spark does when it writes partitions.
 """
 
-import pyarrow.compute as pc
+from collections.abc import Callable
+from contextlib import suppress
+from typing import Literal
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hostlake.schemas import CPU_RAW
-from hostlake.session import configure
+from hostlake.operators.framing import frame_records
+from hostlake.operators.numbering import SPLIT, number_lines
+from hostlake.schemas import CPU_RAW, JOURNAL_RAW
+from hostlake.session import configure, materialize
+from hostlake.sources import files
 from hostlake.sources.tables import FILE_STREAM_OPTIONS
 
-# One id for every byte that a micro-batch may hold.
-IDS_PER_BATCH = FILE_STREAM_OPTIONS["maxBytesPerTrigger"]
+# Whether a file has one record on each line, or is any sequence of JSON values.
+Framing = Literal["lines", "sequence"]
 
 # Names that do not end in .tmp; a glob has no other way to say so.
 _FINISHED_FILES = "{*[!p],*[!m]p,*[!t]mp,*[!.]tmp,p,mp,tmp}"
 
+# The endings by which Spark knows a compressed file.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 # What Spark calls the folder of an empty value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def read_journal_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The output of ``journalctl -o json`` as raw journal lines, numbered in their order of arrival."""
-    return number_lines(scan_journal_exports(spark, landing_dir))
+def read_journal_exports(spark: SparkSession, landing_dir: str, data_dir: str, framing: Framing = "lines") -> DataFrame:
+    """The output of ``journalctl -o json`` as raw journal lines, with ids that no other load of ``data_dir`` has."""
+    return journal_lines(landed_text(spark, landing_dir, framing), claim_load(spark, data_dir), framing)
 
 
 def scan_journal_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each ``host`` and ``line`` without a number, which saves a pass over the files."""
-    return _exports(spark, landing_dir, streaming=False)
+    """Each ``host`` and ``line`` without a number, which saves writing them once."""
+    return _lines(landed_text(spark, landing_dir))
+
+
+def read_cpu_snapshots(spark: SparkSession, landing_dir: str, streaming: bool = False) -> DataFrame:
+    """The files of a landing folder as raw CPU snapshots."""
+    return cpu_snapshots(landed_text(spark, landing_dir, streaming=streaming))
 
 
-def follow_journal_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The same as a stream, whose batches become raw journal lines by ``number_lines``."""
-    return _exports(spark, landing_dir, streaming=True)
+def claim_load(spark: SparkSession, data_dir: str, claimant: str | None = None) -> int:
+    """The number of a new load into a data folder. If ``claimant`` also had the last, this is a retry of it."""
+    claimant = claimant or uuid4().hex
+    while True:
+        number, holder = files.last_note(spark, f"{data_dir}/loads")
+        if holder == claimant:
+            return number
+        with suppress(FileExistsError):
+            files.write_text(spark, f"{data_dir}/loads/{number + 1}", claimant)
 
 
-def number_lines(exports: DataFrame, batch_id: int = 0) -> DataFrame:
-    """Give each line a ``line_id`` that rises with its batch, landing time, path and place in the file.
+def landed_text(
+    spark: SparkSession, paths: str | list[str], framing: Framing = "lines", streaming: bool = False
+) -> DataFrame:
+    """Each line as ``value``, or for a ``sequence`` each piece between opening braces, and where it comes from.
 
-    A first pass counts the lines of each split of a file. Those counts are as many as the entries of the file
-    listing that Spark holds anyway. The ids do not depend on how files are split, so a retry gives the same.
+    That is its ``host``, the columns of ``SPLIT``, and the ``plain_size`` of a file that is not compressed.
     """
-    split = ["landed_at", "path", "split_start"]
-    placed = exports.withColumn("place", F.monotonically_increasing_id())
-    counts = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last_place")).toArrow()
-    counts = counts.sort_by([(name, "ascending") for name in split])
-    last_ids = pc.cumulative_sum(counts["lines"])
-    shifts = counts.select(split).append_column("shift", pc.subtract(last_ids, counts["last_place"]))
-    line_id = F.col("place") + F.col("shift") + batch_id * IDS_PER_BATCH
-    shifted = placed.join(exports.sparkSession.createDataFrame(shifts), split)
-    return shifted.select(line_id.alias("line_id"), "host", "landed_at", "line")
+    configure(spark)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
+    separator = "\n" if framing == "lines" else "{"
+    text = reader.text(paths, lineSep=separator, pathGlobFilter=_FINISHED_FILES, recursiveFileLookup=True)
+    file = F.col("_metadata")
+    return text.select(
+        host_of_file(),
+        file["file_modification_time"].alias("landed_at"),
+        file["file_path"].alias("path"),
+        file["file_block_start"].alias("split_start"),
+        F.when(~file["file_name"].rlike(_COMPRESSED), file["file_size"]).alias("plain_size"),
+        "value",
+    )
 
 
-def read_cpu_snapshots(spark: SparkSession, landing_dir: str, streaming: bool = False) -> DataFrame:
-    """JSON lines with ``boot_id``, ``ts`` (RFC 3339) and ``stat`` as raw CPU snapshots.
+def journal_lines(
+    text: DataFrame, load: int, framing: Framing = "lines", pin: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """One load of ``landed_text`` as raw journal lines, numbered in their order of arrival."""
+    if framing == "sequence":
+        return frame_records(text, load, pin)
+    return number_lines(_lines(text), load, pin).select(*JOURNAL_RAW.names)
+
+
+def cpu_snapshots(text: DataFrame) -> DataFrame:
+    """``landed_text`` of JSON lines with ``boot_id``, ``ts`` (RFC 3339) and ``stat`` as raw CPU snapshots.
 
     A line that cannot be decoded keeps its text in ``stat`` and has no boot or time, so it is quarantined.
     """
     envelope = StructType([field for field in CPU_RAW if field.name != "host"])
-    lines = _landed_lines(spark, landing_dir, streaming).where(F.btrim("value", F.lit(" \r")) != "")
-    decoded = lines.select(_host(), "value", F.inline(F.array(F.from_json("value", envelope))))
+    lines = text.where(F.btrim("value", F.lit(" \r")) != "")
+    decoded = lines.select("host", "value", F.inline(F.array(F.from_json("value", envelope))))
     is_whole = F.col("boot_id").isNotNull() & F.col("ts").isNotNull()
     stat = F.when(is_whole, F.col("stat")).otherwise(F.col("value"))
     return decoded.select("host", "boot_id", "ts", stat.alias("stat"))
 
 
-def _exports(spark: SparkSession, landing_dir: str, streaming: bool) -> DataFrame:
-    text = F.col("value")
-    return _landed_lines(spark, landing_dir, streaming).select(
-        _host(),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
-    )
-
-
-def _landed_lines(spark: SparkSession, landing_dir: str, streaming: bool) -> DataFrame:
-    configure(spark)
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
-    return reader.text(landing_dir, lineSep="\n", pathGlobFilter=_FINISHED_FILES, recursiveFileLookup=True)
-
-
-def _host() -> Column:
+def host_of_file() -> Column:
     """Taken from the path, since a stream that starts on an empty folder discovers no partition column."""
     encoded = F.regexp_extract("_metadata.file_path", r".*/host=([^/]+)/", 1)
     # The path is a URI, so the folder's own escapes are escaped once more.
@@ -95,6 +113,12 @@ def _host() -> Column:
     return F.when(encoded == _EMPTY_NAME, "").when(encoded != "", name).alias("host")
 
 
+def _lines(text: DataFrame) -> DataFrame:
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return text.select("host", *SPLIT, line.alias("line"))
+
+
 def _unescaped(text: Column) -> Column:
     """Decode each ``%XX``. A plus, or a percent sign that starts no escape, stands for itself."""
     plain_percents = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")

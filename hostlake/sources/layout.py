@@ -1,43 +1,111 @@
-"""What all time-partitioned tables share: their folders, and the check of the rows that they are given."""
+"""The folders of time-partitioned tables, and how Spark's session catalog is told where each of them lies."""
 
-from collections.abc import Sequence
+import hashlib
+import threading
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hostlake.functions.clock import HOUR, folder_columns, window_start
+from hostlake.schemas import REJECT
 from hostlake.sources import files
 
 FOLDER_COLUMNS = ("date", "hour")
 
+_DECLARING = threading.Lock()
+
 
 class SchemaMismatch(TypeError):
     """Rows were offered to a table whose columns they do not have."""
 
 
-def conform(rows: DataFrame, schema: StructType) -> list[Column]:
-    """The columns of ``schema``, checked: types now, and required values as the rows are written."""
+def conform(rows: DataFrame, schema: StructType) -> dict[str, Column]:
+    """The columns of ``schema``, checked: types now, and required values as the rows are written.
+
+    In a row with a ``reject``, all of them are null.
+    """
     offered = {field.name: field.dataType for field in rows.schema}
     lacking = [field.simpleString() for field in schema if offered.get(field.name) != field.dataType]
     if lacking:
         raise SchemaMismatch(f"rows lack {', '.join(lacking)}; they have {rows.schema.simpleString()}")
 
     def checked(name: str) -> Column:
-        return F.coalesce(F.col(name), F.raise_error(f"required column {name} is null")).alias(name)
+        return F.coalesce(F.col(name), F.raise_error(f"required column {name} is null"))
+
+    columns = {field.name: F.col(field.name) if field.nullable else checked(field.name) for field in schema}
+    is_row = F.col(REJECT).isNull()
+    return {name: F.when(is_row, column) for name, column in columns.items()} if REJECT in offered else columns
+
+
+def folder_name(levels: Sequence[str] = FOLDER_COLUMNS) -> Column:
+    """The relative path of a stored row's folder."""
+    return F.expr(_folder_name(levels))
 
-    return [F.col(field.name) if field.nullable else checked(field.name) for field in schema]
 
+def is_in_folders(folders: Collection[str], levels: Sequence[str] = FOLDER_COLUMNS) -> Column:
+    """Whether a stored row lies in one of ``folders``. Spark decides this per folder, before it lists any."""
+    names = ", ".join(map(_quoted, folders))
+    return F.expr(f"{_folder_name(levels)} IN ({names})") if folders else F.lit(False)
 
-def folders_of(rows: DataFrame) -> set[str]:
+
+def folders_holding(stored: DataFrame, levels: Sequence[str] = FOLDER_COLUMNS) -> set[str]:
+    """The folders in which some stored rows lie."""
+    return {name for (name,) in stored.select(*levels).distinct().select(folder_name(levels)).collect()}
+
+
+def folders_of(rows: DataFrame, time: str = "ts") -> set[str]:
     """The folders in which ``rows`` belong, as relative paths: one name per hour, however many rows."""
-    hours = rows.groupBy(window_start("ts", HOUR)).agg(F.min("ts").alias("ts"))
-    return {f"date={date}/hour={hour}" for date, hour in hours.select(*folder_columns("ts").values()).collect()}
+    hours = rows.groupBy(window_start(time, HOUR)).agg(F.min(time).alias("ts"))
+    return {name for (name,) in hours.withColumns(folder_columns("ts")).select(folder_name()).collect()}
+
+
+def list_folders(
+    spark: SparkSession, root: str, levels: Sequence[str] = FOLDER_COLUMNS, keep: Callable[[str], bool] = bool
+) -> list[str]:
+    """The partition folders under ``root``, as relative paths. A folder that fails ``keep`` is not looked into."""
+    folders = list(filter(keep, files.list_matching(spark, root, f"{levels[0]}=*")))
+    for level in levels[1:]:
+        if folders:
+            folders = list(filter(keep, files.list_matching(spark, root, f"{files.any_of(folders)}/{level}=*")))
+    return folders
+
+
+def declare_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    levels: Sequence[str],
+    locations: Mapping[str, str],
+    **options: str | int,
+) -> str:
+    """Make sure that the catalog has an external Parquet table whose folders lie at ``locations``, and name it.
+
+    Paths must be qualified. The entry holds no data and can be made again at any time, so the catalog that every
+    session has in memory will do.
+    """
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    keys = ", ".join(f"{level} string" for level in levels)
+    settings = ", ".join(f"{_quoted(key)} {_quoted(str(value))}" for key, value in (options | {"path": path}).items())
+    definition = f"({columns}) USING parquet OPTIONS ({settings}) PARTITIONED BY ({keys})"
+    name = f"spark_catalog.default.hostlake_{hashlib.sha256(definition.encode()).hexdigest()[:24]}"
+    with _DECLARING:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+    if locations:
+        partitions = (f"PARTITION ({_spec(folder)}) LOCATION {_quoted(at)}" for folder, at in locations.items())
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+    return name
+
+
+def _folder_name(levels: Sequence[str]) -> str:
+    return "concat(" + ", '/', ".join(f"'{level}=', `{level}`" for level in levels) + ")"
+
+
+def _spec(folder: str) -> str:
+    parts = (part.split("=", 1) for part in folder.split("/"))
+    return ", ".join(f"{level} = {_quoted(value)}" for level, value in parts)
 
 
-def list_folders(spark: SparkSession, root: str, levels: Sequence[str] = FOLDER_COLUMNS) -> list[str]:
-    """The partition folders that exist under ``root``, as relative paths."""
-    names = [name for name in files.list_names(spark, root) if name.startswith(f"{levels[0]}=")]
-    if len(levels) == 1:
-        return names
-    return [f"{name}/{rest}" for name in names for rest in list_folders(spark, f"{root}/{name}", levels[1:])]
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -86,7 +86,7 @@ class VersionedTable:
         steps = list(self._current_steps(before))
         rows = self._scan(steps)
         if keys_of is not None:
-            rows = join_null_safe(rows, keys_of.select(*self.key), self.key, "semi")
+            rows = join_null_safe(rows, keys_of.select(*self.key).distinct(), self.key, "semi")
         return (self._newest(rows) if self.key and len(steps) > 1 else rows).drop(_VERSION)
 
     def changes(self, version: int) -> DataFrame:

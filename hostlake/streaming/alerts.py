@@ -10,6 +10,7 @@ from hostlake.functions.telemetry import is_error
 from hostlake.schemas import INTEGER, JOURNAL, TEXT, TIME, required
 from hostlake.sources.tables import read_table
 from hostlake.sources.versioned import VersionedTable
+from hostlake.streaming.appends import BatchAppends
 from hostlake.streaming.queries import Monitor, batch_writer, start
 from hostlake.streaming.replay import replay
 
@@ -17,13 +18,13 @@ HOST_TOTALS = StructType([required("host", TEXT), required("delivered", INTEGER)
 
 
 class AlertSink:
-    """Stores a batch's errors, then adds its rows to each host's totals.
+    """Stores a batch's errors under their hours, then adds its rows to each host's totals.
 
     Both writes carry the batch id, so a batch that is delivered again only completes what is missing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.alerts = VersionedTable(spark, f"{folder}/alerts", JOURNAL)
+        self.alerts = BatchAppends(spark, folder, "alerts", JOURNAL)
         self.totals = VersionedTable(spark, f"{folder}/totals", HOST_TOTALS, key=["host"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -11,16 +11,14 @@ from pyspark.sql.types import StructType
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE, Source, rejects_of
 from hostlake.functions.json_values import quoted_integer_of
 from hostlake.operators.batching import Limits
-from hostlake.operators.events import UNREGISTERED, merge_sources, route, routed_schema, unrouted
+from hostlake.operators.events import merge_sources, route, routed_schema
 from hostlake.operators.ordering import by_range, with_row_number
-from hostlake.operators.parsing import MEMBERS, Parsed, member, with_evaluated, with_members
+from hostlake.operators.parsing import Parsed, member, reject_of, with_evaluated, with_members
 from hostlake.schemas import CPU, INTEGER, JOURNAL, SOURCE_EVENTS, optional, required
-from hostlake.session import run_together
-from hostlake.sources.lake import Quarantine
 from hostlake.sources.tables import stream_table
 from hostlake.streaming.ingest import work_settings
 from hostlake.streaming.pipeline import Pipeline
-from hostlake.streaming.queries import start
+from hostlake.streaming.router import unregistered_events
 from hostlake.streaming.settings import Settings
 
 REFUSED_EVENTS = rejects_of(SOURCE_EVENTS)
@@ -46,12 +44,8 @@ def gauge_source(name: str, readings: Sequence[str], extras: Sequence[str] = (),
         decoded = with_members(events.where(F.col("source") == name), "payload")
         typed = with_evaluated(decoded, **{value.name: quoted_integer_of(member(value.name)) for value in values})
         reason = F.coalesce(*(F.when(F.col(key).isNull(), f"bad_{key}") for key in readings))
-        classified = typed.drop(MEMBERS).withColumn("reject_reason", reason)
-        return Parsed(
-            rows=classified.where("reject_reason IS NULL").select(*schema.names),
-            rejects=classified.where("reject_reason IS NOT NULL").select(*events.columns, "reject_reason"),
-            classified=classified,
-        )
+        checked = typed.withColumn("reject_reason", reason)
+        return Parsed.of(checked.select(*schema.names, reject_of(*events.columns, "reject_reason")))
 
     return Source(name, schema, REFUSED_EVENTS, parse, limits, arrival="event_no")
 
@@ -63,20 +57,9 @@ BUILT_IN_ROUTES = (
 MEMORY_SOURCE = gauge_source("memory", ["total_kb", "free_kb"], ["swap_kb"], Limits(50_000, timedelta(minutes=2)))
 
 
-def unregistered_events(spark: SparkSession, data_dir: str) -> Quarantine:
-    """Where the events that no source claimed are reported."""
-    return Quarantine(spark, data_dir, UNREGISTERED, REFUSED_EVENTS)
-
-
 def drain_channel(events: DataFrame, sources: Sequence[Source], settings: Settings) -> None:
     """Store each source's events of a stream in its table, and report those that belong to none."""
-    spark = events.sparkSession
-    pipeline = Pipeline(spark, settings)
-    for source in sources:
-        pipeline.register(source, events.where(F.col("source") == source.name))
-    strays = unrouted(events, [source.name for source in sources])
-    report = strays.writeStream.foreachBatch(unregistered_events(spark, settings.data_dir).append_batch)
-    run_together(spark, pipeline.drain, start(report, f"{settings.state_dir}/{UNREGISTERED}").awaitTermination)
+    Pipeline(events.sparkSession, settings).register_channel(events, sources).drain()
 
 
 def event_outcomes(spark: SparkSession, routes: Sequence[Source], data_dir: str) -> DataFrame:
@@ -86,8 +69,8 @@ def event_outcomes(spark: SparkSession, routes: Sequence[Source], data_dir: str)
     stored = tables.withColumn("ts", F.col("event_ts")).select(*envelope)
     placed = with_row_number(*by_range(stored, ["host", "source"], "event_no"), "place")
 
-    quarantines = [source.quarantine(spark, data_dir) for source in routes] + [unregistered_events(spark, data_dir)]
-    refused = reduce(DataFrame.union, (quarantine.read() for quarantine in quarantines))
+    quarantined = (source.quarantine(spark, data_dir).read() for source in routes)
+    refused = reduce(DataFrame.union, quarantined, unregistered_events(spark, data_dir))
     return placed.select(*envelope, F.lit("stored").alias("outcome"), "place").unionByName(
         refused.select(*envelope, F.col("reject_reason").alias("outcome")), allowMissingColumns=True
     )

@@ -1,4 +1,4 @@
-"""Stores a stream as hosts do: in batches cut by size or age, each filed under the hour of its first row."""
+"""Cuts a stream as hosts do: into batches by size or age, each to be filed under the hour of its first row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,32 +26,28 @@ _BATCH_KEY = ["host", "batch_no"]
 
 
 class HostLayout:
-    """Appends micro-batches to a source's ``batched_table``. Where the stream cuts them makes no difference.
+    """Makes rows fit a source's ``batched_table``. Where the stream cuts its micro-batches makes no difference.
 
     A batch's folder is known from its first row on, so no row waits for its batch to close. One row per host, which
     describes its open batch, is all that is carried from one micro-batch to the next.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, data_dir: str, state_dir: str) -> None:
+    def __init__(self, spark: SparkSession, source: Source, state_dir: str) -> None:
         self._source = source
-        self._table = source.batched_table(spark, data_dir)
         self._open = VersionedTable(spark, f"{state_dir}/batches/{source.name}", OPEN_BATCHES, key=["host"])
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> int:
-        """Store ``rows``, once per ``batch_id`` however often it is tried. Returns the rows newly written."""
+    def cut(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        """Add to the rows of a micro-batch their ``batch_no``, and as ``batch_ts`` the time of that batch's first."""
         source, was_open = self._source, self._open.read(before=batch_id)
-        with Scratch() as scratch:
-            cut = scratch.write(
-                batches_by_count_and_age(
-                    rows, source.limits, ROWS_PER_BLOCK, source.arrival, source.arrived_at, was_open, scratch.write
-                )
+        cut = scratch.write(
+            batches_by_count_and_age(
+                rows, source.limits, ROWS_PER_BLOCK, source.arrival, source.arrived_at, was_open, scratch.write
             )
-            batches = self._batches(cut, was_open)
-            filed = cut.join(batches.select(*_BATCH_KEY, "batch_ts"), _BATCH_KEY)
-            written = self._table.append_batch(filed, batch_id, folder_time="batch_ts")
-            newest = batches.groupBy("host").agg(F.max_by(F.struct(*OPEN_BATCHES.names), "batch_no").alias("batch"))
-            self._open.upsert(newest.select("batch.*"), batch_id)
-        return written
+        )
+        batches = self._batches(cut, was_open)
+        newest = batches.groupBy("host").agg(F.max_by(F.struct(*OPEN_BATCHES.names), "batch_no").alias("batch"))
+        self._open.upsert(newest.select("batch.*"), batch_id)
+        return cut.join(batches.select(*_BATCH_KEY, "batch_ts"), _BATCH_KEY)
 
     def _batches(self, cut: DataFrame, was_open: DataFrame) -> DataFrame:
         """The batches that ``cut`` touches, each together with its part in earlier micro-batches."""

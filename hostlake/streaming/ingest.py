@@ -10,19 +10,26 @@ from pyspark.sql import functions as F
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE, Source
 from hostlake.functions.telemetry import is_error, is_host_total
 from hostlake.operators.cursors import Start, after_cursors
+from hostlake.operators.framing import CONTINUED
 from hostlake.operators.journal import is_blank_line, valid_lines
 from hostlake.operators.ordering import by_seqnum, with_row_number
-from hostlake.operators.parsing import Parsed
 from hostlake.plans.ingest.incremental import CursorStore
 from hostlake.plans.ingest.layout import is_spilled
-from hostlake.session import work_folder
-from hostlake.sources.landing import follow_journal_exports, number_lines, read_cpu_snapshots
-from hostlake.sources.tables import read_table, stream_table
-from hostlake.streaming.pipeline import DRAIN_ATTEMPTS, Pipeline, Preparation
-from hostlake.streaming.queries import BatchSink
+from hostlake.schemas import JOURNAL_CURSORS, RECORD_KEY
+from hostlake.session import Scratch, work_folder
+from hostlake.sources.landing import claim_load, cpu_snapshots, journal_lines, landed_text
+from hostlake.sources.manifests import Manifests
+from hostlake.sources.tables import read_table, read_tables, stream_table
+from hostlake.streaming.overlaps import StoredRanges
+from hostlake.streaming.pipeline import Pipeline
+from hostlake.streaming.queries import BatchSink, Input
 from hostlake.streaming.replay import deliveries
+from hostlake.streaming.runner import DRAIN_ATTEMPTS
 from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
 from hostlake.streaming.starts import StartPoints
+from hostlake.streaming.store import Step
+
+_FATES = ("stored", "skipped")
 
 
 def cursor_sink(spark: SparkSession, state_dir: str) -> BatchSink:
@@ -30,34 +37,50 @@ def cursor_sink(spark: SparkSession, state_dir: str) -> BatchSink:
     return lambda stored, _: CursorStore(spark, state_dir).advance(stored)
 
 
-def resuming(source: Source, cursors: CursorStore, start: Start) -> Source:
-    """The journal ``source``, storing only the records that lie after their sequence's cursor."""
+def resuming(cursors: CursorStore, start: Start) -> Step:
+    """The step that keeps only the records that lie after their sequence's cursor."""
 
-    def parse(lines: DataFrame) -> Parsed:
-        parsed = source.parse(lines)
+    def select(records: DataFrame, *_: object) -> DataFrame:
         if start == "latest":
             # The backlog of a new sequence is to be skipped, so its cursor may be saved before anything is stored.
-            cursors.advance(parsed.rows.join(cursors.positions(), "seqnum_id", "anti"))
-        return replace(parsed, rows=after_cursors(parsed.rows, cursors.positions()))
+            cursors.advance(records.join(cursors.positions(), "seqnum_id", "anti"))
+        return after_cursors(records, cursors.positions())
 
-    return replace(source, parse=parse)
+    return select
 
 
 def register_journal(
     pipeline: Pipeline,
-    settings: Settings,
-    lines: DataFrame,
+    lines: Input,
     source: Source = JOURNAL_SOURCE,
-    prepare: Preparation | None = None,
+    prepare: Step | None = None,
+    history: DataFrame | None = None,
 ) -> Pipeline:
-    """Add a stream of journal lines that starts or resumes as ``settings`` say, and saves cursors after its rows."""
-    spark, own, set_up = lines.sparkSession, settings.sources.get(source.name, SourceSettings()), None
+    """Add a stream of journal lines that starts or resumes as the settings say, and saves cursors after its rows.
+
+    ``history`` holds records that are stored elsewhere. Like those in the table, they show how far each sequence has
+    come, and count as overlaps if they land again.
+    """
+    spark, settings = pipeline.spark, pipeline.settings
+    own, table = settings.of(source.name), source.table(spark, settings.data_dir)
+    starts, ranges = StartPoints(spark, settings.state_dir), StoredRanges(spark, settings.state_dir)
+
+    def stored() -> DataFrame:
+        parts = [table.read()] if history is None else [table.read(), history]
+        return reduce(DataFrame.union, (part.select(*RECORD_KEY, "cursor") for part in parts))
+
+    def set_up() -> None:
+        if own.uses_cursors:
+            starts.fix(own, lambda: stored().select(*JOURNAL_CURSORS.names).union(starts.backlog_tails(lines, prepare)))
+        if own.drop_overlaps:
+            ranges.seed(stored())
+
+    select = ranges.select_new if own.drop_overlaps else None
     if own.resume:
-        source = resuming(source, CursorStore(spark, settings.state_dir), own.resume)
-    elif own.start_at != "beginning":
-        starts = StartPoints(spark, settings.state_dir)
-        source, set_up = starts.applied_to(source), partial(starts.fix, lines if own.start_at == "tail" else None)
-    return pipeline.register(source, lines, cursor_sink(spark, settings.state_dir), prepare, set_up)
+        select = resuming(CursorStore(spark, settings.state_dir), own.resume)
+    elif own.uses_cursors:
+        source = starts.applied_to(source)
+    return pipeline.register(source, lines, cursor_sink(spark, settings.state_dir), prepare, select, set_up)
 
 
 def landing_pipeline(spark: SparkSession, settings: Settings) -> Pipeline:
@@ -70,14 +93,40 @@ def landing_pipeline(spark: SparkSession, settings: Settings) -> Pipeline:
         if not own.landing_dir:
             raise SettingsError(f"source {name} needs a landing_dir")
         if name == "journal":
-            register_journal(pipeline, settings, follow_journal_exports(spark, own.landing_dir), prepare=number_lines)
-        elif own.resume or own.start_at != "beginning":
-            raise SettingsError(f"source {name} has no cursors to resume from")
+            register_journal(pipeline, _landings(spark, own), prepare=partial(_landed_lines, settings))
+        elif own.uses_cursors or own.drop_overlaps or own.framing != "lines":
+            raise SettingsError(f"source {name} has no cursors, overlaps or framing to set")
+        elif own.manifest_dir:
+            pipeline.register(CPU_SOURCE, _landings(spark, own), prepare=partial(_announced_snapshots, own))
         else:
-            pipeline.register(CPU_SOURCE, read_cpu_snapshots(spark, own.landing_dir, streaming=True))
+            pipeline.register(CPU_SOURCE, cpu_snapshots(_landings(spark, own)))
     return pipeline
 
 
+def _landings(spark: SparkSession, own: SourceSettings) -> Input:
+    """What a source follows: the text of its landing folder, or just the names that its manifests announce."""
+    if own.manifest_dir:
+        return Manifests(spark, own.landing_dir, own.manifest_dir).follow
+    return landed_text(spark, own.landing_dir, own.framing, streaming=True)
+
+
+def _text_of(own: SourceSettings, landings: DataFrame) -> DataFrame:
+    if not own.manifest_dir:
+        return landings
+    spark = landings.sparkSession
+    return landed_text(spark, Manifests(spark, own.landing_dir, own.manifest_dir).paths(landings), own.framing)
+
+
+def _landed_lines(settings: Settings, landings: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+    own = settings.of("journal")
+    load = claim_load(landings.sparkSession, settings.data_dir, f"batch {batch_id} of {settings.state_dir}")
+    return journal_lines(_text_of(own, landings), load, own.framing, scratch.write)
+
+
+def _announced_snapshots(own: SourceSettings, names: DataFrame, *_: object) -> DataFrame:
+    return cpu_snapshots(_text_of(own, names))
+
+
 def work_settings(spark: SparkSession) -> Settings:
     """Settings with new work folders for data and state."""
     return Settings(work_folder(spark, "data"), work_folder(spark, "state"))
@@ -124,26 +173,41 @@ def describe_sequences(journal: DataFrame, positions: DataFrame) -> DataFrame:
 
 def describe_starts(lines: DataFrame, settings: Settings) -> DataFrame:
     """For each sequence among the streamed ``lines``: where it started, what was stored, and its saved position."""
+    sequences = _sequence_accounts(lines, settings).where(F.col("stored") + F.col("skipped") > 0)
+    saved = F.col("final_seqnum").alias("saved_seqnum")
+    return sequences.select("seqnum_id", "start_mode", "start_seqnum", *_FATES, "first_ts", "last_ts", saved)
+
+
+def describe_cursor_checks(lines: DataFrame, settings: Settings) -> DataFrame:
+    """For each sequence with a cursor or among the streamed ``lines``: whether it was stale, and what followed."""
+    sequences = _sequence_accounts(lines, settings)
+    concerned = sequences.where(F.col("saved_seqnum").isNotNull() | (F.col("stored") + F.col("skipped") > 0))
+    check = ("saved_seqnum", "head_seqnum", "stale")
+    return concerned.select("seqnum_id", *check, "start_seqnum", *_FATES, "final_seqnum")
+
+
+def _sequence_accounts(lines: DataFrame, settings: Settings) -> DataFrame:
     spark = lines.sparkSession
     starts = StartPoints(spark, settings.state_dir).read().withColumnRenamed("seqnum", "start_seqnum")
-    saved = CursorStore(spark, settings.state_dir).positions().withColumnRenamed("seqnum", "saved_seqnum")
+    saved = CursorStore(spark, settings.state_dir).positions().withColumnRenamed("seqnum", "final_seqnum")
     stored = JOURNAL_SOURCE.table(spark, settings.data_dir).read().groupBy("seqnum_id").agg(*_stored_span())
-    sequences = valid_lines(lines).groupBy("seqnum_id").count()
-    for known in (starts, saved, stored):
-        sequences = sequences.join(known.drop("cursor"), "seqnum_id", "left")
-    skipped = (F.col("count") - F.col("stored")).alias("skipped")
-    return sequences.fillna({"start_mode": "new", "stored": 0}).select(
-        "seqnum_id", "start_mode", "start_seqnum", "stored", skipped, "first_ts", "last_ts", "saved_seqnum"
-    )
+    sequences = valid_lines(lines).groupBy("seqnum_id").count().join(starts.drop("cursor"), "seqnum_id", "full")
+    for known in (saved, stored):
+        sequences = sequences.join(known, "seqnum_id", "left")
+    filled = sequences.fillna({"start_mode": "new", "stale": False, "count": 0, "stored": 0})
+    return filled.withColumn("skipped", F.col("count") - F.col("stored"))
 
 
-def trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every line that a host sent, by its ``place`` from 1 in the host's order of arrival."""
-    values = ["seqnum_id", "seqnum", "ts", "message"]
+def trace_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """What became of every line that a host sent, by its ``place`` from 1 in the host's order of arrival.
+
+    Stored lines show their sequence, time and further ``columns``. The rest of a damaged file counts as one line.
+    """
+    values = ["seqnum_id", "seqnum", "ts", *columns]
     stored = JOURNAL_SOURCE.table(spark, data_dir).read().select("host", "line_id", *values)
     refused = JOURNAL_SOURCE.quarantine(spark, data_dir).read().select("host", "line_id", "reject_reason")
-    lines = stored.unionByName(refused, allowMissingColumns=True).dropna(subset=["host", "line_id"])
-    placed = with_row_number(lines, by_seqnum("host", position="line_id"), "place")
+    lines = stored.unionByName(refused.where(F.col("reject_reason") != CONTINUED), allowMissingColumns=True)
+    placed = with_row_number(lines.dropna(subset=["host", "line_id"]), by_seqnum("host", position="line_id"), "place")
     return placed.select("host", "place", "reject_reason", *values)
 
 
@@ -189,6 +253,17 @@ def journal_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_sequences(stored, CursorStore(spark, settings.state_dir).positions())
 
 
+def journal_overlap_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed lines with two restarts, storing each record that history lacks once, however late it is."""
+    stored = JOURNAL_SOURCE.table(spark, _ingest_without_overlaps(spark, tables_dir).data_dir).read()
+    return stored.select("line_id", *RECORD_KEY, "cursor", "ts", "priority", "message")
+
+
+def journal_stored_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do the same, and list the ranges of sequence numbers by which the stream knows what is stored."""
+    return StoredRanges(spark, _ingest_without_overlaps(spark, tables_dir).state_dir).read()
+
+
 def cpu_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the CPU snapshots in time order, with a restart midway, and describe the stored table."""
     return describe_cpu_hours(_ingest_snapshots(spark, tables_dir, F.unix_micros("ts")))
@@ -236,6 +311,14 @@ def stream_timed_flush(spark: SparkSession, tables_dir: str, max_age: timedelta
     return flushed
 
 
+def _ingest_without_overlaps(spark: SparkSession, tables_dir: str) -> Settings:
+    settings = replace(work_settings(spark), sources={"journal": SourceSettings(drop_overlaps=True)})
+    history, landed = read_tables(spark, tables_dir, "journal_lake", "journal_raw")
+    for lines in deliveries(landed, count=3, order=F.col("line_id")):
+        register_journal(Pipeline(spark, settings), lines, history=history).drain()
+    return settings
+
+
 def _ingest_snapshots(spark: SparkSession, tables_dir: str, order: Column) -> DataFrame:
     settings = work_settings(spark)
     for snapshots in deliveries(read_table(spark, tables_dir, "cpu_raw"), order=order):

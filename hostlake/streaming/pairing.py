@@ -19,7 +19,7 @@ from hostlake.session import cached
 from hostlake.sources.lake import LakeTable
 from hostlake.sources.layout import folders_of
 from hostlake.sources.tables import read_tables
-from hostlake.sources.versioned import VersionedTable
+from hostlake.streaming.appends import BatchAppends
 from hostlake.streaming.queries import Monitor, start
 from hostlake.streaming.replay import replay
 
@@ -51,7 +51,8 @@ def watch_errors_with_samples(
     samples = cpu.where(is_host_total()).select(*SNAPSHOT_KEY, *_SAMPLE_VALUES)
     both = merge_sources({"journal": errors, "cpu": samples}).withColumnRenamed("source", "side")
     seen = LakeTable(journal.sparkSession, folder, "seen", both.schema)
-    pairs = VersionedTable(journal.sparkSession, f"{folder}/pairs", pair_errors_with_samples(errors, samples).schema)
+    schema = pair_errors_with_samples(errors, samples).schema
+    pairs = BatchAppends(journal.sparkSession, folder, "pairs", schema, time="error_ts")
 
     def pair(error_rows: DataFrame, sample_rows: DataFrame) -> DataFrame:
         return pair_errors_with_samples(error_rows.where("side = 'journal'"), sample_rows.where("side = 'cpu'"), reach)

@@ -1,42 +1,23 @@
 """Runs any number of sources into one data folder.
 
-Each source has a streaming query of its own, so one that fails or falls behind holds up no other. A batch is
-parsed once. Its rows and rejects are stored under its id, and so exactly once however often it is attempted.
+Each source has streaming queries of its own, so one that fails or falls behind holds up no other.
 """
 
-import logging
-import math
-import threading
 import time
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
-from datetime import timedelta
+from dataclasses import replace
+from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from hostlake.catalog import Source
-from hostlake.sources import files
-from hostlake.sources.lake import has_streamed_batches
-from hostlake.streaming.host_layout import HostLayout
-from hostlake.streaming.queries import BatchSink, start
-from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
-
-log = logging.getLogger(__name__)
-
-POLL_SECONDS = 0.2
-DRAIN_ATTEMPTS = 3
-REJECTS_PER_WARNING = 100
-
-# After a run this long, the pauses before restarts start over.
-HEALTHY_UPTIME_SECONDS = 60
-
-# Gets a micro-batch and its id, and returns the raw input of a source.
-Preparation = Callable[[DataFrame, int], DataFrame]
+from hostlake.streaming.queries import BatchSink, Input
+from hostlake.streaming.router import CHANNEL, Router
+from hostlake.streaming.runner import WATCH_SECONDS, Runner
+from hostlake.streaming.settings import Settings, SettingsError
+from hostlake.streaming.store import Intake, Step
 
 
 class PipelineFailed(RuntimeError):
@@ -47,36 +28,41 @@ class Pipeline:
     """Register sources, then ``drain`` what has landed, or ``follow`` them until ``stop``."""
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
-        self._spark = spark
-        self._settings = settings
+        self.spark, self.settings = spark, settings
         self._names: set[str] = set()
-        self._runners: dict[str, _SourceRunner] = {}
+        self._runners: dict[str, Runner] = {}
         self._runs: dict[str, Future] | None = None
-        self._stop_asked = threading.Event()
+        self._stop_asked = False
 
     def register(
         self,
         source: Source,
-        raw: DataFrame,
+        raw: Input,
         after_store: BatchSink | None = None,
-        prepare: Preparation | None = None,
+        prepare: Step | None = None,
+        select: Step | None = None,
         set_up: Callable[[], None] | None = None,
-    ) -> "Pipeline":
+    ) -> Self:
         """Add a source with its stream of raw input; it is skipped if the settings disable it.
 
-        ``prepare`` gets each batch before the parser does, and ``after_store`` its rows once they are safely stored.
-        ``set_up`` runs before the first batch, and is retried like one.
+        ``prepare`` gets each batch before the parser does, ``select`` chooses which of its rows to store, and
+        ``after_store`` gets rows once they are safely stored. ``set_up`` runs before the first batch, and is retried
+        like one.
         """
-        if self._runs is not None:
-            raise SettingsError(f"cannot register {source.name!r} after the start")
-        if source.name in self._names:
-            raise SettingsError(f"{source.name!r} is already registered")
-        self._names.add(source.name)
-        own = self._settings.sources.get(source.name, SourceSettings())
-        if own.enabled:
-            tuned = replace(source, limits=own.limits(source.limits))
-            runner = _SourceRunner(tuned, raw, set_up, prepare, after_store, own, self._settings, self._stop_asked)
-            self._runners[source.name] = runner
+        self._claim(source.name)
+        if self.settings.of(source.name).enabled:
+            intake = Intake(self.spark, self.settings, self._tuned(source), raw, after_store, prepare, select, set_up)
+            self._runners[source.name] = intake.runner()
+        return self
+
+    def register_channel(self, events: DataFrame, sources: Sequence[Source]) -> Self:
+        """Add sources that arrive mixed in one stream, which is read once however many they are."""
+        self._claim(CHANNEL)
+        router = self._runners[CHANNEL] = Router(events, list(map(self._tuned, sources)), self.settings)
+        for source in sources:
+            self.register(source, router.route(source.name))
+            if runner := self._runners.get(source.name):
+                runner.upstream = router
         return self
 
     def drain(self) -> None:
@@ -92,7 +78,7 @@ class Pipeline:
         """While following, block until the timers have stored what has landed, or its source has given up."""
         for name, run in (self._runs or {}).items():
             while not (run.done() or self._runners[name].await_flush()):
-                time.sleep(POLL_SECONDS)
+                time.sleep(WATCH_SECONDS)
 
     def stop(self) -> None:
         """Store what is still pending and end. Failures are left in ``errors`` rather than raised."""
@@ -101,13 +87,15 @@ class Pipeline:
 
     def ask_to_stop(self) -> None:
         """Like ``stop`` without the waiting, so that a signal handler can call it."""
-        self._stop_asked.set()
+        self._stop_asked = True
+        for runner in self._runners.values():
+            runner.stop_asked.set()
 
     def wait(self) -> None:
         """Block until every source has ended, and raise ``PipelineFailed`` if that is a failure."""
         for run in (self._runs or {}).values():
             run.exception()
-        if (errors := self.errors) and not self._stop_asked.is_set():
+        if (errors := self.errors) and not self._stop_asked:
             raise PipelineFailed(f"sources failed: {', '.join(errors)}") from next(iter(errors.values()))
 
     @property
@@ -119,113 +107,28 @@ class Pipeline:
     @property
     def progress(self) -> dict[str, dict[str, int]]:
         """For each running source, the ``rows`` and ``rejects`` it has stored since the start."""
-        return {name: dict(runner.stored) for name, runner in self._runners.items()}
+        return {name: dict(runner.totals) for name, runner in self._runners.items()}
+
+    def _claim(self, name: str) -> None:
+        if self._runs is not None:
+            raise SettingsError(f"cannot register {name!r} after the start")
+        if name in self._names:
+            raise SettingsError(f"{name!r} is already registered")
+        self._names.add(name)
+
+    def _tuned(self, source: Source) -> Source:
+        return replace(source, limits=self.settings.of(source.name).limits(source.limits))
 
     def _start(self, follow: bool) -> None:
         if self._runs is not None:
             raise SettingsError("a pipeline runs once; make a new one on the same settings to resume")
-        if unknown := self._settings.sources.keys() - self._names:
+        if unknown := self.settings.sources.keys() - self._names:
             raise SettingsError(f"unknown sources: {', '.join(sorted(unknown))}")
+        if self._stop_asked:
+            self.ask_to_stop()
         pool = ThreadPoolExecutor(max(len(self._runners), 1), thread_name_prefix="source")
         self._runs = {
-            name: pool.submit(inheritable_thread_target(self._spark)(runner.run), follow)
+            name: pool.submit(inheritable_thread_target(self.spark)(runner.run), follow)
             for name, runner in self._runners.items()
         }
         pool.shutdown(wait=False)
-
-
-@dataclass
-class _SourceRunner:
-    """Starts, watches and restarts the query of one source."""
-
-    source: Source
-    raw: DataFrame
-    set_up: Callable[[], None] | None
-    prepare: Preparation | None
-    after_store: BatchSink | None
-    own: SourceSettings
-    settings: Settings
-    stop_asked: threading.Event
-    stored: Counter = field(default_factory=lambda: Counter(rows=0, rejects=0))
-    query: StreamingQuery | None = None
-
-    def __post_init__(self) -> None:
-        spark, data_dir = self.raw.sparkSession, self.settings.data_dir
-        self._table = self._writer = self.source.table(spark, data_dir)
-        if self.own.partition_by == "first_row":
-            self._writer = HostLayout(spark, self.source, data_dir, self.settings.state_dir)
-        self._quarantine = self.source.quarantine(spark, data_dir)
-        self._checkpoint = f"{self.settings.state_dir}/streams/{self.source.name}"
-        self._storing = threading.Lock()
-
-    def run(self, follow: bool) -> None:
-        """Run to the end, or until the source has failed too often in a row."""
-        try:
-            self._require_checkpoint()
-            self._run_with_restarts(follow)
-        except Exception as error:
-            log.error("%s gave up: %s", self.source.name, error)
-            raise
-
-    def await_flush(self) -> bool:
-        """Whether a query was running and has now stored all that had landed."""
-        try:
-            if is_running := bool(self.query and self.query.isActive):
-                self.query.processAllAvailable()
-        except StreamingQueryException:
-            return False
-        return is_running
-
-    def _require_checkpoint(self) -> None:
-        """A new checkpoint counts batches from 0, and the table would silently skip those it thinks it has."""
-        if has_streamed_batches(self._table) and not files.exists(self._table.spark, self._checkpoint):
-            raise SettingsError(f"{self._table.path} was written with another state_dir than {self.settings.state_dir}")
-
-    def _run_with_restarts(self, follow: bool) -> None:
-        """A request to stop cuts a pause short, and leaves one last attempt to store what is pending."""
-        attempts = self.settings.attempts or (math.inf if follow else DRAIN_ATTEMPTS)
-        failures, pause = 0, self.settings.first_pause_seconds
-        while True:
-            started, is_last = time.monotonic(), self.stop_asked.is_set()
-            try:
-                if self.set_up:
-                    self.set_up()
-                    self.set_up = None
-                if follow and not is_last:
-                    self._run_query(every=self.source.limits.max_age)
-                return self._run_query()
-            except Exception as error:
-                if follow and time.monotonic() - started > HEALTHY_UPTIME_SECONDS:
-                    failures, pause = 0, self.settings.first_pause_seconds
-                failures += 1
-                if is_last or failures >= attempts:
-                    raise
-                log.warning("%s failed and restarts in %g s: %s", self.source.name, pause, error)
-            self.stop_asked.wait(pause)
-            pause = min(2 * pause, self.settings.longest_pause_seconds)
-
-    def _run_query(self, every: timedelta | None = None) -> None:
-        """Until it has caught up or, with a timer, until it is asked to stop."""
-        self.query = start(self.raw.writeStream.foreachBatch(self._store), self._checkpoint, every)
-        try:
-            while not self.query.awaitTermination(POLL_SECONDS):
-                if every and self.stop_asked.is_set():
-                    # The batch in hand is finished first, rather than cancelled and done again.
-                    with self._storing:
-                        break
-        finally:
-            self.query.stop()
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = self.source.parse(self.prepare(batch, batch_id) if self.prepare else batch)
-        with self._storing, parsed.once():
-            self.stored["rows"] += self._writer.append_batch(parsed.rows, batch_id)
-            self._count_rejects(self._quarantine.append_batch(parsed.rejects, batch_id))
-            if self.after_store and not parsed.rows.isEmpty():
-                self.after_store(parsed.rows.select(*self.source.schema.names), batch_id)
-
-    def _count_rejects(self, count: int) -> None:
-        warnings_before = self.stored["rejects"] // REJECTS_PER_WARNING
-        self.stored["rejects"] += count
-        if self.stored["rejects"] // REJECTS_PER_WARNING > warnings_before:
-            log.warning("%s has refused %d inputs so far", self.source.name, self.stored["rejects"])

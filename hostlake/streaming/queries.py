@@ -1,13 +1,16 @@
 """Starting streaming queries, with a caller's own sink or into a table that is kept up to date."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from hostlake.operators.joins import join_null_safe
 from hostlake.sources.versioned import VersionedTable
@@ -17,6 +20,12 @@ log = logging.getLogger(__name__)
 # Gets a micro-batch and its id. A batch that failed comes again under the same id, with the same rows.
 BatchSink = Callable[[DataFrame, int], None]
 
+# A stream, or a function that opens one for the query of a given checkpoint. If the block that it was opened for ends
+# without an error, the query has caught up.
+Input = DataFrame | Callable[[str], AbstractContextManager[DataFrame]]
+
+_TALLY = "tally"
+
 
 class Monitor(NamedTuple):
     """A running query, with ways to read its result so far and, if it raises any, its notices."""
@@ -26,6 +35,41 @@ class Monitor(NamedTuple):
     notices: Callable[[], DataFrame] | None = None
 
 
+class Commits:
+    """Adds what a query has ``tallied`` to ``totals``, for each batch once it is committed."""
+
+    def __init__(self, query: StreamingQuery, totals: Counter[str]) -> None:
+        self.query, self._totals, self._committed = query, totals, -1
+
+    def has_news(self) -> bool:
+        """Whether a batch was committed since the last ``update``."""
+        return _committed_by(self.query.lastProgress) > self._committed
+
+    def update(self) -> int:
+        """Bring the totals up to date, and return the id of the last committed batch, or -1."""
+        for progress in self.query.recentProgress if self.has_news() else ():
+            if _committed_by(progress) > self._committed:
+                self._committed = _committed_by(progress)
+                if progress.batchId == self._committed and _TALLY in progress.observedMetrics:
+                    self._totals.update(progress.observedMetrics[_TALLY].asDict())
+        return self._committed
+
+
+def _committed_by(progress: StreamingQueryProgress | None) -> int:
+    """An idle query reports the id of the batch that it is waiting for."""
+    return progress.batchId - ("addBatch" not in progress.durationMs) if progress else -1
+
+
+def tallied(stream: DataFrame, **counts: Column) -> DataFrame:
+    """``stream``, with ``counts`` taken of each batch in passing."""
+    return stream.observe(_TALLY, *(count.alias(name) for name, count in counts.items()))
+
+
+def opened(stream: Input, checkpoint: str) -> AbstractContextManager[DataFrame]:
+    """The stream of an ``Input``, for a ``with`` block that ends when the query has caught up."""
+    return stream(checkpoint) if callable(stream) else nullcontext(stream)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
     """Start a query that runs a batch ``every`` so often or, by default, ends when it has caught up."""
     if every is None:
@@ -46,11 +90,17 @@ def batch_writer(stream: DataFrame, sink: BatchSink) -> DataStreamWriter:
 
 
 def keep_up_to_date(
-    aggregated: DataFrame, key: Sequence[str], folder: str, every: timedelta | None = None, announce: bool = False
+    aggregated: DataFrame,
+    key: Sequence[str],
+    folder: str,
+    every: timedelta | None = None,
+    announce: bool = False,
+    after_change: Callable[[DataFrame], None] | None = None,
 ) -> Monitor:
     """Upsert the changed groups of a streaming aggregation into a table under ``folder`` after each batch.
 
-    With ``announce``, each key also gives one of the monitor's ``notices`` when it first appears.
+    With ``announce``, each key also gives one of the monitor's ``notices`` when it first appears. ``after_change``
+    gets the groups of each batch once they are stored.
     """
     table = VersionedTable(aggregated.sparkSession, f"{folder}/table", aggregated.schema, key)
     notices = VersionedTable(aggregated.sparkSession, f"{folder}/notices", aggregated.schema)
@@ -61,6 +111,8 @@ def keep_up_to_date(
         else:
             # Spark saves its state as a batch is computed, so one that comes again must still be computed.
             changed.write.format("noop").mode("append").save()
+        if after_change:
+            after_change(table.changes(batch_id))
         if announce:
             written = table.changes(batch_id)
             notices.append(join_null_safe(written, table.read(batch_id, keys_of=written), key, "anti"), batch_id)

@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from datetime import timedelta
 from pathlib import Path
-from typing import Any, Literal
+from typing import Any, Literal, get_args, get_origin
 
 from hostlake.operators.batching import Limits
 from hostlake.operators.cursors import Start
+from hostlake.sources.landing import Framing
 
 
 class SettingsError(ValueError):
@@ -25,6 +26,12 @@ class SourceSettings:
 
     ``start_at`` instead decides once, on the first run, where the journal's sequences start, and skips no late record
     above that: at their ``beginning``, after their saved ``cursor``, or also, for those without one, at their ``tail``.
+    With either setting, the first run warns of saved cursors that point beyond their sequence, and by default moves
+    these ``stale_cursors`` back. ``drop_overlaps`` skips exactly the records that are stored already.
+
+    ``framing`` says whether a journal file has a record on each of its ``lines``, or is any ``sequence`` of JSON
+    values. With a ``manifest_dir``, the landing folder is not searched: files are read when a manifest names them.
+    With ``poll_seconds``, input is fetched that often, so that ``max_rows`` pending rows need not wait for their age.
     """
 
     enabled: bool = True
@@ -34,22 +41,33 @@ class SourceSettings:
     partition_by: Literal["row", "first_row"] = "row"
     resume: Start | None = None
     start_at: Literal["beginning", "cursor", "tail"] = "beginning"
+    stale_cursors: Literal["reset", "keep"] = "reset"
+    drop_overlaps: bool = False
+    framing: Framing = "lines"
+    manifest_dir: str | None = None
+    poll_seconds: float | None = None
 
     def __post_init__(self) -> None:
-        if self.partition_by not in ("row", "first_row"):
-            raise SettingsError(f"partition_by must be 'row' or 'first_row', not {self.partition_by!r}")
+        for setting in fields(self):
+            value, choices = getattr(self, setting.name), get_args(setting.type)
+            if get_origin(setting.type) is Literal and value not in choices:
+                raise SettingsError(f"{setting.name} must be one of {choices}, not {value!r}")
+            if setting.type is bool and not isinstance(value, bool):
+                raise SettingsError(f"{setting.name} must be true or false, not {value!r}")
         if self.resume not in (None, "earliest", "latest"):
             raise SettingsError(f"resume must be 'earliest' or 'latest', not {self.resume!r}")
-        if self.start_at not in ("beginning", "cursor", "tail"):
-            raise SettingsError(f"start_at must be 'beginning', 'cursor' or 'tail', not {self.start_at!r}")
-        if self.resume and self.start_at != "beginning":
-            raise SettingsError("set either resume or start_at")
-        if not isinstance(self.enabled, bool):
-            raise SettingsError(f"enabled must be true or false, not {self.enabled!r}")
+        if self.resume and (self.start_at != "beginning" or self.drop_overlaps):
+            raise SettingsError("set either resume, or start_at and drop_overlaps")
         if self.max_rows is not None:
             _require_positive("max_rows", self.max_rows, int)
-        if self.max_age_seconds is not None:
-            _require_positive("max_age_seconds", self.max_age_seconds, int, float)
+        for name in ("max_age_seconds", "poll_seconds"):
+            if getattr(self, name) is not None:
+                _require_positive(name, getattr(self, name), int, float)
+
+    @property
+    def uses_cursors(self) -> bool:
+        """Whether saved cursors decide what is stored."""
+        return bool(self.resume) or self.start_at != "beginning"
 
     def limits(self, defaults: Limits) -> Limits:
         """``defaults``, with what is set here in their place."""
@@ -81,6 +99,10 @@ class Settings:
         _require_positive("first_pause_seconds", self.first_pause_seconds, int, float)
         _require_positive("longest_pause_seconds", self.longest_pause_seconds, int, float)
 
+    def of(self, source: str) -> SourceSettings:
+        """The settings of one source."""
+        return self.sources.get(source, SourceSettings())
+
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
         """Settings from plain values. An unknown key is an error, since it is most likely a typing mistake."""

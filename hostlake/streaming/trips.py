@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from hostlake.functions.procstat import stored_boot_id
 from hostlake.operators.cpu import TOLERATED_FAILURES, sample_outcomes
 from hostlake.operators.joins import absent_from
 from hostlake.operators.ordering import by_time, rows_near
@@ -18,6 +19,7 @@ from hostlake.schemas import CPU_FEED, FLAG, INTEGER, TEXT, TIME, extended, opti
 from hostlake.session import cached
 from hostlake.sources.tables import read_table
 from hostlake.sources.versioned import VersionedTable
+from hostlake.streaming.appends import BatchAppends
 from hostlake.streaming.queries import Monitor, start
 from hostlake.streaming.replay import replay
 
@@ -37,11 +39,11 @@ def watch_trips(
     A feed that trips gives one of the monitor's ``notices``; all other feeds carry on.
     """
     status = VersionedTable(snapshots.sparkSession, f"{folder}/feeds", FEED_STATUS, key=CPU_FEED)
-    trips = VersionedTable(snapshots.sparkSession, f"{folder}/trips", TRIPS)
+    trips = BatchAppends(snapshots.sparkSession, folder, "trips", TRIPS, time="tripped_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = status.read(before=batch_id)
-        with cached(_with_tails(batch, before)) as samples:
+        feeds = batch.withColumn("boot_id", stored_boot_id("boot_id"))
+        with cached(status.read(batch_id, keys_of=feeds)) as before, cached(_with_tails(batch, before)) as samples:
             status.upsert(_updated(before, samples, tolerated), batch_id)
         tripped = status.changes(batch_id).dropna(subset="tripped_at")
         tripped_before = status.read(batch_id, keys_of=tripped).dropna(subset="tripped_at")

@@ -1,15 +1,18 @@
 """Helpers for feeding streams batch by batch."""
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hostlake.sources.tables import stream_parquet
+from hostlake.streaming.settings import Settings, SourceSettings
 from tests.rows import arrow_table
 
 
@@ -30,3 +33,35 @@ def eventually(condition: Callable[[], bool], seconds: float = 90) -> None:
     while not condition():
         assert time.monotonic() < deadline, "waited in vain"
         time.sleep(0.1)
+
+
+def settings_for(folder: Path, **sources: SourceSettings) -> Settings:
+    return Settings(str(folder / "data"), str(folder / "state"), sources=sources, first_pause_seconds=0.01)
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``rows``, and how many of them have been read so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
+@contextmanager
+def files_listed(spark: SparkSession) -> Iterator[list[int]]:
+    """Ends up holding the number of files that Spark's readers found by listing, within the block."""
+    counter = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED()
+    before, found = counter.getCount(), []
+    yield found
+    found.append(counter.getCount() - before)
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as if its query had been killed just before it noted that its last batch was done."""
+    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)

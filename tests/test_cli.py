@@ -61,6 +61,7 @@ def ingest_exports(spark, tmp_path, options, *exports):
         ('resume = "earliest"', [1, 2, 3, 4]),
         ('resume = "latest"', [4]),
         ('start_at = "tail"', [4]),
+        ("drop_overlaps = true", [1, 2, 3, 4]),
     ],
 )
 def test_resuming_stores_only_the_new_records_of_an_overlapping_export(spark, tmp_path, options, stored):
@@ -74,6 +75,13 @@ def test_batches_can_be_filed_under_their_first_row(spark, tmp_path):
     assert tuples(rows.select("hour")) == [("13",), ("13",), ("14",), ("14",), ("16",)]
 
 
+def test_upkeep_keeps_the_batch_numbers(spark, tmp_path):
+    ingest_exports(spark, tmp_path, 'partition_by = "first_row"\nmax_rows = 2', map(export_line, range(3)))
+    assert main(["upkeep", str(tmp_path / "s.toml")]) == 0
+    table = JOURNAL_SOURCE.batched_table(spark, str(tmp_path / "data"))
+    assert table.superseded() and sorted(tuples(table.read().select("batch_no"))) == [(0,), (0,), (1,)]
+
+
 def test_missing_or_broken_settings_are_reported(tmp_path, capsys):
     (tmp_path / "broken.toml").write_text("data_dir = ")
     for name in ("broken.toml", "absent.toml"):

@@ -19,8 +19,8 @@ from hostlake.plans.ingest.layout import store_in_host_layout
 from hostlake.plans.lake.imports import import_host_folder
 from hostlake.plans.quality.lines import landing_lag
 from hostlake.schemas import CPU, JOURNAL
+from hostlake.session import work_folder
 from hostlake.sources import files
-from hostlake.sources.archive import Archive
 from hostlake.sources.lake import LakeTable, MixedWriters
 from hostlake.sources.landing import read_cpu_snapshots, read_journal_exports
 from hostlake.sources.layout import SchemaMismatch
@@ -116,23 +116,6 @@ def test_a_hosts_own_data_folder_is_imported_under_its_name(spark, tmp_path):
         assert tuples(found.select("host", "ts", "hour")) == [("web-1", at(3600), "13")]
 
 
-def test_a_batch_is_stored_once_wherever_it_is_interrupted(spark, table, monkeypatch):
-    rows, publish = journal(spark, [record(seqnum, 3600 * seqnum) for seqnum in (1, 2, 3)]), files.publish
-
-    def publish_and_stop(*arguments):
-        publish(*arguments)
-        raise OSError("made-up fault")
-
-    with pytest.raises(PySparkException):
-        table.append_batch(rows.where(F.assert_true(F.col("seqnum") < 3).isNull()), 0)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "publish", publish_and_stop)
-        table.append_batch(rows, 0)
-    table.append(journal(spark, [record(9)]))
-    assert [table.append_batch(rows, 0), table.append_batch(rows, 0), table.append_batch(rows.limit(0), 1)] == [0, 0, 0]
-    assert seqnums(table.read()) == [1, 2, 3, 9]
-
-
 def test_a_table_of_the_streaming_file_sink_is_not_written_to(spark, table, tmp_path):
     table.append(journal(spark, [record(1)]))
     (tmp_path / "source=journal/_spark_metadata").mkdir()
@@ -141,7 +124,7 @@ def test_a_table_of_the_streaming_file_sink_is_not_written_to(spark, table, tmp_
 
 
 def test_an_archive_replaces_only_the_folders_it_is_given(spark, tmp_path):
-    archive = Archive(spark, str(tmp_path), JOURNAL)
+    archive = LakeTable(spark, str(tmp_path), "journal", JOURNAL)
     archive.replace(journal(spark, [record(1, 0), record(2, 3600), record(3, 7200)]))
     earlier_reader = archive.read()
     archive.replace(journal(spark, [record(4, 1)]), folders=["date=2025-03-10/hour=13"])
@@ -154,7 +137,7 @@ def test_an_archive_is_unchanged_if_verification_fails(spark, tmp_path):
     def refuse(rewritten):
         raise ValueError(f"unhappy with {seqnums(rewritten)}")
 
-    archive = Archive(spark, str(tmp_path), JOURNAL)
+    archive = LakeTable(spark, str(tmp_path), "journal", JOURNAL)
     archive.replace(journal(spark, [record(1)]))
     with pytest.raises(ValueError, match=r"\[2\]"):
         archive.replace(journal(spark, [record(2)]), verify=refuse)
@@ -188,7 +171,7 @@ def test_landed_exports_take_their_host_from_the_folder(spark, tmp_path):
     (tmp_path / "host=a/2025/1.jsonl").write_text("one\r\ntwo")
     (tmp_path / "host=a/2.jsonl.tmp").write_text("still uploading")
     (tmp_path / "host=büro+1 x/1.json.gz").write_bytes(gzip.compress(b"three\n"))
-    found = read_journal_exports(spark, str(tmp_path)).select("host", "line")
+    found = read_journal_exports(spark, str(tmp_path), work_folder(spark, "data")).select("host", "line")
     assert_same_rows(tuples(found), [("a", "one"), ("a", "two"), ("büro+1 x", "three")])
 
 
@@ -206,7 +189,7 @@ def test_every_finished_file_is_stored_or_quarantined(spark, tmp_path):
     finished = ["host=a/1.ndjson", "host=a/2.log", "host=a/tmp", "host=a/x.bmp", "host=a/3.tmp.txt"]
     for seqnum, name in enumerate([*finished, "stray.jsonl", "host=a/4.tmp", "host=a/.hidden"]):
         (tmp_path / name).write_bytes(export_line(seqnum).replace(", ", ",\r").encode())
-    rows, rejects = parse_lines(read_journal_exports(spark, str(tmp_path)))
+    rows, rejects = parse_lines(read_journal_exports(spark, str(tmp_path), work_folder(spark, "data")))
     assert seqnums(rows) == [0, 1, 2, 3, 4]
     assert tuples(rejects.select("host", "reject_reason")) == [(None, "no_host")]
 
@@ -220,7 +203,9 @@ def test_line_ids_follow_arrival_however_files_are_split(spark, tmp_path):
         os.utime(folder / name, (landed, landed))
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    whole, split = (read_journal_exports(session, str(folder.parent)) for session in (spark, splitting))
+    whole, split = (
+        read_journal_exports(session, str(folder.parent), work_folder(spark, "data")) for session in (spark, splitting)
+    )
 
     assert sorted(tuples(split)) == sorted(tuples(whole)) and split.rdd.getNumPartitions() > 5
     assert [row[3] for row in sorted(tuples(split))] == [export_line(n) for *_, ns in deliveries for n in ns]

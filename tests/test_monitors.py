@@ -113,7 +113,7 @@ def test_pairs_form_once_whichever_side_comes_late_and_despite_retries(spark, tm
 
     def fail_after_every_other_append(table, rows):
         append(table, rows)
-        if next(appends) % 2 == 0:
+        if table.source == "seen" and next(appends) % 2 == 0:
             raise OSError("made-up fault")
 
     monkeypatch.setattr(LakeTable, "append", fail_after_every_other_append)

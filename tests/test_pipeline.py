@@ -1,8 +1,8 @@
 import json
 import logging
+import shutil
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from hostlake.plans.ingest.batch import ingest
 from hostlake.plans.ingest.incremental import CursorStore
 from hostlake.plans.lake.upkeep import compact_table, expire
 from hostlake.schemas import CPU_RAW, JOURNAL_RAW, RECORD_KEY, SOURCE_EVENTS
-from hostlake.streaming.channel import BUILT_IN_ROUTES, drain_channel, gauge_source, unregistered_events
+from hostlake.streaming.channel import BUILT_IN_ROUTES, drain_channel, gauge_source
 from hostlake.streaming.ingest import landing_pipeline
 from hostlake.streaming.pipeline import Pipeline, PipelineFailed
+from hostlake.streaming.router import unregistered_events
 from hostlake.streaming.settings import Settings, SettingsError, SourceSettings
 from tests.comparing import assert_same_rows, tuples
 from tests.rows import GOOD_STAT, NOON, at, export_line, landed_lines, sample
@@ -73,6 +74,11 @@ def test_settings_are_read_from_toml(tmp_path):
         ({"sources": {"journal": {"resume": True}}}, "resume"),
         ({"sources": {"journal": {"start_at": "end"}}}, "start_at"),
         ({"sources": {"journal": {"start_at": "tail", "resume": "latest"}}}, "either"),
+        ({"sources": {"journal": {"drop_overlaps": True, "resume": "latest"}}}, "either"),
+        ({"sources": {"journal": {"drop_overlaps": "yes"}}}, "drop_overlaps"),
+        ({"sources": {"journal": {"framing": "xml"}}}, "framing"),
+        ({"sources": {"journal": {"stale_cursors": "hide"}}}, "stale_cursors"),
+        ({"sources": {"journal": {"poll_seconds": 0}}}, "poll_seconds"),
         ({"first_pause_seconds": 0}, "first_pause_seconds"),
         ({"sources": {"cpu": True}}, "table"),
         ({"sources": ["cpu"]}, "table"),
@@ -86,6 +92,8 @@ def test_bad_settings_are_refused(change, complaint):
 def test_registration_rules(spark, settings, snapshots):
     with pytest.raises(ValueError, match="folder"):
         replace(CPU_SOURCE, name="../cpu")
+    with pytest.raises(ValueError, match="column names"):
+        replace(CPU_SOURCE, schema=SOURCE_EVENTS)
     with pytest.raises(SettingsError, match="already registered"):
         Pipeline(spark, settings).register(CPU_SOURCE, snapshots.stream).register(CPU_SOURCE, snapshots.stream)
     with pytest.raises(SettingsError, match="unknown sources: gpu"):
@@ -119,9 +127,8 @@ def test_files_that_an_earlier_run_did_not_finish_are_ignored(spark, settings, s
     folder.mkdir(parents=True)
     (folder / "torn.parquet.tmp").write_text("made-up damage")
     Pipeline(spark, settings).register(CPU_SOURCE, snapshots.stream).drain()
-    attempt = tmp_path / "data/source=cpu/_batches/1/killed/date=2025-03-10/hour=12"
-    attempt.mkdir(parents=True)
-    (attempt / "never-committed.parquet").write_bytes(next(folder.glob("*.parquet")).read_bytes())
+    committed = next(tmp_path.glob("data/streamed/cpu/source=cpu/date=2025-03-10/hour=12/*/*.parquet"))
+    committed.with_name("never-committed.parquet").write_bytes(committed.read_bytes())
     snapshots.land([("h", "b", at(1), GOOD_STAT)])
     Pipeline(spark, settings).register(CPU_SOURCE, snapshots.stream).drain()
     table = CPU_SOURCE.table(spark, settings.data_dir)
@@ -184,7 +191,7 @@ def test_accumulating_rejects_are_reported(spark, settings, tmp_path, caplog):
     lines.land([(line_id, "h", NOON, "{}") for line_id in range(120)])
     with caplog.at_level(logging.WARNING):
         Pipeline(spark, settings).register(JOURNAL_SOURCE, lines.stream).drain()
-    assert "journal has refused 120 inputs so far" in caplog.messages
+    assert "journal has had 120 parse failures so far" in caplog.messages
 
 
 def test_landed_files_become_rows_and_then_cursors(spark, settings, tmp_path):
@@ -220,7 +227,7 @@ def test_the_channel_is_split_into_typed_tables(spark, settings, tmp_path):
     typed = sorted(read(cpu_route.table, "ts", "user", "hour", "ts_unreadable"))
     assert typed == [(0, at(3600.5), 5, "13", False), (4, NOON, 0, "12", True)]
     assert read(thermal.table, "degrees") == [(1, 49)]
-    assert read(unregistered_events, "source") == [(2, "ghost")]
+    assert tuples(unregistered_events(spark, settings.data_dir).select("event_no", "source")) == [(2, "ghost")]
     assert read(thermal.quarantine, "reject_reason") == [(3, "bad_degrees")]
 
 
@@ -232,7 +239,7 @@ def pauses(caplog):
 def test_a_followed_source_backs_off_and_never_gives_up(
     spark, settings, snapshots, monkeypatch, caplog, healthy_after, expected
 ):
-    monkeypatch.setattr("hostlake.streaming.pipeline.HEALTHY_UPTIME_SECONDS", healthy_after)
+    monkeypatch.setattr("hostlake.streaming.runner.HEALTHY_UPTIME_SECONDS", healthy_after)
     shortened = {name: getattr(settings, name) / 1000 for name in ("first_pause_seconds", "longest_pause_seconds")}
     pipeline = Pipeline(spark, Settings(settings.data_dir, settings.state_dir, **shortened))
     pipeline.register(failing(CPU_SOURCE, times=len(expected)), snapshots.stream).follow()
@@ -300,4 +307,7 @@ def test_a_live_table_is_compacted_and_expired_between_batches(spark, settings,
     assert compact_table(table, RECORD_KEY) == {"date=2025-03-10/hour=11"} and not compact_table(table)
     final = file_of_each_line()
     assert final == {2: final[7], 7: final[7], 3: compacted[3], 6: compacted[3]}
-    assert sum(Path(path).is_file() for path in table.superseded()) == 6
+    assert sum("micro_batch=" in path for path in table.superseded()) == 6
+    for path in table.superseded():
+        shutil.rmtree(path)
+    assert file_of_each_line() == final

@@ -1,20 +1,17 @@
 """The pipeline's settings for where a journal starts and how batches are filed."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from hostlake.catalog import CPU_SOURCE
-from hostlake.plans.ingest.incremental import CursorStore
+from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE
+from hostlake.plans.ingest.incremental import CursorStore, JournalLoader
 from hostlake.schemas import CPU_RAW, JOURNAL_CURSORS, JOURNAL_RAW
-from hostlake.streaming.ingest import describe_starts, register_journal
+from hostlake.streaming.ingest import describe_cursor_checks, describe_starts, register_journal
 from hostlake.streaming.pipeline import Pipeline
-from hostlake.streaming.settings import Settings, SourceSettings
+from hostlake.streaming.settings import SourceSettings
 from tests.comparing import tuples
-from tests.rows import GOOD_STAT, NOON, at, export_line, frame
-from tests.streams import Inbox
-
-
-def settings_for(folder, **sources):
-    return Settings(str(folder / "data"), str(folder / "state"), sources=sources, first_pause_seconds=0.01)
+from tests.rows import GOOD_STAT, NOON, at, export_line, frame, journal, landed_lines, record
+from tests.streams import Inbox, settings_for
 
 
 def test_start_points_cover_the_whole_backlog_and_never_move(spark, tmp_path):
@@ -31,9 +28,9 @@ def test_start_points_cover_the_whole_backlog_and_never_move(spark, tmp_path):
 
     land(saved=[2, 9], old=[4], quiet=[6])
     land(old=[5])
-    register_journal(Pipeline(spark, settings), settings, file_by_file).drain()
+    register_journal(Pipeline(spark, settings), file_by_file).drain()
     land(saved=[3, 9], old=[5, 6], fresh=[1, 2])
-    register_journal(Pipeline(spark, settings), settings, file_by_file).drain()
+    register_journal(Pipeline(spark, settings), file_by_file).drain()
     assert sorted(tuples(describe_starts(frame(spark, JOURNAL_RAW, landed), settings).drop("first_ts", "last_ts"))) == [
         ("fresh", "new", None, 2, 0, 2),
         ("old", "tail", 5, 1, 3, 6),
@@ -42,6 +39,54 @@ def test_start_points_cover_the_whole_backlog_and_never_move(spark, tmp_path):
     ]
 
 
+def stale_warnings(caplog):
+    return [entry.args[:4] for entry in caplog.records if "is beyond sequence" in entry.msg]
+
+
+def test_a_stale_cursor_is_named_and_moved_back_once(spark, tmp_path, caplog):
+    settings = settings_for(tmp_path, journal=SourceSettings(start_at="tail"))
+    saved = [("stale", 900, "far"), ("stored", 7, "c7"), ("unheard", 3, "c3"), ("idle", 50, "c50")]
+    CursorStore(spark, settings.state_dir).adopt(frame(spark, JOURNAL_CURSORS, saved))
+    history = journal(spark, [record(7, seqnum_id="stored"), record(2, seqnum_id="idle"), record(1, seqnum_id="old")])
+    inbox, landed = Inbox(spark, tmp_path / "lines", JOURNAL_RAW), []
+    for delivery in ([("stale", 4), ("stored", 5)], [("stale", 6), ("stored", 6)], [("stale", 5), ("stored", 8)]):
+        lines = [(0, "h", NOON, export_line(seqnum, __SEQNUM_ID=name)) for name, seqnum in delivery]
+        inbox.land(lines)
+        landed += lines
+        register_journal(Pipeline(spark, settings), inbox.stream, history=history).drain()
+
+    assert sorted(tuples(describe_cursor_checks(frame(spark, JOURNAL_RAW, landed), settings))) == [
+        ("idle", 50, 2, True, 2, 0, 0, 2),
+        ("stale", 900, 4, True, 4, 2, 1, 6),
+        ("stored", 7, 7, False, 7, 1, 2, 8),
+        ("unheard", 3, None, False, 3, 0, 0, 3),
+    ]
+    assert sorted(stale_warnings(caplog)) == [("c50", 50, "idle", 2), ("far", 900, "stale", 4)]
+
+
+@pytest.mark.parametrize(
+    ("options", "stored"),
+    [({"resume": "earliest"}, 1), ({"start_at": "cursor"}, 1), ({"start_at": "cursor", "stale_cursors": "keep"}, 0)],
+)
+def test_no_way_of_resuming_obeys_a_stale_cursor_silently(spark, tmp_path, caplog, options, stored):
+    settings = settings_for(tmp_path, journal=SourceSettings(**options))
+    CursorStore(spark, settings.state_dir).adopt(frame(spark, JOURNAL_CURSORS, [("s", 900, "far")]))
+    inbox = Inbox(spark, tmp_path / "lines", JOURNAL_RAW)
+    for seqnum in (1, 2):
+        inbox.land([(seqnum, "h", NOON, export_line(seqnum))])
+        register_journal(Pipeline(spark, settings), inbox.stream).drain()
+    assert JOURNAL_SOURCE.table(spark, settings.data_dir).read().count() == stored
+    assert stale_warnings(caplog) == [("far", 900, "s", 1)]
+
+
+def test_a_batch_load_doubts_only_cursors_that_it_did_not_save_itself(spark, tmp_path, caplog):
+    loader = JournalLoader(spark, str(tmp_path / "data"), str(tmp_path / "state"))
+    loader.cursors.adopt(frame(spark, JOURNAL_CURSORS, [("reported", 900, "far")]))
+    loader.load(landed_lines(spark, [export_line(5)]))
+    loader.load(landed_lines(spark, [export_line(4), export_line(4, __SEQNUM_ID="reported")], first_id=1))
+    assert stale_warnings(caplog) == [("far", 900, "reported", 4)]
+
+
 def test_an_open_batch_goes_on_across_deliveries_and_retries(spark, tmp_path):
     settings = settings_for(tmp_path, cpu=SourceSettings(partition_by="first_row", max_rows=5))
     inbox, failed = Inbox(spark, tmp_path / "snapshots", CPU_RAW), set()

@@ -16,7 +16,8 @@ from hostlake.plans.lake.upkeep import RowsLost, compact, expire, journal_archiv
 from hostlake.plans.quality.fields import widen
 from hostlake.plans.quality.lines import landing_lag
 from hostlake.schemas import COUNTERS
-from hostlake.sources.archive import Archive
+from hostlake.sources.lake import LakeTable
+from hostlake.sources.layout import folders_holding
 from hostlake.sql_specs import sql_spec
 from tests.comparing import assert_same_rows, assert_same_table, run_sql, tuples
 from tests.rows import at, cpu, export_line, journal, landed_lines, landed_snapshots, record, sample, samples_at_load
@@ -127,12 +128,12 @@ def test_compaction_can_be_repeated_and_keeps_what_is_archived(spark, tmp_path):
 
 
 def test_compaction_that_would_lose_a_record_is_not_published(spark, tmp_path, monkeypatch):
-    faithful = Archive.replace
-    monkeypatch.setattr(Archive, "replace", lambda self, rows, **how: faithful(self, rows.where("seqnum > 1"), **how))
+    faithful = LakeTable.replace
+    monkeypatch.setattr(LakeTable, "replace", lambda self, rows, **how: faithful(self, rows.where("seqnum > 1"), **how))
     archive = journal_archive(spark, str(tmp_path))
     with pytest.raises(RowsLost):
         compact(journal(spark, [record(1), record(2)]), archive)
-    assert not archive.folders()
+    assert archive.read().isEmpty()
 
 
 @pytest.mark.parametrize("fleet", ["awkward_fleet", "small_fleet"])
@@ -160,7 +161,7 @@ def test_a_rollup_built_day_by_day_equals_one_built_at_once(spark, tmp_path):
     refresh_day(table, cpu(spark, samples), date(2025, 3, 11))
     for day in (12, 10, 11):
         refresh_day(table, history, date(2025, 3, day))
-    assert table.folders() == {"date=2025-03-10", "date=2025-03-12"}
+    assert folders_holding(table.read(), table.levels) == {"date=2025-03-10", "date=2025-03-12"}
     assert_same_rows(tuples(table.read().drop("date")), tuples(hourly_totals(history)))
 
 
