@@ -98,13 +98,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove every passage of 400 bytes or more that occurs twice, and report what is left of each document."""
-    return remove_repeats(read_corpus_table(spark, tables_dir, "documents")).select(
+    """Remove every passage of 400 bytes or more that occurs twice, and return what is left of each document.
+
+    Repeated passages of over 50 words are counted too, although the shortest of them stay.
+    """
+    return remove_repeats(read_corpus_table(spark, tables_dir, "documents"), report_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
+        "spans",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -19,33 +19,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hostlake.llm.corpus import digest, or_empty
+from hostlake.llm.corpus import digest, or_empty, per_text
 from hostlake.llm.suffix_sort import repeated_windows
+from hostlake.llm.words import word_hashes
 from hostlake.operators.joins import join_summary
 from hostlake.session import Scratch, materialize
 
 _HASHED_BYTES = 8
+_WORD_BYTES = 4
 _WINDOWS_AT_ONCE = 2**15
 _SPLIT_FACTOR = 8
 _RUN_COLUMNS = ["bucket", "start", "windows", "anchor", "repeats"]
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, segments_per_bucket: int = 1024) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, segments_per_bucket: int = 1024, report_words: int | None = None
+) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row: its UTF-8 size, the maximal removed runs, and the bytes left.
 
     A byte goes if it lies in a window of ``length`` bytes that also starts anywhere else in the input, in the same
     document or another, overlapping or not. No occurrence is spared, and a cut may fall inside a character. A null
     text is an empty one. Repeated rows are copies of each other. Null ids pass through, and other columns are
-    ignored. ``segments_per_bucket`` bounds what one task must sort together, and does not affect the result.
+    ignored. ``segments_per_bucket`` bounds what one task must sort together, and does not affect the result. An
+    empty table gives no rows.
+
+    A long passage of short words may stay under ``length``. With ``report_words``, the further column
+    ``n_repeated_words`` counts the words of the input that lie in a run of so many which also occurs elsewhere,
+    whatever its case and punctuation. It is the same search, on texts in which each word is a 32-bit hash.
     """
-    if length < _HASHED_BYTES or segments_per_bucket < 1:
-        raise ValueError(f"length must be at least {_HASHED_BYTES}, and segments_per_bucket positive")
+    if min(length, _WORD_BYTES * (report_words or length)) < _HASHED_BYTES or segments_per_bucket < 1:
+        raise ValueError(f"passages need {_HASHED_BYTES} bytes or two words, and segments_per_bucket must be positive")
     data = or_empty("text").cast("binary")
-    texts = docs.select("doc_id", data.alias("data"), digest(data).alias("digest"))
+    texts = docs.select("doc_id", data.alias("data"), name := digest(data).alias("digest"))
     marked = texts.join(_repeated_spans(texts.drop("doc_id"), length, segments_per_bucket), "digest", "left")
     columns = StructType.fromDDL("n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
-    return marked.select("doc_id", "data", "spans").mapInArrow(_cut, StructType([texts.schema[0], *columns]))
+    if report_words:
+        hashes = per_text(lambda text: word_hashes(text).astype(f"<u{_WORD_BYTES}").tobytes(), "binary")
+        with Scratch() as scratch:
+            hashed = scratch.write(docs.select(hashes.alias("data"), name))
+            in_words = _repeated_spans(hashed, _WORD_BYTES * report_words, segments_per_bucket)
+        marked = marked.join(in_words.withColumnRenamed("spans", "word_spans"), "digest", "left")
+        columns.add("n_repeated_words", "long")
+    return marked.drop("digest").mapInArrow(_cut, StructType([texts.schema[0], *columns]))
 
 
 def anchored_runs(data: bytes, length: int, choices: int) -> Iterator[np.ndarray]:
@@ -165,14 +181,21 @@ def _bytes_of(data: str, start: Column, size: Column) -> Column:
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = batch["data"].to_pylist(), [_maximal(spans or []) for spans in batch["spans"].to_pylist()]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": pa.array(map(len, texts), pa.int64()),
-                "spans": pa.array(removed, _SPANS),
-                "kept": pa.array(map(_without, texts, removed), pa.binary()),
-            }
-        )
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_bytes": pa.array(map(len, texts), pa.int64()),
+            "spans": pa.array(removed, _SPANS),
+            "kept": pa.array(map(_without, texts, removed), pa.binary()),
+        }
+        if "word_spans" in batch.schema.names:
+            columns["n_repeated_words"] = pa.array(map(_whole_words, batch["word_spans"].to_pylist()), pa.int64())
+        yield pa.record_batch(columns)
+
+
+def _whole_words(spans: list[dict[str, int]] | None) -> int:
+    """A span may reach a byte or two into the hash of a word that differs, which does not count."""
+    whole = [{"start": -(-span["start"] // _WORD_BYTES), "end": span["end"] // _WORD_BYTES} for span in spans or []]
+    return sum(end - start for start, end in _maximal(whole))
 
 
 def _maximal(spans: list[dict[str, int]]) -> list[tuple[int, int]]:

@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,6 +15,8 @@ from hostlake.llm.suffix_sort import SHALLOW_DEPTH, deep_shallow_order
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import documents, edited, prose
 
+WORD = r"(?V1)[\p{Han}\p{Hiragana}\p{Katakana}]|[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}]]+"
+
 
 def brute_force(rows, length):
     """Every window of every text is counted."""
@@ -61,9 +64,29 @@ def test_tables_without_a_window(spark):
     assert tuples(remove_repeats(documents(spark, [(1, "ka"), (1, "ka")]))) == [(1, 2, [], b"ka")] * 2
 
 
+def repeated_words(texts, count):
+    """Every run of so many words of every text is counted."""
+    lists = [regex.findall(WORD, (text or "").lower()) for text in texts]
+    runs = [[hash(tuple(words[at : at + count])) for at in range(len(words) - count + 1)] for words in lists]
+    counts = Counter(run for of_text in runs for run in of_text)
+    for of_text in runs:
+        yield len({at + step for at, run in enumerate(of_text) if counts[run] > 1 for step in range(count)})
+
+
+def test_passages_of_many_short_words_are_reported_but_stay(spark):
+    random = Random(5)
+    passages = [prose(random, count, syllables="a b c") for count in (50, 51, 70)]
+    texts = [f"{start} {passage} {start}" for passage in passages for start in ("x", "y")]
+    texts += [passages[2].upper().replace(" ", ", "), None, "", "a " * 52]
+    found = remove_repeats(documents(spark, enumerate(texts)), report_words=51).sort("doc_id")
+    assert tuples(found.select("n_repeated_words", "spans")) == [(count, []) for count in repeated_words(texts, 51)]
+    assert list(repeated_words(texts, 51)) == [0, 0, 51, 51, 70, 70, 70, 0, 0, 52]
+
+
 def test_sample_corpus_equals_brute_force(spark, small_fleet):
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(tuples(read_corpus_table(spark, small_fleet, "documents")), 400)
-    ]
+    rows = tuples(read_corpus_table(spark, small_fleet, "documents"))
+    measured, expected = zip(brute_force(rows, 400), repeated_words([row[1] for row in rows], 51), strict=True), []
+    for (doc_id, size, spans, kept), in_words in measured:
+        report = doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        expected.append((*report, in_words, spans, kept.decode(errors="replace")))
     assert_same_rows(tuples(repeated_passages(spark, small_fleet)), expected)
