@@ -87,7 +87,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined = F.when(F.col("damage").isNotNull(), F.col("payload"))
     measured = {"payload_bytes": F.length("payload").cast("long"), "payload": quarantined}
     entries = scan_archives(spark, f"{folder}/warc").withColumns(measured).drop("url", "other_fields")
-    records = store_salvaged(entries, f"{folder}/entries").records
+    records, gaps = store_salvaged(entries, f"{folder}/entries")
+    if not gaps.isEmpty():
+        raise OSError(f"the archives that were just written to {folder}/warc are damaged")
     return with_originals(records, "page_id", "payload_bytes").select(
         "page_id",
         F.expr("if(record_type = 'revisit', original.payload_bytes, payload_bytes)").alias("payload_bytes"),

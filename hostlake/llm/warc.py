@@ -1,8 +1,8 @@
 """Write pages to web archives, and read archives back however damaged they are.
 
 Files go through Spark's own writer and reader. They can therefore be in any store that Spark reaches, and a task
-that is retried leaves nothing half written. A task holds the archive it reads in memory, so allow executors a few
-times the size of the largest archive per core.
+that is retried leaves nothing half written. Spark can only hand over a file as a whole, though. A large archive is
+therefore opened by the task itself, through PyArrow, and read as a stream.
 """
 
 import logging
@@ -13,8 +13,10 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,6 +33,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 2**23
+_READ_BYTES = 2**20
 
 # Columns, and the header fields that they come from.
 _FIELD_COLUMNS = {
@@ -92,16 +95,21 @@ def write_archives(
         files.publish(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def scan_archives(spark: SparkSession, path: str) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str, stream_above: int = 2**27) -> DataFrame:
     """One row for each intact record, and for each gap between them, of all the archives under ``path``.
 
     Rows have the ``archive`` and their bytes' ``start`` and ``end`` in it. A record has its header fields and its
     ``payload``, without HTTP headers. A gap has the reason in ``damage`` and the quarantined bytes in ``payload``.
-    Archives may be plain, gzipped by record or gzipped whole; a member that fails its checksum is one gap. A file
-    that is no archive is one gap, and an empty file gives no rows.
+    Archives may be plain, gzipped by record or gzipped whole, and they, their members and their headers of any size.
+    A file that is no archive is all gap, and an empty file gives no rows.
+
+    ``stream_above`` bounds the bytes of an archive that a task holds at once, and changes no row. Larger files must be
+    in a store that PyArrow can open from the executors, or the read fails.
     """
     reader = configure_for_text(spark).read.format("binaryFile").options(**_WITHOUT_LOCAL_CHECKSUMS)
-    archives = reader.load(path, recursiveFileLookup=True).select("path", "content")
+    found, is_large = reader.load(path, recursiveFileLookup=True), F.col("length") > stream_above
+    large = found.where(is_large).select("path", F.col("_metadata.file_path").alias("uri"))
+    archives = found.where(~is_large).select("path", "content").unionByName(large, allowMissingColumns=True)
     entries = archives.mapInArrow(_entries, from_arrow_schema(_ENTRY))
     return entries.withColumns(
         {"page_id": F.col("page_id").try_cast("long"), "captured_at": F.col("captured_at").try_cast("timestamp")}
@@ -169,9 +177,9 @@ def _page_record(page: dict, original: dict | None, payload: bytes, date: str) -
 def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
-        for archive, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            for entry in salvage(content.as_py()):
-                rows.append(_entry_row(archive, entry))
+        for archive, content, uri in zip(*batch.columns, strict=True):
+            for entry in salvage(_chunks(content, uri.as_py())):
+                rows.append(_entry_row(archive.as_py(), entry))
                 size += len(rows[-1]["payload"]) + 1024
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _ENTRY)
@@ -179,6 +187,13 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _ENTRY)
 
 
+def _chunks(content: pa.BinaryScalar, uri: str | None) -> Iterator[bytes]:
+    if uri:
+        store, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
+    with store.open_input_stream(path, compression=None) if uri else pa.BufferReader(content.as_buffer()) as stream:
+        yield from iter(partial(stream.read, _READ_BYTES), b"")
+
+
 def _entry_row(archive: str, entry: Record | Gap) -> dict:
     place = {"archive": archive, "start": entry.start, "end": entry.end}
     if isinstance(entry, Gap):

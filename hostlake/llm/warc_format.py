@@ -4,25 +4,30 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-MAX_MEMBER_BYTES = 2**29
+# A longer gap is reported in parts of about this size.
+GAP_PART_BYTES = 2**23
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
+_LONGEST_START = len(b"WARC/1.10\r\n")
+_HEADER_LINES = re.compile(rb"(?:(?:[\w!#$%&'*+.^`|~-]++:|[ \t])[^\x00-\x08\x0a-\x1f]*+\r\n)*+")
+_CONTROL_BYTE = re.compile(rb"[\x00-\x08\x0a-\x1f]")
 _FOLD = re.compile(r"\r\n[ \t]+")
-_FIELD = re.compile(r"^([\w!#$%&'*+.^`|~-]+):[ \t]*([^\x00-\x08\x0a-\x1f]*)\r$", re.ASCII | re.MULTILINE)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
-_MAX_HEADER_BYTES = 2**20
 _INFLATE_STEP = 2**13
 
 
 class Record(NamedTuple):
-    """An intact record, with field names in lower case. If compressed, ``start`` and ``end`` are its member's."""
+    """An intact record, with field names in lower case. If compressed, ``start`` and ``end`` are its member's.
+
+    The entries of a member that has several share its bytes among them, to within a few kilobytes.
+    """
 
     start: int
     end: int
@@ -39,8 +44,54 @@ class Gap(NamedTuple):
     content: bytes
 
 
+_EMPTY_MEMBER = Gap(0, 0, "", b"")
+
+
 class _Damage(ValueError):
-    """A check failed. The message is the reason that is logged."""
+    """A check failed for a ``reason``. No record can start before ``resume``."""
+
+    def __init__(self, reason: str, resume: int = 0) -> None:
+        super().__init__(reason)
+        self.reason, self.resume = reason, resume
+
+
+class _Stream:
+    """Bytes by their position, fetched from ``chunks`` when they are asked for and kept until they are released."""
+
+    def __init__(self, chunks: Iterable[bytes]) -> None:
+        self._chunks, self._held, self._start = iter(chunks), bytearray(), 0
+
+    def reach(self, end: int) -> int:
+        """Fetch everything before ``end``, and say how far that was possible."""
+        while self._start + len(self._held) < end and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return min(end, self._start + len(self._held))
+
+    def between(self, start: int, end: int) -> bytes:
+        """Fewer bytes come back only at the end of the stream."""
+        self.reach(end)
+        return bytes(self._held[start - self._start : end - self._start])
+
+    def find(self, pattern: re.Pattern, start: int, within: int) -> int:
+        """Where a short ``pattern`` first matches, or else where the search ended, about ``within`` bytes on."""
+        limit = start + within
+        while not (found := pattern.search(self._held, start - self._start)):
+            end = self._start + len(self._held)
+            start = max(start, end - _LONGEST_START)
+            if start >= limit:
+                return start
+            if self.reach(end + 1) == end:
+                return end
+        return self._start + found.start()
+
+    def past(self, pattern: re.Pattern, start: int) -> int:
+        """The end of what ``pattern`` matches at ``start``, among the bytes fetched so far."""
+        return self._start + pattern.match(self._held, start - self._start).end()
+
+    def release(self, end: int) -> None:
+        """Forget everything before ``end``."""
+        del self._held[: end - self._start]
+        self._start = end
 
 
 def labelled_digest(content: bytes) -> str:
@@ -55,63 +106,79 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([f"WARC/1.1\r\n{header}\r\n".encode(), block, _BLANK_LINE])
 
 
-def salvage(data: bytes, in_member: bool = False) -> Iterator[Record | Gap]:
-    """The records and gaps of an archive, in order, which between them account for every byte.
+def salvage(chunks: Iterable[bytes], in_member: bool = False) -> Iterator[Record | Gap]:
+    """The records and gaps of an archive that comes in ``chunks``, in order. Between them they account for every byte.
 
-    Records may be plain or in gzip members. After a failed check, the scan moves on to the next gzip header or
-    version line that passes all checks. Nothing that a damaged record says about its own length is trusted.
+    Records may be plain or in gzip members, of any size. After a failed check, the scan moves on to the next gzip
+    header or version line that passes all checks. Nothing that a damaged record says about its own length is trusted.
+    Only the record at hand is held in memory, or as many bytes as it claims to have.
     """
-    position, gap_start, reason = 0, 0, None
-    while position < len(data):
+    stream, position, gap_start, reason = _Stream(chunks), 0, 0, None
+    while head := stream.between(position, position + len(_GZIP_MAGIC)):
         try:
-            if not in_member and data.startswith(_GZIP_MAGIC, position):
-                content, end = _inflated(data, position)
-                found = (entry._replace(start=position, end=end) for entry in salvage(content, in_member=True))
-            else:
-                found = [_record_at(data, position)]
-                end = found[0].end
+            is_member = head == _GZIP_MAGIC and not in_member
+            for entry in _member_at(stream, position) if is_member else [_record_at(stream, position)]:
+                if gap_start < position:
+                    yield Gap(gap_start, position, reason, stream.between(gap_start, position))
+                if isinstance(entry, Record) or entry.content:
+                    yield entry
+                position, gap_start, reason = entry.end, entry.end, None
+                stream.release(position)
         except _Damage as damage:
-            reason = reason or str(damage)
-            following = _POSSIBLE_START.search(data, position + 1)
-            position = following.start() if following else len(data)
-        else:
-            if reason:
-                yield Gap(gap_start, position, reason, data[gap_start:position])
-            yield from found
-            position, gap_start, reason = end, end, None
-    if reason:
-        yield Gap(gap_start, position, reason, data[gap_start:])
-
-
-def _inflated(data: bytes, position: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``position``, checked against its CRC, and where the member ends."""
-    inflater, parts, size = zlib.decompressobj(wbits=31), [], 0
-    while not inflater.eof:
-        if not (chunk := data[position : position + _INFLATE_STEP]):
-            raise _Damage("truncated")
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damage("bad_gzip") from error
-        position, size = position + len(chunk), size + len(parts[-1])
-        if size > MAX_MEMBER_BYTES:
-            raise _Damage("oversized_member")
-    return b"".join(parts), position - len(inflater.unused_data)
+            reason = reason or damage.reason
+            position = stream.find(_POSSIBLE_START, max(position + 1, damage.resume), GAP_PART_BYTES)
+            if position - gap_start >= GAP_PART_BYTES:
+                yield Gap(gap_start, position, reason, stream.between(gap_start, position))
+                stream.release(gap_start := position)
+    if gap_start < position:
+        yield Gap(gap_start, position, reason, stream.between(gap_start, position))
 
 
-def _record_at(data: bytes, start: int) -> Record:
-    if not (version := _VERSION_LINE.match(data, start)):
+def _member_at(stream: _Stream, start: int) -> Iterator[Record | Gap]:
+    """The entries of a gzip member, as it is inflated. Its checksum comes last, so each waits for the next.
+
+    A lone record is thus given only if its member is sound. In a member that was merely cut short, all complete
+    records are intact. In one that is corrupt, those before the last have only their own digests to vouch for them.
+    """
+    inflater, taken, fetched, fault = zlib.decompressobj(wbits=31), start, start, None
+
+    def inflated() -> Iterator[bytes]:
+        nonlocal taken, fetched, fault
+        while not inflater.eof and (chunk := stream.between(fetched, fetched + _INFLATE_STEP)):
+            taken, fetched = fetched, fetched + len(chunk)
+            try:
+                yield inflater.decompress(chunk)
+            except zlib.error:
+                fault = "bad_gzip"
+                return
+        fault = None if inflater.eof else "truncated"
+
+    waiting = None
+    for entry in salvage(inflated(), in_member=True):
+        if waiting:
+            yield waiting._replace(start=start, end=taken)
+            start = taken
+        waiting = entry
+    if not fault:
+        end = fetched - len(inflater.unused_data)
+        yield (waiting or _EMPTY_MEMBER)._replace(start=start, end=end)
+        return
+    if fault == "truncated" and isinstance(waiting, Record):
+        yield waiting._replace(start=start, end=start)
+    raise _Damage(fault)
+
+
+def _record_at(stream: _Stream, start: int) -> Record:
+    if not (version := _VERSION_LINE.match(stream.between(start, start + _LONGEST_START))):
         raise _Damage("no_version_line")
-    header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
-        raise _Damage("truncated" if len(data) < start + _MAX_HEADER_BYTES else "bad_header")
-    fields = _fields(data[version.end() : header_end + 2].decode(errors="replace"))
-    block_start = header_end + len(_BLANK_LINE)
+    header_end = _end_of_header(stream, start + version.end())
+    fields = _fields(stream.between(start + version.end(), header_end).decode(errors="replace"), header_end)
+    block_start = header_end + 2
     block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
-        raise _Damage("truncated" if block_end + len(_BLANK_LINE) > len(data) else "bad_length")
+    if (ending := stream.between(block_end, block_end + len(_BLANK_LINE))) != _BLANK_LINE:
+        raise _Damage("truncated" if len(ending) < len(_BLANK_LINE) else "bad_length")
 
-    block = data[block_start:block_end]
+    block = stream.between(block_start, block_end)
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(_BLANK_LINE)[2] if is_http else block
     if "warc-block-digest" in fields:
@@ -121,19 +188,31 @@ def _record_at(data: bytes, start: int) -> Record:
     return Record(start, block_end + len(_BLANK_LINE), fields, payload)
 
 
-def _fields(header: str) -> dict[str, str]:
+def _end_of_header(stream: _Stream, position: int) -> int:
+    """Where the empty line is. A header that starts within a failed one would fail at the same line."""
+    while True:
+        position = stream.past(_HEADER_LINES, position)
+        if stream.between(position, position + 2) == b"\r\n":
+            return position
+        line_end = stream.find(_CONTROL_BYTE, position, within=2**63) + 2
+        if stream.reach(line_end) < line_end:
+            raise _Damage("truncated", position - _LONGEST_START)
+        if stream.past(_HEADER_LINES, position) == position:
+            raise _Damage("bad_header", position - _LONGEST_START)
+
+
+def _fields(header: str, header_end: int) -> dict[str, str]:
     """A header that was cut short runs into the next record's, which shows as a field that is there twice."""
-    header, fields = _FOLD.sub(" ", header), {}
-    lines = _FIELD.findall(header)
-    for name, value in lines:
-        name = name.lower()
+    fields = {}
+    for line in _FOLD.sub(" ", header).split("\r\n")[:-1]:
+        name, _, value = line.partition(":")
+        name, value = name.lower(), value.strip(" \t")
         if name in fields and name in _REQUIRED_FIELDS:
             raise _Damage("bad_header")
-        fields[name] = f"{fields[name]}, {value.rstrip()}" if name in fields else value.rstrip()
-    is_whole = len(lines) == header.count("\n") and _REQUIRED_FIELDS <= fields.keys()
-    if not is_whole or not re.fullmatch("[0-9]{1,15}", fields["content-length"]):
-        raise _Damage("bad_header")
-    return fields
+        fields.setdefault(name, []).append(value)
+    if not (_REQUIRED_FIELDS <= fields.keys() and re.fullmatch("[0-9]{1,15}", fields["content-length"][0])):
+        raise _Damage("bad_header", header_end)
+    return {name: ", ".join(values) for name, values in fields.items()}
 
 
 def _check_digest(stated: str, content: bytes) -> None:

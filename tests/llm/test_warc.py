@@ -1,6 +1,10 @@
 """The pages here are made up, and the archives are damaged on purpose."""
 
 import gzip
+import time
+import tracemalloc
+import zlib
+from itertools import repeat
 from random import Random
 
 import duckdb
@@ -26,8 +30,12 @@ def pages(spark, rows):
     return with_clashes(table(spark, "page_id long, url string, html string", rows))
 
 
+def in_chunks(data, size):
+    return (data[start : start + size] for start in range(0, len(data), size))
+
+
 def outcome(data):
-    return [entry.reason if isinstance(entry, Gap) else entry.payload for entry in salvage(data)]
+    return [entry.reason if isinstance(entry, Gap) else entry.payload for entry in salvage(in_chunks(data, 2**16))]
 
 
 @settings(deadline=None, max_examples=300)
@@ -38,7 +46,8 @@ def test_damage_to_one_record_costs_no_other(is_gzipped, victim, place, lost, ju
     parts[victim] = parts[victim][:cut] + junk + parts[victim][cut + lost :]
     data = b"".join(parts)
 
-    entries = list(salvage(data))
+    entries = list(salvage([data]))
+    assert list(salvage(in_chunks(data, lost + 1))) == entries
     recovered = [entry.payload for entry in entries if isinstance(entry, Record)]
     assert recovered in (PAYLOADS, PAYLOADS[:victim] + PAYLOADS[victim + 1 :])
     assert [entry.start for entry in entries] + [len(data)] == [0] + [entry.end for entry in entries]
@@ -66,10 +75,41 @@ def test_whole_file_gzip_and_an_archive_inside_a_payload():
     assert outcome(gzip.compress(record(inner) + b"?" + record(b"b"))) == [inner, "no_version_line", b"b"]
 
 
+@pytest.mark.parametrize("missing", [4, 9, 20_000])
+def test_an_archive_gzipped_whole_gives_every_record_before_a_cut(missing):
+    payloads = [prose(Random(number), 40).encode() for number in range(1000)]
+    data = gzip.compress(b"".join(map(record, payloads)))[:-missing]
+    readable = zlib.decompressobj(wbits=31).decompress(data)
+    complete = [payload for payload in payloads if record(payload) in readable]
+    assert len(complete) > 500 and outcome(data) == [*complete, "truncated"]
+
+
+@pytest.mark.parametrize("kind", ["plain", "by record", "whole", "no archive"])
+def test_memory_does_not_grow_with_the_archive(kind):
+    one, packer = record(Random(1).randbytes(2**10) * 2**10), zlib.compressobj(1, wbits=31)
+    chunks = repeat({"by record": gzip.compress(one), "no archive": bytes(2**20)}.get(kind, one), 100)
+    if kind == "whole":
+        chunks = (packer.compress(chunk) + packer.flush(zlib.Z_SYNC_FLUSH) for chunk in chunks)
+    tracemalloc.start()
+    size = sum(len(entry[-1]) for entry in salvage(chunks) if kind == "no archive" or isinstance(entry, Record))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert size == 100 * 2**20 and peak < 0.4 * size
+
+
+@pytest.mark.parametrize("line", [b"WARC/1.1\r\n", b"a: WARC/1.1\r\n"])
+@pytest.mark.parametrize("ending", [b"?\r\n", b"\r\n"])
+def test_a_flood_of_false_starts_takes_linear_time(line, ending):
+    started = time.process_time()
+    assert outcome(b"WARC/1.0\r\n" + line * 50_000 + ending + record(b"a")) == ["bad_header", b"a"]
+    assert time.process_time() - started < 10
+
+
 def test_odd_pages_survive_a_round_trip(spark, tmp_path):
     huge, tricky = "0123456789abcdef" * (2**20 + 1), "é\0\r\n\r\nWARC/1.1\r\n"
     rows = [(1, "u", "same page"), (9, "v", "same page"), (None, "w", "same page"), (2, None, None), (3, "", "")]
     rows += [(4, "a b\r\nPage-ID: 7", tricky), (5, "x", huge), (6, "y", "twice over"), (6, "y", "twice over")]
+    rows += [(7, "z" * 3 * 2**20, "behind a long URL")]
     write_archives(pages(spark, rows), str(tmp_path / "warc"), min_revisit_bytes=1, records_per_file=2)
     archives = [gzip.decompress(path.read_bytes()) for path in (tmp_path / "warc").glob("*.warc.gz")]
     assert len(archives) >= 5 and sum(archive.count(b"WARC-Record-ID") for archive in archives) == len(rows)
@@ -96,6 +136,10 @@ def test_a_file_damaged_in_place_is_salvaged_and_its_gap_logged(spark, tmp_path,
     assert records.count() == 19 and archive.endswith(path.name) and "bad_gzip" in caplog.text
     assert (start, damage, content) == (0, "bad_gzip", data[:end])
 
+    path.rename(path.with_name("50% of é.warc.gz"))
+    whole, streamed = (scan_archives(spark, str(tmp_path / "warc"), size) for size in (2**27, 0))
+    assert_same_rows(tuples(streamed), tuples(whole))
+
 
 def test_empty_table(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path / "warc"))
