@@ -11,6 +11,7 @@ dictionary is trained on their telling words, and is used with the ordinary one
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlake.llm.corpus import decoded, per_text, uniform
+from hostlake.llm.corpus import decoded, per_text
 from hostlake.llm.words import WHOLE_WORD, word_hashes
-from hostlake.operators.ranking import top_rows
 from hostlake.session import Scratch, materialize
 
 WINDOW_WORDS = 16
@@ -31,10 +31,20 @@ TOXIC_DICTIONARY_BYTES = 2**15
 
 _WINDOW_CODES = 2 * WINDOW_WORDS
 _CODE_SALTS = np.array([0x5851F42D4C957F2D, 0], dtype=np.uint64)
-_TELLING_CODES_PER_TEXT = 4
 _TELLING_ODDS = 2.5
 _DEVIATIONS = 3
 
+# The trainer refuses fewer samples than these. No word has this code, so they teach it nothing.
+_BLANK_SAMPLES = [b"\xff" * 8] * 8
+
+
+@dataclass(frozen=True)
+class SampleSize:
+    """Bounds the training sample of each class, in whole documents: their number, and their words together."""
+
+    documents: int = 4000
+    words: int = 2_000_000
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -68,23 +78,23 @@ class ToxicityModel:
     calibration: Calibration
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = 4000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample_size: SampleSize = SampleSize()) -> DataFrame:
     """``doc_id, score`` from 0 to 1 for every row of ``docs``, learning from the rows that ``labels`` covers.
 
     Every whole text is compressed once and never shuffled. A score depends on the text alone. Null and empty
     texts have no evidence against them. Null and repeated ids pass through, and other columns are ignored. Labels
     with a null ``doc_id`` or ``toxic`` do not count, and where labels disagree, toxic wins. Without labels of both
-    kinds nothing can be learned, and every score is 0.
+    kinds nothing can be learned, and every score is 0. An empty table gives no rows.
     """
-    gains = compression_gains(train_dictionaries(docs, labels, sample_per_class))
+    gains = compression_gains(train_dictionaries(docs, labels, sample_size))
     measured = materialize(docs.select("doc_id", gains.alias("measures")))
     calibration = calibrate(measured.join(_verdicts(labels), "doc_id"))
     return measured.select("doc_id", calibration.score(F.col("measures")).alias("score"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = 4000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: SampleSize = SampleSize()) -> ToxicityModel:
     """The model behind ``score_toxicity``, for which only labelled texts are compressed."""
-    dictionaries = train_dictionaries(docs, labels, sample_per_class)
+    dictionaries = train_dictionaries(docs, labels, sample_size)
     labelled = docs.select("doc_id", "text").join(_verdicts(labels), "doc_id")
     return ToxicityModel(dictionaries, calibrate(labelled.withColumn("measures", compression_gains(dictionaries))))
 
@@ -94,19 +104,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.calibration.score(compression_gains(model.dictionaries)) < threshold)
 
 
-def train_dictionaries(docs: DataFrame, labels: DataFrame, sample_per_class: int) -> Dictionaries:
-    """Train on at most ``sample_per_class`` toxic and as many ordinary documents; copies of a text count once."""
+def train_dictionaries(docs: DataFrame, labels: DataFrame, sample_size: SampleSize) -> Dictionaries:
+    """Train on all windows of the sampled ordinary texts, and all telling words of the sampled toxic ones.
+
+    Copies of a text count once.
+    """
     with Scratch() as scratch:
-        chosen = docs.select("doc_id", "text").join(F.broadcast(_sampled_verdicts(labels, sample_per_class)), "doc_id")
+        verdicts = F.broadcast(_sampled_verdicts(labels, sample_size.documents))
+        texts = docs.select("doc_id", "text").join(verdicts, "doc_id").select("toxic", "text").distinct()
         codes = per_text(lambda text: word_codes(text).view(np.int64), "array<long>")
-        texts = chosen.select("toxic", "text").distinct()
-        sample = scratch.write(texts.select("toxic", F.xxhash64("text").alias("draw"), codes.alias("codes")))
-
-        start = 2 * F.pmod("draw", F.greatest(F.size("codes") / 2 - WINDOW_WORDS, F.lit(1)).cast("long")) + 1
-        window = F.slice("codes", start.cast("int"), _WINDOW_CODES)
-        ordinary = sample.where(~F.col("toxic")).select("draw", window.alias("codes"))
+        drawn = scratch.write(texts.select("toxic", F.xxhash64("toxic", "text").alias("draw"), codes.alias("codes")))
+        sample = _within_words(drawn, sample_size.words)
         return Dictionaries(
-            _trained(ordinary, ORDINARY_DICTIONARY_BYTES), _trained(_telling_words(sample), TOXIC_DICTIONARY_BYTES)
+            _trained(sample.where(~F.col("toxic")), ORDINARY_DICTIONARY_BYTES),
+            _trained(_telling_words(sample), TOXIC_DICTIONARY_BYTES),
         )
 
 
@@ -160,32 +171,38 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 
 
 def _sampled_verdicts(labels: DataFrame, bound: int) -> DataFrame:
-    """At most ``bound`` of each class. A filter on the draw comes first, so that few more than that are ranked."""
-    verdicts = _verdicts(labels).withColumn("draw", F.xxhash64("doc_id"))
-    toxic, total = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
-    class_size = F.when(F.col("toxic"), toxic).otherwise(total - toxic)
-    likely = verdicts.where(uniform(F.col("draw")) * class_size <= 1.2 * bound)
-    return top_rows(likely, ["toxic"], ["draw"], bound).select("doc_id", "toxic")
+    """At most ``bound`` of each class."""
+    classes = (_verdicts(labels).where(F.col("toxic") == kind) for kind in (True, False))
+    return reduce(DataFrame.union, (rows.orderBy(F.xxhash64("doc_id")).limit(bound) for rows in classes))
+
+
+def _within_words(drawn: DataFrame, bound: int) -> DataFrame:
+    """In the order of their draw, those texts of each class for which there is still room."""
+    room, left_out = dict.fromkeys((True, False), 2 * bound), []
+    for draw, toxic, codes in sorted(drawn.select("draw", "toxic", F.size("codes")).collect()):
+        if codes <= room[toxic]:
+            room[toxic] -= codes
+        else:
+            left_out.append(draw)
+    return drawn.where(~F.col("draw").isin(left_out))
 
 
 def _telling_words(sample: DataFrame) -> DataFrame:
-    """For each toxic text, the few ``codes`` that most surely raise the odds of toxicity, by Wilson's bound."""
+    """For each toxic text, the ``codes`` that surely raise the odds of toxicity, by Wilson's bound."""
     toxic, total = sample.agg(F.count_if("toxic"), F.count("*")).first()
     bar = _TELLING_ODDS * toxic / ((_TELLING_ODDS - 1) * toxic + total or 1)
     uses = sample.select("toxic", "draw", F.explode(F.array_distinct("codes")).alias("code"))
     hits, texts, square = F.count_if("toxic"), F.count("*"), _DEVIATIONS**2
     least_share = (hits + square / 2 - _DEVIATIONS * F.sqrt(hits * (1 - hits / texts) + square / 4)) / (texts + square)
     telling = uses.groupBy("code").agg(least_share.alias("share")).where(F.col("share") > bar)
-    best = F.slice(F.sort_array(F.collect_list(F.struct("share", "code")), asc=False), 1, _TELLING_CODES_PER_TEXT)
+    best = F.sort_array(F.collect_list(F.struct("share", "code")), asc=False)
     return uses.where("toxic").join(telling, "code").groupBy("draw").agg(best["code"].alias("codes"))
 
 
-def _trained(excerpts: DataFrame, size: int) -> bytes:
-    """Excerpts that are too few for the trainer are their own dictionary."""
-    samples = [np.array(row["codes"], np.int64).tobytes() for row in sorted(excerpts.collect()) if row["codes"]]
-    if sum(map(len, samples)) <= ORDINARY_DICTIONARY_BYTES:
-        return b"".join(samples)
-    return zstandard.train_dictionary(size, samples, k=32, d=8, split_point=1.0).as_bytes()
+def _trained(texts: DataFrame, size: int) -> bytes:
+    codes = texts.select("draw", "codes").toArrow().sort_by("draw")["codes"]
+    samples = [text.values.to_numpy().tobytes() for text in codes if len(text)]
+    return zstandard.train_dictionary(size, samples + _BLANK_SAMPLES, k=32, d=8, split_point=1.0).as_bytes()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

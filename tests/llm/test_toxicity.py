@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hostlake.llm.corpus import read_corpus_table
 from hostlake.llm.queries import document_toxicity
-from hostlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from hostlake.llm.toxicity import SampleSize, drop_toxic, fit_toxicity, score_toxicity, train_dictionaries, word_codes
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import documents, prose, table, words
 
@@ -31,7 +31,7 @@ def labelled():
 
 def test_unseen_toxic_rows_go_and_all_others_stay_as_they_are(spark, labelled):
     random = Random(2)
-    model = fit_toxicity(documents(spark, labelled[0]), table(spark, LABELS, labelled[1]), sample_per_class=70)
+    model = fit_toxicity(documents(spark, labelled[0]), table(spark, LABELS, labelled[1]), SampleSize(documents=70))
     assert model.dictionaries.ordinary and model.dictionaries.toxic
 
     clean = [(1, None), (2, ""), (None, "ka"), (3, "lo mi"), (3, "lo mi"), (4, prose(random, 100_000))]
@@ -40,6 +40,16 @@ def test_unseen_toxic_rows_go_and_all_others_stay_as_they_are(spark, labelled):
     assert_same_rows(tuples(kept), tuples(documents(spark, clean)))
 
 
+def test_training_sees_whole_texts_and_leaves_out_those_that_do_not_fit(spark):
+    random, many = Random(3), [f"blorp{letter}" for letter in "abcdefghijklmnopqrst"]
+    rows = [(number, f"{prose(random, 50)} {' '.join(random.sample(many, 20))}") for number in range(40)]
+    rows += [(number, f"{prose(random, 50)} lastword") for number in range(40, 200)] + [(200, "giant " * 20_000)]
+    labels = table(spark, LABELS, [(number, int(number < 40)) for number in range(201)])
+    trained = train_dictionaries(documents(spark, rows), labels, SampleSize(words=10_000))
+    assert all(word_codes(word)[1].tobytes() in trained.toxic for word in many)
+    assert [word_codes(word)[1].tobytes() in trained.ordinary for word in ("lastword", "giant")] == [True, False]
+
+
 def test_every_row_gets_a_score_that_depends_only_on_its_text(spark, labelled):
     rows = labelled[0] + [(500, None), (501, ""), (None, labelled[0][0][1]), labelled[0][1]]
     scores = tuples(score_toxicity(documents(spark, rows), table(spark, LABELS, labelled[1])))
