@@ -23,7 +23,7 @@ from hostlake.operators.joins import join_null_safe
 from hostlake.operators.ordering import Ordering, with_row_number, with_running
 from hostlake.session import materialize
 
-# Bounds the table of sources, which is collected and broadcast.
+# The default bound on the table of sources, which is collected and broadcast.
 MAX_SOURCES = 1_000_000
 
 _CELLS = 2**16
@@ -40,6 +40,7 @@ class Recipe:
     """The sources share ``budget`` times the size of the corpus by ``weights``; one without a weight gets nothing.
 
     No source gives more than ``max_epochs`` times its own size. What it cannot give is shared among the others.
+    More than ``max_sources`` sources are an error, so none is ever left out.
     """
 
     weights: Weights
@@ -47,6 +48,7 @@ class Recipe:
     max_epochs: int = 1
     block_words: int = 2048
     seed: int = 0
+    max_sources: int = MAX_SOURCES
 
     def __post_init__(self) -> None:
         if min(self.budget, *self.weights.values(), self.max_epochs - 1, self.block_words - 1) < 0:
@@ -57,18 +59,18 @@ class Recipe:
 class Mix:
     """What a mix takes, and in which order.
 
-    ``documents`` has ``doc_id, size, source_size, target, taken, source`` for every input row. ``schedule`` has
-    ``slot, offset, doc_id, source, epoch, start, words``: from ``offset`` on, the slot holds so many ``words`` of
-    the document, beginning with word ``start``.
+    ``documents`` has ``doc_id, size, source_size, target, taken, source, slots`` for every input row, the last being
+    the slots that hold words of it, in order. ``schedule`` has ``slot, offset, doc_id, source, epoch, start, words``:
+    from ``offset`` on, the slot holds so many ``words`` of the document, beginning with word ``start``.
     """
 
     documents: DataFrame
     schedule: DataFrame
 
 
-def sources_of(docs: DataFrame) -> list[str | None]:
+def sources_of(docs: DataFrame, max_sources: int = MAX_SOURCES) -> list[str | None]:
     """The distinct values of ``source`` by code point, null last."""
-    return list(_per_source(docs, F.count("*")))
+    return list(_per_source(docs, F.count("*"), max_sources))
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> Mix:
@@ -79,7 +81,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> Mix:
     columns are ignored, and no rows give an empty mix.
     """
     documents, schedule = _scheduled(_sized(docs), recipe)
-    return Mix(documents.select("doc_id", "size", "source_size", "target", "taken", "source"), schedule.drop("row_id"))
+    report = documents.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
+    return Mix(report, schedule.drop("row_id"))
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -117,10 +120,10 @@ def golden_stride(slots: int) -> int:
     return min(nearby, key=lambda stride: (terms(stride, slots), abs(stride - ideal)))
 
 
-def _per_source(rows: DataFrame, measure: Column) -> dict[str | None, int]:
-    found = rows.groupBy("source").agg(measure).orderBy(F.asc_nulls_last("source")).head(MAX_SOURCES + 1)
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them before mixing")
+def _per_source(rows: DataFrame, measure: Column, bound: int) -> dict[str | None, int]:
+    found = rows.groupBy("source").agg(measure).orderBy(F.asc_nulls_last("source")).head(bound + 1)
+    if len(found) > bound:
+        raise ValueError(f"there are more than {bound} sources; group them, or raise max_sources")
     return dict(found)
 
 
@@ -132,7 +135,7 @@ def _sized(docs: DataFrame, *carried: Column) -> DataFrame:
 
 
 def _scheduled(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
-    sizes = _per_source(sized, F.sum("size"))
+    sizes = _per_source(sized, F.sum("size"), recipe.max_sources)
     targets = capped_targets(sizes, recipe).values()
     quotas = [round(target) for target in targets]
     blocks = [-(-quota // recipe.block_words) for quota in quotas]
@@ -145,8 +148,9 @@ def _scheduled(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     schedule = parts.join(_ranked_slots(sources, slots), ["first_point", "block"]).select(
         "slot", "offset", "doc_id", "source", "epoch", "start", "words", "row_id"
     )
-    taken = schedule.groupBy("row_id").agg(F.sum("words").alias("taken"))
-    return documents.join(taken, "row_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0))), schedule
+    own_slots = F.sort_array(F.collect_set("slot")).alias("slots")
+    taken = documents.join(schedule.groupBy("row_id").agg(F.sum("words").alias("taken"), own_slots), "row_id", "left")
+    return taken.fillna(0, "taken").withColumn("slots", F.coalesce("slots", F.array())), schedule
 
 
 def _ranked_slots(sources: DataFrame, slots: int) -> DataFrame:

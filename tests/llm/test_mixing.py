@@ -29,6 +29,20 @@ def mixed(spark, rows):
     return tuples(found.documents), sorted(tuples(found.schedule))
 
 
+def reshared(sizes, recipe):
+    """The budget is shared by weight, again and again without the sources that this would put above their cap."""
+    targets, budget = dict.fromkeys(sizes, 0), recipe.budget * sum(sizes.values())
+    sharing = {source: weight for source, weight in recipe.weights.items() if source in sizes}
+    while True:
+        targets |= {source: budget * weight / sum(sharing.values()) for source, weight in sharing.items()}
+        if not (above := [source for source in sharing if targets[source] > recipe.max_epochs * sizes[source]]):
+            return targets
+        for source in above:
+            targets[source] = recipe.max_epochs * sizes[source]
+            budget -= targets[source]
+            del sharing[source]
+
+
 def test_what_a_capped_source_cannot_give_is_shared_until_none_is_above():
     recipe = Recipe({"a": 5, "b": 2, "c": 1, "d": 1}, budget=1.5, max_epochs=2)
     assert capped_targets({"a": 10, "b": 300, "c": 400, "d": 290}, recipe) == {"a": 20, "b": 600, "c": 440, "d": 440}
@@ -49,10 +63,10 @@ def test_each_source_gives_its_target(rows, mixed):
     sizes, taken = Counter(), Counter()
     for _, size, source in sized:
         sizes[source] += size
-    targets = capped_targets(sizes, RECIPE)
+    targets = reshared(sizes, RECIPE)
     expected = [(doc_id, size, sizes[source], float(targets[source])) for doc_id, size, source in sized]
     assert_same_rows([row[:4] for row in mixed[0]], expected)
-    for _, size, _, _, words, source in mixed[0]:
+    for _, size, _, _, words, source, _ in mixed[0]:
         assert 0 <= words <= 2 * size
         taken[source] += words
     assert taken == {source: round(target) for source, target in targets.items()}
@@ -77,7 +91,7 @@ def test_reruns_agree_whatever_the_partitioning(spark, rows, mixed):
 
 def test_whole_rows_are_repeated_as_often_as_they_are_taken(spark, rows, mixed):
     docs, copies = documents(spark, rows), Counter()
-    for doc_id, size, _, _, taken, _ in mixed[0]:
+    for doc_id, size, _, _, taken, *_ in mixed[0]:
         copies[doc_id] += int(taken / max(size, 1) + 0.5)
     found = tuples(mixed_documents(docs, RECIPE))
     assert Counter(row[0] for row in found) == copies and set(found) <= set(tuples(docs))
@@ -87,6 +101,10 @@ def test_empty_table(spark):
     assert mix(documents(spark, []), RECIPE).documents.count() == 0
 
 
-def test_sample_corpus_fills_its_budget(spark, small_fleet):
+def test_sample_corpus_fills_its_budget_with_sources_in_turn(spark, small_fleet):
     found = source_mix(spark, small_fleet).toPandas()
     assert len(found) == 1000 and found["taken"].sum() == pytest.approx(1.5 * found["size"].sum(), abs=10)
+    owners = found.explode("slots").dropna(subset="slots").groupby("slots")["source"].first()
+    assert list(owners.index) == list(range(len(owners)))
+    for source in owners.unique():
+        assert np.abs(np.cumsum((owners == source) - (owners == source).mean())).max() < 4
