@@ -11,11 +11,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hostlake.llm.corpus import or_empty
+from hostlake.llm.mixing import golden_stride
 from hostlake.llm.packing_plan import Configuration, plan_sequences
 from hostlake.llm.tokens import TOKEN_BYTES, packed_ids, release_freed_memory, text_encoder
 from hostlake.operators.ordering import Ordering, with_row_number
@@ -24,7 +25,7 @@ from hostlake.session import materialize
 CAPACITY = 2048
 
 _PIECE_COLUMNS = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
-_RUN_COLUMNS = ["length", "first_rank", "last_rank", "pieces", "first_sequence", "first_offset"]
+_RUN_COLUMNS = ["length", "count", "stride", "first_turn", "last_turn", "pieces", "first_sequence", "first_offset"]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -61,7 +62,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with a ``sequence_id`` from 0 and an ``offset`` there, in place of any columns of those names.
 
     Each row needs a ``length`` from 1 to ``capacity``. Offsets leave no gaps. Pieces of one length are dealt out in
-    an order drawn from their content, so reruns agree; repeated rows each get a place. No rows give no sequences.
+    an order drawn from their content, so reruns agree. Repeated rows each get a place, far from each other among those
+    of their length, and sequences of one make-up are spread evenly over the ids. No rows give no sequences.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     checked = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -77,11 +79,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ranked = with_row_number(drawn, Ordering(["length"], "draw", block), "rank")
 
     # The plan's size is bounded by the capacity and the solver's number of steps, whatever the corpus.
-    runs = F.broadcast(pieces.sparkSession.createDataFrame(_runs(plan_sequences(histogram))))
-    return ranked.join(runs, "length").where("rank between first_rank and last_rank").selectExpr(
+    plan = plan_sequences(histogram)
+    runs, total = F.broadcast(pieces.sparkSession.createDataFrame(_runs(plan, histogram))), plan.total()
+    # Copies have consecutive ranks, which steps of the golden ratio take as far apart as they can be.
+    turns = ranked.join(runs, "length").withColumn("turn", _stepped(F.col("rank"), F.col("stride"), F.col("count")) + 1)
+    sequence = F.expr("first_sequence + (turn - first_turn) div pieces")
+    return turns.where("turn between first_turn and last_turn").select(
         "row.*",
-        "first_sequence + (rank - first_rank) div pieces as sequence_id",
-        "first_offset + (rank - first_rank) % pieces * length as offset",
+        _stepped(sequence, golden_stride(total), total).alias("sequence_id"),
+        F.expr("first_offset + (turn - first_turn) % pieces * length").alias("offset"),
     )
 
 
@@ -93,13 +99,18 @@ def sequences(placed: DataFrame) -> DataFrame:
     return gathered.toDF("sequence_id", "ids", "doc_ids", "lengths")
 
 
-def _runs(plan: Counter[Configuration]) -> pa.Table:
-    """For each configuration and length in it, the consecutive ranks that fill its sequences."""
-    runs, placed, sequence = [], Counter(), 0
+def _stepped(number: Column, stride: Column | int, count: Column | int) -> Column:
+    return (number.cast("decimal(18)") * stride % count).cast("long")
+
+
+def _runs(plan: Counter[Configuration], histogram: np.ndarray) -> pa.Table:
+    """For each configuration and length in it, the consecutive turns that fill its sequences."""
+    runs, placed, sequence, stride = [], Counter(), 0, cache(golden_stride)
     for configuration, times in sorted(plan.items(), reverse=True):
         offset = 0
         for length, pieces in configuration:
-            runs.append((length, placed[length] + 1, placed[length] + times * pieces, pieces, sequence, offset))
+            count, turns = int(histogram[length]), (placed[length] + 1, placed[length] + times * pieces)
+            runs.append((length, count, stride(count), *turns, pieces, sequence, offset))
             placed[length] += times * pieces
             offset += length * pieces
         sequence += times

@@ -69,6 +69,28 @@ def test_the_program_finds_the_packing_that_greedy_misses():
     assert plan_sequences(histogram).total() <= 9045
 
 
+def fewest_sequences(lengths, capacity, fills=()):
+    """Every way to place each piece in turn is tried."""
+    if not lengths:
+        return len(fills)
+    first, *rest = lengths
+    joined = [(*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in enumerate(fills) if fill + first <= capacity]
+    return min(fewest_sequences(rest, capacity, placed) for placed in [*joined, (*fills, first)])
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_small_plans_are_within_one_of_the_exhaustive_optimum(seed):
+    lengths = Random(seed).choices(range(3, 16), k=9)
+    assert 0 <= plan_sequences(np.bincount(lengths, minlength=21)).total() - fewest_sequences(lengths, 20) <= 1
+
+
+def test_copies_of_a_piece_are_no_closer_than_chance(spark):
+    pieces = table(spark, "doc_id long, length long", [(number, 5 + number % 8) for number in range(600)] * 2)
+    places = pack(pieces, capacity=64).toPandas().groupby("doc_id")["sequence_id"]
+    by_chance = 600 * 3 / places.max().max()
+    assert (places.max() - places.min() <= 1).sum() <= by_chance + 3 * by_chance**0.5
+
+
 def test_odd_rows_survive_a_round_trip_through_sequences(spark):
     random = Random(1)
     rows = [(1, None), (2, ""), (None, "ka"), (3, "a " * 63), (4, "a " * 64), (5, prose(random, 30_000))]
