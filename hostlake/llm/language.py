@@ -21,9 +21,6 @@ UNDETERMINED = "und"
 BUCKETS = 2**15
 LONGEST_NGRAM = 4
 
-# Bounds the model that every task gets at 128 MiB.
-MAX_CENTROIDS = 1024
-
 _LETTERS = character_table(r"\p{L}")
 _LETTERS_AND_MARKS = character_table(r"[\p{L}\p{M}]")
 _BANDS = BUCKETS.bit_length() + 1
@@ -49,18 +46,22 @@ def fit_languages(
     sample_per_language: int = 1000,
     coverage: float = 0.99,
     margin: float = 0.2,
+    max_centroids: int = 1024,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``; rows without a language or a letter are passed over.
 
     Document frequencies and radii come from all rows. Only the centroids are fitted on a sample, of at most
     ``sample_per_language`` distinct texts. A radius is the cosine distance within which ``coverage`` of the
     language's texts lie, widened by ``margin`` of the way to the greatest distance.
+
+    Every task gets the model, at 128 KiB a centroid. Needing more than ``max_centroids`` is an error, so no language
+    is ever left out. An empty table gives a model without languages.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    sizes = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).head(MAX_CENTROIDS + 1))
-    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"{centroids_per_language} centroids for each language are more than {MAX_CENTROIDS}")
+    sizes = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).head(max_centroids + 1))
+    if len(sizes) * centroids_per_language > max_centroids:
+        raise ValueError(f"{centroids_per_language} centroids for each language are more than {max_centroids}")
     if not sizes:
         return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((BUCKETS, 0), np.float32), [], {})
 

@@ -5,6 +5,7 @@ walks the tree best bin first. Blocks of queries are then joined to the blocks o
 leaves that takes depends on the data, so it is calibrated against an exhaustive search.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -21,6 +22,8 @@ from hostlake.llm.kmeans_tree import KMeansTree, grow_tree
 from hostlake.operators.ranking import top_rows
 from hostlake.session import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 _QUERIES_PER_BLOCK = 1024
 _PAIRS_AT_ONCE = 2**14
 _LEAST_SAMPLE_PER_LEAF = 8
@@ -43,15 +46,16 @@ def build_index(
     """Index every usable ``embedding`` under its ``vec_id``, in a tree fitted on at most ``sample_size`` of them.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero, that hold a null or non-finite
-    value, or that lack the commonest dimension. Rows that share an id count once, with their least vector. Other
-    columns are ignored. Leaves aim at ``leaf_size`` vectors as far as the sample allows, and one of any size, such
-    as a much-copied vector makes, is spread over blocks of about ``block_size``.
+    value. Those without the commonest dimension have no distance to the rest; they are counted in a warning. Rows that
+    share an id count once, with their least vector. Other columns are ignored. Leaves aim at ``leaf_size`` vectors as
+    far as the sample allows, and one of any size, such as a much-copied vector makes, is spread over blocks of about
+    ``block_size``.
     """
     with Scratch() as scratch:
         usable = scratch.write(_usable(embeddings))
         shapes = usable.groupBy(F.size("vector").alias("dimension")).count().orderBy(F.desc("count"), "dimension")
         dimension, count = shapes.first() or (1, 0)
-        points = usable.where(F.size("vector") == dimension)
+        points = _of_dimension(usable, dimension, "vectors")
         sample = _matrix(_sample(points, count, sample_size).toArrow()["vector"].combine_chunks(), dimension)
         tree = grow_tree(sample, branching, max(_LEAST_SAMPLE_PER_LEAF, leaf_size * len(sample) // max(count, 1)))
 
@@ -80,7 +84,7 @@ def nearest_neighbours(
     Distances are exact, in double precision, and ties go to the lesser ``vec_id``. The leaves visited are widened
     until a sample of at most ``calibration_queries`` reaches ``recall``. An empty index finds nothing.
     """
-    queries = materialize(_usable(queries).where(F.size("vector") == index.tree.centres.shape[1]))
+    queries = _of_dimension(materialize(_usable(queries)), index.tree.centres.shape[1], "queries")
     count = queries.count()
     probes = materialize(_sample(queries, count, calibration_queries))
     visits = calibrated_visits(index, probes, k, recall)
@@ -130,6 +134,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
+def _of_dimension(usable: DataFrame, dimension: int, kind: str) -> DataFrame:
+    if others := usable.where(F.size("vector") != dimension).count():
+        log.warning("%d %s take no part, since they do not have %d dimensions", others, kind, dimension)
+    return usable.where(F.size("vector") == dimension)
+
+
 def _sample(points: DataFrame, count: int, bound: int) -> DataFrame:
     """At most ``bound`` of ``count`` points. A filter on the draw comes first, so that few more are sorted."""
     draw = F.xxhash64("vec_id", F.lit("sample"))
