@@ -1,7 +1,7 @@
 """Within a task: finding people's names, and inventing others of the same script and gender."""
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from random import Random
 from typing import NamedTuple
 
@@ -56,6 +56,16 @@ _TITLES = {
     None: "Dr Prof",
 }
 
+# Words that show two capitalised ones to be a person, when they stand before them and when they follow.
+_CUES_BEFORE = "by|dear|said|says|asked|told|met|named|name is|I am|contact|thank|regards,|sincerely,|name:|author:"
+_CUES_AFTER = "said|says|wrote|writes|told|asked|met|was born|died|sagte|schrieb|dijo|escribió|a dit|сказала?"
+
+# After these, a given name is part of the name of a place.
+_PLACE_WORDS = "San Santa São Saint Sainte St Sankt Fort Port Lake Mount Los Las"
+
+# Chinese and Japanese forms of address, which follow the name.
+_HONORIFICS = "さん|様|先生|女士|小姐"
+
 _GENDER_OF_NAME = {
     name: gender
     for script in _SCRIPTS.values()
@@ -65,37 +75,76 @@ _GENDER_OF_NAME = {
 _GENDER_OF_TITLE = {title: gender for gender, titles in _TITLES.items() for title in titles.split()}
 _NAME = r"(?:\p{Lu}')?\p{Lu}[\p{Ll}\p{M}]+(?:-?\p{Lu}[\p{Ll}\p{M}]+)?"
 _CAPITALISED_WORD = regex.compile(r"\b(?:\p{Lu}')?\p{Lu}[\p{L}\p{M}]+(?:-\p{Lu}[\p{L}\p{M}]+)?")
+_NO_PLACE = rf"(?<!\b(?i:{_PLACE_WORDS.replace(' ', '|')})\.?[ -])"
+_INITIAL, _SHOUTED = r"(?:\p{Lu}\. )?", r"\p{Lu}{2,}"
+_PAIR = rf"(?!(?:\L<others>)\b)(?P<given>{_NAME}) {_INITIAL}(?P<family>{_NAME})"
 _FULL_NAME = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_NAME}) )?|(?:(?P<given>\L<names>) ){{1,3}})"
-    rf"(?:\p{{Lu}}\. )?(?P<family>{_NAME})\b",
+    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?P<given>{_NAME}) )?{_INITIAL}(?P<family>{_NAME})"
+    rf"|(?=\p{{Lu}}[\p{{L}}\p{{M}}'-]++ \p{{Lu}}){_NO_PLACE}(?:"
+    rf"(?:(?P<given>\L<names>) ){{1,3}}{_INITIAL}(?P<family>{_NAME}|{_SHOUTED})"
+    rf"|(?<=\b(?i:{_CUES_BEFORE})\s{{1,3}}){_PAIR}"
+    rf"|{_PAIR}(?= (?:{_CUES_AFTER})\b|, who\b|, [0-9]{{1,2}},| <\S{{1,64}}@)))\b",
     titles=list(_GENDER_OF_TITLE),
-    names=list(_GENDER_OF_NAME),
+    names=[spelt for name in _GENDER_OF_NAME for spelt in (name, name.upper())],
+    others=[*_GENDER_OF_TITLE, *_PLACE_WORDS.split(), "The"],
 )
+_WORD_AND_NEXT = regex.compile(rf"{_NO_PLACE}({_CAPITALISED_WORD.pattern})(?=(?: ({_NAME}|{_SHOUTED})\b)?)")
+_IDEOGRAPHIC_NAME = regex.compile(rf"(?<!\p{{Han}})\p{{Han}}{{2,4}}(?={_HONORIFICS})|(?<=我叫|姓名[:：])\p{{Han}}{{2,3}}")
+_PRONOUN = regex.compile(r"\b(?:(?P<female>she|her)|he|his|him)\b", regex.I)
+_PRONOUN_REACH = 120
 
 # Russian and Greek surnames show gender and case in these endings, which are therefore kept.
 _SURNAME_ENDING = regex.compile(r"(?<=..)(?:(?:ов|ев|ёв|ин)(?:а|у|е|ой|ым)?|ск(?:ий|ая|ой)|ος|ου|ης|η)$", regex.I)
 
-NAME_HINT = rf"(?:{'|'.join([*_GENDER_OF_TITLE, *_GENDER_OF_NAME])})\.? \p{{Lu}}"
+NAME_HINT = rf"(?:(?:{'|'.join(_GENDER_OF_TITLE)})\.?|\p{{Lu}}[\pL\pM]+) \p{{Lu}}|{_HONORIFICS}|我叫|姓名"
+
+# The kind and the lower-case spelling of names.
+Names = Collection[tuple[str, str]]
+
+
+def surname_stem(word: str) -> str:
+    """A word in lower case, without any ending that a surname changes by gender and case."""
+    return _SURNAME_ENDING.sub("", word).lower()
+
+
+def capitalised_words(text: str) -> Iterator[tuple[str, str | None]]:
+    """Each such word that is no part of a place name, in lower case, and the stem of one that follows it directly."""
+    for word, following in _WORD_AND_NEXT.findall(text):
+        yield word.lower(), surname_stem(following) or None
 
 
-def find_names(text: str) -> Iterator[tuple[str, int, int]]:
+def find_names(text: str, known: Names = ()) -> Iterator[tuple[str, int, int]]:
     """The kind, start and end of each part of a name.
 
-    A person is introduced by a title, or by a common given name and a surname. After that, either part of the name
-    counts anywhere in the same text, also in capitals.
+    A person is introduced by a form of address, by a common given name, or by the words around a full name. There,
+    its place says which part is the surname. Those parts, and the names that are ``known`` from elsewhere, then count
+    anywhere in the text, also in capitals.
     """
-    kinds = {}
+    genders, kinds, placed = {name: kind for kind, name in known if kind != FAMILY}, {}, {}
     for person in _FULL_NAME.finditer(text):
-        kinds.setdefault(_SURNAME_ENDING.sub("", person["family"]).lower(), FAMILY)
-        for given in person.captures("given"):
-            gender = _GENDER_OF_NAME.get(given) or _GENDER_OF_TITLE[person["title"]]
-            kinds[given.lower()] = gender or (FEMALE if given.endswith(tuple("aаяαη")) else MALE)
-    for word in _CAPITALISED_WORD.finditer(text) if kinds else ():
-        stem = _SURNAME_ENDING.sub("", word[0])
-        if word[0].lower() in kinds:
-            yield kinds[word[0].lower()], *word.span()
-        elif stem.lower() in kinds:
-            yield FAMILY, word.start(), word.start() + len(stem)
+        kinds.setdefault(surname_stem(person["family"]), FAMILY)
+        placed[person.start("family")], what_follows = FAMILY, text[person.end() : person.end() + _PRONOUN_REACH]
+        for given, start in zip(person.captures("given"), person.starts("given"), strict=True):
+            placed[start] = genders.setdefault(given.lower(), _gender(given, person["title"], what_follows))
+            kinds.setdefault(given.lower(), placed[start])
+    kinds = {name: kind for kind, name in sorted(known)} | kinds
+    for word in _WORD_AND_NEXT.finditer(text) if kinds else ():
+        kind = placed.get(word.start()) or kinds.get(word[1].lower())
+        if kind not in (None, FAMILY):
+            yield kind, *word.span()
+        elif kind or surname_stem(word[1]) in kinds:
+            yield FAMILY, word.start(), word.start() + len(_SURNAME_ENDING.sub("", word[1]))
+    if ideographic := set(_IDEOGRAPHIC_NAME.findall(text)):
+        yield from ((FAMILY, *name.span()) for name in regex.finditer(r"\L<names>", text, names=ideographic))
+
+
+def _gender(given: str, title: str | None, what_follows: str) -> str:
+    """By the name if it is a common one, else by the title, the next pronoun or the last letter."""
+    if stated := _GENDER_OF_NAME.get(given.title()) or _GENDER_OF_TITLE.get(title):
+        return stated
+    if pronoun := _PRONOUN.search(what_follows):
+        return FEMALE if pronoun["female"] else MALE
+    return FEMALE if given.endswith(tuple("aаяαη")) else MALE
 
 
 def invent_name(kind: str, name: str, random: Random, leeway: int) -> str:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import regex
 
-from hostlake.llm.names import NAME_HINT, alphabet_of, find_names, invent_name
+from hostlake.llm.names import NAME_HINT, Names, alphabet_of, find_names, invent_name
 
 # After so many collisions, and again after as many more, a surrogate may be one character longer.
 ATTEMPTS_PER_LENGTH = 17
@@ -39,14 +39,14 @@ class _Kind(NamedTuple):
     invent: Callable[[str, Random, int], str]
 
 
-def find_mentions(text: str) -> list[Mention]:
+def find_mentions(text: str, known: Names = ()) -> list[Mention]:
     """All mentions, in order. They never overlap: what one kind has claimed is blanked out for the later ones."""
     mentions = []
     for name, kind in _KINDS.items():
         found = [match for match in regex.finditer(kind.pattern, text) if kind.accepts(match[0])]
         mentions += (Mention(*match.span(), name, kind.value_of(match[0])) for match in found)
         text = spliced(text, [(*match.span(), "\0" * len(match[0])) for match in found])
-    mentions += (Mention(start, end, kind, text[start:end].lower()) for kind, start, end in find_names(text))
+    mentions += (Mention(start, end, kind, text[start:end].lower()) for kind, start, end in find_names(text, known))
     return sorted(mentions)
 
 

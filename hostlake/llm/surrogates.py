@@ -4,10 +4,12 @@ Names keep their script and gender, and addresses, numbers and secrets their for
 entity always gets the same surrogate, no two entities get the same one, and no surrogate is a value that was found.
 
 A surrogate is a keyed function of the entity, so tasks can work it out for themselves. Spark checks all of them for
-collisions, and only the few that had to be drawn again are joined back to the documents.
+collisions, and only the few that had to be drawn again are joined back to the documents, along with the names that
+a document does not introduce itself.
 """
 
 import hashlib
+import logging
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
@@ -19,9 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hostlake.llm.corpus import decoded, digest, or_empty
+from hostlake.llm.known_names import known_names
 from hostlake.llm.personal_data import ATTEMPTS_PER_LENGTH, HINT, find_mentions, spelled_like, spliced, surrogate_of
 from hostlake.session import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 _ENTITY = ["kind", "value"]
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _REWRITTEN = pa.struct({"text": pa.string(), "surrogates": pa.list_(_SPAN)})
@@ -32,30 +37,33 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, spans_colum
 
     ``spans_column`` adds, or replaces, a column with the ``kind, start, end`` of each surrogate in the new text, in
     characters. Null and empty texts, and those without personal data, are unchanged and have no spans. Ids play no
-    part, so they may be null or repeated. Of entities that draw the same surrogate, the least keeps it.
+    part, so they may be null or repeated. Of entities that draw the same surrogate, the least keeps it. An empty
+    table gives no rows.
 
     With the same secret ``key``, an entity gets the same surrogate in other corpora too, collisions aside. Without
     one, the key is derived from all the entities found. Reruns then agree, but the key is only as hard to guess as
-    those entities together.
+    those entities together, and every surrogate changes when one of them does. That is logged as a warning.
     """
     text_digest = digest(or_empty("text")).alias("digest")
     with Scratch() as scratch:
         found = docs.select(text_digest, "text").mapInArrow(_list_entities, "digest binary, kind string, value string")
-        mentions = scratch.write(found)
+        found = scratch.write(found)
+        known = scratch.write(known_names(docs.select(text_digest, "text"), found, scratch))
+        mentions = found.union(known)
         entities = scratch.write(mentions.select(*_ENTITY).distinct())
         key = key or _derived_key(entities)
         redrawn = distinct_surrogates(entities, key, scratch).where("attempt > 0")
-        exceptions = F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("exceptions")
-        by_text = materialize(mentions.join(redrawn, _ENTITY).groupBy("digest").agg(exceptions))
+        notes = mentions.join(redrawn, _ENTITY).unionByName(known, allowMissingColumns=True)
+        by_text = materialize(notes.groupBy("digest").agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("notes")))
 
-    def rewrite(texts: pa.Array, exceptions: pa.Array) -> pa.Array:
+    def rewrite(texts: pa.Array, notes: pa.Array) -> pa.Array:
         results = [(None, [])] * len(texts)
-        for row, text in _suspects(texts):
-            results[row] = _rewritten(text, exceptions[row].as_py() or [], key)
+        for row, text in _suspects(texts, notes.is_valid()):
+            results[row] = _rewritten(text, notes[row].as_py() or [], key)
         return pa.array(results, _REWRITTEN)
 
     rows = docs.select(text_digest, F.struct("*").alias("row")).join(by_text, "digest", "left")
-    new = F.arrow_udf(rewrite, from_arrow_type(_REWRITTEN))("row.text", "exceptions")
+    new = F.arrow_udf(rewrite, from_arrow_type(_REWRITTEN))("row.text", "notes")
     row = F.col("row").withField("text", F.coalesce("new.text", "row.text"))
     if spans_column:
         row = row.withField(spans_column, F.col("new.surrogates"))
@@ -84,13 +92,14 @@ def distinct_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Da
 
 
 def _derived_key(entities: DataFrame) -> bytes:
+    log.warning("no secret key was given for the surrogates, so it is derived from the corpus and changes with it")
     parities = entities.agg(*(F.bit_xor(F.xxhash64(F.lit(lane), *_ENTITY)) for lane in range(4))).first()
     return hashlib.sha256(repr(tuple(parities)).encode()).digest()
 
 
-def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
+def _suspects(texts: pa.Array, is_noted: pa.Array | bool = False) -> Iterator[tuple[int, str]]:
     """The row and text of those texts that may hold personal data."""
-    rows = np.flatnonzero(pc.match_substring_regex(texts, HINT).fill_null(False))
+    rows = np.flatnonzero(pc.or_(pc.match_substring_regex(texts, HINT).fill_null(False), is_noted))
     return zip(rows.tolist(), decoded(texts.take(rows)), strict=True)
 
 
@@ -114,11 +123,15 @@ def _propose(batches: Iterable[pa.RecordBatch], key: bytes, attempts: range) ->
             yield numbered.append_column("surrogate", [surrogate_of(key, *entity, attempt) for entity in entities])
 
 
-def _rewritten(text: str, exceptions: list[dict[str, str]], key: bytes) -> tuple[str | None, list[tuple]]:
-    """The new text, or None if it is unchanged, and the spans of its surrogates."""
-    chosen = {(exception["kind"], exception["value"]): exception["surrogate"] for exception in exceptions}
+def _rewritten(text: str, notes: list[dict[str, str]], key: bytes) -> tuple[str | None, list[tuple]]:
+    """The new text, or None if it is unchanged, and the spans of its surrogates.
+
+    A note gives the surrogate of an entity that was drawn again or, without one, a name that is known from elsewhere.
+    """
+    chosen = {(note["kind"], note["value"]): note["surrogate"] for note in notes if note["surrogate"]}
+    known = [(note["kind"], note["value"]) for note in notes if not note["surrogate"]]
     replacements, spans, shift = [], [], 0
-    for start, end, kind, value in find_mentions(text):
+    for start, end, kind, value in find_mentions(text, known):
         if (kind, value) not in chosen:
             chosen[kind, value] = surrogate_of(key, kind, value)
         spelled = spelled_like(text[start:end], kind, chosen[kind, value])

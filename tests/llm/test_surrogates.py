@@ -9,11 +9,11 @@ import pyarrow.compute as pc
 import pytest
 import regex
 
-from hostlake.llm.names import FEMALE, MALE
+from hostlake.llm.names import FAMILY, FEMALE, MALE
 from hostlake.llm.personal_data import HINT, find_mentions, spelled_like, surrogate_of
 from hostlake.llm.surrogates import replace_personal_data
 from tests.comparing import tuples
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, words
 
 KEY = b"made up for the test"
 
@@ -64,6 +64,7 @@ def test_a_surrogate_is_a_valid_value_of_the_same_kind_and_format(kind, context,
         "Licensed under CC BY 4.0, version 1.2.3.4.5, on 2025-03-09 at 12:30:45.",
         "Order 4111111111111112 of 1741521600000 costs 1 234 567.89; 999.1.1.1 is no address.",
         "The secret: nobody knows. Anna went home. std::vector, New York and @handles stay.",
+        "The San Antonio Spurs said so at St. Paul Cathedral. The Company wrote back.",
     ],
 )
 def test_look_alikes_are_left_alone(text):
@@ -88,6 +89,50 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert not {"Maria", "John", "Ольга", "Иван", "Зорьков", "Ελένη"} & set(f"{pair} {russian} {greek}".split())
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Kevin Brown said no.", {"Kevin": MALE, "Brown": FAMILY}),
+        ("Dear Amanda Clark,", {"Amanda": FEMALE, "Clark": FAMILY}),
+        ("Wei Zhang, 41, kept her seat.", {"Wei": FEMALE, "Zhang": FAMILY}),
+        ("signed JOHN SMITH", {"JOHN": MALE, "SMITH": FAMILY}),
+        ("これは山田太郎さんです。", {"山田太郎": FAMILY}),
+        ("你好，王伟先生", {"王伟": FAMILY}),
+    ],
+)
+def test_context_shows_names_that_are_on_no_list(text, names):
+    assert {text[start:end]: kind for start, end, kind, _ in find_mentions(text)} == names
+    assert pc.match_substring_regex(pa.scalar(text), HINT).as_py()
+
+
+def test_a_surname_stays_a_surname():
+    assert [mention.kind for mention in find_mentions("Mr Paul Thomas met Thomas Lee")] == [MALE, FAMILY, MALE, FAMILY]
+
+
+def test_a_name_is_replaced_alike_in_other_documents_unless_it_is_a_common_word(spark):
+    texts = ["Maria Quillon", "Quillon's desk", "a poem by Priya Stone", "see Priya Raman", "Ольга Зорькова", "Зорькову"]
+    common = ["Stone walls, stone by stone", "John Monday", *["Monday again"] * 30]
+    found = replaced(spark, texts + common)
+    assert found[1] == f"{found[0].split()[1]}'s desk" != texts[1]
+    assert found[3].split()[1] == found[2].split()[3] != "Priya" and "Raman" not in found[3]
+    assert found[5] == f"{found[4].split()[1][:-1]}у" != texts[5]
+    assert [found[6], *found[8:]] == [common[0], *common[2:]]
+
+
+def test_recall_and_precision_on_invented_people(spark):
+    random, texts, planted = Random(7), [], set()
+    frames = ["{} {} wrote", "by {} {}", "Dr {} {}", "{} {}, who", "{} {}", "{1}", "{0}", "ask {1}"]
+    for _ in range(100):
+        person = [f"{name}{random.choice('xyq')}".title() for name in words(random, 2, "bra cho fyl jen wup zo hei")]
+        for frame in random.sample(frames, 4):
+            tokens = f"{prose(random, 20).capitalize()} {frame.format(*person)} {prose(random, 9)}.".split()
+            planted |= {(len(texts), place) for place, token in enumerate(tokens) if token.strip(",") in person}
+            texts.append(f"{' '.join(tokens)} {prose(random, 3).title()}")
+    pairs = (zip(old.split(), new.split(), strict=True) for old, new in zip(texts, replaced(spark, texts), strict=True))
+    changed = {(row, place) for row, tokens in enumerate(pairs) for place, (old, new) in enumerate(tokens) if old != new}
+    assert len(changed & planted) > 0.9 * len(planted) and len(changed & planted) > 0.99 * len(changed)
+
+
 def test_entities_stay_distinct_when_their_format_runs_out(spark):
     # There are 6,561 addresses of this shape, too few for 4,000 real ones and as many surrogates.
     addresses = [".".join(f"{number:04d}") for number in range(10_000) if "0" not in f"{number:04d}"][:4000]
@@ -113,6 +158,6 @@ def test_odd_rows(spark):
     assert after[5] == after[6] and after[5][1] != "a@b.org"
 
 
-def test_reruns_agree_without_a_key_and_an_empty_table_stays_empty(spark):
+def test_reruns_agree_without_a_key_and_an_empty_table_stays_empty(spark, caplog):
     assert replaced(spark, ["jo@example.org"], key=None) == replaced(spark, ["jo@example.org"], key=None)
-    assert replaced(spark, []) == []
+    assert replaced(spark, []) == [] and caplog.text.count("no secret key") == 2
