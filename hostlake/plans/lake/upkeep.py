@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from hostlake.functions.clock import folder_columns
 from hostlake.functions.telemetry import is_error
 from hostlake.functions.text import utf8_bytes
-from hostlake.operators.copies import distinct_records
 from hostlake.operators.joins import absent_from
 from hostlake.schemas import JOURNAL, RECORD_KEY
-from hostlake.session import work_folder
+from hostlake.session import materialize_with, work_folder
 from hostlake.sources.lake import LakeTable
-from hostlake.sources.layout import FOLDER_COLUMNS, folders_holding, folders_of
+from hostlake.sources.layout import FOLDER_COLUMNS, folders_holding, folders_of, is_in_folders
 from hostlake.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2025, 3, 10, 12, tzinfo=UTC)
@@ -29,20 +28,30 @@ def journal_archive(spark: SparkSession, data_dir: str) -> LakeTable:
     return LakeTable(spark, data_dir, "journal", JOURNAL, sort_by=RECORD_KEY)
 
 
-def compact(journal: DataFrame, archive: LakeTable) -> None:
-    """Rewrite the hours that ``journal`` touches so that the archive holds each of their records once.
+def compact(journal: DataFrame, archive: LakeTable) -> DataFrame:
+    """Rewrite the hours to which ``journal`` adds records, so that the archive holds each of theirs once.
 
-    What the archive already has for those hours stays. The new files take effect only if no record is missing.
+    What the archive already has for those hours stays. The new files take effect only if no record is missing. That
+    check reads just the keys, and also counts what is returned: each rewritten folder's ``rows_before``.
     """
-    rows = journal.select(*JOURNAL.names)
+    rows, folders, checks = journal.select(*JOURNAL.names), (), []
     if not archive.read().isEmpty():
-        rows = rows.union(archive.read(folders_of(rows)).select(*JOURNAL.names))
+        folders = folders_of(absent_from(rows, archive.read(folders_of(rows)), RECORD_KEY))
+        added = rows.withColumns(folder_columns("ts")).where(is_in_folders(folders))
+        rows = added.unionByName(archive.read(folders)).select(*JOURNAL.names)
 
     def verify(rewritten: DataFrame) -> None:
-        if lost := absent_from(distinct_records(rows), rewritten, RECORD_KEY).count():
+        records = rows.withColumns(folder_columns("ts")).groupBy(*FOLDER_COLUMNS, *RECORD_KEY).count()
+        present = rewritten.select(*FOLDER_COLUMNS, *RECORD_KEY, F.lit(True).alias("present")).hint("merge")
+        compared = records.join(present, [*FOLDER_COLUMNS, *RECORD_KEY], "left").groupBy(*FOLDER_COLUMNS)
+        tallies = compared.agg(F.sum("count").alias("rows_before"), F.count_if(F.isnull("present")).alias("lost"))
+        tallies, lost = materialize_with(tallies, F.sum("lost"))
+        if lost:
             raise RowsLost(f"compaction would lose {lost} records; {archive.path} is unchanged")
+        checks.append(tallies.drop("lost"))
 
-    archive.replace(rows.distinct(), verify=verify)
+    archive.replace(rows.distinct(), folders, verify=verify)
+    return checks.pop()
 
 
 def compact_table(table: LakeTable, key: Sequence[str] = ()) -> set[str]:
@@ -65,10 +74,8 @@ def compact_table(table: LakeTable, key: Sequence[str] = ()) -> set[str]:
     return folders
 
 
-def describe_compaction(journal: DataFrame, archive: LakeTable) -> DataFrame:
-    """For each folder, the rows that went in and what the archive now holds."""
-    filed = journal.withColumns(folder_columns("ts"))
-    before = filed.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("rows_before"))
+def describe_compaction(before: DataFrame, archive: LakeTable) -> DataFrame:
+    """For each folder that ``compact`` rewrote, the rows that went in and what the archive now holds."""
     by_file = archive.read().withColumn("file", F.input_file_name()).groupBy(*FOLDER_COLUMNS, "host", "file")
     parts = by_file.agg(F.count("*").alias("rows"), F.sum(utf8_bytes("message")).alias("bytes"))
     after = parts.groupBy(*FOLDER_COLUMNS).agg(
@@ -105,10 +112,8 @@ def describe_retention(kept: DataFrame, deleted: DataFrame) -> DataFrame:
 
 def journal_lake_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the stored journal into few files without copies, and report on each folder."""
-    journal = read_table(spark, tables_dir, "journal_lake")
     archive = journal_archive(spark, work_folder(spark, "archive"))
-    compact(journal, archive)
-    return describe_compaction(journal, archive)
+    return describe_compaction(compact(read_table(spark, tables_dir, "journal_lake"), archive), archive)
 
 
 def journal_retention(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

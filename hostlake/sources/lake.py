@@ -262,7 +262,8 @@ class LakeTable:
         newest = snapshot.where(F.col(_MICRO_BATCH).isNotNull()).agg(F.max(_MICRO_BATCH)).first()[0] or 0
 
         path = f"{self.data_dir}/rewritten/{self.source}/revision={revision}"
-        in_order = filed.hint("rebalance", *self.levels).sortWithinPartitions(*self.levels, *self.sort_by)
+        order = [name for name in (*self.levels, *self.sort_by) if name in filed.columns]
+        in_order = filed.hint("rebalance", *self.levels).sortWithinPartitions(*order)
         writer = in_order.write.option("mapreduce.output.basename", _REWRITTEN)
         writer.parquet(path, partitionBy=list(self.levels), compression="zstd")
         if verify:

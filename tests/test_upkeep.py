@@ -122,14 +122,18 @@ def test_merging_snapshots_overwrites_nothing_and_sets_conflicts_aside(spark, tm
 def test_compaction_can_be_repeated_and_keeps_what_is_archived(spark, tmp_path):
     archive = journal_archive(spark, str(tmp_path))
     compact(journal(spark, [record(1), record(1), record(2, 3600)]), archive)
-    for _ in range(2):
-        compact(journal(spark, [record(3), record(2, 3600)]), archive)
+    for rewritten in ([("2025-03-10", "12", 2)], []):
+        assert tuples(compact(journal(spark, [record(3), record(2, 3600)]), archive)) == rewritten
     assert seqnums(archive.read()) == [1, 2, 3]
 
 
 def test_compaction_that_would_lose_a_record_is_not_published(spark, tmp_path, monkeypatch):
     faithful = LakeTable.replace
-    monkeypatch.setattr(LakeTable, "replace", lambda self, rows, **how: faithful(self, rows.where("seqnum > 1"), **how))
+
+    def lossy(table, rows, folders, verify):
+        faithful(table, rows.where("seqnum > 1"), folders, verify)
+
+    monkeypatch.setattr(LakeTable, "replace", lossy)
     archive = journal_archive(spark, str(tmp_path))
     with pytest.raises(RowsLost):
         compact(journal(spark, [record(1), record(2)]), archive)
