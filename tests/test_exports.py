@@ -38,7 +38,7 @@ def test_ingest_gives_back_the_records_whatever_the_host_is_called(spark, tmp_pa
     records = [record(-1, -2e9, host=host, message='\x1b"\r\n\u2028', fields='{"a":[1,null]}') for host in hosts]
     shadowed = record(2, fields='{"MESSAGE":"stale","__SEQNUM":"9"}')
     write_exports(journal(spark, [*records, *records, shadowed]), str(tmp_path / "out"))
-    ingested = parse_lines(read_journal_exports(spark, str(tmp_path / "out"))).rows
+    ingested = parse_lines(read_journal_exports(spark, str(tmp_path / "out"), str(tmp_path / "data"))).rows
     assert_same_rows(tuples(ingested.select(*JOURNAL.names)), tuples(journal(spark, [*records, record(2)])))
 
 
