@@ -72,7 +72,9 @@ class Aligner:
         """
         spaced = [b" " + text if text else b"" for text in texts.cast(pa.large_binary()).to_pylist()]
         data, offsets = _flat(pa.array(spaced, pa.large_binary()))
-        borders = np.union1d(offsets, _word_starts(data))
+        is_border = np.zeros(len(data) + 1, dtype=bool)
+        is_border[offsets] = is_border[_word_starts(data)] = True
+        borders = np.flatnonzero(is_border)
         words = _sliced(data, borders).dictionary_encode()
         entries, indices = self._entries(words.dictionary), words.indices.to_numpy()
         text_of = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(borders, offsets)))
@@ -126,7 +128,7 @@ class Aligner:
         A call costs more than a word, so words go in runs. A run that is not spelt right is taken apart.
         """
         data, offsets = _flat(words)
-        is_border = ~np.isin(offsets, _word_starts(data))
+        is_border = ~np.isin(offsets, _word_starts(data), kind="table")
         is_border[::_WORDS_PER_CALL] = True
         while True:
             runs = _sliced(data, offsets[is_border])
