@@ -2,8 +2,8 @@
 
 Context introduces a person in some texts, and others use the name without any. A word counts as a name everywhere if
 the corpus is consistent about it: it is rarely written in lower case, and a fair share of the texts that capitalise it
-also introduce it. "Quillon" passes; "Brown" fails the first test, and a "Monday" that once looked like a name the second.
-A given name that passes also makes a surname of the capitalised word after it.
+also introduce it. "Quillon" passes; "Brown" fails the first test, and a "Monday" that once looked like a name the
+second. A given name that passes also makes a surname of the capitalised word after it.
 
 The names grow with the corpus, so they are joined and not broadcast. Tasks get only a bitmap of fixed size, which
 spares most words the join and changes no result.
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hostlake.llm.corpus import or_empty
-from hostlake.llm.names import FAMILY, FEMALE, MALE, capitalised_words, surname_stem
+from hostlake.llm.names import FAMILY, FEMALE, MALE, SURNAME_ENDINGS, capitalised_words, surname_stem
+from hostlake.llm.tokens import release_freed_memory
+from hostlake.llm.words import scrambled
 from hostlake.operators.joins import join_summary
 from hostlake.session import Scratch
 
@@ -70,32 +72,58 @@ def _distinctive(names: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _filter_of(names: DataFrame) -> bytes:
-    """A bit for the checksum of each name, compressed."""
-    bits = names.select((F.crc32("value") % _FILTER_BITS).alias("bit"))
+    """The bitmap with the bit of each name set, compressed."""
+    bits = names.select(F.arrow_udf(_bits_of, "long")("value").alias("bit"))
     words = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))"))).toArrow()
     bitmap = np.zeros(_FILTER_BITS // 64, "<i8")
     bitmap[words[0].to_numpy()] = words[1].to_numpy()
     return zlib.compress(bitmap.tobytes(), 1)
 
 
-def _list_uses(batches: Iterable[pa.RecordBatch], packed: bytes) -> Iterator[pa.RecordBatch]:
-    """The capitalised uses of possible names in each text, and without a digest the lower-case ones of a batch."""
-    bitmap = zlib.decompress(packed)
+def _bits_of(words: pa.Array) -> pa.Array:
+    """A bit for each lower-case word, which its forms with other endings share."""
+    stems = pc.binary_join_element_wise(pc.replace_substring_regex(words, f"{SURNAME_ENDINGS}+$", ""), "", " ")
+    sizes = pc.binary_length(stems).to_numpy()
+    starts, data = np.cumsum(sizes) - sizes, np.frombuffer(stems.buffers()[2], np.uint8, sizes.sum())
+    placed = (np.arange(len(data)) - np.repeat(starts, sizes)) << 8 | data
+    return pa.array(np.add.reduceat(scrambled(placed.view(np.uint64)), starts).view(np.int64) % _FILTER_BITS)
 
-    def possible_names(word: str) -> list[str]:
-        forms = [word] if word.isascii() else {word, surname_stem(word)}
-        return [form for form in forms if bitmap[(bit := zlib.crc32(form.encode()) % _FILTER_BITS) >> 3] >> bit % 8 & 1]
 
+def _list_uses(batches: Iterable[pa.RecordBatch], packed: bytes) -> Iterator[pa.RecordBatch]:
+    bitmap = np.frombuffer(zlib.decompress(packed, bufsize=_FILTER_BITS // 8), np.uint8)
     for batch in batches:
-        tokens = pc.utf8_split_whitespace(batch["text"])
-        coded = tokens.flatten().dictionary_encode()
-        words = pc.extract_regex(coded.dictionary, _WORD).flatten()[0].fill_null("").to_pylist()
-        indices, uses, is_capital = coded.indices.to_numpy(), Counter(), np.zeros(len(words), dtype=bool)
-        for place, (word, times) in enumerate(zip(words, np.bincount(indices).tolist(), strict=True)):
-            for name in possible_names(word.lower()):
-                is_capital[place] = word[0].isupper()
-                uses[None, name, None] += 0 if is_capital[place] else times
-        for row in np.unique(pc.list_parent_indices(tokens).to_numpy()[is_capital[indices]]).tolist():
-            for word, following in capitalised_words(batch["text"][row].as_py()):
-                uses.update((batch["digest"][row].as_py(), name, following, row) for name in possible_names(word))
-        yield pa.RecordBatch.from_struct_array(pa.array([(*use[:3], times) for use, times in uses.items()], _USE))
+        uses = [(*use[:3], times) for use, times in _uses(batch, bitmap).items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(uses, _USE))
+    del bitmap
+    release_freed_memory()
+
+
+def _uses(texts: pa.RecordBatch, bitmap: np.ndarray) -> Counter[tuple]:
+    """The capitalised uses of possible names in each text, and without a digest the lower-case ones of them all."""
+    tokens = pc.utf8_split_whitespace(texts["text"])
+    coded = tokens.flatten().dictionary_encode()
+    words, indices = _first_words(coded.dictionary), coded.indices.to_numpy()
+    bits = _bits_of(pc.utf8_lower(words)).to_numpy()
+    hits = np.flatnonzero(bitmap[bits >> 3] >> (bits & 7) & 1)
+
+    uses, times, is_capital, capitals = Counter(), np.bincount(indices), np.zeros(len(words), dtype=bool), set()
+    for place, word in zip(hits, words.take(hits).to_pylist(), strict=True):
+        if word[:1].isupper():
+            is_capital[place] = True
+            capitals.add(word.lower())
+        else:
+            uses.update({(None, name, None): int(times[place]) for name in (word.lower(), surname_stem(word))})
+    for row in set(pc.list_parent_indices(tokens).to_numpy()[is_capital[indices]].tolist()):
+        for word, following in capitalised_words(texts["text"][row].as_py()):
+            if word in capitals:
+                forms = {word, surname_stem(word)}
+                uses.update((texts["digest"][row].as_py(), name, following, row) for name in forms)
+    return uses
+
+
+def _first_words(tokens: pa.Array) -> pa.Array:
+    """Most tokens are a word and some punctuation, and need no pattern."""
+    trimmed = pc.ascii_rtrim(tokens, ".,;:!?")
+    is_odd = pc.invert(pc.utf8_is_alpha(trimmed))
+    [extracted] = pc.extract_regex(trimmed.filter(is_odd), _WORD).flatten()
+    return pc.replace_with_mask(trimmed, is_odd, extracted.fill_null(""))

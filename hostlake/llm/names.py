@@ -94,7 +94,8 @@ _PRONOUN = regex.compile(r"\b(?:(?P<female>she|her)|he|his|him)\b", regex.I)
 _PRONOUN_REACH = 120
 
 # Russian and Greek surnames show gender and case in these endings, which are therefore kept.
-_SURNAME_ENDING = regex.compile(r"(?<=..)(?:(?:ов|ев|ёв|ин)(?:а|у|е|ой|ым)?|ск(?:ий|ая|ой)|ος|ου|ης|η)$", regex.I)
+SURNAME_ENDINGS = "(?:(?:ов|ев|ёв|ин)(?:а|у|е|ой|ым)?|ск(?:ий|ая|ой)|ο[ςσ]|ου|η[ςσ]|η)"
+_SURNAME_ENDING = regex.compile(f"(?<=..){SURNAME_ENDINGS}$", regex.I)
 
 NAME_HINT = rf"(?:(?:{'|'.join(_GENDER_OF_TITLE)})\.?|\p{{Lu}}[\pL\pM]+) \p{{Lu}}|{_HONORIFICS}|我叫|姓名"
 
