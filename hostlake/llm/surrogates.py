@@ -54,7 +54,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None, spans_colum
         key = key or _derived_key(entities)
         redrawn = distinct_surrogates(entities, key, scratch).where("attempt > 0")
         notes = mentions.join(redrawn, _ENTITY).unionByName(known, allowMissingColumns=True)
-        by_text = materialize(notes.groupBy("digest").agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("notes")))
+        gathered = F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("notes")
+        by_text = materialize(notes.groupBy("digest").agg(gathered))
 
     def rewrite(texts: pa.Array, notes: pa.Array) -> pa.Array:
         results = [(None, [])] * len(texts)

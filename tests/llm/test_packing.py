@@ -74,8 +74,8 @@ def fewest_sequences(lengths, capacity, fills=()):
     if not lengths:
         return len(fills)
     first, *rest = lengths
-    joined = [(*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in enumerate(fills) if fill + first <= capacity]
-    return min(fewest_sequences(rest, capacity, placed) for placed in [*joined, (*fills, first)])
+    choices = [(*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in enumerate([*fills, 0])]
+    return min(fewest_sequences(rest, capacity, placed) for placed in choices if max(placed) <= capacity)
 
 
 @pytest.mark.parametrize("seed", range(8))

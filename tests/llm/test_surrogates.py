@@ -110,7 +110,8 @@ def test_a_surname_stays_a_surname():
 
 
 def test_a_name_is_replaced_alike_in_other_documents_unless_it_is_a_common_word(spark):
-    texts = ["Maria Quillon", "Quillon's desk", "a poem by Priya Stone", "see Priya Raman", "Ольга Зорькова", "Зорькову"]
+    texts = ["Maria Quillon", "Quillon's desk", "a poem by Priya Stone", "see Priya Raman"]
+    texts += ["Ольга Зорькова", "Зорькову"]
     common = ["Stone walls, stone by stone", "John Monday", *["Monday again"] * 30]
     found = replaced(spark, texts + common)
     assert found[1] == f"{found[0].split()[1]}'s desk" != texts[1]
@@ -129,7 +130,7 @@ def test_recall_and_precision_on_invented_people(spark):
             planted |= {(len(texts), place) for place, token in enumerate(tokens) if token.strip(",") in person}
             texts.append(f"{' '.join(tokens)} {prose(random, 3).title()}")
     pairs = (zip(old.split(), new.split(), strict=True) for old, new in zip(texts, replaced(spark, texts), strict=True))
-    changed = {(row, place) for row, tokens in enumerate(pairs) for place, (old, new) in enumerate(tokens) if old != new}
+    changed = {(row, at) for row, tokens in enumerate(pairs) for at, (old, new) in enumerate(tokens) if old != new}
     assert len(changed & planted) > 0.9 * len(planted) and len(changed & planted) > 0.99 * len(changed)
 
 

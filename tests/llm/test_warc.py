@@ -1,6 +1,8 @@
 """The pages here are made up, and the archives are damaged on purpose."""
 
 import gzip
+import http.client
+import io
 import time
 import tracemalloc
 import zlib
@@ -124,6 +126,23 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path):
     assert gaps.count() == 0
 
 
+def plainly_read(data):
+    """The type, target and payload of each record of a sound archive, by the standard library's header parser."""
+    stream = io.BytesIO(gzip.decompress(data))
+    while stream.readline():
+        fields = http.client.parse_headers(stream)
+        block = stream.read(int(fields["Content-Length"]) + 4)[:-4]
+        yield fields["WARC-Type"], fields["WARC-Target-URI"], block.split(b"\r\n\r\n", 1)[1]
+
+
+def test_the_reader_agrees_with_a_plain_one(spark, tmp_path):
+    rows = [(number, f"https://example.org/{number}", payload.decode()) for number, payload in enumerate(PAYLOADS * 2)]
+    write_archives(pages(spark, rows), str(tmp_path / "warc"))
+    expected = [entry for path in tmp_path.glob("warc/*.warc.gz") for entry in plainly_read(path.read_bytes())]
+    found = scan_archives(spark, str(tmp_path / "warc")).select("record_type", "url", "payload")
+    assert len(expected) == 10 and sorted(tuples(found)) == sorted(expected)
+
+
 def test_a_file_damaged_in_place_is_salvaged_and_its_gap_logged(spark, tmp_path, caplog):
     rows = [(number, "u", payload.decode()) for number, payload in enumerate(PAYLOADS * 4)]
     write_archives(pages(spark, rows), str(tmp_path / "warc"))
