@@ -6,7 +6,6 @@ line feeds only. Those of a file outside any host's folder have no host, and so
 A folder's name may spell characters as ``%XX``, the way Spark does when it writes partitions.
 """
 
-from collections.abc import Callable
 from contextlib import suppress
 from typing import Literal
 from uuid import uuid4
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hostlake.operators.framing import frame_records
-from hostlake.operators.numbering import SPLIT, number_lines
+from hostlake.operators.numbering import SPLIT, Pin, number_lines, pin_places
 from hostlake.schemas import CPU_RAW, JOURNAL_RAW
 from hostlake.session import configure, materialize
 from hostlake.sources import files
@@ -83,13 +82,11 @@ def landed_text(
     )
 
 
-def journal_lines(
-    text: DataFrame, load: int, framing: Framing = "lines", pin: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
+def journal_lines(text: DataFrame, load: int, framing: Framing = "lines", pin: Pin = materialize) -> DataFrame:
     """One load of ``landed_text`` as raw journal lines, numbered in their order of arrival."""
     if framing == "sequence":
         return frame_records(text, load, pin)
-    return number_lines(_lines(text), load, pin).select(*JOURNAL_RAW.names)
+    return number_lines(pin_places(_lines(text), pin), load, pin).select(*JOURNAL_RAW.names)
 
 
 def cpu_snapshots(text: DataFrame) -> DataFrame:

@@ -146,9 +146,12 @@ def decoded_in_turn(text):
 
 
 def framed(session, tmp_path):
-    lines = read_journal_exports(session, str(tmp_path / "landing"), str(tmp_path / "data"), "sequence")
+    return sorted(tuples(journal_lines(landed_text(session, str(tmp_path / "landing"), "sequence"), 0, "sequence")))
+
+
+def by_host(lines):
     found = {}
-    for _, host, _, line, fault in sorted(tuples(lines)):
+    for _, host, _, line, fault in lines:
         values, rest = found.get(host, ([], ""))
         if fault:
             assert (fault == framing.CONTINUED) == bool(rest)
@@ -164,7 +167,7 @@ def awkward_sequence(random, size):
     def value(depth):
         kind = random.randrange(5) if depth < 3 else 0
         if kind == 4 or not depth:
-            return {random.choice([*texts, "a", "b", "c"] * 2)[:3]: value(depth + 1) for _ in range(random.randrange(4))}
+            return {random.choice([*texts, *"abcdefgh"]): value(depth + 1) for _ in range(random.randrange(4))}
         return [value(depth + 1) for _ in range(3)] if kind == 3 else random.choice([*texts, 1.5, None])
 
     values = [value(0) if random.random() < 0.95 else None for _ in range(size)]
@@ -183,7 +186,11 @@ def test_any_sequence_is_framed_as_a_decoder_would_however_it_is_split(spark, tm
         texts[f"junk{number}"] = text[:place] + junk + text[place:]
     for host, text in texts.items():
         land(tmp_path, f"host={host}/1.json" + ".gz" * (host == "zipped"), text)
-    assert framed(splitting(spark, 997), tmp_path) == {host: decoded_in_turn(text) for host, text in texts.items()}
+    session = splitting(spark, 2999)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    lines = framed(session, tmp_path)
+    assert by_host(lines) == {host: decoded_in_turn(text) for host, text in texts.items()}
+    assert framed(spark, tmp_path) == lines
 
 
 def test_a_record_may_be_larger_than_a_split_and_a_damaged_file_spares_the_next(spark, tmp_path):
