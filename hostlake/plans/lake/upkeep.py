@@ -1,6 +1,6 @@
 """Compaction and retention. Both replace whole folders of a lake table in one atomic step."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,18 +54,18 @@ def compact(journal: DataFrame, archive: LakeTable) -> DataFrame:
     return checks.pop()
 
 
-def compact_table(table: LakeTable, key: Sequence[str] = ()) -> set[str]:
+def compact_table(table: LakeTable, key: Sequence[str] = (), among: Collection[str] | None = None) -> set[str]:
     """Rewrite into few files those hours of a live table that got files since their last rewrite, and name them.
 
     With a ``key``, an hour keeps one row for each of its values, which is the earliest line if rows have a ``line_id``.
-    An hour that has a single file and no copies is left alone.
+    An hour that has a single file and no copies is left alone, and so is one that is not ``among`` those given.
     """
 
     def without_copies(rows: DataFrame) -> DataFrame:
         row = F.struct(*sorted(rows.columns, key=lambda name: name != "line_id"))
         return rows.groupBy(*FOLDER_COLUMNS, *key).agg(F.min(row).alias("row")).select("row.*") if key else rows
 
-    changed = table.changed_folders()
+    changed = table.changed_folders(among)
     folders = {folder for folder, pieces in changed.items() if pieces > 1}
     if key and changed.keys() - folders:
         counted = table.read(changed.keys() - folders).groupBy(*FOLDER_COLUMNS, *key).count()

@@ -29,7 +29,15 @@ from hostlake.functions.clock import folder_columns
 from hostlake.schemas import INTEGER, REJECT, TEXT, extended, optional, required
 from hostlake.session import configure
 from hostlake.sources import files
-from hostlake.sources.layout import FOLDER_COLUMNS, conform, declare_table, folder_name, is_in_folders, list_folders
+from hostlake.sources.layout import (
+    FOLDER_COLUMNS,
+    conform,
+    declare_table,
+    declared_folders,
+    folder_name,
+    is_in_folders,
+    list_folders,
+)
 from hostlake.sources.tables import empty_table, stream_parquet
 
 # Makes files of a few hundred megabytes. Ingest passes its source's own, smaller limit.
@@ -57,7 +65,7 @@ class _Move(NamedTuple):
 class LakeTable:
     """One source's table in a data folder, filed by the column ``time``. A file appears only when it is complete.
 
-    One stream may write at any time. Batch appends may run beside each other, but not beside upkeep of their folders.
+    One stream, one batch append and one upkeep job may run at a time, the last two only on different folders.
     """
 
     spark: SparkSession
@@ -79,14 +87,16 @@ class LakeTable:
         """The table's own folder. Sources differ in schema, so each is read on its own."""
         return f"{self.data_dir}/source={self.source}"
 
-    def append(self, rows: DataFrame, folder_time: str | None = None) -> None:
+    def append(self, rows: DataFrame, folder_time: str | None = None, within: Collection[str] | None = None) -> None:
         """Store ``rows``, each in the folder of its ``folder_time``. Any with a ``reject`` go to the quarantine.
 
-        Rebalancing gives a quiet hour one file and spreads a busy hour over as many tasks as it needs.
+        Rebalancing gives a quiet hour one file and spreads a busy hour over as many tasks as it needs. A caller that
+        knows the rows to lie ``within`` some folders spares a long-lived table a look at all its others.
         """
         if files.exists(self.spark, f"{self.path}/{_SINK_LOG}"):
             raise MixedWriters(f"{self.path} is kept by another file sink; import it into a new data folder")
-        root, moves = files.qualified(self.spark, self.data_dir), self._moves()[1]
+        root = files.qualified(self.spark, self.data_dir)
+        moves = {folder: move for folder, move in self._moves()[1].items() if within is None or folder in within}
         locations = {folder: f"{root}/{self._location(folder, move)}" for folder, move in moves.items()}
         if REJECT in rows.columns:
             locations["/".join(f"{level}={REJECT}" for level in self.levels)] = f"{root}/rejects/{self.source}"
@@ -96,9 +106,9 @@ class LakeTable:
         name = declare_table(self.spark, f"{root}/source={self.source}", columns, self.levels, locations, **options)
         try:
             filed.hint("rebalance", *self.levels).write.insertInto(name)
-            if moved := {folder for folder, _ in self._moves()[1].items() ^ moves.items()}:
-                if hit := moved & {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}:
-                    raise MixedWriters(f"upkeep moved {sorted(hit)} during an append, whose rows may be missing there")
+            if unforeseen := {folder for folder, _ in self._moves()[1].items() ^ moves.items()}:
+                if hit := unforeseen & declared_folders(self.spark, name):
+                    raise MixedWriters(f"upkeep moved {sorted(hit)} unknown to an append, whose rows may be missing")
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
@@ -141,12 +151,12 @@ class LakeTable:
         """What the table's stream has written, as a stream in which a row appears only once it is safely stored."""
         return _sunk(self, self.schema, self.levels, self.source, streaming=True).select(*self.schema.names)
 
-    def changed_folders(self) -> dict[str, int]:
+    def changed_folders(self, among: Collection[str] | None = None) -> dict[str, int]:
         """The folders that got files since they were last rewritten, if ever, and how many pieces each is in.
 
         Every such file is a piece, and so is all that was rewritten before.
         """
-        added, moves = self._snapshot().where(~F.col(_FILE).startswith(_REWRITTEN)), self._moves()[1]
+        added, moves = self._in_folders(among).where(~F.col(_FILE).startswith(_REWRITTEN)), self._moves()[1]
         counts = added.groupBy(*self.levels).agg(F.count_distinct(_FILE).alias("files"))
         found = counts.select(folder_name(self.levels), "files").collect()
         return {folder: count + (folder in moves) for folder, count in found}

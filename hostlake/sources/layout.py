@@ -91,13 +91,21 @@ def declare_table(
     definition = f"({columns}) USING parquet OPTIONS ({settings}) PARTITIONED BY ({keys})"
     name = f"spark_catalog.default.hostlake_{hashlib.sha256(definition.encode()).hexdigest()[:24]}"
     with _DECLARING:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
-    if locations:
-        partitions = (f"PARTITION ({_spec(folder)}) LOCATION {_quoted(at)}" for folder, at in locations.items())
+        if is_new := not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+    if new := sorted(locations.keys() - (() if is_new else declared_folders(spark, name))):
+        partitions = (f"PARTITION ({_spec(folder)}) LOCATION {_quoted(locations[folder])}" for folder in new)
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+    elif not is_new:
+        spark.catalog.refreshTable(name)
     return name
 
 
+def declared_folders(spark: SparkSession, name: str) -> set[str]:
+    """The folders that the catalog has for a table."""
+    return {folder for (folder,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+
 def _folder_name(levels: Sequence[str]) -> str:
     return "concat(" + ", '/', ".join(f"'{level}=', `{level}`" for level in levels) + ")"
 

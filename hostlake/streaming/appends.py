@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from hostlake.plans.lake.upkeep import compact_table
 from hostlake.schemas import INTEGER, extended, required
+from hostlake.session import cached
 from hostlake.sources.lake import LakeTable
 from hostlake.sources.layout import folders_of
 
@@ -30,18 +31,27 @@ class BatchAppends:
         self.table = LakeTable(spark, data_dir, name, stamped, time=time, sort_by=[time])
         self._columns, self._compact_every = schema.names, compact_every
         self._last_tried: int | None = None
+        # The folders written since the last compaction. Before the first, it is unknown what earlier runs left.
+        self._touched: set[str] | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``, once per ``batch_id``. Equal rows within a batch are all kept."""
-        stamped = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
         earlier, self._last_tried = self._last_tried, batch_id
-        if earlier is None or batch_id <= earlier:
-            stored = self.table.read(folders_of(rows, self.table.time)).where(F.col("batch_id") == batch_id)
-            stamped, earlier = stamped.exceptAll(stored.select(*stamped.columns)), batch_id - 1
-        self.table.append(stamped)
-        if (batch_id + 1) // self._compact_every > (earlier + 1) // self._compact_every:
-            compact_table(self.table)
+        may_be_retry = earlier is None or batch_id <= earlier
+        with cached(rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch_id"))) as stamped:
+            if folders := folders_of(stamped, self.table.time):
+                new = self._missing(stamped, folders, batch_id) if may_be_retry else stamped
+                self.table.append(new, within=folders)
+        if self._touched is not None:
+            self._touched |= folders
+        if (batch_id + 1) // self._compact_every > (batch_id if may_be_retry else earlier + 1) // self._compact_every:
+            compact_table(self.table, among=self._touched)
+            self._touched = set()
 
     def read(self) -> DataFrame:
         """All rows that were appended."""
         return self.table.read().select(*self._columns)
+
+    def _missing(self, stamped: DataFrame, folders: set[str], batch_id: int) -> DataFrame:
+        stored = self.table.read(folders).where(F.col("batch_id") == batch_id)
+        return stamped.exceptAll(stored.select(*stamped.columns))

@@ -21,7 +21,8 @@ from hostlake.streaming.replay import replay
 def append_new_records(table: LakeTable, journal: DataFrame) -> None:
     """Append those of the stored rows ``journal`` that the table lacks, each once."""
     if folders := folders_of(journal):
-        table.append(absent_from(journal.dropDuplicates(list(RECORD_KEY)), table.read(folders), RECORD_KEY))
+        absent = absent_from(journal.dropDuplicates(list(RECORD_KEY)), table.read(folders), RECORD_KEY)
+        table.append(absent, within=folders)
 
 
 def store_once(journal: DataFrame, folder: str, every: timedelta | None = None) -> Monitor:

@@ -5,11 +5,12 @@ under the hour of their first row. A stream reads each finished file exactly onc
 files every row under its own hour.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hostlake.catalog import Source, rejects_of
@@ -18,10 +19,12 @@ from hostlake.operators.batching import Limits
 from hostlake.operators.events import merge_sources
 from hostlake.operators.parsing import Parsed, reject_of
 from hostlake.schemas import CPU, JOURNAL
+from hostlake.session import configure
 from hostlake.sources import files
 from hostlake.sources.lake import BULK_ROWS_PER_FILE, nanoseconds_floored, with_nanoseconds
 from hostlake.sources.landing import host_of_file
-from hostlake.sources.tables import stream_parquet
+from hostlake.sources.manifests import Manifests
+from hostlake.sources.tables import FILE_STREAM_OPTIONS
 from hostlake.streaming.pipeline import Pipeline
 from hostlake.streaming.settings import Settings
 
@@ -41,32 +44,39 @@ def _checked(rows: DataFrame, schema: StructType) -> Parsed:
 HOST_SOURCES = (stored_source("journal", JOURNAL), stored_source("cpu", CPU))
 
 
-def follow_host_files(spark: SparkSession, hosts_dir: str, source: Source, nanoseconds: bool = False) -> DataFrame:
-    """The rows of a source's finished files in all hosts' folders, present and future, as a stream."""
-    schema = StructType([field for field in source.schema if field.name != "host"])
-    rows = stream_parquet(
-        spark,
-        f"{files.literal(hosts_dir)}/host=*/source={source.name}",
-        with_nanoseconds(schema) if nanoseconds else schema,
-        pathGlobFilter="*.parquet",
-        recursiveFileLookup="true",
-    ).select(host_of_file(), "*")
-    return rows.withColumn("ts", nanoseconds_floored()) if nanoseconds else rows
-
-
 def host_folder_pipeline(
     spark: SparkSession, hosts_dir: str, settings: Settings, in_nanoseconds: Collection[str] = ()
 ) -> Pipeline:
     """A pipeline that imports both sources. The files of those named ``in_nanoseconds`` have such times.
 
-    It is the one stream of its tables, so give it data and state folders of its own.
+    A source with a ``manifest_dir`` takes the files that its manifests name, instead of searching all folders at every
+    run. The pipeline is the one stream of its tables, so give it data and state folders of its own.
     """
-    pipeline = Pipeline(spark, settings)
+    pipeline = Pipeline(configure(spark), settings)
     for source in HOST_SOURCES:
-        pipeline.register(source, follow_host_files(spark, hosts_dir, source, source.name in in_nanoseconds))
+        read = partial(_host_rows, schema=source.schema, nanoseconds=source.name in in_nanoseconds)
+        if manifest_dir := settings.of(source.name).manifest_dir:
+            manifests = Manifests(spark, hosts_dir, manifest_dir)
+            pipeline.register(source, manifests.follow, prepare=partial(_announced_rows, manifests, read))
+        else:
+            folders = f"{files.literal(hosts_dir)}/host=*/source={source.name}"
+            pipeline.register(source, read(spark.readStream.options(**FILE_STREAM_OPTIONS), folders))
     return pipeline
 
 
+def _host_rows(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], schema: StructType, nanoseconds: bool
+) -> DataFrame:
+    stored = StructType([field for field in schema if field.name != "host"])
+    reader = reader.schema(with_nanoseconds(stored) if nanoseconds else stored).format("parquet")
+    rows = reader.load(paths, pathGlobFilter="*.parquet", recursiveFileLookup=True).select(host_of_file(), "*")
+    return rows.withColumn("ts", nanoseconds_floored()) if nanoseconds else rows
+
+
+def _announced_rows(manifests: Manifests, read: Callable[..., DataFrame], names: DataFrame, *_: object) -> DataFrame:
+    return read(names.sparkSession.read, manifests.paths(names))
+
+
 def describe_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the fleet's tables hold of each source and host in each folder, for checking an import."""
     tables = merge_sources({source.name: source.table(spark, data_dir).read() for source in HOST_SOURCES})

@@ -47,11 +47,13 @@ class Commits:
 
     def update(self) -> int:
         """Bring the totals up to date, and return the id of the last committed batch, or -1."""
-        for progress in self.query.recentProgress if self.has_news() else ():
-            if _committed_by(progress) > self._committed:
-                self._committed = _committed_by(progress)
-                if progress.batchId == self._committed and _TALLY in progress.observedMetrics:
+        last = self.query.lastProgress
+        if (newest := _committed_by(last)) > self._committed:
+            for progress in [last] if last.batchId == self._committed + 1 else self.query.recentProgress:
+                is_new = self._committed < progress.batchId == _committed_by(progress) <= newest
+                if is_new and _TALLY in progress.observedMetrics:
                     self._totals.update(progress.observedMetrics[_TALLY].asDict())
+            self._committed = newest
         return self._committed
 
 

@@ -22,7 +22,8 @@ from tests.streams import Inbox, eventually, files_listed, forget_last_commit, s
 
 NOON_FOLDER = "date=2025-03-10/hour=12"
 UNCOUNTED = replace(JOURNAL_SOURCE, is_failure=None)
-BOTH_WAYS = pytest.mark.parametrize("own", [SourceSettings(), SourceSettings(poll_seconds=60)], ids=["direct", "staged"])
+WAYS = {"direct": SourceSettings(), "staged": SourceSettings(poll_seconds=60)}
+BOTH_WAYS = pytest.mark.parametrize("own", WAYS.values(), ids=WAYS)
 
 
 @pytest.fixture
@@ -212,6 +213,15 @@ def test_a_batch_that_is_streamed_during_a_rewrite_stays_beside_it(spark, tmp_pa
     assert compact_table(table) == {NOON_FOLDER} and seqnums(table.read()) == [2, 3]
 
 
+def test_an_append_outside_its_stated_folders_does_not_go_unnoticed(spark, tmp_path):
+    table = LakeTable(spark, str(tmp_path), "journal", JOURNAL)
+    table.replace(journal(spark, [record(1)]))
+    table.append(journal(spark, [record(2)]), within=[NOON_FOLDER])
+    with pytest.raises(MixedWriters, match="hour=12"):
+        table.append(journal(spark, [record(3)]), within=[])
+    assert seqnums(table.read()) == [1, 2]
+
+
 def test_an_append_during_a_rewrite_takes_the_rewrite_back(spark, tmp_path):
     table = LakeTable(spark, str(tmp_path), "journal", JOURNAL)
     table.append(journal(spark, [record(1)]))

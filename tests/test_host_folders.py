@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 
 from hostlake.cli import main
 from hostlake.schemas import CPU, JOURNAL
+from hostlake.sources.manifests import Manifests
 from hostlake.streaming.host_folders import HOST_SOURCES, describe_imports, host_folder_pipeline
+from hostlake.streaming.settings import SourceSettings
 from tests.comparing import tuples
 from tests.rows import arrow_table, at, record, sample
 from tests.streams import forget_last_commit, settings_for
@@ -43,9 +45,20 @@ def test_each_finished_file_is_imported_once_however_old(spark, tmp_path):
     assert tuples(refused.select("seqnum", "reject_reason")) == [(3, "missing_cursor")]
 
 
+def test_with_manifests_only_announced_files_are_opened(spark, tmp_path):
+    manifests = Manifests(spark, str(tmp_path / "hosts"), str(tmp_path / "manifests"))
+    settings = settings_for(tmp_path, cpu=SourceSettings(manifest_dir=manifests.manifest_dir))
+    announced = store(tmp_path, "host=a/source=cpu", "1.parquet", arrow_table(CPU, [sample(0)]))
+    announced.with_name("2.parquet").write_text("made-up damage")
+    manifests.announce([str(announced.relative_to(manifests.landing_dir))])
+    host_folder_pipeline(spark, manifests.landing_dir, settings).drain()
+    assert tuples(describe_imports(spark, settings.data_dir).select("host", "row_count")) == [("a", 1)]
+
+
 def test_the_command_imports_nanosecond_files(spark, tmp_path, capsys):
     samples = arrow_table(CPU, [sample(5, idle=9)])
-    store(tmp_path, "host=a/source=cpu", "1.parquet", samples.set_column(2, "ts", samples["ts"].cast(pa.timestamp("ns"))))
+    in_nanoseconds = samples.set_column(2, "ts", samples["ts"].cast(pa.timestamp("ns", "UTC")))
+    store(tmp_path, "host=a/source=cpu", "1.parquet", in_nanoseconds)
     (tmp_path / "s.toml").write_text(f'data_dir = "{tmp_path}/data"\nstate_dir = "{tmp_path}/state"\n')
     assert main(["import", str(tmp_path / "s.toml"), str(tmp_path / "hosts"), "--nanoseconds", "cpu"]) == 0
     assert "cpu: 1 rows stored, 0 inputs refused" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """The live jobs, fed batch by batch and restarted between batches."""
 
+from collections import defaultdict
 from itertools import count
 
 import pytest
@@ -109,11 +110,11 @@ def test_a_feed_trips_across_batches_even_when_one_is_cut_within_a_tie(spark, tm
 
 
 def test_pairs_form_once_whichever_side_comes_late_and_despite_retries(spark, tmp_path, monkeypatch):
-    append, appends = LakeTable.append, count()
+    append, appends = LakeTable.append, defaultdict(count)
 
-    def fail_after_every_other_append(table, rows):
-        append(table, rows)
-        if table.source == "seen" and next(appends) % 2 == 0:
+    def fail_after_every_other_append(table, rows, **options):
+        append(table, rows, **options)
+        if next(appends[table.source]) % 2 == 0:
             raise OSError("made-up fault")
 
     monkeypatch.setattr(LakeTable, "append", fail_after_every_other_append)
@@ -125,5 +126,5 @@ def test_pairs_form_once_whichever_side_comes_late_and_despite_retries(spark, tm
     for records, samples in batches:
         errors.land(records)
         totals.land(samples)
-        monitor = run_to_end(lambda: watch_errors_with_samples(errors.stream, totals.stream, str(tmp_path / "job")))
+        monitor = run_to_end(lambda: watch_errors_with_samples(errors.stream, totals.stream, str(tmp_path / "job")), 5)
     assert_same_rows(tuples(monitor.read().select("seqnum", "sample_ts")), [(1, at(-30)), (2, at(90_030))])
