@@ -1,5 +1,5 @@
 """Readers of landed input, and the tables that jobs write.
 
-No table here overwrites or deletes a file. Tables that change publish a new version and list what it
-supersedes, so a failed job can always be run again and a reader never loses files under its feet.
+No table here overwrites or deletes a file. Tables that change write new folders and list what those
+supersede, so a failed job can always be run again and a reader never loses files under its feet.
 """

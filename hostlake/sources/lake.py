@@ -15,7 +15,7 @@ import json
 import secrets
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
 from uuid import uuid4
@@ -140,8 +140,12 @@ class LakeTable:
         return rows.where(folder_name(self.levels).between(lowest, last) & is_within).drop(_MICRO_BATCH, _FILE)
 
     def read_nanoseconds(self) -> DataFrame:
-        """Like ``read``, for files whose ``ts`` has nanoseconds; times are rounded down to microseconds."""
-        return replace(self, schema=with_nanoseconds(self.schema)).read().withColumn("ts", nanoseconds_floored())
+        """The rows of another writer's files anywhere under ``path``, with nanoseconds rounded down in ``ts``."""
+        schema = extended(with_nanoseconds(self.schema), *(required(level, TEXT) for level in self.levels))
+        rows = empty_table(self.spark, schema)
+        if files.exists(self.spark, self.path):
+            rows = self.spark.read.schema(schema).parquet(self.path, pathGlobFilter="*.parquet")
+        return rows.withColumn("ts", nanoseconds_floored())
 
     def is_streamed(self) -> bool:
         """Whether a stream was ever started on the table."""

@@ -200,15 +200,20 @@ def test_a_source_cannot_begin_to_stage_halfway(spark, tmp_path, inbox):
 
 
 def test_a_batch_that_is_streamed_during_a_rewrite_stays_beside_it(spark, tmp_path, inbox):
-    settings = settings_for(tmp_path)
+    settings = settings_for(tmp_path, journal=SourceSettings(max_age_seconds=0.2))
     table = JOURNAL_SOURCE.table(spark, settings.data_dir)
+    pipeline = Pipeline(spark, settings).register(UNCOUNTED, inbox.stream)
 
     def stream(*numbers):
         inbox.land(lines(*numbers))
-        Pipeline(spark, settings).register(UNCOUNTED, inbox.stream).drain()
+        eventually(lambda: pipeline.progress["journal"]["rows"] == numbers[-1])
 
-    stream(1, 2)
-    table.rewrite([NOON_FOLDER], lambda rows: stream(3) or rows.where("seqnum = 2"))
+    pipeline.follow()
+    try:
+        stream(1, 2)
+        table.rewrite([NOON_FOLDER], lambda rows: stream(3) or rows.where("seqnum = 2"))
+    finally:
+        pipeline.stop()
     assert seqnums(table.read()) == [2, 3]
     assert compact_table(table) == {NOON_FOLDER} and seqnums(table.read()) == [2, 3]
 

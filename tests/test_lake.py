@@ -90,10 +90,11 @@ def test_a_range_goes_by_row_time_unless_folders_are_declared_exact(spark, table
     assert seqnums(table.read_range(at(3600), at(7200), exact_folders=True)) == []
 
 
-def test_nanoseconds_are_floored_also_before_1970(spark, tmp_path):
+@pytest.mark.parametrize("levels", ["date=1970-01-01/hour=00", ""])
+def test_nanoseconds_are_floored_also_before_1970(spark, tmp_path, levels):
     rows = arrow_table(CPU, [sample(0)] * 4)
     nanoseconds = pa.array([1999, 1000, -1, -1000], pa.timestamp("ns", "UTC"))
-    folder = tmp_path / "source=cpu/date=1970-01-01/hour=00"
+    folder = tmp_path / "source=cpu" / levels
     folder.mkdir(parents=True)
     pq.write_table(rows.set_column(2, "ts", nanoseconds), folder / "a.parquet")
     found = LakeTable(spark, str(tmp_path), "cpu", CPU).read_nanoseconds().select("ts")
