@@ -26,10 +26,13 @@ class Bitmaps(NamedTuple):
 
 def combined(keys: np.ndarray, values: np.ndarray, how: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of the non-negative ``keys`` in order, each with its ``values`` reduced by ``how``."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[starts], how.reduceat(values[order], starts)
+    if (keys[1:] < keys[:-1]).any():
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+    is_start = np.ones(len(keys), dtype=bool)
+    is_start[1:] = keys[1:] != keys[:-1]
+    starts = np.flatnonzero(is_start)
+    return keys[starts], how.reduceat(values, starts)
 
 
 def bitmaps_of(members: np.ndarray) -> Bitmaps:

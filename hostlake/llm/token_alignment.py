@@ -81,7 +81,8 @@ class Aligner:
 
         is_spelt = np.ones(len(texts), dtype=bool)
         is_spelt[text_of[entries["n_groups"].to_numpy()[indices] == 0]] = False
-        used, text_of = entries.drop_columns("word").take(indices[is_spelt[text_of]]), text_of[is_spelt[text_of]]
+        is_used = is_spelt[text_of]
+        used, text_of = entries.drop_columns("word").take(indices[is_used]), text_of[is_used]
         columns = {
             name: pa.array(np.bincount(text_of, used[name], len(texts)).astype(np.int64))
             for name in ("n_a", "n_b", "n_groups")
