@@ -19,7 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlake.llm.corpus import decoded, per_text
+from hostlake.llm.corpus import decoded, per_text, unsigned_lists
+from hostlake.llm.tokens import release_freed_memory
 from hostlake.llm.words import WHOLE_WORD, word_hashes
 from hostlake.session import Scratch, materialize
 
@@ -200,9 +201,17 @@ def _telling_words(sample: DataFrame) -> DataFrame:
 
 
 def _trained(texts: DataFrame, size: int) -> bytes:
-    codes = texts.select("draw", "codes").toArrow().sort_by("draw")["codes"]
-    samples = [text.values.to_numpy().tobytes() for text in codes if len(text)]
-    return zstandard.train_dictionary(size, samples + _BLANK_SAMPLES, k=32, d=8, split_point=1.0).as_bytes()
+    """The samples are fetched as the bytes that the trainer takes, so that no further copy of them is made."""
+
+    def as_bytes(codes: pa.Array) -> pa.Array:
+        return pa.array([text.tobytes() for text in unsigned_lists(codes)], pa.binary())
+
+    rows = texts.where(F.size("codes") > 0).select("draw", F.arrow_udf(as_bytes, "binary")("codes"))
+    samples = [bytes(codes) for _, codes in sorted(rows.toLocalIterator())] + _BLANK_SAMPLES
+    dictionary = zstandard.train_dictionary(size, samples, k=32, d=8, split_point=1.0).as_bytes()
+    del samples
+    release_freed_memory()
+    return dictionary
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
