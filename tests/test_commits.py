@@ -77,6 +77,17 @@ def test_a_quiet_hour_gets_one_file_however_many_tasks_read_it(spark, tmp_path,
     assert len(list(tmp_path.glob("data/**/*.parquet"))) == 1
 
 
+def test_a_busy_hour_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    for setting in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "1k")
+    inbox = Inbox(session, tmp_path / "lines", JOURNAL_RAW)
+    for _ in range(6):
+        inbox.land(lines(*range(1, 200)))
+    Pipeline(session, settings_for(tmp_path)).register(UNCOUNTED, inbox.stream).drain()
+    assert len({path.name.split("-")[1] for path in tmp_path.glob("data/**/*.parquet")}) == 6
+
+
 def test_reading_takes_the_same_calls_for_any_files_and_hours(spark, tmp_path, monkeypatch):
     costs = []
     for size in (4, 80):
