@@ -69,6 +69,21 @@ def by_range(
     return pinned, Ordering(keys, position, F.col(BLOCK))
 
 
+def quantile_number(rows: DataFrame, position: Column, count: int) -> Column:
+    """In which of ``count`` ranges with about equally many ``rows`` an integer ``position`` lies, from 0; null is in 0.
+
+    Only the borders are collected, and each row finds its range by bisection. No row is shuffled or written.
+    """
+    shares = [step / count for step in range(1, count)]
+    found = rows.agg(F.percentile_approx(position, _array(shares, "double"), 50 * count)).first()[0]
+    borders, steps = _array(found or [], "long"), [2**power for power in reversed(range(count.bit_length()))]
+
+    def advanced(number: Column, step: Column) -> Column:
+        return F.when(F.get(borders, number + step - 1) < position, number + step).otherwise(number)
+
+    return F.aggregate(_array(steps, "int"), F.lit(0), advanced)
+
+
 def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
     """Add ``previous_NAME`` for each of ``columns``: its value in the row before, null in a key's first."""
     blocked = ordering.blocked(rows)
@@ -180,6 +195,11 @@ def with_trailing_sums(
     return placed.withColumns(trailing).where(F.col("_position") >= 0).drop(BLOCK, "_position")
 
 
+def _array(values: Sequence[float], element_type: str) -> Column:
+    """A constant that reaches the JVM in one call, however long it is."""
+    return F.expr(f"array({', '.join(map(str, values))})").cast(f"array<{element_type}>")
+
+
 def _across_blocks(ordering: Ordering) -> WindowSpec:
     return Window.partitionBy(*ordering.keys).orderBy(BLOCK)
 

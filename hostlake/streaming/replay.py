@@ -1,41 +1,48 @@
 """Plays stored tables into a streaming job, to backfill it or to try it on history before it goes live."""
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlake.operators.ordering import quantile_number
 from hostlake.session import work_folder
 from hostlake.sources import files
 from hostlake.sources.tables import stream_parquet
 from hostlake.streaming.queries import Monitor, run_to_end
 
+# Of telemetry, this is about as much as the limit in bytes that other streams have for a batch.
+ROWS_PER_DELIVERY = 500_000_000
+
 
 def deliveries(rows: DataFrame, count: int = 2, order: Column | None = None) -> Iterator[DataFrame]:
-    """Land all of ``rows``, unchanged, in ``count`` deliveries, yielding the same stream after each.
+    """Land all of ``rows``, unchanged, in at least ``count`` deliveries, yielding the same stream after each.
 
-    With a numeric ``order`` the deliveries follow it; without, any row may come in any of them. Each is one
-    batch however large it is, since cutting it up by files would break that order.
+    Without an ``order``, any row may come in any delivery, and Spark cuts a large one into batches as usual. With an
+    integer ``order`` the deliveries follow it, nulls first. Cutting by files would break that, so each is one batch,
+    and a long history gets as many as keep them near ``ROWS_PER_DELIVERY``.
     """
     if order is None:
-        number = F.floor(F.rand(0) * count)
-    else:
-        shares = [step / count for step in range(1, count)]
-        cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-        number = sum(((order > cut).cast("int") for cut in cuts or ()), F.lit(0))
-    return numbered_deliveries(rows, number, count)
+        return numbered_deliveries(rows, F.floor(F.rand(0) * count), count, one_batch_each=False)
+    count = max(count, math.ceil(rows.count() / ROWS_PER_DELIVERY))
+    return numbered_deliveries(rows, quantile_number(rows, order, count), count)
 
 
-def numbered_deliveries(rows: DataFrame, number: Column, count: int) -> Iterator[DataFrame]:
+def numbered_deliveries(
+    rows: DataFrame, number: Column, count: int, one_batch_each: bool = True
+) -> Iterator[DataFrame]:
     """Like ``deliveries``, where each row comes in the one that its ``number``, from 0 and below ``count``, says."""
     spark = rows.sparkSession
     folder = work_folder(spark, "replay")
     rows.withColumn("delivery", number).write.parquet(f"{folder}/waiting", partitionBy="delivery")
 
     files.make_folder(spark, f"{folder}/landed")
-    stream = stream_parquet(spark, f"{folder}/landed/*", rows.schema, maxBytesPerTrigger=sys.maxsize)
+    limit = {"maxBytesPerTrigger": sys.maxsize} if one_batch_each else {}
+    stream = stream_parquet(spark, f"{folder}/landed/*", rows.schema, **limit)
     for delivery in range(count):
         if files.exists(spark, waiting := f"{folder}/waiting/delivery={delivery}"):
             files.publish(spark, waiting, f"{folder}/landed/{delivery}")
@@ -47,7 +54,8 @@ def replay(job: Callable[..., Monitor], *tables: DataFrame, count: int = 2, orde
 
     The job stops whenever it has caught up and resumes from its checkpoint, as it would on a schedule.
     """
-    folder = work_folder(tables[0].sparkSession, "monitor")
-    for streams in zip(*(deliveries(table, count, order) for table in tables), strict=True):
+    folder, streams = work_folder(tables[0].sparkSession, "monitor"), ()
+    for landed in zip_longest(*(deliveries(table, count, order) for table in tables)):
+        streams = streams or landed
         monitor = run_to_end(partial(job, *streams, folder))
     return monitor.read()

@@ -39,6 +39,20 @@ def plain():
     return Window.partitionBy("key").orderBy("position")
 
 
+@pytest.mark.parametrize("position", ["id", "xxhash64(id)", "if(id < 3000, id, id * id * id * id)"])
+def test_quantiles_are_even_and_in_order_however_positions_are_spread(spark, position):
+    spread = spark.range(8000).select(F.expr(position).alias("position"))
+    numbered = spread.select("position", ordering.quantile_number(spread, F.col("position"), 16))
+    numbers = [number for _, number in sorted(tuples(numbered))]
+    assert numbers == sorted(numbers) and all(450 < numbers.count(number) < 550 for number in range(16))
+
+
+@pytest.mark.parametrize(("positions", "count"), [([], 4), ([None], 4), ([7, 7, None], 4), ([1, 2], 1), ([3], 20_000)])
+def test_positions_that_cannot_be_told_apart_share_the_first_quantile(spark, positions, count):
+    few = frame(spark, "position long", [(position,) for position in positions])
+    assert tuples(few.select(ordering.quantile_number(few, F.col("position"), count))) == [(0,)] * len(positions)
+
+
 def test_previous_equals_lag(rows, blocked):
     found = ordering.with_previous(*blocked, "value", "position")
     expected = rows.select("*", F.lag("value").over(plain()), F.lag("position").over(plain()))
