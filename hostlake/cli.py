@@ -6,7 +6,7 @@ import logging
 import signal
 import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,7 @@ from hostlake.plans.ingest.repair import JournalRepairs
 from hostlake.plans.lake.exports import write_exports
 from hostlake.plans.lake.upkeep import compact_table, expire
 from hostlake.schemas import LANDED_RECORD_KEY
+from hostlake.sources.manifests import Manifests
 from hostlake.sources.tables import write_table
 from hostlake.streaming.host_folders import host_folder_pipeline
 from hostlake.streaming.ingest import landing_pipeline
@@ -60,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     gather.add_argument("--follow", action="store_true", help="keep running until interrupted")
     gather.set_defaults(command=_import)
 
+    announce = commands.add_parser("announce", help="write manifests for the landed files that none names")
+    announce.add_argument("settings", help="a TOML file")
+    announce.add_argument("--after-hours", type=float, default=24, help="how long a shipper may take over a manifest")
+    announce.set_defaults(command=_announce)
+
     upkeep = commands.add_parser("upkeep", help="compact the ingested hours that have new files")
     upkeep.add_argument("settings", help="a TOML file")
     upkeep.add_argument("--expire-before", type=date.fromisoformat, metavar="DAY", help="also drop routine records")
@@ -112,6 +118,13 @@ def _run_pipeline(pipeline: Pipeline, follow: bool) -> None:
         print(f"{source}: {stored['rows']} rows stored, {stored['rejects']} inputs refused")
 
 
+def _announce(options: argparse.Namespace) -> None:
+    for name, own in Settings.from_toml(options.settings).sources.items():
+        if own.enabled and own.landing_dir and own.manifest_dir:
+            manifests = Manifests(_session(options), own.landing_dir, own.manifest_dir)
+            print(f"{name}: {manifests.announce_forgotten(timedelta(hours=options.after_hours))} files announced")
+
+
 def _upkeep(options: argparse.Namespace) -> None:
     settings = Settings.from_toml(options.settings)
     journal, cpu = (table_of(_session(options), source, settings) for source in (JOURNAL_SOURCE, CPU_SOURCE))

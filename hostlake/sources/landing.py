@@ -82,6 +82,14 @@ def landed_text(
     )
 
 
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ``name``, relative to the folder, and ``landed_at`` of each finished file with content. None is opened."""
+    options = {"pathGlobFilter": _FINISHED_FILES, "recursiveFileLookup": True}
+    listed = configure(spark).read.load(files.literal(landing_dir), "binaryFile", **options)
+    name = F.substr("path", F.lit(len(files.qualified(spark, landing_dir)) + 2))
+    return listed.select(name.alias("name"), F.col("modificationTime").alias("landed_at"))
+
+
 def journal_lines(text: DataFrame, load: int, framing: Framing = "lines", pin: Pin = materialize) -> DataFrame:
     """One load of ``landed_text`` as raw journal lines, numbered in their order of arrival."""
     if framing == "sequence":

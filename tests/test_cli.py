@@ -44,6 +44,15 @@ def test_ingest_stores_both_sources_once(spark, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == report
 
 
+def test_announce_hands_forgotten_files_to_the_next_ingest(spark, tmp_path, capsys):
+    assert ingest_exports(spark, tmp_path, f'manifest_dir = "{tmp_path}/manifests"', [export_line()]).isEmpty()
+    capsys.readouterr()
+    for command, *options in (["announce"], ["announce", "--after-hours", "0"], ["ingest"]):
+        assert main([command, str(tmp_path / "s.toml"), *options]) == 0
+    report = ["journal: 0 files announced", "journal: 1 files announced", "journal: 1 rows stored, 0 inputs refused"]
+    assert capsys.readouterr().out.splitlines() == report
+
+
 def ingest_exports(spark, tmp_path, options, *exports):
     (tmp_path / "landing/host=a").mkdir(parents=True)
     folders = f'data_dir = "{tmp_path}/data"\nstate_dir = "{tmp_path}/state"\n'

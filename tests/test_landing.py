@@ -122,6 +122,34 @@ def test_the_search_for_tails_leaves_old_manifests_to_the_stream(spark, tmp_path
     assert pipeline.progress["journal"]["rows"] == 1
 
 
+def test_a_delivery_that_is_announced_again_is_read_once(spark, tmp_path, monkeypatch, deliveries):
+    settings, names, start = announced(tmp_path, deliveries), ["host=a/1", "host=a/2"], manifests.today()
+    for name in names:
+        land(tmp_path, name, SNAPSHOT)
+    for days in (0, 0, 1):
+        monkeypatch.setattr(manifests, "today", lambda days=days: start + timedelta(days))
+        names.reverse()
+        deliveries.announce(names)
+        landing_pipeline(spark, settings).drain()
+    assert CPU_SOURCE.table(spark, settings.data_dir).read().count() == 2 * len(names)
+
+
+def test_files_whose_manifest_never_came_are_found_and_read_once(spark, tmp_path, deliveries):
+    settings, lost = announced(tmp_path, deliveries), ["host=a%20b/[é] {1,}*.jsonl", "host=b/1999/2.gz"]
+    for name in [*lost, "host=a/named", "host=a/unfinished.tmp", "host=a/.hidden"]:
+        os.utime(land(tmp_path, name, SNAPSHOT), (1000, 1000))
+    land(tmp_path, "host=a/manifest on its way", SNAPSHOT)
+    assert deliveries.forgotten().count() == 3
+
+    deliveries.announce(["./host=a//named"])
+    landing_pipeline(spark, settings).drain()
+    assert sorted(name for name, _ in tuples(deliveries.forgotten())) == lost
+    assert [deliveries.announce_forgotten() for _ in range(2)] == [2, 0]
+    landing_pipeline(spark, settings).drain()
+    stored = CPU_SOURCE.table(spark, settings.data_dir).read().groupBy("host").count()
+    assert sorted(tuples(stored)) == [("a", 2), ("a b", 2), ("b", 2)]
+
+
 @pytest.mark.parametrize(("name", "complaint"), [("host=a/lost", "does not exist"), ("../secret", "outside")])
 def test_a_manifest_that_cannot_be_honoured_is_an_error(spark, tmp_path, deliveries, name, complaint):
     deliveries.announce([name])
