@@ -38,7 +38,7 @@ class AlertSink:
     def add_to_totals(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the totals of the batch's hosts."""
         arrived = batch.groupBy("host").agg(F.count("*").alias("rows"), F.max("ts").alias("ts"))
-        updated = arrived.join(self.totals.read(before=batch_id), "host", "left").select(
+        updated = arrived.join(self.totals.read(batch_id, keys_of=batch), "host", "left").select(
             "host",
             (F.coalesce("delivered", F.lit(0)) + F.col("rows")).alias("delivered"),
             F.greatest("last_ts", "ts").alias("last_ts"),
