@@ -16,6 +16,9 @@ _GAP, _SPELLED, _IDEOGRAPH = range(3)
 _BASE = 0x9E3779B97F4A7C15
 _PART_CHARS = 2**18
 _SPACE = re.compile(r"[ \t\n\r]")
+_WORD_BORDER = regex.compile(
+    r"(?![\p{Cased}\p{Case_Ignorable}])(?:[^\p{L}\p{M}\p{N}]|[\p{Han}\p{Hiragana}\p{Katakana}])"
+)
 
 
 def character_table(pattern: str) -> np.ndarray:
@@ -43,11 +46,14 @@ def code_points(text: str) -> np.ndarray:
 
 
 def parts_of(text: str) -> Iterator[str]:
-    """The whole text in parts that are cut at white space, so that work arrays stay small however long it is."""
-    start = 0
-    while cut := _SPACE.search(text, start + _PART_CHARS):
+    """The whole text in parts, so that work arrays grow with its longest word and not with its length.
+
+    A part ends at white space or, where none is near, at any other border between words.
+    """
+    start, due = 0, _PART_CHARS
+    while due < len(text) and (cut := _SPACE.search(text, due, due + _PART_CHARS) or _WORD_BORDER.search(text, due)):
         yield text[start : cut.start()]
-        start = cut.start()
+        start, due = cut.start(), cut.start() + _PART_CHARS
     yield text[start:]
 
 
