@@ -37,20 +37,31 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def disguise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. Every row stays, and a known ``n_chars`` is counted again."""
+    """Put surrogates in place of personal data, the same ones in repeated rows.
+
+    Every row stays, and a known ``n_chars`` is counted again.
+    """
     replaced = replace_personal_data(docs, surrogate_key(configure_for_text(spark)))
+    if "n_chars" not in docs.columns:
+        return replaced
     recounted = F.when(F.col("n_chars").isNotNull(), F.coalesce(F.length("text"), "n_chars"))
     return replaced.withColumn("n_chars", recounted)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row zero, one or two times, by the standard recipe. Null is a source; wordless texts are not taken."""
+    """Take each row zero, one or two times, by the standard recipe. Null is a source; wordless texts are not taken.
+
+    Repeated rows are documents of their own. Which rows of a source go first is drawn by a hash, so reruns agree.
+    """
     configure_for_text(spark)
     return mixed_documents(docs, standard_recipe(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ``ids``, their checksum and its place. Repeated rows are each packed."""
+    """One row per piece, with its token ``ids``, their checksum and its place.
+
+    Repeated rows are each packed. Pieces that tie in length take their places in an order drawn from their content.
+    """
     configure_for_text(spark)
     return pack(token_pieces(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
 
