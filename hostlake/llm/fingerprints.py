@@ -42,7 +42,10 @@ def fingerprint(text: Column, k: int = SKETCH_SIZE, words_per_shingle: int = 5,
 
 
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
-    """``doc_id, fingerprint, shingles`` for every row. Null and repeated ids pass through; other columns do not."""
+    """``doc_id, fingerprint, shingles`` for every row, so none for an empty table.
+
+    Null and repeated ids pass through; other columns do not.
+    """
     sketched = docs.select("doc_id", fingerprint(F.col("text"), k).alias("fingerprint"))
     return sketched.withColumn("shingles", distinct_shingles(F.col("fingerprint"), k))
 

@@ -41,5 +41,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert filled_sequences(docs, 2048)
 
 
+def test_later_stages_take_odd_rows_that_the_earlier_ones_would_have_removed(spark, tmp_path):
+    repeated = (3, "mail jo@example.org", None, None, 19)
+    rows, folder = [(1, None), (2, ""), repeated, repeated, (None, "ka lo", "xx", "s0")], str(tmp_path)
+    docs = documents(spark, rows)
+
+    disguised = corpus_pipeline.disguise_personal_data(spark, docs.drop("n_chars"), folder)
+    [(text, copies)] = tuples(disguised.where("doc_id = 3").groupBy("text").count())
+    assert disguised.count() == len(rows) and copies == 2 and "jo@example" not in text
+
+    taken = dict(tuples(corpus_pipeline.mix_sources(spark, docs, folder).groupBy("doc_id").count()))
+    assert taken == {None: 2, 3: 3}
+
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert_same_rows([row[:5] for row in tuples(packed)], expected_pieces(rows, 2048))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).count() == 0

@@ -10,7 +10,7 @@ import pytest
 import regex
 
 from hostlake.llm.names import FAMILY, FEMALE, MALE
-from hostlake.llm.personal_data import HINT, find_mentions, spelled_like, surrogate_of
+from hostlake.llm.personal_data import ATTEMPTS_PER_LENGTH, HINT, find_mentions, spelled_like, surrogate_of
 from hostlake.llm.surrogates import replace_personal_data
 from tests.comparing import tuples
 from tests.llm.corpora import documents, prose, words
@@ -162,3 +162,30 @@ def test_odd_rows(spark):
 def test_reruns_agree_without_a_key_and_an_empty_table_stays_empty(spark, caplog):
     assert replaced(spark, ["jo@example.org"], key=None) == replaced(spark, ["jo@example.org"], key=None)
     assert replaced(spark, []) == [] and caplog.text.count("no secret key") == 2
+
+
+def plain_surrogates(entities):
+    """One entity after the other claims its draws, and keeps the first that nobody else has."""
+    taken, chosen, attempts, passes = {value for _, value in entities}, {}, range(1), 0
+    while waiting := sorted(entities - chosen.keys()):
+        claims = {}
+        for attempt in attempts:
+            for entity in waiting:
+                claims.setdefault(surrogate_of(KEY, *entity, attempt), entity)
+        for surrogate, entity in claims.items():
+            if surrogate not in taken:
+                chosen.setdefault(entity, surrogate)
+        taken, passes = taken | set(chosen.values()), passes + 1
+        attempts = range(attempts.stop, passes * ATTEMPTS_PER_LENGTH)
+    return chosen
+
+
+def test_a_crowded_corpus_is_rewritten_as_by_plain_python(spark):
+    random, pattern = Random(9), re.compile(r"(?P<ipv4>\d\.\d\.\d\.\d)|(?P<email>[a-z]+@example\.org)")
+    values = [".".join(random.choices("123456789", k=4)) for _ in range(900)]
+    values += [f"{word}@example.org" for word in words(random, 100)]
+    texts = [" ".join(f"{prose(random, 5)} from {value}" for value in random.sample(values, 4)) for _ in range(500)]
+    chosen = plain_surrogates({(match.lastgroup, match[0]) for text in texts for match in pattern.finditer(text)})
+    assert sum(surrogate != surrogate_of(KEY, *entity) for entity, surrogate in chosen.items()) > 30
+    expected = [pattern.sub(lambda match: chosen[match.lastgroup, match[0]], text) for text in texts]
+    assert replaced(spark, texts) == expected

@@ -1,6 +1,9 @@
+import math
+import re
 from random import Random
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from hostlake.llm.corpus import read_corpus_table
@@ -50,6 +53,41 @@ def test_training_sees_whole_texts_and_leaves_out_those_that_do_not_fit(spark):
     assert [word_codes(word)[1].tobytes() in trained.ordinary for word in ("lastword", "giant")] == [True, False]
 
 
+def plain_code(word, salt=0):
+    state = sum(ord(letter) * pow(0x9E3779B97F4A7C15, power, 2**64) for power, letter in enumerate(word, 2)) % 2**64
+    for _ in range(2):
+        state = (state ^ state >> 32) * 0xD6E8FEB86659FD93 % 2**64
+    return (state ^ state >> 32 ^ salt).to_bytes(8, "little")
+
+
+def plain_score(text, model):
+    """Word by word and window by window, with a new compressor for each."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=17, hash_log=17, chain_log=16, search_log=3
+    )
+
+    def length(window, content):
+        dictionary = zstandard.ZstdCompressionDict(b" " * 8 + content + b" " * 8, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(window))
+
+    coded = [plain_code(word[:5], 0x5851F42D4C957F2D) + plain_code(word) for word in re.findall(r"\w+", text.lower())]
+    windows = [b"".join(coded[at : at + 16]) + bytes(32) for at in range(0, len(coded), 16)]
+    ordinary, toxic, curve = model.dictionaries.ordinary, model.dictionaries.toxic, model.calibration
+    gains = [length(window, ordinary) - length(window, toxic + ordinary) for window in windows]
+    excess = sum(gain - curve.threshold for gain in gains if gain > curve.threshold)
+    odds = curve.intercept + curve.per_excess * math.log1p(excess) + curve.per_window * math.log1p(len(windows))
+    return 1 / (1 + math.exp(-odds))
+
+
+def test_scores_equal_those_of_plain_python(spark, labelled):
+    rows, labels = [*labelled[0][:200], (500, None), (501, "BLORP! Zwiggles.")], table(spark, LABELS, labelled[1])
+    model = fit_toxicity(documents(spark, rows), labels)
+    expected = [(doc_id, plain_score(text or "", model)) for doc_id, text in rows]
+    assert sum(score > 0.5 for _, score in expected) > 30
+    assert_same_rows(tuples(score_toxicity(documents(spark, rows), labels)), expected)
+
+
 def test_every_row_gets_a_score_that_depends_only_on_its_text(spark, labelled):
     rows = labelled[0] + [(500, None), (501, ""), (None, labelled[0][0][1]), labelled[0][1]]
     scores = tuples(score_toxicity(documents(spark, rows), table(spark, LABELS, labelled[1])))
