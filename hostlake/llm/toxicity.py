@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hostlake.llm.corpus import decoded, per_text, unsigned_lists
 from hostlake.llm.tokens import release_freed_memory
 from hostlake.llm.words import WHOLE_WORD, word_hashes
+from hostlake.operators.key_filter import may_match
 from hostlake.session import Scratch, materialize
 
 WINDOW_WORDS = 16
@@ -94,9 +95,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_size: SampleSize =
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: SampleSize = SampleSize()) -> ToxicityModel:
-    """The model behind ``score_toxicity``, for which only labelled texts are compressed."""
+    """The model behind ``score_toxicity``, for which only labelled texts are shuffled and compressed."""
     dictionaries = train_dictionaries(docs, labels, sample_size)
-    labelled = docs.select("doc_id", "text").join(_verdicts(labels), "doc_id")
+    texts, verdicts = docs.select("doc_id", "text"), _verdicts(labels)
+    labelled = texts.where(may_match(texts, verdicts, "doc_id")).join(verdicts, "doc_id")
     return ToxicityModel(dictionaries, calibrate(labelled.withColumn("measures", compression_gains(dictionaries))))
 
 
