@@ -24,6 +24,7 @@ from hostlake.llm.corpus import digest, or_empty, per_text, unsigned_lists
 from hostlake.llm.order_minhash import is_similar, match_share, overlaps, permutations, shingles_of, sketch
 from hostlake.operators.graphs import connected_groups
 from hostlake.operators.joins import join_summary
+from hostlake.operators.key_filter import may_match
 from hostlake.session import Scratch, in_few_files, materialize
 
 # A longer text takes the room of several in a block.
@@ -56,7 +57,7 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     Whole texts are compared, ignoring case and punctuation. A null text is an empty one. A text of fewer words than
     a shingle matches only the same words, and one without words only its exact copies. Repeated rows are copies,
     each counted and returned. Null ids pass through, and name a class only if it has no other. Other columns are
-    ignored.
+    ignored. An empty table gives no rows.
     """
     rows = docs.select("doc_id", _text_digest())
     return rows.join(_classes_of_texts(docs, matching), "digest").select("doc_id", "class_id", "class_size")
@@ -66,13 +67,16 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     """Exactly one row of each of the ``near_duplicate_classes``, with all its columns.
 
     That is the row with the least ``doc_id``, null last. Rows that tie are told apart by a hash of their content.
+    A row that is surely alone in its class goes straight to the result, without a shuffle.
     """
     others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
     rank = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.to_json(F.struct(*others))))
     rows = docs.select(_text_digest(), rank.alias("rank"), F.struct("*").alias("row"))
-    firsts = rows.groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
-    kept = _classes_of_texts(docs, matching).where("is_first").select("digest")
-    return firsts.join(kept, "digest").select("row.*")
+    classes = _classes_of_texts(docs, matching)
+    has_rivals = may_match(rows, classes.where("class_size > 1"), "digest")
+    firsts = rows.where(has_rivals).groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
+    winners = firsts.join(classes.where(~F.col("is_first")), "digest", "anti")
+    return rows.where(~has_rivals).select("row.*").union(winners.select("row.*"))
 
 
 def _text_digest() -> Column:
@@ -88,7 +92,7 @@ def _classes_of_texts(docs: DataFrame, matching: Matching) -> DataFrame:
             return scratch.write(in_few_files(rows))
 
         nodes = step(_sketched(texts, matching))
-        candidates = scratch.write(_candidates(nodes, texts, matching))
+        candidates = scratch.write(_with_shingles(step(_candidates(nodes)), texts, matching))
         shingles = candidates.select("node", "shingles")
         members = step(_members(candidates))
 
@@ -119,13 +123,18 @@ def _sketched(texts: DataFrame, matching: Matching) -> DataFrame:
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _candidates(nodes: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The nodes that share ``buckets``, with their ``shingles``. A node with many bucket mates is ``central``."""
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets``. A node with many bucket mates is ``central``."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = join_summary(entries, entries.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
     found = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("central"))
-    once = texts.select("digest", "text").dropDuplicates(["digest"])
-    with_text = found.join(nodes.select("node", "digest"), "node").join(once, "digest")
+    return found.join(nodes.select("node", "digest"), "node")
+
+
+def _with_shingles(candidates: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """Most texts are no candidates, and are set aside as they are read."""
+    once = texts.where(may_match(texts, candidates, "digest")).select("digest", "text").dropDuplicates(["digest"])
+    with_text = candidates.join(once, "digest")
     shingles = per_text(lambda text: shingles_of(text, matching.words_per_shingle).view(np.int64), "array<long>")
     shingled = with_text.select("node", "buckets", "central", shingles.alias("shingles"))
     return shingled.withColumn("size", F.size("shingles"))

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 
 from hostlake.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_classes
 from hostlake.llm.order_minhash import banded_matches, is_similar, overlaps, permutations, shingles_of, sketch
-from hostlake.llm.words import word_hashes
+from hostlake.llm.words import parts_of, word_hashes
+from hostlake.operators.key_filter import may_match
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import documents, edited, prose
 
@@ -75,6 +77,13 @@ def test_words_ignore_case_punctuation_and_position():
     assert (word_hashes("“Déjà”, VU 東京") == word_hashes("x " * 200_000 + "déjà vu! 東 京")[-4:]).all()
 
 
+@pytest.mark.parametrize("phrase", ["東京と大阪", "déjà,vu;ΟΔΟΣ.Α/"])
+def test_a_long_text_without_white_space_is_cut_between_words(phrase):
+    text = phrase * 200_000
+    assert "".join(parts_of(text)) == text and max(map(len, parts_of(text))) < 300_000
+    assert (word_hashes(text) == np.tile(word_hashes(phrase), (200_000, 1))).all()
+
+
 @pytest.mark.parametrize("texts_per_block", [5, 512])
 def test_classes_equal_those_of_all_pairs(spark, texts_per_block):
     random = Random(2)
@@ -116,5 +125,15 @@ def test_one_whole_row_of_each_class_stays(spark, odd_rows):
     assert_same_rows(tuples(kept), tuples(expected))
 
 
+@pytest.mark.parametrize("max_words", [1, 1024])
+def test_the_same_rows_stay_however_few_the_bitmap_sets_aside(spark, monkeypatch, max_words):
+    monkeypatch.setattr("hostlake.llm.near_duplicates.may_match", partial(may_match, max_words=max_words))
+    random = Random(4)
+    texts = [prose(random, 120) for _ in range(150)]
+    rows = list(enumerate(texts + texts[:30] + [edited(random, text, 1) for text in texts[20:60]]))
+    firsts = {(class_id,) for _, class_id, _ in brute_force_classes(rows)}
+    assert_same_rows(tuples(drop_near_duplicates(documents(spark, rows)).select("doc_id")), firsts)
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
