@@ -11,6 +11,7 @@ bytes in common, down to single windows if need be. Tasks then sort the suffixes
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ _WORD_BYTES = 4
 _WINDOWS_AT_ONCE = 2**15
 _SPLIT_FACTOR = 8
 _RUN_COLUMNS = ["bucket", "start", "windows", "anchor", "repeats"]
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeats(
@@ -64,32 +64,58 @@ def remove_repeats(
     return marked.drop("digest").mapInArrow(_cut, StructType([texts.schema[0], *columns]))
 
 
-def anchored_runs(data: bytes, length: int, choices: int) -> Iterator[np.ndarray]:
-    """Within a task: a text's segments, as rows of bucket, start, windows, anchor and repeats.
+def anchored_runs(texts: Iterable[bytes], length: int, choices: int) -> Iterator[np.ndarray]:
+    """Within a task: the segments of texts, as rows of bucket, start, windows, anchor, repeats and the text's index.
 
     An anchor is one of the first ``choices`` places of its window. Periodic text would give a segment per period, so
-    a segment that follows itself is listed once, with its number of ``repeats``.
+    a segment that follows itself is listed once, with its number of ``repeats``. Short texts are searched end to end,
+    several at a time, which does not affect the segments of any.
     """
-    total = len(data) - length + 1
-    for base in range(0, total, _WINDOWS_AT_ONCE):
-        places = min(_WINDOWS_AT_ONCE, total - base) + choices - 1
-        hashes = np.ndarray(places, "<u8", data, base, strides=1) * np.uint64(0x9E3779B97F4A7C15)
-        least = (hashes >> np.uint64(48)).astype(np.uint32) << np.uint32(16) | np.arange(places, dtype=np.uint32)
-        covered = 1
-        while step := min(covered, choices - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-
-        firsts = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()]
-        runs, previous = [], None
-        for first, end, place in zip(firsts, [*firsts[1:], len(least)], (least[firsts] & 0xFFFF).tolist(), strict=True):
-            piece, anchor = data[base + first : base + end + length - 1], place - first
-            if piece == previous:
-                runs[-1] += 1
-            else:
-                bucket = xxhash.xxh3_64_intdigest(piece[anchor : anchor + length - choices + 1]) >> 1
-                runs += bucket, base + first, end - first, anchor, 1
-            previous = piece
-        yield np.array(runs, np.int64).reshape(-1, len(_RUN_COLUMNS))
+    shared = length - choices + 1
+    for group in _stretches(texts, length):
+        indexes, bases, stretches = zip(*group)
+        data, borders = b"".join(stretches), np.cumsum([0, *map(len, stretches)])
+        lows, highs, anchors = borders[:-1], borders[1:] - length + 1, _anchors(data, length, choices)
+        is_cut = np.concatenate(([True], anchors[1:] != anchors[:-1], [True]))
+        is_cut[lows] = is_cut[highs] = True
+        cuts = np.flatnonzero(is_cut)
+        owners = np.searchsorted(lows, cuts, side="right") - 1
+        inside = np.flatnonzero(cuts < highs[owners])
+        firsts, windows, owners = cuts[inside], np.diff(cuts)[inside], owners[inside]
+        buckets = np.array([xxhash.xxh3_64_intdigest(data[at : at + shared]) >> 1 for at in anchors[firsts].tolist()])
+
+        is_new = np.append(True, (np.diff(buckets) | np.diff(windows) | np.diff(owners)) != 0)
+        alike = zip(firsts[~is_new].tolist(), windows[~is_new].tolist(), strict=True)
+        is_new[~is_new] = [data[at - n : at + length - 1] != data[at : at + n + length - 1] for at, n in alike]
+        starts, repeats = firsts + (bases - lows)[owners], np.diff(np.flatnonzero(is_new), append=len(is_new))
+        runs = np.column_stack([buckets, starts, windows, anchors[firsts] - firsts])[is_new]
+        yield np.column_stack([runs, repeats, np.take(indexes, owners[is_new])])
+
+
+def _stretches(texts: Iterable[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Groups of a text's index, an offset and the bytes from there, in which each window lies whole exactly once."""
+    group, size = [], 0
+    for index, data in enumerate(texts):
+        for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
+            stretch = data[base : base + _WINDOWS_AT_ONCE + length - 1]
+            if group and size + len(stretch) > 2 * _WINDOWS_AT_ONCE:
+                yield group
+                group, size = [], 0
+            group.append((index, base, stretch))
+            size += len(stretch)
+    if group:
+        yield group
+
+
+def _anchors(data: bytes, length: int, choices: int) -> np.ndarray:
+    """The place of each window's anchor. Places are kept in the low 16 bits of a hash, so that the first wins a tie."""
+    places = len(data) - length + choices
+    hashes = np.ndarray(places, "<u8", data, strides=1) * np.uint64(0x9E3779B97F4A7C15)
+    least = (hashes >> np.uint64(48)).astype(np.uint32) << np.uint32(16) | np.arange(places, dtype=np.uint32)
+    covered = 1
+    while step := min(covered, choices - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least & 0xFFFF
 
 
 def _repeated_spans(texts: DataFrame, length: int, segments_per_bucket: int) -> DataFrame:
@@ -121,10 +147,8 @@ def _repeated_spans(texts: DataFrame, length: int, segments_per_bucket: int) ->
 
 def _list_runs(batches: Iterable[pa.RecordBatch], length: int, choices: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = enumerate(batch["data"].to_pylist())
-        rows, runs = zip(*((row, runs) for row, data in texts for runs in anchored_runs(data, length, choices)))
-        digests = batch["digest"].take(np.repeat(rows, list(map(len, runs))))
-        yield pa.record_batch([digests, *np.concatenate(runs).T], names=["digest", *_RUN_COLUMNS])
+        *columns, rows = np.concatenate(list(anchored_runs(batch["data"].to_pylist(), length, choices))).T
+        yield pa.record_batch([batch["digest"].take(rows), *columns], names=["digest", *_RUN_COLUMNS])
 
 
 def _segments(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -166,7 +190,8 @@ def _repeats_in_segments(segments: DataFrame, length: int) -> DataFrame:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, pieces, anchors, occurrences = batch["members"].flatten().flatten()
-            owners, *ends = repeated_windows(pieces.to_pylist(), anchors.to_numpy(), occurrences.to_numpy() > 1, length)
+            is_repeated, sizes = occurrences.to_numpy() > 1, batch["members"].value_lengths().to_numpy()
+            owners, *ends = repeated_windows(pieces.to_pylist(), anchors.to_numpy(), is_repeated, sizes, length)
             yield pa.record_batch([keys.take(owners), *ends], names=["key", "low", "high"])
 
     distinct = segments.groupBy("bucket", "key", "piece", "anchor").agg(F.sum("occurrences").alias("occurrences"))
@@ -180,34 +205,36 @@ def _bytes_of(data: str, start: Column, size: Column) -> Column:
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, removed = batch["data"].to_pylist(), [_maximal(spans or []) for spans in batch["spans"].to_pylist()]
+        texts, (rows, starts, ends) = batch["data"].to_pylist(), _maximal(batch["spans"])
+        offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).tolist()
+        borders = np.column_stack([starts, ends]).ravel().tolist()
+        removed = (borders[2 * low : 2 * high] for low, high in pairwise(offsets))
         columns = {
             "doc_id": batch["doc_id"],
             "n_bytes": pa.array(map(len, texts), pa.int64()),
-            "spans": pa.array(removed, _SPANS),
+            "spans": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([starts, ends], ["start", "end"])),
             "kept": pa.array(map(_without, texts, removed), pa.binary()),
         }
         if "word_spans" in batch.schema.names:
-            columns["n_repeated_words"] = pa.array(map(_whole_words, batch["word_spans"].to_pylist()), pa.int64())
+            rows, starts, ends = _maximal(batch["word_spans"], _WORD_BYTES)
+            columns["n_repeated_words"] = np.bincount(rows, ends - starts, len(batch)).astype(np.int64)
         yield pa.record_batch(columns)
 
 
-def _whole_words(spans: list[dict[str, int]] | None) -> int:
-    """A span may reach a byte or two into the hash of a word that differs, which does not count."""
-    whole = [{"start": -(-span["start"] // _WORD_BYTES), "end": span["end"] // _WORD_BYTES} for span in spans or []]
-    return sum(end - start for start, end in _maximal(whole))
+def _maximal(spans: pa.ListArray, unit: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each run of whole units that a row's spans cover, in order.
 
-
-def _maximal(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
-    merged = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
+    A span may reach a byte or two into the hash of a word that differs, which therefore does not count.
+    """
+    starts, ends = (column.to_numpy() for column in spans.flatten().flatten())
+    rows = np.repeat(np.arange(len(spans)) << 32, spans.value_lengths().fill_null(0))
+    starts, ends = np.sort(rows - (-starts // unit)), np.sort(rows + ends // unit)
+    joined = np.flatnonzero(starts[1:] <= ends[:-1])
+    starts, ends = np.delete(starts, joined + 1), np.delete(ends, joined)
+    return starts >> 32, starts % 2**32, ends % 2**32
 
 
-def _without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
-    borders = [0, *(border for span in spans for border in span), len(data)]
+def _without(data: bytes, removed: list[int]) -> bytes:
+    """``removed`` has the start and the end of each span in turn."""
+    borders = [0, *removed, len(data)]
     return b"".join(data[start:end] for start, end in zip(borders[::2], borders[1::2], strict=True))

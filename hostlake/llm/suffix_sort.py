@@ -50,38 +50,49 @@ def common_prefix(first: bytes, second: bytes) -> int:
 
 
 def repeated_windows(
-    pieces: Sequence[bytes], anchors: np.ndarray, is_repeated: np.ndarray, length: int
+    pieces: Sequence[bytes], anchors: np.ndarray, is_repeated: np.ndarray, sizes: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stretches of ``pieces`` covered by windows of ``length`` bytes that occur twice: piece, start and end.
 
-    Every window of a piece must hold its anchor, and equal windows must hold theirs at the same place. Two windows
-    are then equal if their pieces agree far enough both after and before the anchor, so two suffixes per piece are
-    all that need sorting. ``is_repeated`` marks the pieces that themselves stand for several occurrences.
+    The pieces come in buckets of the given ``sizes``. Every window of a piece must hold its anchor, and equal windows
+    must hold theirs at the same place and share a bucket. Two windows are then equal if their pieces agree far enough
+    both after and before the anchor, so two suffixes per piece are all that need sorting. ``is_repeated`` marks the
+    pieces that themselves stand for several occurrences; a bucket of nothing else leaves nothing to find out.
     """
+    lows = np.cumsum(sizes) - sizes
+    is_open = (sizes > 1) & ~np.logical_and.reduceat(is_repeated, lows)
+    buckets = list(map(slice, lows[is_open].tolist(), (lows + sizes)[is_open].tolist()))
     cuts = list(zip(pieces, anchors.tolist(), strict=True))
-    after_rank, after_common = _ranks_and_prefixes([piece[anchor:] for piece, anchor in cuts])
-    before_rank, before_common = _ranks_and_prefixes([piece[:anchor][::-1] for piece, anchor in cuts])
+    order, after = _suffix_arrays([piece[anchor:] for piece, anchor in cuts], buckets)
+    backwards, before = _suffix_arrays([piece[:anchor][::-1] for piece, anchor in cuts], buckets)
+    back_rank = np.argsort(backwards)[order]
+    most_after, most_before = np.maximum(after, np.roll(after, -1)), np.maximum(before, np.roll(before, -1))[back_rank]
 
+    # A flag for each window, with a gap before every piece.
     windows = np.array([len(piece) - length + 1 for piece in pieces])
     firsts = np.cumsum(windows + 1) - windows
-    found = np.zeros(firsts[-1] + windows[-1] + 1, dtype=bool)
-    for reach in range(anchors.max() + 1):
-        active = np.flatnonzero((reach <= anchors) & (anchors - reach < windows))
-        before = np.cumsum(before_common < reach)[before_rank[active]]
-        after = np.cumsum(after_common < length - reach)[after_rank[active]]
-        _, kinds, counts = np.unique(before * (len(pieces) + 1) + after, return_inverse=True, return_counts=True)
-        found[firsts[active] + anchors[active] - reach] = (counts[kinds] > 1) | is_repeated[active]
+    found, at_anchor = np.append(np.repeat(is_repeated, windows + 1), False), (firsts + anchors)[order]
+    found[firsts - 1] = False
+    for reach in range(max(0, length - most_after.max()), most_before.max() + 1):
+        tied = np.flatnonzero((most_before >= reach) & (most_after >= length - reach))
+        kinds = np.cumsum(after < length - reach)[tied] << 32 | np.cumsum(before < reach)[back_rank[tied]]
+        by_kind = np.argsort(kinds, kind="stable")
+        twins, flags = np.flatnonzero(np.diff(kinds[by_kind]) == 0), at_anchor[tied[by_kind]] - reach
+        found[flags[twins]] = found[flags[twins + 1]] = True
 
     starts, ends = (np.flatnonzero(np.diff(found)) + 1).reshape(-1, 2).T
     owners = np.searchsorted(firsts, starts, side="right") - 1
     return owners, starts - firsts[owners], ends - firsts[owners] + length - 1
 
 
-def _ranks_and_prefixes(suffixes: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each suffix's place in the suffix array, and each place's common prefix with the one before."""
-    order = deep_shallow_order(suffixes)
-    ordered = [suffixes[index] for index in order]
-    return np.argsort(order), np.array([0, *map(common_prefix, ordered, ordered[1:])])
+def _suffix_arrays(suffixes: Sequence[bytes], buckets: Sequence[slice]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes with each bucket sorted, and each one's common prefix with the one before it there."""
+    order, common = list(range(len(suffixes))), [0] * len(suffixes)
+    for bucket in buckets:
+        order[bucket] = [bucket.start + index for index in deep_shallow_order(suffixes[bucket])]
+        ordered = [suffixes[index] for index in order[bucket]]
+        common[bucket] = 0, *map(common_prefix, ordered, ordered[1:])
+    return np.array(order), np.array(common, np.int32)
 
 
 def _blind_trie_order(suffixes: Sequence[bytes], group: list[int]) -> list[int]:

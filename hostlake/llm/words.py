@@ -15,6 +15,7 @@ WHOLE_WORD = 2**31
 _GAP, _SPELLED, _IDEOGRAPH = range(3)
 _BASE = 0x9E3779B97F4A7C15
 _PART_CHARS = 2**18
+_USUAL_CHARS = 2**16
 _SPACE = re.compile(r"[ \t\n\r]")
 _WORD_BORDER = regex.compile(
     r"(?![\p{Cased}\p{Case_Ignorable}])(?:[^\p{L}\p{M}\p{N}]|[\p{Han}\p{Hiragana}\p{Katakana}])"
@@ -40,6 +41,15 @@ _KINDS = np.select(
 ).astype(np.uint8)
 
 
+def _powers(highest: int) -> list[np.ndarray]:
+    """The powers of the hash's base and of its inverse, from the zeroth, modulo 2 ** 64."""
+    bases = _BASE, pow(_BASE, -1, 2**64)
+    return [np.repeat(np.array([1, base], np.uint64), [1, highest]).cumprod() for base in bases]
+
+
+_USUAL_POWERS = _powers(_USUAL_CHARS)
+
+
 def code_points(text: str) -> np.ndarray:
     """One unsigned 32-bit number per character."""
     return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
@@ -77,7 +87,7 @@ def _part_hashes(part: str, prefixes: np.ndarray) -> np.ndarray:
     before, last = edges[:-1][is_word, None], edges[1:][is_word, None]
 
     # Running sums of a polynomial give any stretch by subtraction; the factors then cancel its position.
-    powers = np.full(len(points), _BASE, dtype=np.uint64).cumprod()
-    sums = (points * powers).cumsum()
+    powers, inverses = _USUAL_POWERS if len(points) <= _USUAL_CHARS else _powers(len(points))
+    sums = (points * powers[1 : len(points) + 1]).cumsum()
     stretches = sums[np.minimum(last, before + prefixes)] - sums[before]
-    return scrambled(stretches * (powers[::-1][before] * np.uint64(pow(_BASE, -len(points), 2**64))))
+    return scrambled(stretches * inverses[before])

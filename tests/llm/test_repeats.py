@@ -40,10 +40,20 @@ def test_deep_shallow_sorting_sorts(strings):
 
 
 def test_periodic_text_makes_few_segments():
-    runs = np.concatenate(list(anchored_runs(b"ab" * 100_000, 400, 301)))
+    runs = np.concatenate(list(anchored_runs([b"ab" * 100_000], 400, 301)))
     assert len(runs) < 30 and (runs[:, 2] * runs[:, 4]).sum() == 200_000 - 399
 
 
+def test_the_segments_of_a_text_do_not_depend_on_its_neighbours():
+    random = Random(6)
+    texts = [prose(random, random.choice([0, 30, 70, 400, 9000])).encode() for _ in range(60)] + [b"ab" * 200] * 3
+    together = np.concatenate(list(anchored_runs(texts, 400, 301)))
+    for index, text in enumerate(texts):
+        alone = [run[:5] for runs in anchored_runs([text], 400, 301) for run in runs.tolist()]
+        assert together[together[:, 5] == index, :5].tolist() == alone
+        assert sum(run[2] * run[4] for run in alone) == max(0, len(text) - 399)
+
+
 @pytest.mark.parametrize(("length", "segments_per_bucket"), [(400, 1024), (400, 3), (9, 50), (41, 1024)])
 def test_removal_equals_brute_force(spark, length, segments_per_bucket):
     random = Random(length)
