@@ -4,6 +4,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from hostlake.cli import main
 from hostlake.schemas import CPU, JOURNAL
@@ -64,3 +65,17 @@ def test_the_command_imports_nanosecond_files(spark, tmp_path, capsys):
     assert "cpu: 1 rows stored, 0 inputs refused" in capsys.readouterr().out
     imported = describe_imports(spark, str(tmp_path / "data"))
     assert tuples(imported) == [("cpu", "a", "2025-03-10", "12", 1, at(5), at(5), None, 9)]
+
+
+def test_an_import_starts_fewer_tasks_than_there_are_hosts(spark, tmp_path):
+    def tasks_so_far():
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).sum()
+
+    hosts, samples = 40 * spark.sparkContext.defaultParallelism, arrow_table(CPU, [sample(0)])
+    for host in range(hosts):
+        store(tmp_path, f"host={host}/source=cpu", "1.parquet", samples)
+    before = tasks_so_far()
+    pipeline = host_folder_pipeline(spark, str(tmp_path / "hosts"), settings_for(tmp_path))
+    pipeline.drain()
+    assert tasks_so_far() - before < hosts
+    assert pipeline.progress["cpu"] == {"rows": hosts, "rejects": 0}
