@@ -120,7 +120,7 @@ def train_dictionaries(docs: DataFrame, labels: DataFrame, sample_size: SampleSi
         sample = _within_words(drawn, sample_size.words)
         return Dictionaries(
             _trained(sample.where(~F.col("toxic")), ORDINARY_DICTIONARY_BYTES),
-            _trained(_telling_words(sample), TOXIC_DICTIONARY_BYTES),
+            _trained(scratch.write(_telling_words(sample)), TOXIC_DICTIONARY_BYTES),
         )
 
 
@@ -203,7 +203,11 @@ def _telling_words(sample: DataFrame) -> DataFrame:
 
 
 def _trained(texts: DataFrame, size: int) -> bytes:
-    """The samples are fetched as the bytes that the trainer takes, so that no further copy of them is made."""
+    """The samples are fetched as the bytes that the trainer takes, so that no further copy of them is made.
+
+    ``texts`` must come straight from files. Spark takes a query as ended once its iterator is made, and would remove
+    the files of a shuffle while they are still to be read.
+    """
 
     def as_bytes(codes: pa.Array) -> pa.Array:
         return pa.array([text.tobytes() for text in unsigned_lists(codes)], pa.binary())

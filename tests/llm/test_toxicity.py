@@ -106,3 +106,12 @@ def test_held_out_precision_and_recall(spark, large_fleet):
     totals = F.sum(F.col("toxic") * F.col("predicted")), F.sum("toxic"), F.sum("predicted")
     caught, toxic, flagged = found.where("held_out").agg(*totals).first()
     assert caught / toxic > 0.9 and caught / flagged > 0.95
+
+
+def test_training_iterates_over_no_shuffle_whose_files_spark_would_remove(spark, labelled, monkeypatch, capsys):
+    docs, labels = documents(spark, labelled[0]), table(spark, LABELS, labelled[1])
+    iterate = type(docs).toLocalIterator
+    monkeypatch.setattr(type(docs), "toLocalIterator", lambda rows: rows.explain() or iterate(rows))
+    train_dictionaries(docs, labels, SampleSize())
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
