@@ -88,6 +88,23 @@ def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
         files.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_a_folder_whose_making_is_interrupted_is_not_left_behind(spark, tmp_path, monkeypatch):
+    system, location = files._locate(spark, str(tmp_path / "new"))
+
+    class Interrupted:
+        def __getattr__(self, name):
+            return getattr(system, name)
+
+        def mkdirs(self, folder):
+            system.mkdirs(folder)
+            raise InterruptedError
+
+    monkeypatch.setattr(files, "_locate", lambda *_: (Interrupted(), location))
+    with pytest.raises(InterruptedError):
+        files.make_own_folder(spark, str(tmp_path / "new"))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
