@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hostlake.catalog import CPU_SOURCE, JOURNAL_SOURCE
 from hostlake.operators import framing
@@ -42,6 +43,25 @@ def splitting(spark, size):
     return session
 
 
+def without_broadcasts(spark):
+    """A session in which small files behave like large ones among very many."""
+    session = splitting(spark, 30_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def most_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).agg(F.count("line_id").alias("ids")).agg(F.max("ids")).first()[0]
+
+
+def test_the_lines_of_a_compressed_file_are_shared_among_tasks(spark, tmp_path):
+    land(tmp_path, "host=a/1.log.gz", "\n".join(map(str, range(20_000))))
+    numbered = journal_lines(landed_text(without_broadcasts(spark), str(tmp_path / "landing")), load=0)
+    assert most_in_a_task(numbered) < 10_000
+    assert sorted(tuples(numbered.select("line_id", "line"))) == [(number + 1, str(number)) for number in range(20_000)]
+
+
 def test_files_are_read_once_and_later_settings_move_no_line(spark, tmp_path, monkeypatch):
     land(tmp_path, "host=a/1.log", "\n".join(map(str, range(4000))))
     session = splitting(spark, 1500)
