@@ -116,6 +116,23 @@ def test_old_files_and_manifests_cost_a_run_nothing_and_a_late_file_is_read(spar
     assert costs[4] == costs[1] < 40 < costs[2]
 
 
+def test_an_announced_file_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch, deliveries):
+    land(tmp_path, "host=a/1.gz", "\n".join(map(export_line, range(20_000))))
+    deliveries.announce(["host=a/1.gz"])
+    settings, largest = announced(tmp_path, deliveries, "journal"), []
+
+    def measured(*arguments):
+        lines = journal_lines(*arguments)
+        largest.append(most_in_a_task(lines))
+        return lines
+
+    monkeypatch.setattr("hostlake.streaming.ingest.journal_lines", measured)
+    landing_pipeline(without_broadcasts(spark), settings).drain()
+    assert max(largest) < 10_000
+    traced = trace_lines(spark, settings.data_dir).select("place", "seqnum")
+    assert sorted(tuples(traced)) == [(number + 1, number) for number in range(20_000)]
+
+
 def test_a_followed_source_moves_on_to_new_days(spark, tmp_path, monkeypatch, deliveries):
     monkeypatch.setattr("hostlake.streaming.runner.RENEWAL_SECONDS", 0.5)
     pipeline, start = landing_pipeline(spark, announced(tmp_path, deliveries, max_age_seconds=0.2)), manifests.today()
