@@ -269,6 +269,30 @@ def test_a_record_may_be_larger_than_a_split_and_a_damaged_file_spares_the_next(
     assert tuples(traced) == [(None, 1), ("bad_ts", None), (None, 2), ("malformed_json", None), (None, 4)]
 
 
+def test_no_task_holds_a_whole_file_to_find_its_torn_end(spark, tmp_path):
+    texts = {"a": "".join(f'{{"text":{number}}}' for number in range(6000)) + '{"cut', "b": '{"text":0}'}
+    for host, text in texts.items():
+        land(tmp_path, f"host={host}/1.json", text)
+    pieces = landed_text(without_broadcasts(spark), str(tmp_path / "landing"), "sequence")
+    lines = journal_lines(pieces, 0, "sequence")
+    assert most_in_a_task(lines) < 3000
+    assert by_host(sorted(tuples(lines))) == {host: decoded_in_turn(text) for host, text in texts.items()}
+
+
+def test_a_whole_object_within_a_damaged_value_is_no_record(spark, tmp_path):
+    whole = '{"b":1} '
+    openings = ['{"a":', '{"a":[', '{"a":[1,', '{"a":"', '{"a":"x,', "[", ",", '"a":1}', "null", "{}"]
+    spelt = [lead * whole + opening + 2 * whole + "]}" + whole for opening in openings for lead in range(3)]
+    texts = {f"case{number}": text for number, text in enumerate(spelt)}
+    for host, text in texts.items():
+        land(tmp_path, f"host={host}/1.json", text)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    lines = framed(session, tmp_path)
+    assert by_host(lines) == {host: decoded_in_turn(text) for host, text in texts.items()}
+    assert framed(spark, tmp_path) == lines
+
+
 @given(st.binary() | st.text('{}[]":, nul1\\').map(str.encode))
 def test_taking_a_text_apart_loses_no_byte(text):
     assert b"".join(framing.split_values(text)) == text
